@@ -4,9 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from rinkline.functions.sides import both
 from rinkline.operators.climate import temperature_normals
-from rinkline.operators.games import known_games, played_games, with_base_columns, with_current_codes
+from rinkline.operators.games import known_games, played_games, with_base_columns, with_other_columns
 from rinkline.sources.documents import read_game_documents, read_odds, read_schedules
 from rinkline.sources.schemas import GAMES
 from rinkline.sources.tables import Tables
@@ -35,11 +34,11 @@ class Dataset(Tables):
         """Known games that have a date and a result."""
         return played_games(self.known)
 
-    @cached_property
-    def loaded(self) -> DataFrame:
-        """Known games from checked files, with every code replaced and the base columns added."""
-        known = known_games(self.read_checked("games"), self.teams, self.aliases)
-        return with_base_columns(with_current_codes(known, self.aliases, both("abbrev")).selectExpr(*GAMES.names))
+    def with_all_columns(self, narrow: DataFrame) -> DataFrame:
+        """Complete a few columns of known games with all their others, from checked files, and the base columns."""
+        games = with_other_columns(narrow, self.read_checked("games"))
+        added = (name for name in narrow.columns if name not in GAMES.names)
+        return with_base_columns(games.selectExpr(*GAMES.names, *added))
 
     @cached_property
     def normals(self) -> DataFrame:

@@ -20,8 +20,8 @@ def shaped(value: Column, schema: str) -> Column:
 
 
 def text(value: Column) -> Column:
-    """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """A JSON string. It is the only kind of value that converts to bytes, which makes that a cheap test."""
+    return value.try_cast("binary").cast("string")
 
 
 def localized_text(value: Column) -> Column:
@@ -31,7 +31,7 @@ def localized_text(value: Column) -> Column:
 
 def number(value: Column) -> Column:
     """A JSON number, as a double."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.when(text(value).isNull(), value.cast("string").try_cast("double"))
 
 
 def integer(value: Column) -> Column:

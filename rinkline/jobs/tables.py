@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.dataset import Dataset
-from rinkline.operators.feature_tables import pair_features, pregame_features
-from rinkline.operators.games import played_games
+from rinkline.functions.sides import both
+from rinkline.operators.feature_tables import complete_features, pregame_features
+from rinkline.operators.games import with_current_codes
+from rinkline.operators.pair_history import pair_history_features
 from rinkline.operators.report import MATCHUP, METRICS, comparison_cards, radar_metrics, win_summary
 from rinkline.sources.storage import stage, write_table
 
 
+def pair_features(data: Dataset, played: DataFrame, normals: DataFrame) -> DataFrame:
+    """The table that the pair models learn from, for whole pairs of `played` games: every column and feature."""
+    return complete_features(
+        data.with_all_columns(pair_history_features(played, data.teams, data.read("scratches"), normals))
+    )
+
+
 def store_pair_features(data: Dataset, folder: str) -> DataFrame:
-    """Write the table `pair_features`, which the pair models learn from, and return it as stored."""
-    features = pair_features(played_games(data.loaded), data.teams, data.read("scratches"), data.normals)
-    return write_table(features, folder, "pair_features")
+    """Write the table `pair_features` for all pairs and return it as stored."""
+    played = with_current_codes(data.played, data.aliases, both("abbrev"))
+    return write_table(pair_features(data, played, data.normals), folder, "pair_features")
 
 
 def store_pregame_features(data: Dataset, folder: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """AdaBoost.R2 (Drucker, 1997) over all games. Spark ML has no such estimator.
 
-The games stay on the executors as blocks of binned inputs with their current weights. A tree is grown from
-weighted histograms that the tasks add up, so only histograms and trees travel. That takes some hundreds of short
-passes over blocks that carry state, which is why this module uses an RDD: a pass needs no query planning.
+The games stay on the executors as blocks of binned inputs with their current weights. Trees are grown from
+weighted histograms that the tasks add up, so only histograms and trees travel. That takes a short pass per tree
+over blocks that carry state, which is why this module uses an RDD: a pass then needs no query planning.
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,13 @@ from rinkline.sources.storage import checkpoint_root
 
 BINS = 32
 # After this many trees, their changes to the weights are applied for good and checkpointed.
-TREES_PER_CHECKPOINT = 20
+TREES_PER_CHECKPOINT = 10
+
+# A full binary tree: per level each node's split, coded as input * BINS + the last bin that goes left; then the
+# values of its leaves.
+Tree = tuple[list[np.ndarray], np.ndarray]
+# Some games: a row of bins per input, their totals and their weights.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def weighted_median(predictions: np.ndarray, votes: np.ndarray) -> np.ndarray:
@@ -33,104 +39,6 @@ def weighted_median(predictions: np.ndarray, votes: np.ndarray) -> np.ndarray:
     return np.take_along_axis(predictions, np.take_along_axis(order, middle, axis=0), axis=0)[0]
 
 
-def _binned(values: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    return np.array([np.searchsorted(*column) for column in zip(thresholds, values.T, strict=True)], np.uint8)
-
-
-@dataclass(frozen=True)
-class Tree:
-    """A full binary tree. Per level, each node's split is coded as input * BINS + the last bin that goes left."""
-
-    levels: list[np.ndarray]
-    leaves: np.ndarray | None = None
-
-    def node(self, bins: np.ndarray, depth: int) -> np.ndarray:
-        """The node of each game at `depth`."""
-        games = np.arange(bins.shape[1])
-        node = np.zeros_like(games)
-        for splits in self.levels[:depth]:
-            node = 2 * node + (bins[(splits // BINS)[node], games] > (splits % BINS)[node])
-        return node
-
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        """The value of each game's leaf."""
-        return self.leaves[self.node(bins, len(self.levels))]
-
-
-@dataclass(frozen=True)
-class _Block:
-    bins: np.ndarray
-    totals: np.ndarray
-    weights: np.ndarray
-
-    def reweighted(self, changes: Sequence[tuple[Tree, float]], scale: float) -> "_Block":
-        exponent = sum(rate * np.abs(tree.predict(self.bins) - self.totals) for tree, rate in changes)
-        return replace(self, weights=self.weights * np.exp(exponent) * scale)
-
-    def histogram(self, tree: Tree) -> np.ndarray:
-        """Summed weights and weighted totals by input, deepest inner node and bin."""
-        nodes = len(tree.levels[-1])
-        cells = self.bins + tree.node(self.bins, len(tree.levels) - 1) * BINS
-        amounts = (self.weights, self.weights * self.totals)
-        sums = [[np.bincount(cell, amount, nodes * BINS) for cell in cells] for amount in amounts]
-        return np.reshape(sums, (2, len(cells), nodes, BINS))
-
-    def errors(self, tree: Tree) -> tuple[float, float, float]:
-        """The summed weight, the weighted error and the largest error."""
-        errors = np.abs(tree.predict(self.bins) - self.totals)
-        return self.weights.sum(), self.weights @ errors, errors.max()
-
-
-class _WeightedGames:
-    """The blocks, and the weight changes that have not been written into them yet."""
-
-    def __init__(self, blocks: RDD):
-        self._blocks, self._changes = blocks.persist(StorageLevel.MEMORY_AND_DISK), []
-        self._depth = 1 if blocks.getNumPartitions() <= 256 else 2
-
-    def measure(self, of_block: Callable, tree: Tree, merge: Callable):
-        changes = tuple(self._changes)
-        measured = self._blocks.map(lambda arrays: of_block(_Block(*arrays).reweighted(changes, 1.0), tree))
-        return measured.treeReduce(merge, self._depth)
-
-    def reweight(self, tree: Tree, rate: float, weight: float) -> None:
-        self._changes.append((tree, rate))
-        if len(self._changes) < TREES_PER_CHECKPOINT:
-            return
-        before, changes, self._changes = self._blocks, tuple(self._changes), []
-        self._blocks = before.map(lambda arrays: (*arrays[:2], _Block(*arrays).reweighted(changes, 1 / weight).weights))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        self._blocks.count()
-        before.unpersist()
-
-    def release(self) -> None:
-        self._blocks.unpersist()
-
-
-def _grow(games: _WeightedGames, guess: Tree) -> Tree:
-    """Grow the best tree level by level, starting from the splits of the previous one.
-
-    The histograms of the deepest inner nodes add up to those of every level above. As long as the upper splits
-    turn out unchanged, which a small learning rate makes likely, one pass therefore settles several levels.
-    """
-    levels, deepest = list(guess.levels), None
-    for depth, guessed in enumerate(guess.levels):
-        if deepest is None:
-            deepest = games.measure(_Block.histogram, Tree(levels), np.add)
-        by_node = deepest.reshape(*deepest.shape[:2], len(guessed), -1, BINS).sum(axis=3).swapaxes(1, 2)
-        left = by_node.cumsum(axis=-1)
-        right = left[..., -1:] - left
-        sides = np.stack([left, right], axis=-1).reshape(2, len(guessed), -1, 2)
-        weights, means = sides[0], sides[1] / np.maximum(sides[0], 1e-300)
-        levels[depth] = (weights.prod(axis=-1) * np.square(means[..., 0] - means[..., 1])).argmax(axis=1)
-        if (levels[depth] != guessed).any():
-            deepest = None
-    chosen = np.arange(len(levels[-1])), levels[-1]
-    # A leaf without games takes the overall mean.
-    overall = np.average(means[chosen], weights=weights[chosen])
-    return Tree(levels, np.where(weights[chosen] > 0, means[chosen], overall).ravel())
-
-
 @dataclass(frozen=True)
 class AdaBoostModel:
     """Trees and their votes. A prediction is the trees' weighted median."""
@@ -146,7 +54,7 @@ class AdaBoostModel:
         @F.pandas_udf("double")
         def predict(values: pd.Series) -> pd.Series:
             bins = _binned(np.stack(values), self.thresholds)
-            predictions = np.array([tree.predict(bins) for tree in self.trees])
+            predictions = np.array([leaves[_leaf(levels, bins)] for levels, leaves in self.trees])
             return pd.Series(weighted_median(predictions, np.array(self.votes)[:, None]))
 
         return games.withColumn("prediction", predict(packed(self.inputs)))
@@ -154,7 +62,7 @@ class AdaBoostModel:
 
 @dataclass(frozen=True)
 class AdaBoost:
-    """AdaBoost.R2 with linear loss. Each tree puts more weight on the games that the last one predicted badly."""
+    """AdaBoost.R2 with linear loss. Each tree puts more weight on the games that it predicts badly."""
 
     inputs: Sequence[str]
     trees: int = 200
@@ -162,33 +70,104 @@ class AdaBoost:
     depth: int = 3
 
     def fit(self, games: DataFrame) -> AdaBoostModel:
-        """Train on `games`, ending early if a tree is perfect or no better than chance."""
+        """Train on `games`, ending early if a tree is perfect or no better than chance.
+
+        Trees grow staggered: the pass that measures one tree's loss also adds a level to each of the next few.
+        Losses, votes and weights are exact. A tree's splits are chosen on the weights of up to `depth` trees
+        earlier, which a small learning rate barely changes, and that saves three passes in four.
+        """
         checkpoint_root(games.sparkSession)
         thresholds = np.array(games.approxQuantile(list(self.inputs), [i / BINS for i in range(1, BINS)], 0.001))
-        weighted = _WeightedGames(self._blocks(games, thresholds))
-        tree, trees, votes = Tree([np.zeros(2**depth, int) for depth in range(self.depth)]), [], []
-        for _ in range(self.trees):
-            tree = _grow(weighted, tree)
-            weight, error, worst = weighted.measure(
-                _Block.errors, tree, lambda a, b: (a[0] + b[0], a[1] + b[1], max(a[2], b[2]))
-            )
+        blocks = self._blocks(games, thresholds).persist(StorageLevel.MEMORY_AND_DISK)
+        growing, trees, votes, changes = [], [], [], []
+        while len(trees) < self.trees:
+            grown = growing.pop(0) if len(growing) == self.depth else None
+            growing.append(([], np.zeros(1)))
+            histograms, error, worst = _measure(blocks, changes, growing, grown)
+            growing = list(map(_deepened, growing, histograms))
+            if not grown:
+                continue
+            weight = histograms[-1][0, 0, 0].sum()
             loss = error / weight / worst if worst > 1e-9 else 0.0
-            if loss >= 0.5 and trees:
-                break
             if not 0 < loss < 0.5:
-                trees, votes = [tree], [1.0]
+                trees, votes = (trees, votes) if trees and loss else ([grown], [1.0])
                 break
-            trees.append(tree)
+            trees.append(grown)
             votes.append(self.learning_rate * np.log((1 - loss) / loss))
-            weighted.reweight(tree, votes[-1] / worst, weight)
-        weighted.release()
+            changes = [*changes, (grown, votes[-1] / worst)]
+            if len(changes) == TREES_PER_CHECKPOINT:
+                blocks, changes = _checkpointed(blocks, changes, 1 / weight), []
+        blocks.unpersist()
         return AdaBoostModel(self.inputs, thresholds, trees, votes)
 
     def _blocks(self, games: DataFrame, thresholds: np.ndarray) -> RDD:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                arrays = _binned(matrix(batch["values"]), thresholds), batch[TARGET].to_numpy(), np.ones(len(batch))
-                yield pa.record_batch({"block": [pickle.dumps(arrays)]})
+                block = _binned(matrix(batch["values"]), thresholds), batch[TARGET].to_numpy(), np.ones(len(batch))
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         blocks = games.select(TARGET, packed(self.inputs).alias("values")).mapInArrow(pack, "block binary")
         return blocks.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _binned(values: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    return np.array([np.searchsorted(*column) for column in zip(thresholds, values.T, strict=True)], np.uint8)
+
+
+def _leaf(levels: list[np.ndarray], bins: np.ndarray) -> np.ndarray:
+    node = np.zeros(bins.shape[1], np.int16)
+    for splits in levels:
+        goes_right = np.zeros(len(node), bool)
+        for number, split in enumerate(splits.tolist()):
+            goes_right |= (node == number) & (bins[split // BINS] > split % BINS)
+        node = 2 * node + goes_right
+    return node.astype(np.intp)
+
+
+def _errors(tree: Tree, block: Block) -> np.ndarray:
+    (levels, leaves), (bins, totals, _) = tree, block
+    return np.abs(leaves[_leaf(levels, bins)] - totals)
+
+
+def _weights(block: Block, changes: list[tuple[Tree, float]]) -> np.ndarray:
+    return block[2] * np.exp(sum(rate * _errors(tree, block) for tree, rate in changes))
+
+
+def _measure(blocks: RDD, changes: list[tuple[Tree, float]], growing: list[Tree], grown: Tree | None) -> tuple:
+    """One pass: a histogram per growing tree, and the weighted and the largest error of the grown one.
+
+    A histogram holds summed weights and weighted totals by leaf, input and bin.
+    """
+
+    def of_block(block: Block) -> tuple:
+        (bins, totals, _), weights = block, _weights(block, changes)
+        histograms = []
+        for levels, leaves in growing:
+            cells = bins + _leaf(levels, bins) * BINS
+            sums = [[np.bincount(cell, amount, len(leaves) * BINS) for cell in cells] for amount in (weights, weights * totals)]
+            histograms.append(np.reshape(sums, (2, len(bins), len(leaves), BINS)).swapaxes(1, 2))
+        errors = _errors(grown, block) if grown else np.zeros(len(totals))
+        return histograms, weights @ errors, errors.max()
+
+    def merge(first: tuple, second: tuple) -> tuple:
+        return list(map(np.add, first[0], second[0])), first[1] + second[1], max(first[2], second[2])
+
+    return blocks.map(of_block).treeReduce(merge, depth=1 if blocks.getNumPartitions() <= 256 else 2)
+
+
+def _deepened(tree: Tree, histogram: np.ndarray) -> Tree:
+    """Split every leaf where that lowers the weighted squared error most."""
+    levels, leaves = tree
+    left = histogram.cumsum(axis=-1)
+    weights, totals = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, len(leaves), -1, 2)
+    means = np.where(weights > 0, totals / np.maximum(weights, 1e-100), leaves[:, None, None])
+    splits = (weights.prod(axis=-1) * np.square(means[..., 0] - means[..., 1])).argmax(axis=1)
+    return [*levels, splits], means[np.arange(len(leaves)), splits].ravel()
+
+
+def _checkpointed(blocks: RDD, changes: list[tuple[Tree, float]], scale: float) -> RDD:
+    updated = blocks.map(lambda block: (*block[:2], _weights(block, changes) * scale))
+    updated.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    updated.count()
+    blocks.unpersist()
+    return updated

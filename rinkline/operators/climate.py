@@ -1,12 +1,12 @@
 """The usual temperature in each home town on each day of the calendar."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkline.operators.skew import lookup, with_group_value
+from rinkline.operators.skew import lookup
 
 # Normals cover the end year and this many years before it.
 END_YEAR = 2026
@@ -35,7 +35,7 @@ def temperature_normals(weather: DataFrame, end_year: int = END_YEAR) -> DataFra
     before = calendar.rowsBetween(Window.unboundedPreceding, -1)
     through = calendar.rowsBetween(Window.unboundedPreceding, 0)
 
-    def in_span(per_day: str, aggregate):
+    def in_span(per_day: str, aggregate: Callable[[str], Column]) -> Column:
         too_early = F.zeroifnull(aggregate("in_first_year").over(before))
         last_year = aggregate("in_last_year")
         too_late = F.zeroifnull(last_year.over(whole)) - F.zeroifnull(last_year.over(through))
@@ -54,10 +54,10 @@ def with_host_normal(rows: DataFrame, normals: DataFrame, date: str) -> DataFram
     return lookup(days, hosts, ["home_team", "month", "day"]).drop("month", "day")
 
 
-def climate_features(played: DataFrame, normals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per game: the host's usual temperature, `filled` with the mean over the scope's games where unknown."""
-    games = with_host_normal(played.select("game_id", "game_date", "home_team", *scope), normals, "game_date")
-    games = with_group_value(games, "mean_temp", games, scope, F.avg("normal_temp"))
+def climate_features(played: DataFrame, normals: DataFrame) -> DataFrame:
+    """Per game: the host's usual temperature, `filled` with the mean over all games where unknown."""
+    games = with_host_normal(played.select("game_id", "game_date", "home_team"), normals, "game_date")
+    games = games.withColumn("mean_temp", games.agg(F.avg("normal_temp")).scalar())
     return games.selectExpr(
         "game_id",
         "home_team",

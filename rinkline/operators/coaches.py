@@ -1,6 +1,4 @@
-"""Coaches' records. A `scope` names columns, such as the pair, within which records are kept apart."""
-
-from collections.abc import Sequence
+"""Coaches' records."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,21 +16,22 @@ AVERAGES = {
     "avg_sog": "coalesce({own}_sog, 0)",
     "avg_pim": "coalesce({own}_pim, 0)",
 }
+COACH_AVERAGES = tuple(f"coach_{name}" for name in AVERAGES)
 
 
 def _appearances(played: DataFrame, *shared: str) -> DataFrame:
     return by_side(played, *shared, coach="{own}_coach", **AVERAGES).where("coach IS NOT NULL")
 
 
-def coach_records(played: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def coach_records(played: DataFrame) -> DataFrame:
     """Each coach's averages over all appearances, home and away."""
     averages = (F.avg(name).alias(name) for name in AVERAGES)
-    return _appearances(played, *scope).groupBy(*scope, "coach").agg(F.count("*").alias("games"), *averages)
+    return _appearances(played).groupBy("coach").agg(F.count("*").alias("games"), *averages)
 
 
-def coach_team_records(played: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def coach_team_records(played: DataFrame) -> DataFrame:
     """Each coach's scoring average with every team they have led."""
-    spells = _appearances(played, *scope).groupBy(*scope, "coach", "team")
+    spells = _appearances(played).groupBy("coach", "team")
     return spells.agg(F.count("*").alias("games"), F.avg("avg_scored").alias("avg_scored"))
 
 
@@ -60,18 +59,22 @@ def coach_appearances_with_record(played: DataFrame) -> DataFrame:
     return sides.select("game_id", "side", "coach", "prior_games", *AVERAGES).fillna(0)
 
 
-def coach_features(played: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def coach_features(played: DataFrame) -> DataFrame:
     """Per game: both coaches' whole-history averages, their differences and two strength products.
 
     The averages include the game itself and later ones. Use `coach_records_before` where that would leak.
     """
-    averages = [f"coach_{name}" for name in AVERAGES]
-    records = coach_records(played, scope).drop("games").toDF(*scope, "coach", *averages)
-    spell = [*scope, "home_coach", "home_team"]
-    spells = coach_team_records(played, scope).drop("games").toDF(*spell, "home_coach_team_avg_scored")
+    records = coach_records(played).drop("games").toDF("coach", *COACH_AVERAGES)
+    spell = ["home_coach", "home_team"]
+    spells = coach_team_records(played).drop("games").toDF(*spell, "home_coach_team_avg_scored")
+    factors = ("home_sog", "away_goalies_savepctg")
+    games = lookup(lookup_sides(played.select("game_id", *spell, "away_coach", *factors), records, "coach"), spells, spell)
+    games = games.select("game_id", *both(*COACH_AVERAGES), "home_coach_team_avg_scored", *factors)
+    return with_coach_contrasts(games).drop(*factors)
+
 
-    games = played.select("game_id", *spell, "away_coach", "home_sog", "away_goalies_savepctg")
-    games = lookup(lookup_sides(games, records, "coach", scope), spells, spell).fillna(0)
+def with_coach_contrasts(games: DataFrame) -> DataFrame:
+    """Given both coaches' averages, add their differences and two strength products. Gaps count as 0."""
     contrasts = {
         **home_minus_away(
             coach_scored_diff="{own}_coach_avg_scored",
@@ -80,7 +83,7 @@ def coach_features(played: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             coach_sog_diff="{own}_coach_avg_sog",
             coach_pim_diff="{own}_coach_avg_pim",
         ),
-        "coach_offense_power": F.expr("home_coach_avg_scored * home_sog"),
-        "coach_defense_strength": F.expr("away_coach_avg_conceded * away_goalies_savepctg"),
+        "coach_offense_power": F.expr("home_coach_avg_scored * coalesce(home_sog, 0)"),
+        "coach_defense_strength": F.expr("away_coach_avg_conceded * coalesce(nanvl(away_goalies_savepctg, 0), 0)"),
     }
-    return games.withColumns(contrasts).select("game_id", *both(*averages), "home_coach_team_avg_scored", *contrasts)
+    return games.fillna(0, [*both(*COACH_AVERAGES), "home_coach_team_avg_scored"]).withColumns(contrasts)

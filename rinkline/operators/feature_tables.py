@@ -1,31 +1,23 @@
 """Training tables that bring the feature groups together.
 
-Each group is computed from a narrow staged copy of the games and keyed by `game_id`. The wide rows take part
-only in the final join, on that evenly spread key.
+Each group is computed from a narrow staged copy of the games, and all are joined on the evenly spread `game_id`.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 
 from rinkline.functions.sides import both
 from rinkline.operators.box_score import with_home_advantage, with_shot_shares
 from rinkline.operators.climate import climate_features
-from rinkline.operators.coaches import coach_features, coach_records_before
+from rinkline.operators.coaches import coach_records_before
 from rinkline.operators.form import form_features
 from rinkline.operators.games import fill_gaps, with_stage
-from rinkline.operators.head_to_head import with_previous_meeting
 from rinkline.operators.roster import with_readiness, with_scratch_counts
-from rinkline.operators.sequence import in_order
 from rinkline.operators.skew import lookup, lookup_sides
-from rinkline.operators.standings import (
-    same_day_table,
-    table_before,
-    with_conference_and_division,
-    with_same_day_positions,
-)
+from rinkline.operators.standings import table_before
 from rinkline.operators.travel import travel_features
-from rinkline.operators.trend import TREND_LOOKBACK, trend_before, trend_history, with_trend
+from rinkline.operators.trend import trend_before, trend_history
 from rinkline.sources.schemas import GAME_ORDER, PAIR
 from rinkline.sources.storage import stage
 
@@ -50,31 +42,14 @@ def combine(*groups: DataFrame) -> DataFrame:
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         repeated = set(left.columns) & set(right.columns) - {"game_id"}
-        return left.join(right.drop(*repeated), "game_id", "left")
+        return left.join(right.drop(*repeated).hint("merge"), "game_id", "left")
 
     return reduce(join, groups)
 
 
-def pair_features(played: DataFrame, teams: DataFrame, scratches: DataFrame, normals: DataFrame) -> DataFrame:
-    """Every played game with all feature groups, each computed within its pair's own meetings, and no gaps."""
-
-    def with_history(meetings: DataFrame, window: WindowSpec) -> DataFrame:
-        return with_trend(with_previous_meeting(meetings, window), window)
-
-    games = stage(played.select(*_RESULT, *both("coach", "sog", "pim"), "away_goalies_savepctg"), "meetings")
-    results = games.select(*_RESULT)
-    placed = with_same_day_positions(results, same_day_table(results, teams, PAIR), PAIR)
-    groups = combine(
-        in_order(results, PAIR, with_history, TREND_LOOKBACK).drop("position", "length"),
-        travel_features(results, teams, PAIR),
-        coach_features(games, PAIR),
-        with_scratch_counts(games.select("game_id"), scratches),
-        with_conference_and_division(placed, teams),
-        form_features(results, PAIR),
-        climate_features(results, normals, PAIR),
-    )
-    within_game = with_stage(with_shot_shares(with_home_advantage(played)))
-    return fill_gaps(with_readiness(combine(within_game, groups)))
+def complete_features(games: DataFrame) -> DataFrame:
+    """Given `pair_history_features` with all columns of their games, add the features within a game and fill gaps."""
+    return fill_gaps(with_readiness(with_stage(with_shot_shares(with_home_advantage(games)))))
 
 
 def pregame_features(played: DataFrame, teams: DataFrame, scratches: DataFrame, normals: DataFrame) -> DataFrame:
@@ -82,7 +57,7 @@ def pregame_features(played: DataFrame, teams: DataFrame, scratches: DataFrame,
     games = stage(with_stage(played).select(*_RESULT, *both("coach", "sog", "pim"), "season", "tournament_stage"), "games")
     coaches = coach_records_before(games).selectExpr("coach", "game_date", "win_rate AS coach_win_rate")
     table = table_before(games, teams).select("team", "game_date", "points", "league_position")
-    mornings = lookup_sides(games, coaches, "coach", ["game_date"])
+    mornings = lookup_sides(games, coaches, "coach", ["game_date"]).fillna(0, both("coach_win_rate"))
     mornings = lookup_sides(mornings, table, "team", ["game_date"])
     mornings = lookup(mornings, trend_before(trend_history(games)), [*PAIR, "game_date"])
     return combine(

@@ -1,15 +1,13 @@
 """Each team's own run of games: its log, its previous total and its recent form."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rinkline.functions.calendar import season_label
 from rinkline.functions.sides import CONCEDED, OPPONENT, POINTS, SCORED, WON, both, per_side
 from rinkline.operators.games import by_game, by_side
 from rinkline.operators.sequence import in_order, latest
-from rinkline.operators.skew import lookup, lookup_sides, with_group_value
+from rinkline.operators.skew import lookup, lookup_sides
 from rinkline.sources.schemas import GAME_ORDER
 
 RANGE_GAMES = 10
@@ -45,42 +43,48 @@ def lagged_totals(played: DataFrame) -> DataFrame:
 
     sides = in_order(by_side(played, *GAME_ORDER, "total_goals"), ["team"], with_previous, lookback=1)
     games = by_game(sides, ["game_id", "total_goals"], ["lagged_total"])
-    games = with_group_value(games, "mean_total", played, (), F.avg("total_goals"))
+    games = games.withColumn("mean_total", played.agg(F.avg("total_goals")).scalar())
     return games.withColumns(per_side(lagged_total="coalesce({own}_lagged_total, mean_total)")).drop("mean_total")
 
 
-def form_before(sides: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def recent_range(window: WindowSpec) -> Column:
+    """The largest minus the smallest total of the games just before the current one; null without any."""
+    recent = window.rowsBetween(-RANGE_GAMES, -1)
+    return F.max("total_goals").over(recent) - F.min("total_goals").over(recent)
+
+
+def recent_winrate(won: Column, window: WindowSpec) -> Column:
+    """The share of wins in the games just before the current one; null if there are too few."""
+    recent = window.rowsBetween(-WINRATE_GAMES, -1)
+    return F.when(F.count("*").over(recent) == WINRATE_GAMES, F.sum(won).over(recent) / WINRATE_GAMES)
+
+
+def form_before(sides: DataFrame) -> DataFrame:
     """Each team's form on the morning of each of its game days, from sides with `total_goals` and `won`.
 
     Only a day's last few games can be among the recent ones of a later day. Keeping just those bounds the
     window by the calendar, however many games a team plays.
     """
-    team = [*scope, "team"]
-    window = Window.partitionBy(*team).orderBy(*GAME_ORDER)
-    for_range, for_wins = window.rowsBetween(-RANGE_GAMES, -1), window.rowsBetween(-WINRATE_GAMES, -1)
-    earlier_games = F.row_number().over(window) - 1
-    form = latest(sides, [*team, "game_date"], max(RANGE_GAMES, WINRATE_GAMES)).select(
-        *team,
+    window = Window.partitionBy("team").orderBy(*GAME_ORDER)
+    form = latest(sides, ["team", "game_date"], max(RANGE_GAMES, WINRATE_GAMES)).select(
+        "team",
         "game_date",
         F.lag("game_date").over(window).alias("previous_date"),
-        (F.max("total_goals").over(for_range) - F.min("total_goals").over(for_range)).alias("goals_range"),
-        F.when(earlier_games >= WINRATE_GAMES, F.sum("won").over(for_wins) / WINRATE_GAMES).alias("winrate"),
+        recent_range(window).alias("goals_range"),
+        recent_winrate(F.col("won"), window).alias("winrate"),
     )
     return form.where("previous_date IS DISTINCT FROM game_date").drop("previous_date")
 
 
-def form_features(played: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per game: each side's recent win rate and range of totals, from strictly earlier dates.
-
-    `goals_range` is null for a side without earlier games; `team_goals_range_last` then takes the range over
-    all games of the scope.
-    """
-    form = form_before(by_side(played, *scope, *GAME_ORDER, "total_goals", won=WON), scope)
-    games = lookup_sides(played.select(*scope, *GAME_ORDER, *both("team")), form, shared=[*scope, "game_date"])
-    games = with_group_value(games, "full_range", played, scope, F.max("total_goals") - F.min("total_goals"))
+def with_filled_ranges(games: DataFrame) -> DataFrame:
+    """Take `full_range` for a side whose `goals_range` is null for lack of earlier games, and add both sides up."""
     games = games.withColumns(per_side(team_goals_range_last="coalesce({own}_goals_range, full_range)"))
-    return games.selectExpr(
-        "game_id",
-        *both("winrate", "goals_range", "team_goals_range_last"),
-        "home_team_goals_range_last + away_team_goals_range_last AS combined_goals_range",
-    )
+    return games.withColumn("combined_goals_range", F.expr("home_team_goals_range_last + away_team_goals_range_last"))
+
+
+def form_features(played: DataFrame) -> DataFrame:
+    """Per game: each side's recent win rate and range of totals, from strictly earlier dates."""
+    form = form_before(by_side(played, *GAME_ORDER, "total_goals", won=WON))
+    games = lookup_sides(played.select(*GAME_ORDER, *both("team")), form, shared=["game_date"])
+    games = games.withColumn("full_range", played.agg(F.max("total_goals") - F.min("total_goals")).scalar())
+    return with_filled_ranges(games).select("game_id", *both("winrate", "team_goals_range_last"), "combined_goals_range")

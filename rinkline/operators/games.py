@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rinkline.functions.calendar import calendar_names, season_label, tournament_stage
 from rinkline.functions.sides import both, for_side, per_side
 from rinkline.operators.skew import lookup, lookup_sides
-from rinkline.sources.schemas import COACHES, GAME_NUMBERS, GAMES, DOUBLE, OFFICIALS, SIDES, UNKNOWN
+from rinkline.sources.schemas import COACHES, DOUBLE, GAME_NUMBERS, GAMES, OFFICIALS, SIDES, UNKNOWN
 
 REGULATION_MINUTES = 60.0
+CODES = both("team", "abbrev")
 
 
 def with_current_codes(rows: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,14 +54,25 @@ def pair_of(first: str = "home_team", second: str = "away_team") -> dict[str, Co
 
 def with_load_status(games: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """All games under current codes, with a `status` that says whether loading keeps them, or why not."""
-    mapped = with_current_codes(games, aliases, both("team", "abbrev"))
+    mapped = with_current_codes(games.select("game_id", *CODES), aliases, CODES)
     checked = lookup_sides(mapped, teams.selectExpr("team", "true AS is_listed"))
     status = (
         F.when(F.expr("home_team IS NULL OR away_team IS NULL"), "no_team")
         .when(F.expr("home_is_listed AND away_is_listed"), "kept")
         .otherwise("unknown_team")
     )
-    return checked.withColumn("status", status).selectExpr(*games.columns, "status")
+    checked = checked.select("game_id", *CODES, status.alias("status"))
+    return with_other_columns(checked, games).selectExpr(*games.columns, "status")
+
+
+def with_other_columns(narrow: DataFrame, games: DataFrame) -> DataFrame:
+    """Fetch the columns of `games` that `narrow` lacks.
+
+    Carrying 125 columns through a chain of joins would copy them at every step, and shuffle them too once the
+    teams no longer fit in a broadcast. Jobs work on a few columns instead and join the rest back once. Both sides
+    grow with the games and are far larger than their files suggest, so neither may be broadcast.
+    """
+    return games.drop(*set(narrow.columns) - {"game_id"}).hint("merge").join(narrow, "game_id")
 
 
 def with_base_columns(games: DataFrame) -> DataFrame:

@@ -1,0 +1,61 @@
+"""Chains of calculations within groups, written once for groups of any size.
+
+A group that fits in one task needs a single shuffle, after which every step is a window. An oversized group goes
+through the same steps as partial aggregates and joins.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rinkline.operators.sequence import WindowStep, in_blocks, in_one_window
+from rinkline.operators.skew import lookup, oversized
+from rinkline.sources.storage import stage
+
+
+class SmallGroups:
+    """The steps for groups that fit in one task."""
+
+    def in_order(self, rows: DataFrame, keys: Sequence[str], step: WindowStep, lookback: int) -> DataFrame:
+        """Number each group's games and apply a window `step` that looks at most `lookback` rows back."""
+        return in_one_window(rows, keys, step)
+
+    def attach(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+        """Give each row the `aggregates` of the rows that share its non-null `keys`."""
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+
+    def accumulate(self, rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+        """Give each row the sums of `values` over the rows that share its `keys`, through its own date."""
+        so_far = Window.partitionBy(*keys).orderBy("game_date")
+        return rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+
+
+class OversizedGroups(SmallGroups):
+    """The same steps, spread over many tasks. Rows come with their group's `length`."""
+
+    def in_order(self, rows: DataFrame, keys: Sequence[str], step: WindowStep, lookback: int) -> DataFrame:
+        return in_blocks(rows, keys, step, lookback)
+
+    def attach(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+        rows = stage(rows, "oversized")
+        table = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        return lookup(rows, table, keys)
+
+    def accumulate(self, rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+        rows = stage(rows, "oversized")
+        days = rows.groupBy(*keys, "game_date").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        return lookup(rows, super().accumulate(days, keys, **{name: F.col(name) for name in values}), [*keys, "game_date"])
+
+
+def within_groups(
+    rows: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, SmallGroups], DataFrame]
+) -> DataFrame:
+    """Apply `calculate(rows, groups)`, whose steps must all group by at least `keys`."""
+    heavy = oversized(rows, keys)
+    if heavy.isEmpty():
+        return calculate(rows, SmallGroups())
+    heavy = stage(heavy, "heavy-groups")
+    small = calculate(lookup(rows, heavy, keys, "left_anti"), SmallGroups())
+    return small.unionByName(calculate(lookup(rows, heavy, keys, "inner"), OversizedGroups()))

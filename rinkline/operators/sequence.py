@@ -37,21 +37,26 @@ def in_order(rows: DataFrame, keys: Sequence[str], step: WindowStep | None = Non
     step = step or (lambda numbered, _: numbered)
     heavy = oversized(rows, keys)
     if heavy.isEmpty():
-        window = Window.partitionBy(*keys).orderBy(*GAME_ORDER)
-        return step(rows.withColumns(_numbering(window)), window)
+        return in_one_window(rows, keys, step)
+    rows = stage(rows, "unordered")
+    heavy = stage(oversized(rows, keys), "heavy-groups")
+    small = in_one_window(lookup(rows, heavy, keys, "left_anti"), keys, step)
+    return small.unionByName(in_blocks(lookup(rows, heavy, keys, "inner"), keys, step, lookback))
 
-    heavy = stage(heavy, "heavy-groups")
-    numbered = _number_across_tasks(lookup(rows, heavy, keys, "inner"), keys)
-    blocks = _overlapping_blocks(numbered, max_group_rows(rows.sparkSession), lookback)
-    blocks = lookup(rows, heavy, keys, "left_anti").unionByName(blocks, allowMissingColumns=True)
-    window = Window.partitionBy(*keys, "_block").orderBy(*GAME_ORDER)
-    blocks = blocks.withColumns({name: F.coalesce(name, local) for name, local in _numbering(window).items()})
-    return step(blocks, window).where("_is_copy IS NOT TRUE").drop("_block", "_is_copy")
 
-
-def _numbering(window: WindowSpec) -> dict[str, Column]:
+def in_one_window(rows: DataFrame, keys: Sequence[str], step: WindowStep) -> DataFrame:
+    """`in_order` for groups that are known to fit in one task."""
+    window = Window.partitionBy(*keys).orderBy(*GAME_ORDER)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {"position": F.row_number().over(window).cast("bigint"), "length": F.count("*").over(whole)}
+    numbering = {"position": F.row_number().over(window).cast("bigint"), "length": F.count("*").over(whole)}
+    return step(rows.withColumns(numbering), window)
+
+
+def in_blocks(rows: DataFrame, keys: Sequence[str], step: WindowStep, lookback: int) -> DataFrame:
+    """`in_order` for oversized groups whose rows already have their group's `length`."""
+    blocks = _overlapping_blocks(_number_across_tasks(rows, keys), max_group_rows(rows.sparkSession), lookback)
+    window = Window.partitionBy(*keys, "_block").orderBy("position")
+    return step(blocks, window).where("NOT _is_copy").drop("_block", "_is_copy")
 
 
 def _number_across_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

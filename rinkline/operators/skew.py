@@ -35,9 +35,7 @@ def lookup_sides(games: DataFrame, table: DataFrame, key: str = "team", shared:
 
 
 def with_group_value(rows: DataFrame, name: str, source: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Attach an aggregate of `source` by `keys`, or of all of it if there are none."""
-    if not keys:
-        return rows.withColumn(name, source.agg(value).scalar())
+    """Attach an aggregate of `source` by `keys`. Unlike a window, this never brings a group into one task."""
     return lookup(rows, source.groupBy(*keys).agg(value.alias(name)), keys)
 
 

@@ -1,17 +1,16 @@
 """League tables: two points for a win and one for a draw, starting afresh each season."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkline.functions.calendar import season_label, season_year
 from rinkline.functions.sides import CONCEDED, POINTS, SCORED, both, per_side
 from rinkline.operators.games import by_side, played_games
-from rinkline.operators.skew import lookup, lookup_sides, oversized, with_group_value, with_ranks
+from rinkline.operators.skew import lookup, lookup_sides, oversized, with_ranks
 from rinkline.sources.schemas import GAME_ORDER
 from rinkline.sources.storage import stage
 
+GROUPS = ("conference", "division")
 # Each position, and the teams among which it is taken. Conference and division names repeat across leagues.
 POSITIONS = {
     "league_position": ("league",),
@@ -21,29 +20,23 @@ POSITIONS = {
 
 
 def _hierarchy(teams: DataFrame) -> DataFrame:
-    return teams.select("team", "league", "conference", "division")
+    return teams.select("team", "league", *GROUPS)
 
 
 def _has_crowded_league(teams: DataFrame) -> bool:
     return not oversized(teams, ["league"]).isEmpty()
 
 
-def with_conference_and_division(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add both sides' `conference` and `division`."""
-    return lookup_sides(games, teams.select("team", "conference", "division"))
-
-
-def same_day_table(played: DataFrame, teams: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def same_day_table(played: DataFrame, teams: DataFrame) -> DataFrame:
     """Season points after each game day, ranked among the teams that played on that day.
 
     One game per team and day counts: a home game before an away game, then the smallest id.
     """
-    sides = by_side(played, *scope, *GAME_ORDER, points=POINTS)
+    sides = by_side(played, *GAME_ORDER, points=POINTS)
     counted = F.expr("min(struct(side = 'away' AS is_guest, game_id, points)) AS counted")
-    days = sides.groupBy(*scope, "team", "game_date").agg(counted)
-    season = Window.partitionBy(*scope, "team", season_year("game_date")).orderBy("game_date")
+    days = sides.groupBy("team", "game_date").agg(counted)
+    season = Window.partitionBy("team", season_year("game_date")).orderBy("game_date")
     days = days.select(
-        *scope,
         "team",
         "game_date",
         season_label("game_date").alias("season"),
@@ -51,25 +44,19 @@ def same_day_table(played: DataFrame, teams: DataFrame, scope: Sequence[str] = (
         "counted.points",
         F.sum("counted.points").over(season).alias("cum_points"),
     )
-    groups = {name: [*scope, "game_date", *keys] for name, keys in POSITIONS.items()}
+    groups = {name: ["game_date", *keys] for name, keys in POSITIONS.items()}
     ranked = with_ranks(lookup(days, _hierarchy(teams), ["team"]), "cum_points", groups, _has_crowded_league(teams))
     return ranked.select(*days.columns, *POSITIONS)
 
 
-def with_same_day_positions(games: DataFrame, table: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add both sides' positions from a `same_day_table`."""
-    day = [*scope, "game_date"]
-    return lookup_sides(games, table.select(*day, "team", *POSITIONS), shared=day)
-
-
 def standings_features(known: DataFrame, teams: DataFrame) -> DataFrame:
     """Per known game: both sides' groups and same-day positions, or one below the worst where there is none."""
     table = stage(same_day_table(played_games(known), teams).select("team", "game_date", *POSITIONS), "standings")
-    games = with_conference_and_division(known.select(*GAME_ORDER, *both("team")), teams)
-    games = with_same_day_positions(games, table)
-    games = with_group_value(games, "unranked", table, (), F.expr("coalesce(max(league_position), 0) + 1"))
+    games = lookup_sides(known.select(*GAME_ORDER, *both("team")), teams.select("team", *GROUPS))
+    games = lookup_sides(games, table, shared=["game_date"])
+    games = games.withColumn("unranked", table.selectExpr("coalesce(max(league_position), 0) + 1").scalar())
     games = games.withColumns(per_side(**{name: f"coalesce({{own}}_{name}, unranked)" for name in POSITIONS}))
-    return games.select("game_id", *both("conference", "division", *POSITIONS))
+    return games.select("game_id", *both(*GROUPS, *POSITIONS))
 
 
 def record_before(days: DataFrame) -> DataFrame:

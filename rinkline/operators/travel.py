@@ -40,6 +40,11 @@ def long_trip(distance: str) -> Column:
     return (F.col(distance) > LONG_TRIP_KM).cast("int")
 
 
+def long_trips() -> dict[str, Column]:
+    """Both sides' `long_trip`, from their `travel_distance`."""
+    return {f"{side}_long_trip": long_trip(f"{side}_travel_distance") for side in SIDES}
+
+
 def strain(distance: Column, rest_days: Column) -> Column:
     """What one trip adds to a team's fatigue."""
     return distance / KM_PER_UNIT * (1 - F.least(rest_days / FULL_REST_DAYS, F.lit(1.0)))
@@ -64,7 +69,7 @@ def travel_features(played: DataFrame, teams: DataFrame, scope: Sequence[str] =
     features = by_game(
         trips, ["game_id", *both("team")], ["travel_distance", "days_since_last_trip", "travel_fatigue"]
     )
-    return features.withColumns({f"{side}_long_trip": long_trip(f"{side}_travel_distance") for side in SIDES})
+    return features.withColumns(long_trips())
 
 
 def _with_trips(stops: DataFrame, window: WindowSpec) -> DataFrame:

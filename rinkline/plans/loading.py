@@ -6,7 +6,7 @@ from rinkline.dataset import Dataset
 from rinkline.functions.sides import both
 from rinkline.jobs.loading import store_details, store_games
 from rinkline.operators import quality
-from rinkline.operators.games import fill_gaps, is_trainable, missing_numbers
+from rinkline.operators.games import fill_gaps, is_trainable, known_games, missing_numbers, played_games
 from rinkline.plans import output_folder
 from rinkline.sources.schemas import OFFICIALS
 
@@ -40,7 +40,10 @@ def games_null_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each played game's gaps are filled, and whether it can be trained on."""
     marks = {"filled_numbers": missing_numbers(), "trainable": is_trainable()}
     shown = ("game_id", *OFFICIALS, *both("hits", "goalies_savepctg"), "game_duration", *marks)
-    return fill_gaps(Dataset(spark, data_dir).played.withColumns(marks).select(*shown))
+    data = Dataset(spark, data_dir)
+    # Counting the gaps first leaves only a few columns to carry through the joins with the teams.
+    marked = known_games(data.read("games").withColumns(marks), data.teams, data.aliases)
+    return fill_gaps(played_games(marked).select(*shown))
 
 
 def period_score_check(spark: SparkSession, data_dir: str) -> DataFrame:

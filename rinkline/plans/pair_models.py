@@ -12,6 +12,8 @@ from rinkline.models import splits
 from rinkline.models.arma import arma_forecasts
 from rinkline.models.linear import pair_ridge_predictions
 from rinkline.models.neighbours import pair_neighbour_predictions
+from rinkline.models.recipes import Training
+from rinkline.operators.next_match import beside_last_meeting
 from rinkline.operators.picks import PICK_COLUMNS
 from rinkline.operators.requests import parse_requests
 from rinkline.plans import output_folder
@@ -20,9 +22,9 @@ from rinkline.sources.schemas import COACHES, OFFICIALS, PLAY_COUNTS
 _ERRORS = ("mae", "rmse", "sigma")
 
 
-def _run(spark: SparkSession, data_dir: str, mode: str = "chosen", choice: Mapping[str, str] | None = None):
+def _run(spark: SparkSession, data_dir: str, mode: str = "chosen", choice: Mapping[str, str] | None = None) -> ForecastRun:
     data = Dataset(spark, data_dir)
-    return ForecastRun(data, parse_requests(data.read("forecast_requests")), mode, choice or {})
+    return ForecastRun(data, parse_requests(data.read("forecast_requests")), Training(mode, choice or {}))
 
 
 def pair_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,12 @@ def next_fixture_row(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_and_last_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model input of each requested match beside its value in the pair's last meeting, as a sanity check."""
+    run = _run(spark, data_dir)
+    return beside_last_meeting(run.upcoming, run.history)
+
+
 def forecast_chosen_model(spark: SparkSession, data_dir: str, choice: Mapping[str, str] | None = None) -> DataFrame:
     """Forecast, test errors and pick for each requested match, from the model that `choice` names for its tier."""
     run = _run(spark, data_dir, "chosen", choice)
@@ -85,6 +93,16 @@ def forecast_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each requested pair's chosen model follows its training and test games, for a chart."""
+    return _run(spark, data_dir).chart()
+
+
+def pair_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty inputs that each requested pair's chosen model leans on most."""
+    return _run(spark, data_dir).models.input_importance()
+
+
 def matchday_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_date: str = "2026-02-21", mode: str = "chosen"
 ) -> DataFrame:

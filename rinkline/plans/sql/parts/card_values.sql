@@ -1,11 +1,14 @@
 -- Each side's value of every card metric in every played game.
 -- uses: played
-WITH filled AS (
-    SELECT game_id, game_date, meeting_no, meetings, home_team, away_team, period_number,
-           coalesce(nullif(game_duration, 'NaN'::DOUBLE), 60) AS minutes,
-           coalesce(nullif(COLUMNS('_(score|sog|hits|pim|plusminus|saves|shifts|against|blockedshots)$|pctg$|^total_shots')
-               ::DOUBLE, 'NaN'::DOUBLE), 0)
+WITH numbers AS (
+    SELECT game_id, COLUMNS('_(score|sog|hits|pim|plusminus|saves|shifts|against|blockedshots)$|pctg$|^total_shots')::DOUBLE
     FROM played
+), zeroed AS (
+    SELECT game_id, if(NOT isnan(COLUMNS(* EXCLUDE (game_id))), COLUMNS(* EXCLUDE (game_id)), 0) FROM numbers
+), filled AS (
+    SELECT zeroed.*, game_date, meeting_no, meetings, home_team, away_team, period_number,
+           if(NOT isnan(game_duration), game_duration, 60) AS minutes
+    FROM zeroed JOIN played USING (game_id)
 ), shares AS (
     SELECT *, 50 * total_shots_home / (total_shots_home + total_shots_away + 1e-6)
               + 50 * (total_shots_home + home_blockedshots)

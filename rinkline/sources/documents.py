@@ -62,9 +62,18 @@ def read_game_documents(documents: DataFrame) -> DataFrame:
 def _parsed(documents: DataFrame) -> DataFrame:
     # An object that repeats a key is still valid JSON; its last value counts.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if not documents.isStreaming:
+        documents = _spread(documents)
     return documents.withColumn("body", parse_document(F.col("body")))
 
 
+def _spread(documents: DataFrame) -> DataFrame:
+    """Bodies compress so well that one small file can hold minutes of parsing, so few files are dealt out."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    is_narrow = len(documents.inputFiles()) < cores and documents.rdd.getNumPartitions() <= cores
+    return documents.repartition(cores, "doc_id") if is_narrow else documents
+
+
 def _readable(parsed: DataFrame, label: str, readable: Column, **fields: Column) -> DataFrame:
     """Keep the readable documents and report the rest: in the log, or in a stream's progress metrics."""
     rows = parsed.withColumns({**fields, "readable": readable}).drop("body")

@@ -1,6 +1,7 @@
 """Cleaning games as they arrive."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ class GameIngest:
     Each micro-batch owns one folder and a repeat of it replaces that folder, so no game is lost or doubled.
     """
 
+    name: ClassVar[str] = "arrived_games"
+
     data: Dataset
     folder: str
 
@@ -26,14 +29,14 @@ class GameIngest:
         """Start or resume following the games."""
 
         def write(batch: DataFrame, number: int) -> None:
-            write_table(self._cleaned(batch), self.folder, f"arrived_games/batch={number}", partition_by="area")
+            write_table(self._cleaned(batch), self.folder, f"{self.name}/batch={number}", partition_by="area")
 
-        return start(self.data.stream("games"), write, f"{self.folder}/arrived_games/_checkpoint", interval)
+        return start(self.data.stream("games"), write, f"{self.folder}/{self.name}/_checkpoint", interval)
 
     def read(self) -> DataFrame:
         """All games so far. A filter on `area` reads only the accepted or the quarantined files."""
         schema = self._cleaned(self.data.read("games")).schema
-        return self.data.spark.read.schema(schema).parquet(f"{self.folder}/arrived_games").drop("batch")
+        return self.data.spark.read.schema(schema).parquet(f"{self.folder}/{self.name}").drop("batch")
 
     def _cleaned(self, games: DataFrame) -> DataFrame:
         cleaned = with_base_columns(with_load_status(games, self.data.teams, self.data.aliases))
