@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from rinkline.dataset import Dataset
+from rinkline.jobs import incremental
 from rinkline.jobs.forecasting import ForecastRun
 from rinkline.jobs.loading import extract_tables
 from rinkline.jobs.matchday import run_matchdays
@@ -78,6 +79,16 @@ def _matchday(spark: SparkSession, options: argparse.Namespace) -> None:
     run_matchdays(spark, options.input, options.output, options.first_date, options.mode, options.rerun).show()
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    data = Dataset(spark, options.input)
+    if options.name == "fixtures":
+        incremental.upsert_fixtures(incremental.fixture_table(spark, options.output), data.schedules)
+    elif options.name == "team_form":
+        incremental.merge_form(incremental.form_table(spark, options.output), data.played)
+    else:
+        incremental.TravelCache(spark, options.output).refresh(data.played, data.teams)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAMS[options.name](Dataset(spark, options.input), options.output).start(options.interval).awaitTermination()
 
@@ -127,6 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     matchday.add_argument("--mode", choices=MODES, default="chosen")
     matchday.add_argument("--rerun", type=_iso_date, action="append", default=[], help="redo a finished date")
 
+    merge = command("merge", _merge, "bring a stored table up to date with the input", "input", "output")
+    merge.add_argument("name", choices=("fixtures", "team_form", "travel"))
+
     stream = command("stream", _stream, "keep a table current while files arrive", "input", "output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="like '1 minute'; without it the job ends once it has caught up")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from rinkline.operators.climate import temperature_normals
 from rinkline.operators.games import known_games, played_games, with_base_columns, with_other_columns
+from rinkline.session import climate_end_year
 from rinkline.sources.documents import read_game_documents, read_odds, read_schedules
 from rinkline.sources.schemas import GAMES
 from rinkline.sources.tables import Tables
@@ -43,7 +44,7 @@ class Dataset(Tables):
     @cached_property
     def normals(self) -> DataFrame:
         """Each town's usual temperature by calendar day."""
-        return temperature_normals(self.read("weather"))
+        return temperature_normals(self.read("weather"), climate_end_year(self.spark))
 
     @cached_property
     def schedules(self) -> DataFrame:

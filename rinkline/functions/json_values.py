@@ -19,22 +19,16 @@ def shaped(value: Column, schema: str) -> Column:
     return F.try_variant_get(value, "$", schema)
 
 
-def text(value: Column) -> Column:
+def text(value: Column, path: str = "$") -> Column:
     """A JSON string. It is the only kind of value that converts to bytes, which makes that a cheap test."""
-    return value.try_cast("binary").cast("string")
+    return F.try_variant_get(value, path, "binary").cast("string")
 
 
 def localized_text(value: Column) -> Column:
     """Text that is written either plainly or as `{"default": text}`."""
-    return F.coalesce(text(F.try_variant_get(value, "$.default", "variant")), text(value))
+    return F.coalesce(text(value, "$.default"), text(value))
 
 
-def number(value: Column) -> Column:
-    """A JSON number, as a double."""
-    return F.when(text(value).isNull(), value.cast("string").try_cast("double"))
-
-
-def integer(value: Column) -> Column:
-    """A JSON number without a fraction, with all of its 64 bits."""
-    whole = value.try_cast("bigint")
-    return F.when(number(value) == whole, whole)
+def number(value: Column, kind: str = "double") -> Column:
+    """A JSON number that `kind` can hold. Written out again, any other value has quotes, brackets or letters."""
+    return F.to_json(value).try_cast(kind)

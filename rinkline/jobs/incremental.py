@@ -111,7 +111,8 @@ class TravelCache:
         games = stage(played.select(*PAIR, *GAME_ORDER, *both("team")), "meetings")
         current = history_fingerprints(games, teams)
         state = F.struct("fingerprint", "digest")
-        cached = self.index.read_or_empty(current.withColumn("run", F.lit(0))).select(*PAIR, state.alias("cached"), "run")
+        cached = self.index.read_or_empty(current.withColumn("run", F.lit(0)))
+        cached = cached.select(*PAIR, state.alias("cached"), "run")
         is_same = F.col("cached") == state
         index = current.join(cached, list(PAIR), "left").withColumns(
             {

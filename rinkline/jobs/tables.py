@@ -37,10 +37,9 @@ def store_pregame_features(data: Dataset, folder: str) -> DataFrame:
 
 def store_prematch_reports(data: Dataset, folder: str) -> DataFrame:
     """Write every pair's report as the tables `report_metrics` and `report_wins`, and return the metrics."""
-    metrics = radar_metrics(comparison_cards(data.played), data.played, data.teams)
-    metrics = write_table(metrics, folder, "report_metrics")
+    metrics = stage(radar_metrics(comparison_cards(data.played), data.played, data.teams), "metrics")
     counts = metrics.groupBy(*MATCHUP).agg(F.count("value").alias("metrics"))
     if wrong := counts.where(F.col("metrics") != len(METRICS)).first():
         raise ValueError(f"The card of {wrong.team} against {wrong.opponent} has {wrong.metrics} metrics.")
     write_table(win_summary(data.played), folder, "report_wins")
-    return metrics
+    return write_table(metrics, folder, "report_metrics")

@@ -141,10 +141,10 @@ def _measure(blocks: RDD, changes: list[tuple[Tree, float]], growing: list[Tree]
 
     def of_block(block: Block) -> tuple:
         (bins, totals, _), weights = block, _weights(block, changes)
-        histograms = []
+        amounts, histograms = (weights, weights * totals), []
         for levels, leaves in growing:
             cells = bins + _leaf(levels, bins) * BINS
-            sums = [[np.bincount(cell, amount, len(leaves) * BINS) for cell in cells] for amount in (weights, weights * totals)]
+            sums = [[np.bincount(cell, amount, len(leaves) * BINS) for cell in cells] for amount in amounts]
             histograms.append(np.reshape(sums, (2, len(bins), len(leaves), BINS)).swapaxes(1, 2))
         errors = _errors(grown, block) if grown else np.zeros(len(totals))
         return histograms, weights @ errors, errors.max()

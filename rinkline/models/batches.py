@@ -22,5 +22,6 @@ def matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def extended(rows: pa.Table, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
     """`rows` with more columns; NaN becomes null."""
     for name, values in columns.items():
-        rows = rows.append_column(name, pa.array(values, from_pandas=True) if isinstance(values, np.ndarray) else values)
+        is_numpy = isinstance(values, np.ndarray)
+        rows = rows.append_column(name, pa.array(values, from_pandas=True) if is_numpy else values)
     return rows

@@ -69,7 +69,8 @@ class Encoding:
 
     def encode(self, games: DataFrame, *shared: str) -> DataFrame:
         """A row per game and `feature` that it has, with its `value`. Unseen categories give no row."""
-        cells = [F.struct(F.lit(name).alias("feature"), value.alias("value")) for name, value in self.standardized().items()]
+        numbers = self.standardized().items()
+        cells = [F.struct(F.lit(name).alias("feature"), value.alias("value")) for name, value in numbers]
         indicators = games.select(*shared, F.explode(category_features()).alias("feature"), F.lit(1.0).alias("value"))
         seen = lookup(indicators, self.categories, ["feature"], "left_semi")
         return games.select(*shared, F.inline(F.array(*cells))).unionByName(seen)
@@ -137,11 +138,12 @@ def _fit_as_vectors(
 
 
 def _fit_by_joins(
-    games: DataFrame, numbers: Sequence[str], penalty: float, tolerance: float = 1e-4
+    games: DataFrame, numbers: Sequence[str], penalty: float, tolerance: float = 1e-3
 ) -> tuple[dict[str, float], DataFrame]:
     """Backfitting: the numbers, then each category column, are fitted in turn to what the rest leave unexplained.
 
-    Every game carries its own category weights, so no list of categories is ever held in one place.
+    Every game carries its own category weights, so no list of categories is ever held in one place. The sweeps
+    end once one lowers the squared error by less than `tolerance` of it.
     """
     slots = range(len(CATEGORIES))
     rows = games.fillna(0).select(
@@ -159,7 +161,8 @@ def _fit_by_joins(
             break
         previous_error = error
         for feature, weight in ((f"feature_{slot}", f"weight_{slot}") for slot in slots):
-            fitted = rows.groupBy(feature).agg((F.sum(residual + F.col(weight)) / (F.count("*") + penalty)).alias(weight))
+            shrunk_mean = F.sum(residual + F.col(weight)) / (F.count("*") + penalty)
+            fitted = rows.groupBy(feature).agg(shrunk_mean.alias(weight))
             rows = stage(lookup(rows.drop(weight), fitted, [feature]), "backfitting")
 
     cells = ", ".join(f"feature_{slot}, weight_{slot}" for slot in slots)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.models import TARGET
-from rinkline.models.batches import matrix, packed
 
 # A variance this small, relative to the mean square, is rounding noise: the column is constant.
 _CONSTANT = 1e-12
@@ -57,21 +56,25 @@ class Moments:
 
 
 def moments_by_part(rows: DataFrame, inputs: Sequence[str], part: Column, target: str = TARGET) -> dict[int, Moments]:
-    """The moments of each of a few numbered parts of `rows`, in one pass. Each task adds up its own share first."""
+    """The moments of each of a few numbered parts of `rows`, with missing values as 0.
+
+    It takes one pass, in which each task adds up its own share first.
+    """
     width = len(inputs) + 2
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            parts, values = batch["part"].to_numpy(), matrix(batch["values"])
+            parts, *columns = (column.fill_null(0).to_numpy() for column in batch.columns)
+            values = np.nan_to_num([np.ones(len(batch)), *columns])
             for number in np.unique(parts):
-                chosen = values[parts == number]
-                sums[int(number)] += chosen.T @ chosen
+                chosen = values[:, parts == number]
+                sums[int(number)] += chosen @ chosen.T
         for number, products in sums.items():
             yield pa.record_batch({"part": [number], "products": [products.ravel()]})
 
     cells = (
-        rows.select(part.cast("int").alias("part"), packed(["1", *inputs, target]).alias("values"))
+        rows.select(part.alias("part"), *inputs, F.expr(target).alias("target"))
         .mapInArrow(add_up, "part bigint, products array<double>")
         .selectExpr("part", "posexplode(products) AS (cell, product)")
         .groupBy("part", "cell")

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from rinkline.operators.skew import lookup
 
 # Normals cover the end year and this many years before it.
-END_YEAR = 2026
 YEARS_BEFORE = 20
 
 
-def temperature_normals(weather: DataFrame, end_year: int = END_YEAR) -> DataFrame:
+def temperature_normals(weather: DataFrame, end_year: int) -> DataFrame:
     """Per team and calendar day: `avg_temp` of that day over the years, each date counting once.
 
     `span_temp` is the mean of every date from that day in the first year through that day in the last.

@@ -1,5 +1,7 @@
 """Coaches' records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ AVERAGES = {
     "avg_sog": "coalesce({own}_sog, 0)",
     "avg_pim": "coalesce({own}_pim, 0)",
 }
-COACH_AVERAGES = tuple(f"coach_{name}" for name in AVERAGES)
 
 
 def _appearances(played: DataFrame, *shared: str) -> DataFrame:
@@ -59,22 +60,21 @@ def coach_appearances_with_record(played: DataFrame) -> DataFrame:
     return sides.select("game_id", "side", "coach", "prior_games", *AVERAGES).fillna(0)
 
 
-def coach_features(played: DataFrame) -> DataFrame:
+def coach_features(played: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per game: both coaches' whole-history averages, their differences and two strength products.
 
-    The averages include the game itself and later ones. Use `coach_records_before` where that would leak.
+    With a `scope`, such as the pair, a record covers only the games of that scope. The averages include the game
+    itself and later ones; use `coach_records_before` where that would leak.
     """
-    records = coach_records(played).drop("games").toDF("coach", *COACH_AVERAGES)
-    spell = ["home_coach", "home_team"]
-    spells = coach_team_records(played).drop("games").toDF(*spell, "home_coach_team_avg_scored")
-    factors = ("home_sog", "away_goalies_savepctg")
-    games = lookup(lookup_sides(played.select("game_id", *spell, "away_coach", *factors), records, "coach"), spells, spell)
-    games = games.select("game_id", *both(*COACH_AVERAGES), "home_coach_team_avg_scored", *factors)
-    return with_coach_contrasts(games).drop(*factors)
-
-
-def with_coach_contrasts(games: DataFrame) -> DataFrame:
-    """Given both coaches' averages, add their differences and two strength products. Gaps count as 0."""
+    sums = (F.sum(name).alias(name) for name in AVERAGES)
+    spell = [*scope, "coach", "team"]
+    spells = _appearances(played, *scope).groupBy(*spell).agg(F.count("*").alias("games"), *sums)
+    records = spells.groupBy(*scope, "coach").agg(*(F.expr(f"sum({n}) / sum(games) AS coach_{n}") for n in AVERAGES))
+    at_home = spells.selectExpr(
+        *scope, "coach AS home_coach", "team AS home_team", "avg_scored / games AS home_coach_team_avg_scored"
+    )
+    games = played.select("game_id", *scope, *both("coach"), "home_team", "home_sog", "away_goalies_savepctg")
+    games = lookup(lookup_sides(games, records, "coach", scope), at_home, [*scope, "home_coach", "home_team"])
     contrasts = {
         **home_minus_away(
             coach_scored_diff="{own}_coach_avg_scored",
@@ -83,7 +83,8 @@ def with_coach_contrasts(games: DataFrame) -> DataFrame:
             coach_sog_diff="{own}_coach_avg_sog",
             coach_pim_diff="{own}_coach_avg_pim",
         ),
-        "coach_offense_power": F.expr("home_coach_avg_scored * coalesce(home_sog, 0)"),
-        "coach_defense_strength": F.expr("away_coach_avg_conceded * coalesce(nanvl(away_goalies_savepctg, 0), 0)"),
+        "coach_offense_power": F.expr("home_coach_avg_scored * home_sog"),
+        "coach_defense_strength": F.expr("away_coach_avg_conceded * away_goalies_savepctg"),
     }
-    return games.fillna(0, [*both(*COACH_AVERAGES), "home_coach_team_avg_scored"]).withColumns(contrasts)
+    averages = both(*(f"coach_{name}" for name in AVERAGES))
+    return games.fillna(0).withColumns(contrasts).select("game_id", *averages, "home_coach_team_avg_scored", *contrasts)

@@ -3,8 +3,6 @@
 Each group is computed from a narrow staged copy of the games, and all are joined on the evenly spread `game_id`.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from rinkline.functions.sides import both
@@ -12,7 +10,7 @@ from rinkline.operators.box_score import with_home_advantage, with_shot_shares
 from rinkline.operators.climate import climate_features
 from rinkline.operators.coaches import coach_records_before
 from rinkline.operators.form import form_features
-from rinkline.operators.games import fill_gaps, with_stage
+from rinkline.operators.games import combine, fill_gaps, with_stage
 from rinkline.operators.roster import with_readiness, with_scratch_counts
 from rinkline.operators.skew import lookup, lookup_sides
 from rinkline.operators.standings import table_before
@@ -21,7 +19,7 @@ from rinkline.operators.trend import trend_before, trend_history
 from rinkline.sources.schemas import GAME_ORDER, PAIR
 from rinkline.sources.storage import stage
 
-_RESULT = (*PAIR, *GAME_ORDER, *both("team", "score"), "total_goals")
+_READ = (*PAIR, *GAME_ORDER, *both("team", "score", "coach", "sog", "pim"), "total_goals")
 
 PREGAME_COLUMNS = (
     "game_id",
@@ -37,16 +35,6 @@ PREGAME_COLUMNS = (
 )
 
 
-def combine(*groups: DataFrame) -> DataFrame:
-    """Join frames that have a row for the same games. A column that several have is taken from the first."""
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        repeated = set(left.columns) & set(right.columns) - {"game_id"}
-        return left.join(right.drop(*repeated).hint("merge"), "game_id", "left")
-
-    return reduce(join, groups)
-
-
 def complete_features(games: DataFrame) -> DataFrame:
     """Given `pair_history_features` with all columns of their games, add the features within a game and fill gaps."""
     return fill_gaps(with_readiness(with_stage(with_shot_shares(with_home_advantage(games)))))
@@ -54,7 +42,7 @@ def complete_features(games: DataFrame) -> DataFrame:
 
 def pregame_features(played: DataFrame, teams: DataFrame, scratches: DataFrame, normals: DataFrame) -> DataFrame:
     """Every played game with its label and league-wide inputs that use no result from its own date or later."""
-    games = stage(with_stage(played).select(*_RESULT, *both("coach", "sog", "pim"), "season", "tournament_stage"), "games")
+    games = stage(with_stage(played).select(*_READ, "season", "tournament_stage"), "games")
     coaches = coach_records_before(games).selectExpr("coach", "game_date", "win_rate AS coach_win_rate")
     table = table_before(games, teams).select("team", "game_date", "points", "league_position")
     mornings = lookup_sides(games, coaches, "coach", ["game_date"]).fillna(0, both("coach_win_rate"))

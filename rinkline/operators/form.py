@@ -87,4 +87,5 @@ def form_features(played: DataFrame) -> DataFrame:
     form = form_before(by_side(played, *GAME_ORDER, "total_goals", won=WON))
     games = lookup_sides(played.select(*GAME_ORDER, *both("team")), form, shared=["game_date"])
     games = games.withColumn("full_range", played.agg(F.max("total_goals") - F.min("total_goals")).scalar())
-    return with_filled_ranges(games).select("game_id", *both("winrate", "team_goals_range_last"), "combined_goals_range")
+    games = with_filled_ranges(games)
+    return games.select("game_id", *both("winrate", "team_goals_range_last"), "combined_goals_range")

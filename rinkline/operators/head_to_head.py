@@ -31,24 +31,26 @@ def mean_total() -> Column:
     return rounded_ratio(F.sum("total_goals"), F.count("*"), 2).alias("mean_total")
 
 
-def with_previous_meeting(meetings: DataFrame, window: WindowSpec) -> DataFrame:
-    """A window step: add the meeting's number and winner, and the result of the meeting before it."""
+def result_columns() -> dict[str, Column]:
+    """A numbered meeting's `meeting_no`, `winner` and `goal_difference`."""
     margin = F.expr("home_score - away_score")
-    return meetings.withColumns(
-        {
-            "meeting_no": F.col("position"),
-            "winner": F.when(margin > 0, F.col("home_team")).when(margin < 0, F.col("away_team")).otherwise("Tie"),
-            "goal_difference": margin,
-            "lagged_goal_difference": F.lag(margin, 1, 0).over(window),
-            "lagged_total_goals": F.coalesce(F.lag("total_goals").over(window), "total_goals"),
-        }
-    )
+    winner = F.when(margin > 0, F.col("home_team")).when(margin < 0, F.col("away_team")).otherwise("Tie")
+    return {"meeting_no": F.col("position"), "winner": winner, "goal_difference": margin}
+
+
+def previous_result(window: WindowSpec) -> dict[str, Column]:
+    """The goal difference and the total of the meeting before; 0 and its own total for a pair's first."""
+    return {
+        "lagged_goal_difference": F.lag(F.expr("home_score - away_score"), 1, 0).over(window),
+        "lagged_total_goals": F.coalesce(F.lag("total_goals").over(window), "total_goals"),
+    }
 
 
 def meeting_history(played: DataFrame) -> DataFrame:
     """Every pair's meetings in order."""
     meetings = played.select(*PAIR, *GAME_ORDER, *both("team", "score"), "total_goals")
-    history = in_order(meetings, PAIR, with_previous_meeting, lookback=1)
+    history = in_order(meetings, PAIR, lambda rows, window: rows.withColumns(previous_result(window)), lookback=1)
+    history = history.withColumns(result_columns())
     results = ("winner", "total_goals", "goal_difference", "lagged_goal_difference", "lagged_total_goals")
     return history.select("game_id", *PAIR, "meeting_no", "game_date", "home_team", *results)
 

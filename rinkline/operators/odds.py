@@ -19,7 +19,8 @@ def single_quotes(odds: DataFrame) -> DataFrame:
     quotes = events.selectExpr(
         "doc_id", *document, "place + 1 AS event_no", "event.home_team", "event.away_team", "inline(event.quotes)"
     )
-    return quotes.select("doc_id", "event_no", "bookmaker_no", "market_no", *document, *both("team"), "bookmaker", "line")
+    place = ("doc_id", "event_no", "bookmaker_no", "market_no")
+    return quotes.select(*place, *document, *both("team"), "bookmaker", "line")
 
 
 def monthly_quartiles(quotes: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def with_total_line(fixtures: DataFrame, odds: DataFrame, teams: DataFrame) -> D
         spelled = spelled.withColumn(name, F.explode_outer(name))
     is_listed = F.expr("home_name IS NOT NULL AND away_name IS NOT NULL")
     spelled = spelled.withColumns({key: F.when(is_listed, value) for key, value in names.items()})
-    first = lookup(spelled, offers, ["match_date", *names]).groupBy(*fixtures.columns).agg(F.min("offer").alias("offer"))
+    found = lookup(spelled, offers, ["match_date", *names])
+    first = found.groupBy(*fixtures.columns).agg(F.min("offer").alias("offer"))
     return first.selectExpr(*fixtures.columns, "coalesce(offer.quotes, 0) AS quotes", "offer.line AS total_line")
 
 
@@ -83,10 +85,8 @@ def line_snapshots(odds: DataFrame, teams: DataFrame) -> DataFrame:
         .groupBy(*MATCH_KEY, "fetched_at", "doc_id")
         .agg(F.min_by("line", "place").alias("line"))
     )
-    seen = "struct(fetched_at, doc_id, line)"
-    return lines.selectExpr(
-        *MATCH_KEY, "1L AS snapshots", f"{seen} AS opening", f"{seen} AS latest", "line AS low_line", "line AS high_line"
-    )
+    ends = (f"struct(fetched_at, doc_id, line) AS {end}" for end in ("opening", "latest"))
+    return lines.selectExpr(*MATCH_KEY, "1L AS snapshots", *ends, "line AS low_line", "line AS high_line")
 
 
 def merge_movements(movements: DataFrame) -> DataFrame:

@@ -4,55 +4,58 @@ Within a pair the league-wide definitions become simple. Both teams play the sam
 days and their recent totals, and a trip is either nothing or the one route between their two towns.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rinkline.functions.geodesy import distance_km
+from rinkline.functions.kalman import STEADY_DECAY
 from rinkline.functions.sides import POINTS, WON, both, for_side, per_side
+from rinkline.operators import form, travel
 from rinkline.operators.climate import with_host_normal
-from rinkline.operators.coaches import AVERAGES, COACH_AVERAGES, with_coach_contrasts
-from rinkline.operators.form import recent_range, recent_winrate, with_filled_ranges
-from rinkline.operators.games import by_game, by_side
-from rinkline.operators.groups import SmallGroups, within_groups
-from rinkline.operators.head_to_head import with_previous_meeting
+from rinkline.operators.coaches import coach_features
+from rinkline.operators.games import combine
+from rinkline.operators.head_to_head import previous_result, result_columns
 from rinkline.operators.roster import with_scratch_counts
-from rinkline.operators.sequence import with_decayed_sum
+from rinkline.operators.sequence import in_order, with_decayed_sums
 from rinkline.operators.skew import lookup, lookup_sides
 from rinkline.operators.standings import GROUPS, POSITIONS
-from rinkline.operators.travel import FATIGUE_DECAY, FATIGUE_LOOKBACK, long_trips, rest_days, strain, with_default_location
-from rinkline.operators.trend import TREND_LOOKBACK, with_trend
+from rinkline.operators.trend import TREND_LOOKBACK, gap_change, trend_from_gap
 from rinkline.sources.schemas import GAME_ORDER, PAIR
 from rinkline.sources.storage import stage
 
-_READ = (*PAIR, *GAME_ORDER, "season", "total_goals", *both("team", "abbrev", "score", "coach", "sog", "pim"))
-_HISTORY = ("meeting_no", "winner", "goal_difference", "lagged_goal_difference", "lagged_total_goals")
+_RESULT = (*PAIR, *GAME_ORDER, "season", "total_goals", *both("team", "score"))
 
 
 def pair_history_features(played: DataFrame, teams: DataFrame, scratches: DataFrame, normals: DataFrame) -> DataFrame:
-    """Per played game: history, trend, travel, form, standings, coaches, climate and absences within its pair."""
-    games = played.select(*_READ, "away_goalies_savepctg")
-    games = stage(with_scratch_counts(with_host_normal(games, normals, "game_date"), scratches), "meetings")
-
-    places = with_default_location(teams).select("team", "league", *GROUPS, "lat", "lon")
-    routes = lookup_sides(games.select(*both("team")).distinct(), places)
-    routes = routes.withColumn("route_km", distance_km("home_lat", "home_lon", "away_lat", "away_lon"))
+    """Per played game: history, trend, travel, form, standings, climate, coaches and absences within its pair."""
+    games = stage(played.select(*_RESULT, *both("abbrev", "coach", "sog", "pim"), "away_goalies_savepctg"), "meetings")
+    ordered = in_order(games.select(*_RESULT), PAIR, _along_meetings, max(travel.FATIGUE_LOOKBACK, TREND_LOOKBACK))
+    ordered = stage(ordered, "ordered-meetings")
 
     def position(keys: tuple[str, ...]) -> str:
         rivals = " AND ".join(f"home_{key} = away_{key}" for key in keys)
-        return f"if({rivals} AND {{own}}_season_points < {{other}}_season_points, 2, 1)"
-
-    features = lookup(within_groups(games, PAIR, _within_pair), routes, both("team")).withColumns(
-        per_side(
-            travel_distance="route_km * if(meeting_no = 1, int('{own}' = 'away'), moved)",
-            days_since_last_trip="rest",
-            travel_fatigue="route_km * fatigue_per_km",
-            goals_range="goals_range",
-            **{name: position(keys) for name, keys in POSITIONS.items()},
-        )
+        return f"if({rivals} AND if({{own}}_team = team_a, lead < 0, lead > 0), 2, 1)"
+
+    sides = per_side(
+        travel_distance="route_km * if(position = 1, int('{own}' = 'away'), moved)",
+        days_since_last_trip="rest",
+        travel_fatigue="route_km * fatigue_per_km",
+        winrate="if({own}_team = team_a, morning.team_a, morning.team_b)",
+        goals_range="morning.goals_range",
+        **{name: position(keys) for name, keys in POSITIONS.items()},
+    )
+    trend = {"total_goals_trend": trend_from_gap(), "is_latest": F.expr("position = length")}
+    columns = {**result_columns(), **trend, **sides}
+    features = lookup(ordered, _host_days(ordered, teams, normals), ["game_date", *both("team")]).select(
+        *("game_id", *PAIR, *both("team", *GROUPS), "lagged_goal_difference", "lagged_total_goals"),
+        *("home_arena_avg_temp", "filled", "full_range"),
+        *(value.alias(name) for name, value in columns.items()),
+    )
+    return combine(
+        form.with_filled_ranges(features).withColumns(travel.long_trips()).drop("full_range"),
+        coach_features(games, PAIR),
+        with_scratch_counts(games.select("game_id", *both("abbrev")), scratches),
     )
-    features = with_coach_contrasts(with_filled_ranges(features.withColumns(long_trips())))
-    helpers = ("route_km", "moved", "rest", "fatigue_per_km", "goals_range", "full_range")
-    return features.drop(*helpers, *both("season_points", "league", "lat", "lon"))
 
 
 def _of_member(member: str, formula: str) -> Column:
@@ -60,48 +63,45 @@ def _of_member(member: str, formula: str) -> Column:
     return F.expr(f"if(home_team = {member}, {for_side(formula, 'home')}, {for_side(formula, 'away')})")
 
 
-def _of_side(column: str) -> str:
-    """The reverse: a column of both members, written with `{}` for the member, as a formula of one side."""
-    return f"if({{own}}_team = team_a, {column.format('team_a')}, {column.format('team_b')})"
-
-
 def _along_meetings(meetings: DataFrame, window: WindowSpec) -> DataFrame:
-    winrates = (recent_winrate(_of_member(member, WON), window).alias(member) for member in PAIR)
-    meetings = with_previous_meeting(meetings, window).withColumns(
+    moved = F.coalesce(F.lag("home_team").over(window) != F.col("home_team"), F.lit(False)).cast("int")
+    meetings = meetings.withColumns({"moved": moved, "rest": travel.rest_days(window), "gap": gap_change(window)})
+    meetings = meetings.withColumn("fatigue_per_km", travel.strain(F.col("moved"), F.col("rest")))
+    meetings = with_decayed_sums(meetings, window, fatigue_per_km=travel.FATIGUE_DECAY, gap=STEADY_DECAY)
+    winrates = (form.recent_winrate(_of_member(member, WON), window).alias(member) for member in PAIR)
+    recent = F.struct(form.recent_range(window).alias("goals_range"), *winrates)
+    return meetings.withColumns({"form": recent, **previous_result(window)})
+
+
+def _host_days(ordered: DataFrame, teams: DataFrame, normals: DataFrame) -> DataFrame:
+    """A row per pair, date and host, with all that the games of such a day share.
+
+    The calendar bounds a pair's rows here, so plain windows over them are safe however many games it has.
+    """
+    days = ordered.groupBy(*PAIR, "season", "game_date", *both("team")).agg(
+        F.min(F.struct("position", "form", *both("score"))).alias("opener"),
+        F.count("*").alias("games"),
+        F.max("total_goals").alias("most"),
+        F.min("total_goals").alias("fewest"),
+    )
+    places = travel.with_default_location(teams).select("team", "league", *GROUPS, "lat", "lon")
+    days = lookup_sides(with_host_normal(days.select("*", "opener.*"), normals, "game_date"), places)
+
+    pair, day = Window.partitionBy(*PAIR), Window.partitionBy(*PAIR, "game_date")
+    # One game a day counts for a team's points: its first at home, or else its first away.
+    points = [F.max_by(_of_member(member, POINTS), F.expr(f"home_team = {member}")).over(day) for member in PAIR]
+    mean_temp = F.expr("sum(games * normal_temp)").over(pair) / F.expr("sum(nvl2(normal_temp, games, NULL))").over(pair)
+    days = days.repartition(*PAIR).withColumns(
         {
-            "moved": F.coalesce(F.lag("home_team").over(window) != F.col("home_team"), F.lit(False)).cast("int"),
-            "rest": rest_days(window),
-            "form": F.struct(recent_range(window).alias("goals_range"), *winrates),
+            "morning": F.min_by("form", "position").over(day),
+            "gain": F.when(F.col("position") == F.min("position").over(day), points[0] - points[1]),
+            "full_range": F.max("most").over(pair) - F.min("fewest").over(pair),
+            "home_arena_avg_temp": F.coalesce("normal_temp", mean_temp),
         }
     )
-    added = strain(F.col("moved"), F.col("rest"))
-    return with_trend(with_decayed_sum(meetings, window, "fatigue_per_km", added, FATIGUE_DECAY), window)
-
-
-def _within_pair(games: DataFrame, groups: SmallGroups) -> DataFrame:
-    games = groups.in_order(games, PAIR, _along_meetings, max(FATIGUE_LOOKBACK, TREND_LOOKBACK))
-    # Form is taken before a day's first game. Of a team's games on one day, one counts for the table.
-    counted = {f"{m}_counted": F.min_by("game_id", F.struct(F.expr(f"home_team <> {m}"), "game_id")) for m in PAIR}
-    games = groups.attach(games, [*PAIR, "game_date"], morning=F.min_by("form", "position"), **counted)
-    games = groups.attach(games, PAIR, most=F.max("total_goals"), fewest=F.min("total_goals"), temp=F.avg("normal_temp"))
-    points = {f"{m}_points": F.when(F.col("game_id") == F.col(f"{m}_counted"), _of_member(m, POINTS)) for m in PAIR}
-    games = groups.accumulate(games, [*PAIR, "season"], **points)
-
-    shared = {
-        **{name: name for name in (*PAIR, "game_id", *both("team", "abbrev", "scratch_count"), *_HISTORY)},
-        **{name: name for name in ("total_goals_trend", "moved", "rest", "fatigue_per_km")},
-        **{name: name for name in ("home_sog", "away_goalies_savepctg")},
-        "goals_range": "morning.goals_range",
-        "full_range": "most - fewest",
-        "home_arena_avg_temp": "coalesce(normal_temp, temp)",
-        "filled": "normal_temp IS NULL",
-    }
-    own = {"winrate": _of_side("morning.{}"), "season_points": _of_side("{}_points")}
-    sides = by_side(games, *(f"{sql} AS {name}" for name, sql in shared.items()), coach="{own}_coach", **own, **AVERAGES)
-
-    def average(name: str) -> Column:
-        return F.avg(F.when(F.isnotnull("coach"), F.col(name)))
-
-    sides = groups.attach(sides, [*PAIR, "coach", "team"], coach_team_avg_scored=average("avg_scored"))
-    sides = groups.attach(sides, [*PAIR, "coach"], **dict(zip(COACH_AVERAGES, map(average, AVERAGES), strict=True)))
-    return by_game(sides, list(shared), [*own, *COACH_AVERAGES, "coach_team_avg_scored"])
+    return days.select(
+        *("game_date", *both("team", "league", *GROUPS), "morning", "full_range", "home_arena_avg_temp"),
+        F.isnull("normal_temp").alias("filled"),
+        F.sum("gain").over(Window.partitionBy(*PAIR, "season").orderBy("game_date")).alias("lead"),
+        distance_km("home_lat", "home_lon", "away_lat", "away_lon").alias("route_km"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rinkline.operators.skew import lookup, oversized
-from rinkline.session import max_group_rows
+from rinkline.session import block_rows, compute_partitions
 from rinkline.sources.schemas import GAME_ORDER
 from rinkline.sources.storage import stage
 
@@ -54,7 +54,10 @@ def in_one_window(rows: DataFrame, keys: Sequence[str], step: WindowStep) -> Dat
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], step: WindowStep, lookback: int) -> DataFrame:
     """`in_order` for oversized groups whose rows already have their group's `length`."""
-    blocks = _overlapping_blocks(_number_across_tasks(rows, keys), max_group_rows(rows.sparkSession), lookback)
+    spark = rows.sparkSession
+    blocks = _overlapping_blocks(_number_across_tasks(rows, keys), block_rows(spark), lookback)
+    # One key's rows compress so well that adaptive execution would merge its blocks again.
+    blocks = blocks.repartition(compute_partitions(spark), *keys, "_block")
     window = Window.partitionBy(*keys, "_block").orderBy("position")
     return step(blocks, window).where("NOT _is_copy").drop("_block", "_is_copy")
 
@@ -62,7 +65,7 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], step: WindowStep, lookback:
 def _number_across_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort into balanced ranges, count within each range, and add the sizes of the ranges before it."""
     order = [*keys, *(name for name in GAME_ORDER if name not in keys)]
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(compute_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
     # Range boundaries come from a sample, so they are fixed in storage before two branches rely on them.
     marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranges = stage(ranges.withColumns(marks), "sorted-ranges")
@@ -83,7 +86,7 @@ def _overlapping_blocks(numbered: DataFrame, size: int, lookback: int) -> DataFr
 def with_running_totals(numbered: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
     """Add up `values` by `position`, the current row included: within blocks, plus the earlier blocks' sums."""
     block = [*keys, "_block"]
-    rows = numbered.withColumns({**values, "_block": F.expr(f"position DIV {max_group_rows(numbered.sparkSession)}")})
+    rows = numbered.withColumns({**values, "_block": F.expr(f"position DIV {block_rows(numbered.sparkSession)}")})
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     sums = rows.groupBy(*block).agg(*(F.sum(name).alias(name) for name in values))
     carried = sums.select(*block, *(F.sum(name).over(earlier_blocks).alias(f"_carried_{name}") for name in values))
@@ -96,7 +99,7 @@ def with_running_totals(numbered: DataFrame, keys: Sequence[str], **values: Colu
 
 
 def memory(decay: float) -> int:
-    """How many earlier rows `with_decayed_sum` reads; older ones weigh less than a double can resolve."""
+    """How many earlier rows `with_decayed_sums` reads; older ones weigh less than a double can resolve."""
     return _lags_per_pass(decay) ** _DECAY_PASSES - 1
 
 
@@ -104,16 +107,18 @@ def _lags_per_pass(decay: float) -> int:
     return math.ceil(math.log(_NEGLIGIBLE, decay) ** (1 / _DECAY_PASSES))
 
 
-def with_decayed_sum(rows: DataFrame, window: WindowSpec, name: str, value: Column, decay: float) -> DataFrame:
-    """Solve `sum[t] = decay * sum[t - 1] + value[t]` with lags alone.
+def with_decayed_sums(rows: DataFrame, window: WindowSpec, **decays: float) -> DataFrame:
+    """Replace each named column by `sum[t] = decay * sum[t - 1] + value[t]`, using lags alone.
 
     The first pass adds up r neighbouring values, the next adds r of those sums, r rows apart, and so on.
     Three passes over the same sorted rows thus cover r**3 rows with 3 * (r - 1) lags.
     """
-    lags = _lags_per_pass(decay)
-    rows = rows.withColumn(name, value)
-    for stride in (lags**power for power in range(_DECAY_PASSES)):
-        offsets = range(stride, stride * lags, stride)
-        earlier = (F.lag(name, offset, 0.0).over(window) * decay**offset for offset in offsets)
-        rows = rows.withColumn(name, sum(earlier, F.col(name)))
+
+    def widened(name: str, done: int) -> Column:
+        lags = _lags_per_pass(decays[name])
+        offsets = range(lags**done, lags ** (done + 1), lags**done)
+        return sum((F.lag(name, back, 0.0).over(window) * decays[name] ** back for back in offsets), F.col(name))
+
+    for done in range(_DECAY_PASSES):
+        rows = rows.withColumns({name: widened(name, done) for name in decays})
     return rows

@@ -18,11 +18,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     fails for a table that was just aggregated by the same keys. Joining on the keys' hash as well gives the join
     shuffles of its own, and a cheap first sort key.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    kinds = dict(rows.dtypes)
+    key_hash = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in keys)})")
+    hashed_rows, hashed_table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def lookup_sides(games: DataFrame, table: DataFrame, key: str = "team", shared: Sequence[str] = ()) -> DataFrame:

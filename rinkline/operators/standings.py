@@ -63,8 +63,8 @@ def record_before(days: DataFrame) -> DataFrame:
     """Turn the `games` and `points` of each team and day into the season's sums over its earlier days."""
     earlier = (
         Window.partitionBy("team", season_year("game_date"))
-        .orderBy("game_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .orderBy(F.unix_date("game_date"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     return days.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("games", "points")})
 
@@ -85,9 +85,10 @@ def table_before(played: DataFrame, teams: DataFrame) -> DataFrame:
         .agg(F.collect_set("game_date").alias("dates"))
     )
     days = lookup(members, calendars, ["league"], "inner").withColumn("game_date", F.explode("dates"))
-    table = record_before(days.join(results, ["team", "game_date"], "left"))
+    # The results join the days only to be summed by the window, which saves a shuffle of the much larger days.
+    table = record_before(days.drop("dates").unionByName(results, allowMissingColumns=True)).dropna(subset="league")
     groups = {name: ["game_date", *keys] for name, keys in POSITIONS.items()}
-    ranked = with_ranks(table.drop("dates"), "points", groups, _has_crowded_league(teams))
+    ranked = with_ranks(table, "points", groups, _has_crowded_league(teams))
     return ranked.select("team", "game_date", "league", "season", "games", "points", *POSITIONS)
 
 

@@ -9,7 +9,7 @@ from rinkline.functions.geodesy import distance_km
 from rinkline.functions.sides import both
 from rinkline.operators.games import by_game, by_side
 from rinkline.operators.leagues import league_cells
-from rinkline.operators.sequence import in_order, memory, with_decayed_sum
+from rinkline.operators.sequence import in_order, memory, with_decayed_sums
 from rinkline.operators.skew import lookup_sides
 from rinkline.sources.schemas import GAME_ORDER, SIDES
 
@@ -81,7 +81,8 @@ def _with_trips(stops: DataFrame, window: WindowSpec) -> DataFrame:
         }
     ).withColumn("travel_distance", distance_km("from_lat", "from_lon", "home_lat", "home_lon"))
     added = F.when(F.col("position") > 1, strain(F.col("travel_distance"), F.col("days_since_last_trip")))
-    return with_decayed_sum(trips, window, "travel_fatigue", added.otherwise(0.0), FATIGUE_DECAY)
+    trips = trips.select("*", added.otherwise(0.0).alias("travel_fatigue"))
+    return with_decayed_sums(trips, window, travel_fatigue=FATIGUE_DECAY)
 
 
 def rest_days(window: WindowSpec) -> Column:

@@ -1,6 +1,6 @@
 """The Kalman trend of each pair's totals, used as a forecast and tested on the latest meetings."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rinkline.functions.betting import band
@@ -8,7 +8,7 @@ from rinkline.functions.kalman import STEADY_DECAY, warm_up_factor
 from rinkline.functions.numeric import error_summary, nearest_integer
 from rinkline.functions.tiers import SMALL_FROM, training_size
 from rinkline.operators.head_to_head import mean_total
-from rinkline.operators.sequence import in_order, memory, with_decayed_sum
+from rinkline.operators.sequence import in_order, memory, with_decayed_sums
 from rinkline.operators.skew import lookup
 from rinkline.sources.schemas import GAME_ORDER, PAIR
 
@@ -16,24 +16,28 @@ from rinkline.sources.schemas import GAME_ORDER, PAIR
 TREND_LOOKBACK = memory(STEADY_DECAY) + 1
 
 
-def with_trend(meetings: DataFrame, window: WindowSpec) -> DataFrame:
-    """A window step: add `total_goals_trend`, the filter's level after each meeting.
+def gap_change(window: WindowSpec) -> Column:
+    """What a meeting adds to the `gap` between the filter's level and the total.
 
-    It tracks the gap between level and total, a decayed sum of the changes from one total to the next. A pair
-    whose totals never change therefore has exactly that total as its trend.
+    The gap is a decayed sum of the changes from one total to the next. Tracking it, and not the level, gives a
+    pair whose totals never change exactly that total as its trend.
     """
-    total, position = F.col("total_goals"), F.col("position")
-    fall = F.coalesce(F.lag(total).over(window) - total, F.lit(0))
-    added = STEADY_DECAY * fall / warm_up_factor(position - 1)
-    meetings = with_decayed_sum(meetings, window, "gap", added, STEADY_DECAY)
-    return meetings.withColumn("total_goals_trend", total + F.col("gap") * warm_up_factor(position)).drop("gap")
+    fall = F.coalesce(F.lag("total_goals").over(window) - F.col("total_goals"), F.lit(0))
+    return STEADY_DECAY * fall / warm_up_factor(F.col("position") - 1)
+
+
+def trend_from_gap() -> Column:
+    """The filter's level after a meeting, given the decayed sum `gap`."""
+    return F.col("total_goals") + F.col("gap") * warm_up_factor(F.col("position"))
 
 
 def trend_history(played: DataFrame) -> DataFrame:
     """Every pair's numbered meetings with the trend after each, and the `prediction` that stood before it."""
 
     def with_predictions(meetings: DataFrame, window: WindowSpec) -> DataFrame:
-        meetings = with_trend(meetings, window).withColumn("previous_trend", F.lag("total_goals_trend").over(window))
+        meetings = with_decayed_sums(meetings.withColumn("gap", gap_change(window)), window, gap=STEADY_DECAY)
+        meetings = meetings.withColumn("total_goals_trend", trend_from_gap()).drop("gap")
+        meetings = meetings.withColumn("previous_trend", F.lag("total_goals_trend").over(window))
         return meetings.withColumn("prediction", nearest_integer(F.col("previous_trend")))
 
     return in_order(played.select(*PAIR, *GAME_ORDER, "total_goals"), PAIR, with_predictions, TREND_LOOKBACK + 1)

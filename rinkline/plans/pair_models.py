@@ -22,9 +22,9 @@ from rinkline.sources.schemas import COACHES, OFFICIALS, PLAY_COUNTS
 _ERRORS = ("mae", "rmse", "sigma")
 
 
-def _run(spark: SparkSession, data_dir: str, mode: str = "chosen", choice: Mapping[str, str] | None = None) -> ForecastRun:
+def _run(spark: SparkSession, data_dir: str, training: Training | None = None) -> ForecastRun:
     data = Dataset(spark, data_dir)
-    return ForecastRun(data, parse_requests(data.read("forecast_requests")), Training(mode, choice or {}))
+    return ForecastRun(data, parse_requests(data.read("forecast_requests")), training or Training())
 
 
 def pair_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def next_and_last_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_chosen_model(spark: SparkSession, data_dir: str, choice: Mapping[str, str] | None = None) -> DataFrame:
     """Forecast, test errors and pick for each requested match, from the model that `choice` names for its tier."""
-    run = _run(spark, data_dir, "chosen", choice)
+    run = _run(spark, data_dir, Training("chosen", choice or {}))
     return run.per_request(run.forecasts).select(
         "request_id", *both("team"), "n", "tier", "model", "forecast", *_ERRORS, *PICK_COLUMNS
     )
@@ -79,7 +79,7 @@ def forecast_chosen_model(spark: SparkSession, data_dir: str, choice: Mapping[st
 
 def forecast_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of every model of a request's tier; the best one gives the forecast and the pick."""
-    run = _run(spark, data_dir, "best")
+    run = _run(spark, data_dir, Training("best"))
     return run.per_request(run.forecasts).select(
         "request_id", "model", "n", "tier", *_ERRORS, "is_best", "forecast", *PICK_COLUMNS
     )
@@ -87,7 +87,7 @@ def forecast_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast, test errors and pick for each requested match, from a tuned stack of its tier's models."""
-    run = _run(spark, data_dir, "stacked")
+    run = _run(spark, data_dir, Training("stacked"))
     return run.per_request(run.forecasts.where("is_best")).select(
         "request_id", *both("team"), "n", "tier", "forecast", *_ERRORS, *PICK_COLUMNS
     )
@@ -104,7 +104,11 @@ def pair_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matchday_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_date: str = "2026-02-21", mode: str = "chosen"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_date: str = "2026-02-21",
+    mode: str = "chosen",
 ) -> DataFrame:
     """Line, forecast and pick for every scheduled match from `first_date` on, stored by date with its report."""
     return run_matchdays(spark, data_dir, output_folder(spark, output_dir), first_date, mode)

@@ -1,10 +1,11 @@
-"""Session settings and the limits that decide when a group is split over several tasks."""
+"""Recommended session settings, and the library's own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.rinkline.maxGroupRows"
+CLIMATE_END_YEAR = "spark.rinkline.climateEndYear"
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,11 +29,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def climate_end_year(spark: SparkSession) -> int:
+    """The last year of the climate normals. It is a setting, not today's year, so that reruns agree."""
+    return int(spark.conf.get(CLIMATE_END_YEAR, "2026"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one team, pair or league that a single task may put in order."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The size of the blocks that a larger group is cut into."""
+    return max(max_group_rows(spark) // 5, 1)
+
+
 def compute_partitions(spark: SparkSession) -> int:
     """A partition count for CPU-heavy steps, which adaptive execution would size by bytes alone."""
     return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rinkline.functions.calendar import utc_instant
-from rinkline.functions.json_values import integer, localized_text, number, parse_document, shaped, text
+from rinkline.functions.json_values import localized_text, number, parse_document, shaped, text
 from rinkline.sources.schemas import SIDES
 from rinkline.sources.storage import stage
 
@@ -93,11 +93,11 @@ def _readable(parsed: DataFrame, label: str, readable: Column, **fields: Column)
 def _schedule_entry(game: Column) -> Column:
     season = game["season"]
     return F.struct(
-        integer(game["id"]).cast("string").alias("game_id"),
-        integer(game["gameType"]).try_cast("int").alias("game_type"),
+        number(game["id"], "bigint").cast("string").alias("game_id"),
+        number(game["gameType"], "int").alias("game_type"),
         *(text(game[f"{side}Team"]["abbrev"]).alias(f"{side}_team") for side in SIDES),
         utc_instant(text(game["startTimeUTC"])).alias("start_utc"),
-        F.coalesce(text(season), integer(season).cast("string"), number(season).cast("string")).alias("season"),
+        F.coalesce(text(season), F.when(number(season).isNotNull(), F.to_json(season))).alias("season"),
     )
 
 
@@ -124,7 +124,7 @@ def _landing(body: Column) -> Column:
         utc_instant(text(body["startTimeUTC"])).alias("start_utc"),
         text(body["venue"]["default"]).alias("venue"),
         *(text(body[f"{side}Team"]["abbrev"]).alias(f"{side}_team") for side in SIDES),
-        *(integer(body[f"{side}Team"]["id"]).alias(f"{side}_id") for side in SIDES),
+        *(number(body[f"{side}Team"]["id"], "bigint").alias(f"{side}_id") for side in SIDES),
     )
 
 
@@ -145,8 +145,7 @@ def _play_by_play(body: Column) -> Column:
 def _named_people(people: Column) -> Column:
     def person(entry: Column, index: Column) -> Column:
         name = F.trim(F.concat_ws(" ", localized_text(entry["firstName"]), localized_text(entry["lastName"])))
-        return F.struct(
-            (index + 1).alias("position"), name.alias("player_name"), integer(entry["teamId"]).alias("team_id")
-        )
+        team_id = number(entry["teamId"], "bigint")
+        return F.struct((index + 1).alias("position"), name.alias("player_name"), team_id.alias("team_id"))
 
     return F.coalesce(F.filter(F.transform(people, person), lambda entry: entry["player_name"] != ""), F.array())

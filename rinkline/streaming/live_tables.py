@@ -183,4 +183,5 @@ class TeamFatigue(LiveTable):
 
     def read(self) -> DataFrame:
         last = ("last.game_id AS last_game_id", "last.game_date AS last_date", "last.home_team AS last_host")
-        return self.table.read().withColumn("last", F.element_at("tail", -1)).selectExpr("team", "games", *last, "fatigue")
+        teams = self.table.read().withColumn("last", F.element_at("tail", -1))
+        return teams.selectExpr("team", "games", *last, "fatigue")

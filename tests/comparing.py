@@ -1,12 +1,15 @@
 """Running restatements in DuckDB and comparing tables regardless of row order."""
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from rinkline.cli import QUERIES
 from rinkline.plans.sql import restatement
 from rinkline.sources.schemas import SCHEMAS
 
@@ -25,13 +28,19 @@ def restated(name: str, folder: str) -> pd.DataFrame:
     return as_pandas(run_sql(restatement(name), folder))
 
 
+def run_side_by_side(spark: SparkSession, names: Iterable[str], folder: str) -> dict[str, Future]:
+    """Run queries in a few threads. On tiny inputs they spend most of their time planning, not computing."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
 def as_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     """Any kind of table as a pandas frame, with instants as plain UTC times."""
     if isinstance(rows, pd.DataFrame):
         return rows
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    plain = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
-    return table.cast(pa.schema(plain)).to_pandas()
+    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, kinds, strict=True))).to_pandas()
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

@@ -20,8 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.default.parallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's time zone, so the tests use an unusual one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
@@ -78,3 +78,9 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def selected(request) -> Callable[[Callable], list[str]]:
+    """Gives the values of `name` that a parametrized test is about to run with."""
+    return lambda test: [item.callspec.params["name"] for item in request.session.items if item.function is test]

@@ -1,7 +1,8 @@
 import pytest
 
 from rinkline.cli import QUERIES, main
-from tests.made_up import rows_of, series
+from rinkline.jobs.incremental import fixture_table
+from tests.made_up import awkward_league, rows_of, series
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -22,6 +23,12 @@ def test_a_stream_catches_up_and_ends(spark, dataset, tmp_path):
     assert tuple(spark.read.parquet(str(tmp_path / "scratch_counts" / "version=0")).first()) == ("7", 1, 0)
 
 
+def test_a_merge_creates_its_table(spark, dataset, tmp_path):
+    data = dataset(schedule_docs=awkward_league()["schedule_docs"])
+    main(["merge", "fixtures", "--input", data.folder, "--output", str(tmp_path)])
+    assert fixture_table(spark, str(tmp_path)).read().count() == 3
+
+
 def test_one_match_is_forecast_without_any_documents(dataset, capsys):
     folder = dataset(games=series("A", "B", 12)).folder
     main(["forecast", "a", "b", "01.03.26", "--input", folder, "--model", "small=extra_trees", "--set", "home_sog=50"])

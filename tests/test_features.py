@@ -92,7 +92,7 @@ def test_calls_end_in_success_failure_or_return(spark):
 
 def test_the_matchup_table_is_symmetric_and_adds_up(dataset):
     data = dataset(games=[*series("A", "B", 7), *series("C", "A", 2), game("undated", None, "A", "B")])
-    counts = {(row.level, row.team, row.opponent): row.games for row in leagues.matchup_counts(data.known, data.teams).collect()}
+    counts = {row[:3]: row.games for row in leagues.matchup_counts(data.known, data.teams).collect()}
     cells = {key[1:]: games for key, games in counts.items() if key[0] == "cell"}
     assert len(cells) == 12
     assert all(games == cells[second, first] for (first, second), games in cells.items())

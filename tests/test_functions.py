@@ -74,7 +74,8 @@ def test_normal_cdf_is_accurate(evaluate):
 
 
 def test_median_of_an_even_count_is_the_mean_of_the_middle(evaluate):
-    assert evaluate(numeric.sorted_median, "array<double>", [[1.0], [1.0, 2.0], [1.0, 2.0, 9.0], []]) == [1, 1.5, 2, None]
+    arrays = [[1.0], [1.0, 2.0], [1.0, 2.0, 9.0], []]
+    assert evaluate(numeric.sorted_median, "array<double>", arrays) == [1, 1.5, 2, None]
 
 
 def test_training_sizes_and_tiers(evaluate):
@@ -105,7 +106,7 @@ def test_json_values_of_another_type_are_absent(evaluate):
     assert read(json_values.text) == ["7", None, None, None, None, None, None, None]
     assert read(json_values.localized_text) == ["7", None, None, None, None, None, "x", None]
     assert read(json_values.number) == [None, 7, 7.5, None, None, None, None, 2.0**53]
-    assert read(json_values.integer) == [None, 7, None, None, None, None, None, 2**53 + 1]
+    assert read(lambda value: json_values.number(value, "bigint")) == [None, 7, None, None, None, None, None, 2**53 + 1]
 
 
 @pytest.mark.parametrize(

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from rinkline.cli import QUERIES
 from rinkline.operators.leagues import league_cells
-from rinkline.operators.sequence import in_order, memory, with_decayed_sum
+from rinkline.operators.sequence import in_order, memory, with_decayed_sums
 from rinkline.operators.skew import lookup
 from rinkline.operators.trend import trend_history
 from rinkline.session import MAX_GROUP_ROWS
-from tests.comparing import as_pandas, assert_same_rows, restated
+from tests.comparing import as_pandas, assert_same_rows, restated, run_side_by_side
 from tests.made_up import series, team
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ORDER_DEPENDENT = (
+    *("pair_feature_table", "walk_forward_backtest", "travel_fatigue", "team_game_log", "team_lagged_totals"),
+    *("head_to_head_history", "pair_rolling_stats", "expanding_folds", "standings_same_day", "standings_asof"),
+)
 
 
 def final_plan(rows) -> str:
@@ -22,35 +26,28 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "team_game_log",
-        "team_lagged_totals",
-        "travel_fatigue",
-        "head_to_head_history",
-        "pair_rolling_stats",
-        "walk_forward_backtest",
-        "expanding_folds",
-        "standings_same_day",
-        "standings_asof",
-        "pair_feature_table",
-    ],
-)
-def test_results_are_the_same_when_groups_are_split(spark, configure, awkward, name):
-    configure({MAX_GROUP_ROWS: "11", **NO_BROADCAST})
-    assert_same_rows(QUERIES[name](spark, awkward), restated(name, awkward))
+@pytest.fixture(scope="module")
+def split_results(spark, awkward, selected):
+    session = spark.newSession()
+    for key, value in {MAX_GROUP_ROWS: "11", **NO_BROADCAST}.items():
+        session.conf.set(key, value)
+    return run_side_by_side(session, selected(test_results_are_the_same_when_groups_are_split), awkward)
+
+
+@pytest.mark.parametrize("name", ORDER_DEPENDENT)
+def test_results_are_the_same_when_groups_are_split(split_results, awkward, name):
+    assert_same_rows(split_results[name].result(), restated(name, awkward))
 
 
 def test_a_hot_group_on_one_date_is_cut_into_bounded_blocks(spark, configure):
-    configure({MAX_GROUP_ROWS: "300", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({MAX_GROUP_ROWS: "1500"})
     rows = spark.range(6000).selectExpr(
         "if(id % 3 = 0, -1, id % 50) AS team", "DATE '2024-01-01' AS game_date", "string(id) AS game_id", "sin(id) AS x"
     )
 
     def step(numbered, window):
         held = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return with_decayed_sum(numbered.withColumn("held", held), window, "decayed", F.col("x"), 0.9)
+        return with_decayed_sums(numbered.withColumns({"held": held, "decayed": F.col("x")}), window, decayed=0.9)
 
     result = as_pandas(in_order(rows, ["team"], step, memory(0.9)))
     hot = result[result.team == -1].sort_values("game_id")
@@ -77,7 +74,7 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_partition(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id % 900) AS key", "md5(string(id)) AS x")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id % 900) AS key", "md5(string(id)) AS x")
     regrouped = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("x"), F.max("count"))
     assert "SortMergeJoin(skew=true)" in final_plan(regrouped)
 

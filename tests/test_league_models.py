@@ -101,7 +101,8 @@ def test_the_search_checks_each_fold_on_later_games(spark, awkward, played):
         errors = []
         for edge in range(len(train) - 5 * size, len(train), size):
             fit, check = train[:edge], train[edge : edge + size]
-            weights = elastic_net(standardized(fit[INPUTS], fit[INPUTS]), fit.total_goals, setting.alpha, setting.l1_ratio)
+            x = standardized(fit[INPUTS], fit[INPUTS])
+            weights = elastic_net(x, fit.total_goals, setting.alpha, setting.l1_ratio)
             predicted = fit.total_goals.mean() + standardized(fit[INPUTS], check[INPUTS]) @ weights
             errors.append(np.abs(predicted - check.total_goals).mean())
         assert setting.mean_mae == pytest.approx(np.mean(errors), abs=1e-8)
@@ -114,7 +115,8 @@ def test_importance_is_close_to_the_mean_over_all_shuffles(spark, configure, awk
     x = standardized(train[INPUTS], test[INPUTS])
     probes = np.vstack([x, np.eye(len(INPUTS))])
     predicted = ridge_predictions(standardized(train[INPUTS], train[INPUTS]), train.total_goals, probes)
-    residual, weights = test.total_goals.to_numpy() - predicted[: len(x)], predicted[len(x) :] - train.total_goals.mean()
+    residual = test.total_goals.to_numpy() - predicted[: len(x)]
+    weights = predicted[len(x) :] - train.total_goals.mean()
     found = as_pandas(league_models.permutation_importance(spark, awkward))
     for row in found.itertuples():
         effect = weights[INPUTS.index(row.feature)] * x[:, INPUTS.index(row.feature)]

@@ -2,13 +2,17 @@
 
 import pytest
 
-from rinkline.cli import QUERIES
 from rinkline.plans.sql import restated_queries
-from tests.comparing import assert_same_rows, restated
+from tests.comparing import assert_same_rows, restated, run_side_by_side
+
+
+@pytest.fixture(scope="module")
+def results(spark, awkward, selected):
+    return run_side_by_side(spark, selected(test_query_equals_its_restatement), awkward)
 
 
 @pytest.mark.parametrize("name", [name for name in restated_queries() if not name.startswith("stream_")])
-def test_query_equals_its_restatement(spark, awkward, name):
+def test_query_equals_its_restatement(results, awkward, name):
     expected = restated(name, awkward)
     assert len(expected)
-    assert_same_rows(QUERIES[name](spark, awkward), expected)
+    assert_same_rows(results[name].result(), expected)
