@@ -21,9 +21,9 @@ from rinkline.session import build_session
 from rinkline.sources.jdbc import Database
 from rinkline.sources.storage import small_frame, write_table
 from rinkline.streaming.ingest import GameIngest
-from rinkline.streaming.live_tables import LiveTable
+from rinkline.streaming.live_tables import LIVE_TABLES
 
-STREAMS = {job.name: job for job in (GameIngest, *LiveTable.__subclasses__())}
+STREAMS = {job.name: job for job in (GameIngest, *LIVE_TABLES)}
 QUERIES: dict[str, Callable] = {
     name: function
     for module in (loading, feeds, game_features, teams, pairs, betting, league_models, pair_models, streams)

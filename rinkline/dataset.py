@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rinkline.operators.climate import temperature_normals
 from rinkline.operators.games import known_games, played_games, with_base_columns, with_other_columns
-from rinkline.session import climate_end_year
+from rinkline.session import climate_end_year, loaded_games
 from rinkline.sources.documents import read_game_documents, read_odds, read_schedules
 from rinkline.sources.schemas import GAMES
 from rinkline.sources.tables import Tables
@@ -27,7 +27,9 @@ class Dataset(Tables):
 
     @cached_property
     def known(self) -> DataFrame:
-        """Games between listed teams, played or not."""
+        """Games between listed teams, played or not. Starting from a stored table of them saves joining the teams."""
+        if stored := loaded_games(self.spark):
+            return self.spark.read.schema(GAMES).parquet(stored).drop("season")
         return known_games(self.read("games"), self.teams, self.aliases)
 
     @cached_property

@@ -127,6 +127,7 @@ class TravelCache:
 
     def read(self) -> DataFrame:
         """The cached travel features of every game, with its pair's `fingerprint` and `action`."""
-        runs = [f"{self.folder}/travel_rows/run={run}" for run in range(self.index.next_version())]
-        rows = self.spark.read.option("basePath", f"{self.folder}/travel_rows").parquet(*runs)
-        return lookup(rows, self.index.read(), [*PAIR, "run"], "inner").drop("run", "digest")
+        index, root = self.index.read(), f"{self.folder}/travel_rows"
+        in_use = {run for (run,) in index.select("run").distinct().collect()} | {self.index.next_version() - 1}
+        rows = self.spark.read.option("basePath", root).parquet(*(f"{root}/run={run}" for run in in_use))
+        return lookup(rows, index, [*PAIR, "run"], "inner").drop("run", "digest")

@@ -90,7 +90,9 @@ class AdaBoost:
             weight = histograms[-1][0, 0, 0].sum()
             loss = error / weight / worst if worst > 1e-9 else 0.0
             if not 0 < loss < 0.5:
-                trees, votes = (trees, votes) if trees and loss else ([grown], [1.0])
+                # A perfect tree decides alone, and so does a poor one if there is no other.
+                if loss == 0 or not trees:
+                    trees, votes = [grown], [1.0]
                 break
             trees.append(grown)
             votes.append(self.learning_rate * np.log((1 - loss) / loss))

@@ -7,9 +7,11 @@ from rinkline.functions.calendar import season_label, season_year
 from rinkline.functions.sides import CONCEDED, POINTS, SCORED, both, per_side
 from rinkline.operators.games import by_side, played_games
 from rinkline.operators.skew import lookup, lookup_sides, oversized, with_ranks
+from rinkline.session import compute_partitions
 from rinkline.sources.schemas import GAME_ORDER
 from rinkline.sources.storage import stage
 
+SEASON_SUMS = ("games", "wins", "draws", "losses", "scored", "conceded", "points")
 GROUPS = ("conference", "division")
 # Each position, and the teams among which it is taken. Conference and division names repeat across leagues.
 POSITIONS = {
@@ -59,36 +61,44 @@ def standings_features(known: DataFrame, teams: DataFrame) -> DataFrame:
     return games.select("game_id", *both(*GROUPS, *POSITIONS))
 
 
-def record_before(days: DataFrame) -> DataFrame:
-    """Turn the `games` and `points` of each team and day into the season's sums over its earlier days."""
-    earlier = (
-        Window.partitionBy("team", season_year("game_date"))
-        .orderBy(F.unix_date("game_date"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    return days.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("games", "points")})
-
-
 def daily_results(sides: DataFrame) -> DataFrame:
     """Each team's `games` and `points` per day."""
-    return sides.groupBy("team", "game_date").agg(F.count("*").alias("games"), F.sum("points").alias("points"))
+    days = sides.groupBy("team", "game_date").agg(F.count("*").alias("games"), F.sum("points").alias("points"))
+    return days.withColumn("season", season_label("game_date"))
+
+
+def record_before(days: DataFrame) -> DataFrame:
+    """Turn the `games` and `points` of each team and day into the season's sums over its earlier days."""
+    earlier = Window.partitionBy("team", "season").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("games", "points")})
 
 
 def table_before(played: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every league's full table on the morning of each of its game days, idle teams included."""
+    """Every league's full table on the morning of each of its game days, idle teams included.
+
+    A season has at most 366 days, so a league's calendar and a team's results in it are small values. They are
+    brought together and spread by team first; the many rows per day appear only after that.
+    """
     members = _hierarchy(teams)
-    results = daily_results(by_side(played, "game_date", points=POINTS))
-    # A season has at most 366 days, so a league's calendar is a small value that can be handed to each team.
+    result = F.struct("game_date", F.struct("games", "points"))
+    seasons = daily_results(by_side(played, "game_date", points=POINTS)).groupBy("team", "season")
+    seasons = stage(seasons.agg(F.map_from_entries(F.collect_list(result)).alias("results")), "team-seasons")
     calendars = (
-        lookup(results, members, ["team"], "inner")
-        .groupBy("league", season_label("game_date").alias("season"))
+        seasons.join(members, "team")
+        .selectExpr("league", "season", "explode(map_keys(results)) AS game_date")
+        .groupBy("league", "season")
         .agg(F.collect_set("game_date").alias("dates"))
     )
-    days = lookup(members, calendars, ["league"], "inner").withColumn("game_date", F.explode("dates"))
-    # The results join the days only to be summed by the window, which saves a shuffle of the much larger days.
-    table = record_before(days.drop("dates").unionByName(results, allowMissingColumns=True)).dropna(subset="league")
+    days = (
+        lookup(members, calendars, ["league"], "inner")
+        .repartition(compute_partitions(teams.sparkSession), "team", "season")
+        .join(seasons, ["team", "season"], "left")
+        .withColumn("game_date", F.explode("dates"))
+        .selectExpr(*members.columns, "season", "game_date", "results[game_date] AS result")
+        .selectExpr("* EXCEPT (result)", "result.*")
+    )
     groups = {name: ["game_date", *keys] for name, keys in POSITIONS.items()}
-    ranked = with_ranks(table, "points", groups, _has_crowded_league(teams))
+    ranked = with_ranks(record_before(days), "points", groups, _has_crowded_league(teams))
     return ranked.select("team", "game_date", "league", "season", "games", "points", *POSITIONS)
 
 
@@ -108,5 +118,4 @@ def season_table(records: DataFrame, teams: DataFrame) -> DataFrame:
     """Rank `season_records` within each league."""
     members = lookup(records, teams.select("team", "league"), ["team"])
     ranked = with_ranks(members, "points", {"league_position": ["season", "league"]}, _has_crowded_league(teams))
-    sums = ("games", "wins", "draws", "losses", "scored", "conceded", "points")
-    return ranked.select("season", "team", "league", *sums, "league_position")
+    return ranked.select("season", "team", "league", *SEASON_SUMS, "league_position")

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.rinkline.maxGroupRows"
+LOADED_GAMES = "spark.rinkline.loadedGames"
 CLIMATE_END_YEAR = "spark.rinkline.climateEndYear"
 
 SETTINGS = {
@@ -34,6 +35,11 @@ def climate_end_year(spark: SparkSession) -> int:
     return int(spark.conf.get(CLIMATE_END_YEAR, "2026"))
 
 
+def loaded_games(spark: SparkSession) -> str | None:
+    """The stored table of cleaned games that jobs should start from, if there is one."""
+    return spark.conf.get(LOADED_GAMES, None)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one team, pair or league that a single task may put in order."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

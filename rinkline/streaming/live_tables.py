@@ -1,8 +1,8 @@
 """Tables that follow arriving files. A result may be late by a year, so none of them uses a watermark.
 
-Counts, sums and newest versions are streaming aggregations in Spark's state store. Values that depend on the order
-of games are merged per micro-batch with the stored table instead: a stateful function would push all of a busy
-team's games through one task, whereas a batch plan cuts them down before the shuffle.
+Distinct counts and newest versions are streaming aggregations in Spark's state store. Whatever needs the teams or
+the order of games is merged with the stored table per micro-batch instead. A stateful plan would push all of a busy
+team's games through one task, whereas a batch plan splits a skewed join and cuts games down before the shuffle.
 """
 
 from abc import ABC, abstractmethod
@@ -18,13 +18,14 @@ from rinkline.dataset import Dataset
 from rinkline.functions.geodesy import distance_km
 from rinkline.functions.kalman import final_levels
 from rinkline.functions.numeric import nearest_integer
+from rinkline.functions.sides import both
 from rinkline.operators.games import by_side, known_games, played_games
 from rinkline.operators.odds import MATCH_KEY, line_snapshots, merge_movements
 from rinkline.operators.pregame import game_contexts
 from rinkline.operators.roster import scratch_counts
 from rinkline.operators.sequence import latest
 from rinkline.operators.skew import lookup
-from rinkline.operators.standings import season_records, season_table
+from rinkline.operators.standings import SEASON_SUMS, season_records, season_table
 from rinkline.operators.travel import FATIGUE_DECAY, FATIGUE_LOOKBACK, locations, rest_days, strain
 from rinkline.operators.trend import TREND_LOOKBACK
 from rinkline.sources.documents import read_game_documents, read_odds
@@ -50,23 +51,24 @@ class LiveTable(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream. Without an `interval` it ends once it has caught up."""
-        return keep_current(self.table, self.stream(), interval, self.changes)
+        return keep_current(self.table, self.stream(), self.prepare, self.changes, interval)
 
     @abstractmethod
     def stream(self) -> DataFrame:
         """The streaming plan."""
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """What matters of one micro-batch of `stream`."""
+        return batch
+
     def changes(self, batch: DataFrame) -> DataFrame:
-        """The rows to store for one micro-batch of `stream`."""
+        """The rows to store for one prepared micro-batch."""
         return batch
 
     def read(self) -> DataFrame:
         """The table as users see it."""
         return self.table.read()
 
-    def _played(self) -> DataFrame:
-        return played_games(known_games(self.data.stream("games"), self.data.teams, self.data.aliases))
-
     def _with_stored(self, arrived: DataFrame) -> DataFrame:
         """`arrived`, a row per key, together with the stored rows of the same keys."""
         if not self.table.next_version():
@@ -74,6 +76,16 @@ class LiveTable(ABC):
         stored = self.table.read().join(arrived, list(self.keys), "left_semi")
         return arrived.unionByName(stored.select(*arrived.columns))
 
+
+class LiveResults(LiveTable):
+    """A table that follows the played games."""
+
+    def stream(self) -> DataFrame:
+        return self.data.stream("games").select(*GAME_ORDER, *both("team", "score"))
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return played_games(known_games(batch, self.data.teams, self.data.aliases))
+
     def _merged_tails(self, batch: DataFrame, length: int) -> DataFrame:
         """Per key of the batch: its number of `games`, and its last `length` games as `tail`, oldest first.
 
@@ -105,13 +117,14 @@ class GameContexts(LiveTable):
         return game_contexts(read_game_documents(self.data.stream("game_docs")))
 
 
-class SeasonTable(LiveTable):
+class SeasonTable(LiveResults):
     """Each team's season record. Positions are worked out on reading, since one result can move a whole league."""
 
     name, keys = "season_records", ("season", "team")
 
-    def stream(self) -> DataFrame:
-        return season_records(self._played())
+    def changes(self, batch: DataFrame) -> DataFrame:
+        parts = self._with_stored(season_records(batch))
+        return parts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in SEASON_SUMS))
 
     def read(self) -> DataFrame:
         return season_table(self.table.read(), self.data.teams)
@@ -125,25 +138,26 @@ class LineMovements(LiveTable):
     def stream(self) -> DataFrame:
         return read_odds(self.data.stream("odds_docs"))
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return merge_movements(line_snapshots(batch, self.data.teams))
+
     def changes(self, batch: DataFrame) -> DataFrame:
-        return merge_movements(self._with_stored(merge_movements(line_snapshots(batch, self.data.teams))))
+        return merge_movements(self._with_stored(batch))
 
     def read(self) -> DataFrame:
         lines = ("opening.line AS opening_line", "latest.line AS latest_line", "low_line", "high_line")
         return self.table.read().selectExpr(*self.keys, "snapshots", *lines)
 
 
-class PairForecasts(LiveTable):
+class PairForecasts(LiveResults):
     """Each pair's Kalman trend of total goals, and the forecast that it gives."""
 
     name, keys = "pair_forecasts", PAIR
 
-    def stream(self) -> DataFrame:
-        return self._played().select(*PAIR, *GAME_ORDER, "total_goals")
-
     def changes(self, batch: DataFrame) -> DataFrame:
+        totals = batch.select(*PAIR, *GAME_ORDER, "total_goals")
         trend = final_levels(F.transform("tail.total_goals", lambda total: F.array(total)))[0]
-        return self._merged_tails(batch, TREND_LOOKBACK + 1).withColumn("trend", trend)
+        return self._merged_tails(totals, TREND_LOOKBACK + 1).withColumn("trend", trend)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -155,14 +169,11 @@ class PairForecasts(LiveTable):
         )
 
 
-class TeamFatigue(LiveTable):
+class TeamFatigue(LiveResults):
     """Where each team played last, and its travel fatigue there."""
 
     name, keys = "team_fatigue", ("team",)
 
-    def stream(self) -> DataFrame:
-        return self._played().select(*GAME_ORDER, "home_team", "away_team")
-
     def changes(self, batch: DataFrame) -> DataFrame:
         located = lookup(batch, locations(self.data.teams).withColumnRenamed("team", "home_team"), ["home_team"])
         stop = (*GAME_ORDER, "home_team", "lat", "lon")
@@ -185,3 +196,6 @@ class TeamFatigue(LiveTable):
         last = ("last.game_id AS last_game_id", "last.game_date AS last_date", "last.home_team AS last_host")
         teams = self.table.read().withColumn("last", F.element_at("tail", -1))
         return teams.selectExpr("team", "games", *last, "fatigue")
+
+
+LIVE_TABLES = (ScratchCounts, GameContexts, SeasonTable, LineMovements, PairForecasts, TeamFatigue)

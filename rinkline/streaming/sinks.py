@@ -20,10 +20,11 @@ def start(
 def keep_current(
     table: KeyedTable,
     stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame], DataFrame],
     interval: str | None = None,
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Upsert `changes(batch)` for every micro-batch.
+    """Upsert `changes(prepare(batch))` for every micro-batch. The prepared rows are computed only once.
 
     Batch n becomes version n of the table. After a stop, a batch that was stored but not yet acknowledged is
     therefore recognized and not applied twice.
@@ -32,7 +33,7 @@ def keep_current(
     def write(batch: DataFrame, number: int) -> None:
         expected = table.next_version()
         if number == expected:
-            batch = batch.persist()
+            batch = prepare(batch).persist()
             table.upsert(changes(batch))
             batch.unpersist()
         elif number == expected - 1:

@@ -14,7 +14,8 @@ from rinkline.dataset import Dataset
 from rinkline.jobs import incremental, loading
 from rinkline.operators.roster import with_scratch_counts
 from rinkline.operators.travel import travel_features
-from rinkline.plans.pairs import travel_cache_refresh
+from rinkline.plans.pairs import pair_baseline, travel_cache_refresh
+from rinkline.session import LOADED_GAMES
 from rinkline.sources import keyed_table
 from rinkline.sources.jdbc import Database
 from rinkline.sources.schemas import GAMES, OFFICIALS, PAIR
@@ -42,6 +43,12 @@ def test_loading_again_replaces_the_games(dataset, tmp_path):
     assert [path.name for path in tmp_path.glob("games/season=*")] == ["season=2025-2026"]
 
 
+def test_jobs_can_start_from_the_loaded_games(spark, configure, awkward, tmp_path):
+    loading.store_games(Dataset(spark, awkward), str(tmp_path))
+    configure({LOADED_GAMES: str(tmp_path / "games")})
+    assert_same_rows(pair_baseline(spark, "no input needed"), restated("pair_baseline", awkward))
+
+
 def test_loading_adds_absent_officials_and_converts_loose_types(dataset, tmp_path):
     data = dataset(games=[game("1", "2024-01-01", "A", "B"), game("2", "2024-01-02", "A", "B")])
     file = Path(data.folder, "games.parquet", "first.parquet")
