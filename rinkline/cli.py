@@ -16,7 +16,7 @@ from rinkline.jobs.matchday import run_matchdays
 from rinkline.models.recipes import MODES, Training
 from rinkline.operators.next_match import beside_last_meeting
 from rinkline.operators.requests import parse_requests
-from rinkline.plans import betting, feeds, game_features, league_models, loading, pair_models, pairs, streams, teams
+from rinkline.plans.catalog import QUERIES
 from rinkline.session import build_session
 from rinkline.sources.jdbc import Database
 from rinkline.sources.storage import small_frame, write_table
@@ -24,12 +24,6 @@ from rinkline.streaming.ingest import GameIngest
 from rinkline.streaming.live_tables import LIVE_TABLES
 
 STREAMS = {job.name: job for job in (GameIngest, *LIVE_TABLES)}
-QUERIES: dict[str, Callable] = {
-    name: function
-    for module in (loading, feeds, game_features, teams, pairs, betting, league_models, pair_models, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

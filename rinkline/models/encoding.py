@@ -18,7 +18,7 @@ from rinkline.models.linear import ridge
 from rinkline.models.moments import moments_of
 from rinkline.operators.skew import lookup
 from rinkline.sources.schemas import OFFICIALS, PLAY_COUNTS, UNKNOWN
-from rinkline.sources.storage import small_frame, stage, write_table
+from rinkline.sources.storage import checkpoint_root, small_frame, write_table
 
 CATEGORIES = ("venue", *OFFICIALS)
 INTERCEPT = "intercept"
@@ -145,6 +145,7 @@ def _fit_by_joins(
     Every game carries its own category weights, so no list of categories is ever held in one place. The sweeps
     end once one lowers the squared error by less than `tolerance` of it.
     """
+    checkpoint_root(games.sparkSession)
     slots = range(len(CATEGORIES))
     rows = games.fillna(0).select(
         TARGET,
@@ -163,7 +164,7 @@ def _fit_by_joins(
         for feature, weight in ((f"feature_{slot}", f"weight_{slot}") for slot in slots):
             shrunk_mean = F.sum(residual + F.col(weight)) / (F.count("*") + penalty)
             fitted = rows.groupBy(feature).agg(shrunk_mean.alias(weight))
-            rows = stage(lookup(rows.drop(weight), fitted, [feature]), "backfitting")
+            rows = lookup(rows.drop(weight), fitted, [feature]).checkpoint()
 
     cells = ", ".join(f"feature_{slot}, weight_{slot}" for slot in slots)
     categories = rows.selectExpr(f"stack({len(slots)}, {cells}) AS (feature, weight)").distinct()

@@ -9,9 +9,11 @@ SELECT game_id,
        home_coach_avg_scored - away_coach_avg_scored AS coach_scored_diff,
        home_coach_avg_conceded - away_coach_avg_conceded AS coach_conceded_diff,
        home_coach_win_rate - away_coach_win_rate AS coach_win_rate_diff,
-       home_coach_avg_sog - away_coach_avg_sog AS coach_sog_diff, home_coach_avg_pim - away_coach_avg_pim AS coach_pim_diff,
+       home_coach_avg_sog - away_coach_avg_sog AS coach_sog_diff,
+       home_coach_avg_pim - away_coach_avg_pim AS coach_pim_diff,
        coalesce(home_coach_avg_scored * home_sog, 0) AS coach_offense_power,
-       coalesce(away_coach_avg_conceded * if(isnan(away_goalies_savepctg), NULL, away_goalies_savepctg), 0) AS coach_defense_strength
+       coalesce(away_coach_avg_conceded * if(isnan(away_goalies_savepctg), NULL, away_goalies_savepctg),
+           0) AS coach_defense_strength
 FROM played
 LEFT JOIN coach_profile h ON h.coach = home_coach
 LEFT JOIN coach_profile a ON a.coach = away_coach

@@ -2,7 +2,8 @@
 WITH flagged AS (SELECT *, strftime(game_date, '%Y-%m') = '2025-11' OR year(game_date) >= 2026 AS merged FROM sides),
 states AS (
     SELECT *, (game_date - lag(game_date, 1, game_date) OVER w)::INT AS rest,
-           if(row_number() OVER w > 5, avg((points = 2)::INT) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), NULL) AS rate
+           if(row_number() OVER w > 5, avg((points = 2)::INT) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+               NULL) AS rate
     FROM flagged, (VALUES (true), (false)) AS stages(is_final) WHERE is_final OR NOT merged
     WINDOW w AS (PARTITION BY is_final, team ORDER BY game_no)
 ), form AS (

@@ -1,7 +1,8 @@
 -- uses: played
 WITH filled AS (
     SELECT game_id, home_goalies_total_shots_against AS home_faced, away_goalies_total_shots_against AS away_faced,
-           coalesce(if(isnan(COLUMNS('pctg$')), NULL, COLUMNS('pctg$')), 0), coalesce(COLUMNS('_(sog|blockedshots|pim|saves)$'), 0)
+           coalesce(if(isnan(COLUMNS('pctg$')), NULL, COLUMNS('pctg$')), 0),
+           coalesce(COLUMNS('_(sog|blockedshots|pim|saves)$'), 0)
     FROM played
 )
 SELECT game_id, home_goalies_savepctg - away_goalies_savepctg AS savepctg_diff,

@@ -1,5 +1,6 @@
 -- uses: known
-WITH timed AS (SELECT * REPLACE (coalesce(if(isnan(game_duration), NULL, game_duration), 60) AS game_duration) FROM known)
+WITH timed AS (SELECT * REPLACE (coalesce(if(isnan(game_duration), NULL, game_duration), 60) AS game_duration)
+    FROM known)
 SELECT game_id, game_date, season, dayname(game_date) AS day_name, monthname(game_date) AS match_month,
        home_team, away_team,
        if(h.old_code IS NULL, home_abbrev, h.new_code) AS home_abbrev,

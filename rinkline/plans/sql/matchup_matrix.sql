@@ -2,7 +2,8 @@
 WITH counted AS (SELECT home_team, away_team FROM known WHERE home_team <> away_team),
 met AS (
     SELECT team, opponent, count(*) AS games
-    FROM (SELECT home_team AS team, away_team AS opponent FROM counted UNION ALL SELECT away_team, home_team FROM counted)
+    FROM (SELECT home_team AS team, away_team AS opponent FROM counted UNION ALL SELECT away_team, home_team
+        FROM counted)
     GROUP BY ALL
 ), sums AS (SELECT team, coalesce(sum(games), 0)::BIGINT AS games FROM teams LEFT JOIN met USING (team) GROUP BY team)
 SELECT 'cell' AS level, a.team, b.team AS opponent, coalesce(games, 0) AS games

@@ -10,14 +10,16 @@ WITH history AS (
     SELECT team_a, team_b, feature, list({'x': coalesce(x, 0), 'p': 1::DOUBLE} ORDER BY meeting_no) AS xs
     FROM history UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (team_a, team_b, meeting_no)))) GROUP BY ALL
 ), levels AS (
-    SELECT *, list_reduce(xs, lambda s, y: {'x': s.x + s.p / (s.p + 1) * (y.x - s.x), 'p': s.p / (s.p + 1) + 0.1}, xs[1]).x AS x
+    SELECT *, list_reduce(xs, lambda s, y: {'x': s.x + s.p / (s.p + 1) * (y.x - s.x), 'p': s.p / (s.p + 1) + 0.1},
+               xs[1]).x AS x
     FROM series
 ), forecasts AS (
     SELECT team_a, team_b, map_from_entries(list((feature, x))) AS level,
            map_from_entries(list((feature, round_even(round(x, 9), 0)::INT))) AS whole
     FROM levels GROUP BY ALL
 ), habits AS (
-    SELECT team_a, team_b, map_from_entries(list((feature, usual_value))) AS usual FROM pair_category_defaults GROUP BY ALL
+    SELECT team_a, team_b, map_from_entries(list((feature, usual_value))) AS usual
+    FROM pair_category_defaults GROUP BY ALL
 ), temperatures AS (SELECT team_a, team_b, avg(home_arena_avg_temp) AS mean_temp FROM pair_feature_table GROUP BY ALL),
 asked AS (
     SELECT *, least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b
@@ -28,7 +30,8 @@ SELECT r.request_id, r.match_date, c.game_id IS NOT NULL AS scheduled, dayname(r
        coalesce(c.home_coach, g.home_coach, 'Unknown') AS home_coach,
        coalesce(c.away_coach, g.away_coach, 'Unknown') AS away_coach,
        coalesce(c.referee_1, usual['referee_1']) AS referee_1, coalesce(c.referee_2, usual['referee_2']) AS referee_2,
-       coalesce(c.linesman_1, usual['linesman_1']) AS linesman_1, coalesce(c.linesman_2, usual['linesman_2']) AS linesman_2,
+       coalesce(c.linesman_1, usual['linesman_1']) AS linesman_1,
+       coalesce(c.linesman_2, usual['linesman_2']) AS linesman_2,
        coalesce(c.home_scratch_count, whole['home_scratch_count']) AS home_scratch_count,
        coalesce(c.away_scratch_count, whole['away_scratch_count']) AS away_scratch_count,
        coalesce(c.home_total_players, whole['home_total_players']) AS home_total_players,

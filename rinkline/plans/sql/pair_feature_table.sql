@@ -9,9 +9,11 @@ WITH earlier AS (
            if(count(*) >= 5, count(*) FILTER (back <= 5 AND points = 2) / 5, NULL) AS rate
     FROM earlier WHERE back <= 10 GROUP BY ALL
 ), counted AS (
-    SELECT * FROM sides QUALIFY row_number() OVER (PARTITION BY team, opponent, game_date ORDER BY side DESC, game_id) = 1
+    SELECT * FROM sides QUALIFY row_number()
+           OVER (PARTITION BY team, opponent, game_date ORDER BY side DESC, game_id) = 1
 ), season_points AS (
-    SELECT team, opponent, game_date, sum(points) OVER (PARTITION BY team, opponent, season ORDER BY game_date) AS cum_points
+    SELECT team, opponent, game_date,
+           sum(points) OVER (PARTITION BY team, opponent, season ORDER BY game_date) AS cum_points
     FROM counted
 ), per_side AS (
     SELECT game_id, side, league, cum_points, km, fatigue, coalesce(rate, 0) AS winrate,

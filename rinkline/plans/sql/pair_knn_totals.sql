@@ -15,6 +15,7 @@ neighbours AS (
     FROM vectors t JOIN vectors e USING (team_a, team_b) WHERE t.place > t.m AND e.place <= e.m
 ), closest AS (SELECT * FROM neighbours QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY distance, place) <= 7)
 SELECT game_id, team_a, team_b, total_goals,
-       if(min(distance) = 0, avg(near_total) FILTER (distance = 0), sum(near_total / distance) / sum(1 / distance)) AS prediction,
+       if(min(distance) = 0, avg(near_total) FILTER (distance = 0),
+           sum(near_total / distance) / sum(1 / distance)) AS prediction,
        first(near_id ORDER BY distance, place) AS nearest_game
 FROM closest GROUP BY ALL

@@ -18,7 +18,8 @@ WITH RECURSIVE places AS (
                v / 1024 * (256 + v * (-128 + v * (74 - 47 * v))) AS big_b
         FROM (
             SELECT *, atan2(sin_arc, cos_arc) AS arc,
-                   if(sin_arc = 0, 0, cos(u1) * cos(u2) * sin(angle) / sin_arc) AS sin_az, 1 - sin_az * sin_az AS cos2_az
+                   if(sin_arc = 0, 0, cos(u1) * cos(u2) * sin(angle) / sin_arc) AS sin_az,
+                   1 - sin_az * sin_az AS cos2_az
             FROM (
                 SELECT *, sin(u1) * sin(u2) + cos(u1) * cos(u2) * cos(angle) AS cos_arc,
                        sqrt(pow(cos(u2) * sin(angle), 2)

@@ -1,7 +1,8 @@
 -- Every line of every outlook. The normal distribution is its Taylor series.
 -- uses: outlooks
 WITH lines AS (
-    SELECT *, unnest(range(2 * round_even(mean_total - 1, 0)::INT, 2 * round_even(mean_total + 1.5, 0)::INT)) / 2 AS line
+    SELECT *, unnest(range(2 * round_even(mean_total - 1, 0)::INT,
+               2 * round_even(mean_total + 1.5, 0)::INT)) / 2 AS line
     FROM outlooks WHERE sigma <> 0
 ), distances_to_line AS (SELECT *, least(abs(forecast - line) / sigma, 8) AS z FROM lines)
 SELECT *, if(forecast > line, 'over', 'under') AS direction,

@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT *, row_number() OVER (PARTITION BY league, schedule_date ORDER BY fetched_at DESC, doc_id DESC) = 1 AS is_newest
+    SELECT *, row_number() OVER (PARTITION BY league, schedule_date ORDER BY fetched_at DESC,
+               doc_id DESC) = 1 AS is_newest
     FROM (SELECT *, try_cast(body AS JSON) AS j FROM schedule_docs) WHERE json_type(j) = 'OBJECT'
 ), entries AS (
     SELECT *, unnest(games) AS g, generate_subscripts(games, 1)::INT AS position

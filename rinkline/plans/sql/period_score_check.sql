@@ -1,5 +1,6 @@
 WITH firsts AS (
-    SELECT trim(game_id, ' ') AS trimmed, * FROM game_period_stats WHERE game_id IS NOT NULL AND period_number IS NOT NULL
+    SELECT trim(game_id, ' ') AS trimmed, * FROM game_period_stats
+    WHERE game_id IS NOT NULL AND period_number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY trimmed, period_number ORDER BY id) = 1
 ), sums AS (
     SELECT trimmed, count(*) AS periods, coalesce(sum(goals_home), 0)::BIGINT AS home_period_goals,

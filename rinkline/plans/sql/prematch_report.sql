@@ -7,7 +7,8 @@ WITH involved AS (
     QUALIFY row_number() OVER (PARTITION BY team, opponent ORDER BY game_date DESC, game_id DESC) <= 10
 ), peaks AS (
     SELECT r.team, r.opponent,
-           max(coalesce(COLUMNS('^(goals|sog|hits|pim|plusminus|shooting_efficiency|puck_control|shifts_per_min)$'), 0)) + 1e-6
+           max(coalesce(COLUMNS('^(goals|sog|hits|pim|plusminus|shooting_efficiency|puck_control|shifts_per_min)$'),
+               0)) + 1e-6
     FROM recent r JOIN card_values v USING (game_id) WHERE NOT is_host OR v.team IN (r.team, r.opponent)
     GROUP BY r.team, r.opponent
 ), scales AS (SELECT * FROM peaks UNPIVOT (scale FOR metric IN (COLUMNS(* EXCLUDE (team, opponent))))),

@@ -1,6 +1,7 @@
 -- uses: played
 WITH unblocked AS (
-    SELECT *, if(home_sog IS NULL, NULL, total_shots_home) AS home_ff, if(away_sog IS NULL, NULL, total_shots_away) AS away_ff
+    SELECT *, if(home_sog IS NULL, NULL, total_shots_home) AS home_ff,
+           if(away_sog IS NULL, NULL, total_shots_away) AS away_ff
     FROM played
 )
 SELECT game_id, home_ff + home_blockedshots AS home_cf, away_ff + away_blockedshots AS away_cf,

@@ -1,8 +1,10 @@
 -- uses: event_lines
 WITH named AS (
     SELECT *,
-           coalesce((SELECT team FROM teams WHERE team = home_name), (SELECT min(team) FROM teams WHERE full_name = home_name)) AS h,
-           coalesce((SELECT team FROM teams WHERE team = away_name), (SELECT min(team) FROM teams WHERE full_name = away_name)) AS a
+           coalesce((SELECT team FROM teams WHERE team = home_name),
+               (SELECT min(team) FROM teams WHERE full_name = home_name)) AS h,
+           coalesce((SELECT team FROM teams WHERE team = away_name),
+               (SELECT min(team) FROM teams WHERE full_name = away_name)) AS a
     FROM event_lines
 ), snapshots AS (
     SELECT *, least(h, a) AS team_a, greatest(h, a) AS team_b FROM named WHERE h <> a

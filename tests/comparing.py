@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkline.cli import QUERIES
+from rinkline.plans.catalog import QUERIES
 from rinkline.plans.sql import restatement
 from rinkline.sources.schemas import SCHEMAS
 

@@ -1,7 +1,8 @@
 import pytest
 
-from rinkline.cli import QUERIES, main
+from rinkline.cli import main
 from rinkline.jobs.incremental import fixture_table
+from rinkline.plans.catalog import QUERIES
 from tests.made_up import awkward_league, rows_of, series
 
 

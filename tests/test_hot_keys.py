@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rinkline.cli import QUERIES
 from rinkline.operators.leagues import league_cells
 from rinkline.operators.sequence import in_order, memory, with_decayed_sums
 from rinkline.operators.skew import lookup
 from rinkline.operators.trend import trend_history
+from rinkline.plans.catalog import QUERIES
 from rinkline.session import MAX_GROUP_ROWS
 from tests.comparing import as_pandas, assert_same_rows, restated, run_side_by_side
 from tests.made_up import series, team

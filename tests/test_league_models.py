@@ -204,6 +204,13 @@ def test_the_league_stack_is_accurate_and_saved(spark, dataset, tmp_path):
     assert np.isfinite(PipelineModel.load(str(Path(tmp_path, "stack"))).transform(row).first().prediction)
 
 
+def test_the_league_stack_copes_with_a_single_training_game(dataset):
+    games = dataset(games=series("A", "B", 1)).played
+    model = ensembles.Stack(PLAY_COUNTS, ["game_time"], forest_trees=2, boosting_trees=1).fit(games)
+    scored = model.transform(games).first()
+    assert scored.prediction == scored.total_goals
+
+
 def test_category_estimates_are_close(spark, awkward):
     games = restated("played", awkward)
     estimates = league_models.approx_category_counts(spark, awkward).collect()
