@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkline.session import max_group_rows
+from rinkline.session import compute_partitions, max_group_rows
 from rinkline.sources.schemas import SIDES
 from rinkline.sources.storage import stage
 
+MAX_SALTS = 4096
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with few rows per key.
@@ -38,6 +40,31 @@ def with_group_value(rows: DataFrame, name: str, source: DataFrame, keys: Sequen
     return lookup(rows, source.groupBy(*keys).agg(value.alias(name)), keys)
 
 
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    salts = min(4 * compute_partitions(rows.sparkSession), MAX_SALTS)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like `lookup`, but the rows of a key are dealt out by the column `spread_by`, whatever the planner sees.
+
+    A table row is copied only for the salts that its key really has, so rare keys cost nothing extra.
+    """
+    salted = _salted(rows, spread_by)
+    copies = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, **values: Column) -> DataFrame:
+    """Attach aggregates of each row's own group, dealing hot groups out by `spread_by`. Keys must not be null."""
+    salted = _salted(rows, spread_by)
+    named = (value.alias(name) for name, value in values.items())
+    groups = salted.groupBy(*keys).agg(*named, F.collect_set("_salt").alias("_salt"))
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
 def oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups that are too large for one task, with their `length`."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("length"))

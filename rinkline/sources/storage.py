@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +35,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor, and read them from there."""
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
