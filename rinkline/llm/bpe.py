@@ -18,11 +18,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.llm.batches import (
@@ -54,7 +55,7 @@ def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
-    block_bytes: int = 12 << 20,
+    block_bytes: int = 8 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -80,23 +81,20 @@ def encode(
     return joined.mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
-def token_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    """Every token's `id` and its bytes, as `token`."""
-    ranks = vocabulary.ranks
-    return spark.createDataFrame(pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)}))
+def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
+    """`docs` with the bytes of each row's ids as `decoded`, which replaces any column of that name.
 
-
-def decode(docs: DataFrame, vocabulary: Vocabulary, *, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
-    """`doc_id`, `ids` and the `decoded` bytes of every row, by joining each id to the `token_table`.
-
-    Null or no ids decode to no bytes. If an id is null or not in the vocabulary, `decoded` is null. The table is
-    broadcast, so a document's tokens stay together and in order, and nothing is shuffled.
+    Null or no ids decode to no bytes. If an id is null or not in the vocabulary, `decoded` is null. The table of the
+    tokens' bytes is broadcast and hash-joined to whole columns of ids, so tokens never become rows of their own.
     """
     bound_batches(docs.sparkSession)
-    ids = F.posexplode_outer(F.col(ids_column).cast("array<int>")).alias("position", "id")
-    tokens = docs.select(F.col(id_column).cast("long").alias("doc_id"), ids)
-    joined = tokens.join(F.broadcast(token_table(docs.sparkSession, vocabulary)), "id", "left")
-    return joined.mapInArrow(_concatenate, "doc_id long, ids array<int>, decoded binary")
+    tokens = pa.record_batch({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+
+    def join_tokens(ids: pa.Array) -> pa.Array:
+        return _join_tokens(ids, shared.value)
+
+    return docs.withColumn("decoded", F.arrow_udf(join_tokens, "binary")(F.col(ids_column).cast("array<int>")))
 
 
 def _stage_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -195,33 +193,9 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": doc_ids, "ids": list_array(offsets, words.values)})
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather consecutive token rows into documents, which may begin in one batch and end in a later one."""
-    pending = []
-    for batch in batches:
-        if sum(map(len, pending)) >= WORDS_PER_BATCH and len(starts := _document_starts(batch)):
-            yield _documents(pa.concat_batches([*pending, batch.slice(0, starts[-1])]))
-            pending, batch = [], batch.slice(starts[-1])
-        pending.append(batch)
-    if pending:
-        yield _documents(pa.concat_batches(pending))
-
-
-def _document_starts(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
-
-
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    """Whole documents from their token rows. A document without tokens has one row without a position."""
-    bounds = np.append(_document_starts(tokens), len(tokens))
-    real = tokens["position"].is_valid().to_numpy(zero_copy_only=False)
-    unknown = real & tokens["token"].is_null().to_numpy(zero_copy_only=False)
-    offsets, data = raw_bytes(tokens["token"])
-    decodable = pa.array(np.arange(len(bounds) - 1), mask=np.logical_or.reduceat(unknown, bounds[:-1]))
-    return pa.record_batch(
-        {
-            "doc_id": tokens["doc_id"].take(bounds[:-1]),
-            "ids": list_array(offsets_of(np.diff(bounds) * real[bounds[:-1]]), tokens["id"].filter(real)),
-            "decoded": binary_array(offsets[bounds], data).take(decodable),
-        }
-    )
+def _join_tokens(ids: pa.ListArray, tokens: pa.RecordBatch) -> pa.BinaryArray:
+    joined = tokens["bytes"].take(pc.index_in(ids.flatten(), tokens["id"]))
+    bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    offsets, data = raw_bytes(joined)
+    rows, with_unknown = np.arange(len(ids)), np.searchsorted(bounds, np.flatnonzero(joined.is_null()), "right") - 1
+    return binary_array(offsets[bounds], data).take(pa.array(rows, mask=np.isin(rows, with_unknown)))
