@@ -109,8 +109,7 @@ def stored_token_ids(
     """Write all documents to a token store, read it back, and give each one's place, length and checksum."""
     folder = output_dir or scratch_folder(spark, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
-    checksum = F.crc32(little_endian("ids")).alias("ids_crc32")
-    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+    return read_tokens(spark, folder, packed=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def archived_page_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

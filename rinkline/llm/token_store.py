@@ -23,7 +23,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rinkline.llm.batches import BATCH_BYTES, list_array, offsets_of, spans, text_rows, text_slices
+from rinkline.llm.batches import BATCH_BYTES, binary_array, list_array, offsets_of, spans, text_rows, text_slices
 from rinkline.llm.files import new_file, open_file, qualified
 from rinkline.llm.selecting import bounded_sample
 from rinkline.llm.tokenizing import encode_texts, load_tokenizer
@@ -35,7 +35,7 @@ MAGIC = b"TOKIDX01"
 HEADER = "<8sQ32s"
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("size", "<u4"), ("n_tokens", "<u4")])
 SHARD = "shard string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, n_bytes long"
-DOCUMENT = "doc_id long, start long, n_tokens long, ids array<int>"
+DOCUMENT = "doc_id long, start long, n_tokens long, ids {}"
 IDS_PER_BATCH = 1 << 19
 
 
@@ -91,10 +91,14 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{SHARD}, start long").parquet(f"{qualified(folder)}/manifest")
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: `doc_id`, `start` (the tokens of all documents before it), `n_tokens` and `ids`."""
+def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Every stored document: `doc_id`, `start` (the tokens of all documents before it), `n_tokens` and `ids`.
+
+    The ids are an array or, if `packed`, the bytes of little-endian unsigned 32-bit integers.
+    """
     shards = read_manifest(spark, folder).repartition(compute_partitions(spark))
-    return shards.mapInArrow(partial(_read_shards, qualified(folder)), DOCUMENT)
+    schema = DOCUMENT.format("binary" if packed else "array<int>")
+    return shards.mapInArrow(partial(_read_shards, qualified(folder), packed), schema)
 
 
 def fetch_tokens(wanted: DataFrame, folder: str) -> DataFrame:
@@ -102,7 +106,7 @@ def fetch_tokens(wanted: DataFrame, folder: str) -> DataFrame:
     spark = wanted.sparkSession
     shards = spark.sparkContext.broadcast(read_manifest(spark, folder).orderBy("shard").toArrow())
     ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct().orderBy("doc_id")
-    return ids.mapInArrow(partial(_fetch, qualified(folder), shards), DOCUMENT)
+    return ids.mapInArrow(partial(_fetch, qualified(folder), shards), DOCUMENT.format("array<int>"))
 
 
 def _serialize(
@@ -151,10 +155,10 @@ def _write_shards(
         yield pa.record_batch({"shard": [shard], "first_doc_id": [first[0]], "last_doc_id": [entries[-1][0]], **sizes})
 
 
-def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_shards(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in batch.to_pylist():
-            yield from _read_shard(folder, shard)
+            yield from _read_shard(folder, shard, packed=packed)
 
 
 def _fetch(folder: str, shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +170,9 @@ def _fetch(folder: str, shards: Broadcast, batches: Iterator[pa.RecordBatch]) ->
             yield from _read_shard(folder, shard, wanted)
 
 
-def _read_shard(folder: str, shard: dict, wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def _read_shard(
+    folder: str, shard: dict, wanted: np.ndarray | None = None, packed: bool = False
+) -> Iterator[pa.RecordBatch]:
     dictionary, digest = _load_dictionary(folder)
     with open_file(f"{folder}/{shard['shard']}.idx") as stream:
         magic, width, written_with = struct.unpack(HEADER, stream.read(struct.calcsize(HEADER)))
@@ -184,12 +190,13 @@ def _read_shard(folder: str, shard: dict, wanted: np.ndarray | None = None) -> I
             entries = index[first:last]
             places = entries[["size", "offset"]].tolist()
             frames = (stream.read(size) if wanted is None else stream.raw.read_at(size, at) for size, at in places)
-            ids = np.frombuffer(b"".join(map(decompress, frames)), f"<u{width}").astype(np.int32)
+            ids = np.frombuffer(b"".join(map(decompress, frames)), f"<u{width}").astype("<i4")
+            offsets = offsets_of(entries["n_tokens"])
             yield pa.record_batch(
                 {
                     "doc_id": entries["doc_id"],
                     "start": starts[first:last],
                     "n_tokens": entries["n_tokens"].astype(np.int64),
-                    "ids": list_array(offsets_of(entries["n_tokens"]), ids),
+                    "ids": binary_array(4 * offsets, ids) if packed else list_array(offsets, ids),
                 }
             )

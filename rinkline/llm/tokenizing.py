@@ -1,6 +1,7 @@
 """Encoding batches of texts with a tokenizer file of the `tokenizers` library."""
 
 import json
+import os
 from itertools import chain, islice, pairwise
 
 import numpy as np
@@ -40,6 +41,8 @@ def encode_texts(texts: pa.Array, loaded: dict) -> list[np.ndarray]:
     A byte-level tokenizer never merges across the end of a word. For such a one, each distinct word of the batch is
     encoded once, which is several times faster.
     """
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if not loaded["by_word"]:
         return [np.array(_ids(loaded["tokenizer"], text), np.uint32) for text in texts.to_pylist()]
     text_offsets, data = raw_bytes(texts)
@@ -70,11 +73,17 @@ def _splits_before_spaces(definition: dict) -> bool:
 
 
 def _word_cuts(text_offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """The ends of texts, and every space or line feed that follows a visible character of one or two bytes."""
+    """Offsets at which tokens are sure to part.
+
+    They are the ends of texts, each space or line feed after a visible character of one or two bytes, and each full
+    stop or comma between a plain letter and such a space.
+    """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    letter = (data >= ord("a")) & (data <= ord("z"))
+    cuts[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(","))) & cuts[2:]
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
