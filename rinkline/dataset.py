@@ -1,20 +1,31 @@
 """The cleaned views of an input folder that jobs start from."""
 
+import datetime as dt
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rinkline.operators.climate import temperature_normals
-from rinkline.operators.games import known_games, played_games, with_base_columns, with_other_columns
+from rinkline.operators.games import known_games, played_games, with_base_columns, with_load_status, with_other_columns
+from rinkline.operators.skew import lookup
 from rinkline.session import climate_end_year, loaded_games
 from rinkline.sources.documents import read_game_documents, read_odds, read_schedules
 from rinkline.sources.schemas import GAMES
 from rinkline.sources.tables import Tables
 
 
+@dataclass(frozen=True)
 class Dataset(Tables):
     """Input tables and their cleaned views. Games stay lazy; documents are parsed once, on first use."""
 
+    first_date: dt.date | None = None
+
+    def from_date(self, first_date: dt.date) -> "Dataset":
+        """The same tables without the schedules and odds of earlier dates, which are then not even parsed."""
+        return replace(self, first_date=first_date)
+
     @cached_property
     def teams(self) -> DataFrame:
         """The listed teams, with their league, home venue and location."""
@@ -32,6 +43,16 @@ class Dataset(Tables):
             return self.spark.read.schema(GAMES).parquet(stored).drop("season")
         return known_games(self.read("games"), self.teams, self.aliases)
 
+    def cleaned_games(self) -> DataFrame:
+        """The raw games between listed teams, with every team code and abbreviation replaced once."""
+        games = with_load_status(self.read_checked("games"), self.teams, self.aliases)
+        return games.where("status = 'kept'").drop("status")
+
+    @cached_property
+    def loaded(self) -> DataFrame:
+        """`cleaned_games`, from the stored table if there is one."""
+        return self.known if loaded_games(self.spark) else self.cleaned_games()
+
     @cached_property
     def played(self) -> DataFrame:
         """Known games that have a date and a result."""
@@ -51,7 +72,7 @@ class Dataset(Tables):
     @cached_property
     def schedules(self) -> DataFrame:
         """Readable schedule documents."""
-        return read_schedules(self.read("schedule_docs"))
+        return read_schedules(self._dated("schedule_docs", "schedule_date"))
 
     @cached_property
     def game_documents(self) -> DataFrame:
@@ -61,4 +82,12 @@ class Dataset(Tables):
     @cached_property
     def odds(self) -> DataFrame:
         """Successful, readable odds responses."""
-        return read_odds(self.read("odds_docs"))
+        return read_odds(self._dated("odds_docs", "odds_date"))
+
+    def documents_of(self, games: DataFrame) -> DataFrame:
+        """The readable pre-game documents of some games. No others are parsed."""
+        wanted = games.select("game_id").distinct()
+        return read_game_documents(lookup(self.read("game_docs"), wanted, ["game_id"], "left_semi"))
+
+    def _dated(self, name: str, date: str) -> DataFrame:
+        return self.read(name).where(F.col(date) >= self.first_date) if self.first_date else self.read(name)

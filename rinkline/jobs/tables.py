@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.dataset import Dataset
-from rinkline.functions.sides import both
 from rinkline.operators.feature_tables import complete_features, pregame_features
-from rinkline.operators.games import with_current_codes
+from rinkline.operators.games import played_games
 from rinkline.operators.pair_history import pair_history_features
 from rinkline.operators.report import MATCHUP, METRICS, comparison_cards, radar_metrics, win_summary
 from rinkline.sources.storage import stage, write_table
@@ -21,8 +20,7 @@ def pair_features(data: Dataset, played: DataFrame, normals: DataFrame) -> DataF
 
 def store_pair_features(data: Dataset, folder: str) -> DataFrame:
     """Write the table `pair_features` for all pairs and return it as stored."""
-    played = with_current_codes(data.played, data.aliases, both("abbrev"))
-    return write_table(pair_features(data, played, data.normals), folder, "pair_features")
+    return write_table(pair_features(data, played_games(data.loaded), data.normals), folder, "pair_features")
 
 
 def store_pregame_features(data: Dataset, folder: str) -> DataFrame:

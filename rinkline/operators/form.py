@@ -7,7 +7,7 @@ from rinkline.functions.calendar import season_label
 from rinkline.functions.sides import CONCEDED, OPPONENT, POINTS, SCORED, WON, both, per_side
 from rinkline.operators.games import by_game, by_side
 from rinkline.operators.sequence import in_order, latest
-from rinkline.operators.skew import lookup, lookup_sides
+from rinkline.operators.skew import lookup_sides, team_lookup
 from rinkline.sources.schemas import GAME_ORDER
 
 RANGE_GAMES = 10
@@ -26,7 +26,7 @@ def game_log(played: DataFrame, teams: DataFrame) -> DataFrame:
     }
     groups = ("league", "conference", "division")
     sides = in_order(by_side(played, *GAME_ORDER, opponent=OPPONENT, **own), ["team"])
-    sides = lookup(sides, teams.select("team", *groups), ["team"])
+    sides = team_lookup(sides, teams.select("team", *groups), ["team"])
     sides = sides.withColumns({"season": season_label("game_date"), "game_no": F.col("position")})
     return sides.select("game_id", "side", "team", "opponent", *groups, "season", "game_date", "game_no", *own)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkline.functions.calendar import calendar_names, season_label, tournament_stage
 from rinkline.functions.sides import both, for_side, per_side
-from rinkline.operators.skew import lookup, lookup_sides
+from rinkline.operators.skew import fits_broadcast, lookup, salted_lookup
 from rinkline.sources.schemas import COACHES, DOUBLE, GAME_NUMBERS, GAMES, OFFICIALS, SIDES, UNKNOWN
 
 REGULATION_MINUTES = 60.0
@@ -29,10 +29,12 @@ def known_games(games: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataF
 
     Aliases and teams are first folded into one table of accepted codes, so games are joined once per side.
     """
+    if not fits_broadcast(teams.select("team"), aliases):
+        return with_load_status(games, teams, aliases, both("team")).where("status = 'kept'").drop("status")
     listed = teams.select("team")
     renamed = aliases.selectExpr("old_code AS code", "new_code AS team")
     unchanged = listed.withColumn("code", F.col("team")).join(renamed, "code", "left_anti")
-    codes = unchanged.unionByName(renamed.join(listed, "team", "left_semi"))
+    codes = F.broadcast(unchanged.unionByName(renamed.join(listed, "team", "left_semi")))
     for name in both("team"):
         games = games.join(codes.withColumnRenamed("code", name), name).drop(name).withColumnRenamed("team", name)
     return games
@@ -53,17 +55,32 @@ def pair_of(first: str = "home_team", second: str = "away_team") -> dict[str, Co
     return {"team_a": F.least(first, second), "team_b": F.greatest(first, second)}
 
 
-def with_load_status(games: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
-    """All games under current codes, with a `status` that says whether loading keeps them, or why not."""
-    mapped = with_current_codes(games.select("game_id", *CODES), aliases, CODES)
-    checked = lookup_sides(mapped, teams.selectExpr("team", "true AS is_listed"))
-    status = (
-        F.when(F.expr("home_team IS NULL OR away_team IS NULL"), "no_team")
-        .when(F.expr("home_is_listed AND away_is_listed"), "kept")
-        .otherwise("unknown_team")
-    )
-    checked = checked.select("game_id", *CODES, status.alias("status"))
-    return with_other_columns(checked, games).selectExpr(*games.columns, "status")
+def with_load_status(
+    games: DataFrame, teams: DataFrame, aliases: DataFrame, columns: Sequence[str] = CODES
+) -> DataFrame:
+    """All games with current codes in `columns`, and a `status` that says whether loading keeps them, or why not.
+
+    While the codes fit a broadcast, this is one scan without a shuffle. Beyond that, only the codes of the games go
+    through a salted join, and the other columns are joined back once.
+    """
+    listed = teams.selectExpr("team", "true AS is_listed")
+    renamed = aliases.selectExpr("old_code AS code", "new_code AS team").join(listed, "team", "left")
+    codes = listed.withColumn("code", F.col("team")).join(renamed, "code", "left_anti").unionByName(renamed)
+    codes = codes.selectExpr("code", "struct(team, is_listed) AS entry")
+    if fits_broadcast(listed, aliases):
+        found = games
+        for name in columns:
+            found = found.join(F.broadcast(codes.toDF(name, f"_{name}")), name, "left")
+    else:
+        cells = games.select("game_id", F.posexplode(F.array(*columns)).alias("slot", "code"))
+        entries = (F.expr(f"max(if(slot = {slot}, entry, NULL)) AS _{name}") for slot, name in enumerate(columns))
+        narrow = salted_lookup(cells, codes, ["code"], "game_id").groupBy("game_id").agg(*entries)
+        found = with_other_columns(narrow, games)
+    current = {name: f"if(_{name} IS NULL, {name}, _{name}.team)" for name in columns}
+    status = f"""CASE WHEN _home_team.is_listed AND _away_team.is_listed THEN 'kept'
+        WHEN {current["home_team"]} IS NULL OR {current["away_team"]} IS NULL THEN 'no_team'
+        ELSE 'unknown_team' END AS status"""
+    return found.selectExpr(*(f"{current.get(name, name)} AS {name}" for name in games.columns), status)
 
 
 def combine(*groups: DataFrame) -> DataFrame:

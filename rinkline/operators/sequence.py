@@ -62,9 +62,14 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], step: WindowStep, lookback:
     return step(blocks, window).where("NOT _is_copy").drop("_block", "_is_copy")
 
 
-def _number_across_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def number_all(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give all rows a `position` from 1, without bringing them into one task."""
+    return _number_across_tasks(rows, [], order)
+
+
+def _number_across_tasks(rows: DataFrame, keys: Sequence[str], within: Sequence[str] = GAME_ORDER) -> DataFrame:
     """Sort into balanced ranges, count within each range, and add the sizes of the ranges before it."""
-    order = [*keys, *(name for name in GAME_ORDER if name not in keys)]
+    order = [*keys, *(name for name in within if name not in keys)]
     ranges = rows.repartitionByRange(compute_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
     # Range boundaries come from a sample, so they are fixed in storage before two branches rely on them.
     marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}

@@ -1,11 +1,11 @@
 """Joins and group statistics that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkline.session import compute_partitions, max_group_rows
+from rinkline.session import compute_partitions, max_broadcast_bytes, max_group_rows
 from rinkline.sources.schemas import SIDES
 from rinkline.sources.storage import stage
 
@@ -26,12 +26,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def lookup_sides(games: DataFrame, table: DataFrame, key: str = "team", shared: Sequence[str] = ()) -> DataFrame:
+def lookup_sides(
+    games: DataFrame, table: DataFrame, key: str = "team", shared: Sequence[str] = (), join: Callable = lookup
+) -> DataFrame:
     """Attach `table` twice, matching `home_<key>` and `away_<key>`; its columns get the side as a prefix."""
     columns = table.columns
     for side in SIDES:
         prefixed = table.toDF(*(name if name in shared else f"{side}_{name}" for name in columns))
-        games = lookup(games, prefixed, [*shared, f"{side}_{key}"])
+        games = join(games, prefixed, [*shared, f"{side}_{key}"])
     return games
 
 
@@ -57,6 +59,19 @@ def salted_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether some columns of input tables are small enough to broadcast, going by the size of their files."""
+    sizes = (table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables)
+    return sum(int(str(size)) for size in sizes) <= max_broadcast_bytes(tables[0].sparkSession)
+
+
+def team_lookup(games: DataFrame, teams: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach columns of the teams to games: by a broadcast while they fit one, and else by a salted join."""
+    if fits_broadcast(teams):
+        return games.join(F.broadcast(teams), list(keys), "left")
+    return salted_lookup(games, teams, keys, "game_id")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, **values: Column) -> DataFrame:
     """Attach aggregates of each row's own group, dealing hot groups out by `spread_by`. Keys must not be null."""
     salted = _salted(rows, spread_by)

@@ -10,7 +10,7 @@ from rinkline.functions.sides import both
 from rinkline.operators.games import by_game, by_side
 from rinkline.operators.leagues import league_cells
 from rinkline.operators.sequence import in_order, memory, with_decayed_sums
-from rinkline.operators.skew import lookup_sides
+from rinkline.operators.skew import lookup_sides, team_lookup
 from rinkline.sources.schemas import GAME_ORDER, SIDES
 
 # Fatigue keeps this share from game to game. A trip adds one unit per KM_PER_UNIT, less with each day of rest.
@@ -62,7 +62,7 @@ def travel_features(played: DataFrame, teams: DataFrame, scope: Sequence[str] =
 
     With a `scope`, such as the pair, a team is followed through the games of that scope only.
     """
-    games = lookup_sides(played.select(*scope, *GAME_ORDER, *both("team")), locations(teams))
+    games = lookup_sides(played.select(*scope, *GAME_ORDER, *both("team")), locations(teams), join=team_lookup)
     shared = (*scope, *GAME_ORDER, *both("team"), "home_lat", "home_lon")
     stops = by_side(games, *shared, own_lat="{own}_lat", own_lon="{own}_lon")
     trips = in_order(stops, [*scope, "team"], _with_trips, FATIGUE_LOOKBACK)

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.rinkline.maxGroupRows"
 LOADED_GAMES = "spark.rinkline.loadedGames"
+PAIR_FEATURES = "spark.rinkline.pairFeatures"
+MAX_BROADCAST_BYTES = "spark.rinkline.maxBroadcastBytes"
+TABLE_PARTS = "spark.rinkline.tableParts"
 CLIMATE_END_YEAR = "spark.rinkline.climateEndYear"
 
 SETTINGS = {
@@ -45,6 +48,21 @@ def loaded_games(spark: SparkSession) -> str | None:
     return spark.conf.get(LOADED_GAMES, None)
 
 
+def stored_pair_features(spark: SparkSession) -> str | None:
+    """The stored table of pair features that forecasts should learn from, if there is one."""
+    return spark.conf.get(PAIR_FEATURES, None)
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest files of teams or aliases whose rows are sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 << 20)))
+
+
+def table_parts(spark: SparkSession) -> int:
+    """Into how many parts a new keyed table is split."""
+    return int(spark.conf.get(TABLE_PARTS, spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one team, pair or league that a single task may put in order."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
