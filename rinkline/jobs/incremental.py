@@ -29,13 +29,12 @@ def fixture_table(spark: SparkSession, folder: str) -> KeyedTable:
 def upsert_fixtures(table: KeyedTable, schedules: DataFrame) -> None:
     """Merge a batch of parsed schedules. Batches may come in any order, and more than once."""
     listed = listed_fixtures(schedules)
-    stored = table.read_or_empty(listed).join(listed.select("game_id").distinct(), "game_id", "left_semi")
-    table.upsert(merge_fixtures(stored.unionByName(listed)))
+    table.upsert(merge_fixtures(table.read_or_empty(listed).unionByName(listed)))
 
 
 def form_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table `team_form`: a row per game and side with the team's rest, win rate and points before it."""
-    return KeyedTable(spark, f"{folder}/team_form", FORM_KEY)
+    return KeyedTable(spark, f"{folder}/team_form", ["team", *FORM_KEY], spread_by=["team"])
 
 
 def merge_form(table: KeyedTable, played: DataFrame) -> None:
@@ -45,21 +44,23 @@ def merge_form(table: KeyedTable, played: DataFrame) -> None:
     'updated'. The rows of the very first load count as 'unchanged'.
     """
     arrived = stage(by_side(played, *GAME_ORDER, "total_goals", won=WON, points=POINTS), "arrived")
+    # A corrected game may have moved to another team, whose rows then change as well. An index of every team that
+    # a game ever had finds them without a scan. It is written first, since knowing too many teams does no harm.
+    index = KeyedTable(table.spark, f"{table.folder}_index", ["game_id", "team"], spread_by=["game_id"])
+    index.upsert(arrived.select(*index.keys))
     if not table.next_version():
         table.upsert(_with_form(arrived).withColumn("action", F.lit("unchanged")))
         return
 
-    stored = table.read()
-    # A corrected game may have moved to another team, whose rows then change as well.
-    former_teams = stored.join(arrived, list(FORM_KEY), "left_semi").select("team")
-    teams = arrived.select("team").union(former_teams).distinct()
-    stored = stage(lookup(stored, teams, ["team"], "left_semi"), "affected")
+    teams = index.read(arrived).join(arrived, "game_id", "left_semi").select("team").distinct()
+    stored = stage(lookup(table.read(teams), teams, ["team"], "left_semi"), "affected")
     sides = stored.join(arrived, list(FORM_KEY), "left_anti").select(*arrived.columns).union(arrived)
 
     content = F.struct(*arrived.columns, *FORM_VALUES)
     compared = _with_form(sides).join(stored.select(*FORM_KEY, content.alias("before")), list(FORM_KEY), "left")
     action = F.when(F.isnull("before"), "inserted").when(F.col("before") != content, "updated")
-    table.upsert(compared.withColumn("action", action).where("action IS NOT NULL").drop("before"))
+    changed = compared.withColumn("action", action).where("action IS NOT NULL").drop("before")
+    table.upsert(changed, removed=stored.join(sides, list(table.keys), "left_anti"))
 
 
 def _with_form(sides: DataFrame) -> DataFrame:

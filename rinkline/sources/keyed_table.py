@@ -1,71 +1,112 @@
-"""A Parquet table that is updated by key."""
+"""A Parquet table that is updated by key, at the cost of the parts that an update touches."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rinkline.sources.storage import matching_paths, write_marker, write_table
+from rinkline.session import table_parts
+from rinkline.sources.storage import matching_paths, stage, write_marker, write_table
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Numbered folders of changed rows; the newest version of a key is its current row.
 
-    An update writes only what changed, and counts once its marker exists, so a stop at any moment leaves
-    the old or the new table readable. Every `snapshot_every`-th version holds the whole table, which
-    bounds how many folders a reader merges; older folders are no longer read. One writer at a time is assumed.
+    Rows are split into parts by a hash of the keys, or of those in `spread_by`. Reading some keys opens only their
+    parts. An update writes only what changed, and counts once its marker exists, so a stop at any moment leaves the
+    old or the new table readable. A part that has gathered `snapshot_every` versions is written whole when it is next
+    touched, and its older folders are no longer read. One writer at a time is assumed.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     snapshot_every: int = 16
+    spread_by: Sequence[str] = ()
 
     def next_version(self) -> int:
         """The number that the next update gets; 0 if nothing is stored."""
-        return max(self._versions("*"), default=-1) + 1
+        return max(self._markers("*"), default=-1) + 1
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self._live_versions()
-        if not live:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of every key in the parts that the rows of `near` belong to."""
+        if not self.next_version():
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
-        rows = self.spark.read.option("basePath", self.folder).parquet(*(f"{self.folder}/version={n}" for n in live))
-        if len(live) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.drop("version", "_age")
+        live = self._live_folders()
+        parts = live if near is None else self._parts_of(near) & live.keys()
+        return self._newest([live[part] for part in parts]).where("NOT _removed").drop("_removed")
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The current rows, or no rows with the columns of `like` before the first update."""
-        return self.read() if self.next_version() else like.limit(0)
+        """The current rows with the keys of `like`, or no rows with its columns before the first update."""
+        if not self.next_version():
+            return like.limit(0)
+        return self.read(like).join(like.select(*self.keys).distinct(), list(self.keys), "left_semi")
 
-    def upsert(self, changed: DataFrame) -> None:
-        """Insert or replace the rows of the keys in `changed`, all at once."""
-        live = self._live_versions()
-        if not live:
+    def upsert(self, changed: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert or replace the rows of the keys in `changed` and delete those of `removed`, all at once."""
+        if not self.next_version():
             self.replace(changed)
-        elif len(live) < self.snapshot_every:
-            self._commit(changed, "CHANGES")
-        else:
-            changed = changed.persist()
-            self.replace(self.read().join(changed, list(self.keys), "left_anti").unionByName(changed))
-            changed.unpersist()
+            return
+        rows = changed.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.selectExpr(*self.keys, "true AS _removed"), allowMissingColumns=True)
+        live = self._live_folders()
+        if due := {part for part, folders in live.items() if len(folders) >= self.snapshot_every}:
+            rows = stage(rows, "changes")
+            due &= self._parts_of(rows)
+            others = self._newest([live[part] for part in due]).join(rows, list(self.keys), "left_anti")
+            rows = rows.unionByName(others)
+        self._commit(rows, self._part(), self._part().isin(sorted(due)), "CHANGES")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table, all at once."""
-        self._commit(rows, "SNAPSHOT")
+        """Make `rows` the whole table, all at once, in as many parts as the session asks for."""
+        rows, parts = rows.withColumn("_removed", F.lit(False)), table_parts(self.spark)
+        write_table(rows.limit(0), self.folder, f"_columns/{self.next_version()}")
+        self._commit(rows, self._part(parts), F.lit(True), f"SNAPSHOT_{parts}")
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        version = f"version={self.next_version()}"
-        write_table(rows, self.folder, version)
-        write_marker(self.spark, f"{self.folder}/{version}/_COMMITTED_{kind}")
+    def _commit(self, rows: DataFrame, part: Column, whole: Column, kind: str) -> None:
+        folder = f"{self.folder}/version={self.next_version()}"
+        rows = rows.withColumns({"part": part, "whole": whole}).hint("rebalance", "part")
+        rows.write.parquet(folder, mode="overwrite", partitionBy=["part", "whole"])
+        write_marker(self.spark, f"{folder}/_COMMITTED_{kind}")
 
-    def _versions(self, kind: str) -> list[int]:
+    def _markers(self, kind: str) -> dict[int, str]:
         markers = matching_paths(self.spark, f"{self.folder}/version=*/_COMMITTED_{kind}")
-        return [int(marker.split("/")[-2].removeprefix("version=")) for marker in markers]
+        return {int(marker.split("/")[-2].removeprefix("version=")): marker for marker in markers}
+
+    def _snapshot(self) -> tuple[int, int]:
+        """The last version that replaced the whole table, and the number of parts that it chose."""
+        version, marker = max(self._markers("SNAPSHOT_*").items())
+        return version, int(marker.rpartition("_")[2])
+
+    def _part(self, parts: int | None = None) -> Column:
+        texts = (F.col(name).cast("string") for name in self.spread_by or self.keys)
+        return F.pmod(F.xxhash64(*texts), F.lit(parts or self._snapshot()[1]))
 
-    def _live_versions(self) -> range:
-        return range(max(self._versions("SNAPSHOT"), default=0), self.next_version())
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(self._part()).distinct().collect()}
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """For each part, its committed folders from the last whole one on."""
+        versions, live = range(self._snapshot()[0], self.next_version()), {}
+        folders = matching_paths(self.spark, f"{self.folder}/version=*/part=*/whole=*")
+        found = (re.fullmatch(r".*/version=(\d+)/part=(\d+)/whole=(\w+)", folder) for folder in folders)
+        for version, part, whole, folder in sorted((int(at[1]), int(at[2]), at[3], at[0]) for at in found):
+            if version in versions:
+                live[part] = [folder] if whole == "true" else [*live.get(part, ()), folder]
+        return live
+
+    def _newest(self, parts: list[list[str]]) -> DataFrame:
+        """The newest row of each key in some parts' folders, marks of removal included."""
+        nothing = self.spark.read.parquet(f"{self.folder}/_columns/{self._snapshot()[0]}")
+        if not parts:
+            return nothing
+        reader = self.spark.read.schema(nothing.schema).option("basePath", self.folder)
+        rows = reader.parquet(*(folder for folders in parts for folder in folders))
+        if any(len(folders) > 1 for folders in parts):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.select(*nothing.columns)

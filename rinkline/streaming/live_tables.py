@@ -73,8 +73,7 @@ class LiveTable(ABC):
         """`arrived`, a row per key, together with the stored rows of the same keys."""
         if not self.table.next_version():
             return arrived
-        stored = self.table.read().join(arrived, list(self.keys), "left_semi")
-        return arrived.unionByName(stored.select(*arrived.columns))
+        return arrived.unionByName(self.table.read_or_empty(arrived).select(*arrived.columns))
 
 
 class LiveResults(LiveTable):

@@ -3,6 +3,7 @@ import pytest
 from rinkline.cli import main
 from rinkline.jobs.incremental import fixture_table
 from rinkline.plans.catalog import QUERIES
+from rinkline.streaming.live_tables import ScratchCounts
 from tests.made_up import awkward_league, rows_of, series
 
 
@@ -21,7 +22,7 @@ def test_a_query_result_can_be_kept(spark, dataset, tmp_path):
 def test_a_stream_catches_up_and_ends(spark, dataset, tmp_path):
     data = dataset(scratches=rows_of("scratches", (1, "7", "home", "Ann")))
     main(["stream", "scratch_counts", "--input", data.folder, "--output", str(tmp_path)])
-    assert tuple(spark.read.parquet(str(tmp_path / "scratch_counts" / "version=0")).first()) == ("7", 1, 0)
+    assert tuple(ScratchCounts(data, str(tmp_path)).read().first()) == ("7", 1, 0)
 
 
 def test_a_merge_creates_its_table(spark, dataset, tmp_path):

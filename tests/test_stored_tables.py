@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from rinkline.dataset import Dataset
 from rinkline.jobs import incremental, loading
+from rinkline.operators.games import with_load_status
 from rinkline.operators.roster import with_scratch_counts
 from rinkline.operators.travel import travel_features
 from rinkline.plans.pairs import pair_baseline, travel_cache_refresh
-from rinkline.session import LOADED_GAMES
+from rinkline.session import LOADED_GAMES, MAX_BROADCAST_BYTES, TABLE_PARTS
 from rinkline.sources import keyed_table
 from rinkline.sources.jdbc import Database
 from rinkline.sources.schemas import GAMES, OFFICIALS, PAIR
@@ -49,6 +50,28 @@ def test_jobs_can_start_from_the_loaded_games(spark, configure, awkward, tmp_pat
     assert_same_rows(pair_baseline(spark, "no input needed"), restated("pair_baseline", awkward))
 
 
+def test_loading_reads_the_raw_games_even_if_jobs_start_from_loaded_ones(dataset, configure, tmp_path):
+    aliases = rows_of("team_aliases", ("X", "A"), ("A", "C"))
+    games = [game("1", "2024-01-01", "X", "B"), game("2", "2024-01-02", "A", "B")]
+    loading.store_games(dataset(games=games[:1], team_aliases=aliases), str(tmp_path))
+    configure({LOADED_GAMES: str(tmp_path / "games")})
+    data = dataset(games=games, team_aliases=aliases)
+    for stored in (loading.store_games(data, str(tmp_path)), data.loaded):
+        codes = sorted(stored.select("game_id", "home_team", "home_abbrev").collect())
+        assert codes == [("1", "A", "A"), ("2", "C", "C")]
+
+
+def test_cleaning_is_one_scan_while_the_codes_are_few_and_the_same_beyond(spark, configure, awkward):
+    data = Dataset(spark, awkward)
+    broadcast = with_load_status(data.read("games"), data.teams, data.aliases)
+    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan parquet [game_id"), plan.count("Exchange hashpartitioning")) == (1, 0)
+    configure({MAX_BROADCAST_BYTES: "0"})
+    assert_same_rows(with_load_status(data.read("games"), data.teams, data.aliases), broadcast)
+    expected = restated("travel_fatigue", awkward)
+    assert_same_rows(travel_features(stage(data.played, "games"), data.teams).select(*expected.columns), expected)
+
+
 def test_loading_adds_absent_officials_and_converts_loose_types(dataset, tmp_path):
     data = dataset(games=[game("1", "2024-01-01", "A", "B"), game("2", "2024-01-02", "A", "B")])
     file = Path(data.folder, "games.parquet", "first.parquet")
@@ -113,14 +136,15 @@ def test_database_pages_neither_overlap_nor_leave_gaps(spark, dataset, monkeypat
         loading.extract_tables(spark, database, str(tmp_path))
 
 
-def test_a_keyed_table_shows_only_committed_updates(spark, monkeypatch, tmp_path):
+def test_a_keyed_table_shows_only_committed_updates(spark, configure, monkeypatch, tmp_path):
+    configure({TABLE_PARTS: "1"})
     table, expected = keyed_table.KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3), {}
-    for version, keys in enumerate(["ab", "bc", "", "a", "d"]):
+    for version, keys in enumerate(["ab", "bc", "", "a", "d", "b"]):
         update = dict.fromkeys(keys, version)
         table.upsert(small_frame(spark, update.items(), "key string, value int"))
         expected |= update
         assert dict(table.read().collect()) == expected
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=3", "version=4"}
+    assert {Path(file).parents[2].name for file in table.read().inputFiles()} == {"version=4", "version=5"}
 
     with monkeypatch.context() as stopped_before_commit:
         stopped_before_commit.setattr(keyed_table, "write_marker", lambda *_: None)
@@ -130,6 +154,20 @@ def test_a_keyed_table_shows_only_committed_updates(spark, monkeypatch, tmp_path
     assert dict(table.read().collect()) == expected | {"a": 9}
 
 
+def test_one_key_reads_and_compacts_only_its_own_part(spark, configure, tmp_path):
+    configure({TABLE_PARTS: "8"})
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2)
+    table.upsert(spark.range(400).withColumn("value", F.lit(0)))
+    configure({TABLE_PARTS: "3"})
+    for value in (1, 2):
+        table.upsert(spark.range(1).withColumn("value", F.lit(value)))
+    stored = table.read(spark.range(1))
+    assert len({path.name for path in tmp_path.glob("version=[12]/part=*")}) == 1
+    assert [Path(file).parents[2].name for file in stored.inputFiles()] == ["version=2"]
+    assert stored.count() < 100
+    assert dict(table.read().collect()) == dict.fromkeys(range(400), 0) | {0: 2}
+
+
 def test_fixtures_do_not_depend_on_batches_order_or_repeats(spark, awkward, tmp_path):
     schedules, table = Dataset(spark, awkward).schedules, incremental.fixture_table(spark, str(tmp_path))
     for remainder in (2, 0, 1, 0):
