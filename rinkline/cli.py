@@ -53,7 +53,7 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
-    training = Training(options.mode, dict(options.model), options.max_inputs)
+    training = Training(options.mode, dict(options.model))
     typed = small_frame(
         spark,
         [(1, options.home, options.away, options.date)],
@@ -124,7 +124,6 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--mode", choices=MODES, default="chosen")
     forecast.add_argument("--model", metavar="TIER=MODEL", help="choose a tier's model", **assignments)
     forecast.add_argument("--set", metavar="INPUT=VALUE", help="override a model input", **assignments)
-    forecast.add_argument("--max-inputs", type=int, help="keep only the inputs with the best F scores")
     forecast.add_argument("--explain", action="store_true", help="also show inputs, their importance and the report")
 
     matchday = command("matchday", _matchday, "forecast and report every scheduled match", "input", "output")

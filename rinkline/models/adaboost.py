@@ -1,175 +1,74 @@
-"""AdaBoost.R2 (Drucker, 1997) over all games. Spark ML has no such estimator.
+"""AdaBoost.R2 (Drucker, 1997) as a loop of Spark ML's weighted decision trees."""
 
-The games stay on the executors as blocks of binned inputs with their current weights. Trees are grown from
-weighted histograms that the tasks add up, so only histograms and trees travel. That takes a short pass per tree
-over blocks that carry state, which is why this module uses an RDD: a pass then needs no query planning.
-"""
-
-import pickle
-from collections.abc import Iterator, Sequence
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.models import TARGET
-from rinkline.models.batches import matrix, packed
+from rinkline.models import SEED, TARGET
 from rinkline.sources.storage import checkpoint_root
 
-BINS = 32
-# After this many trees, their changes to the weights are applied for good and checkpointed.
-TREES_PER_CHECKPOINT = 10
-
-# A full binary tree: per level each node's split, coded as input * BINS + the last bin that goes left; then the
-# values of its leaves.
-Tree = tuple[list[np.ndarray], np.ndarray]
-# Some games: a row of bins per input, their totals and their weights.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def weighted_median(predictions: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """The median along the first axis, where each prediction counts by its vote."""
-    order = np.argsort(predictions, axis=0)
-    reached = np.take_along_axis(np.broadcast_to(votes, predictions.shape), order, axis=0).cumsum(axis=0)
-    middle = (reached >= reached[-1] / 2).argmax(axis=0, keepdims=True)
-    return np.take_along_axis(predictions, np.take_along_axis(order, middle, axis=0), axis=0)[0]
+# Every tree adds a factor to the weights. After this many they are written to shared storage.
+TREES_PER_CHECKPOINT = 4
 
 
-@dataclass(frozen=True)
-class AdaBoostModel:
-    """Trees and their votes. A prediction is the trees' weighted median."""
+@dataclass(eq=False)
+class AdaBoostModel(Model):
+    """Trees and their votes. The `prediction` is the trees' weighted median."""
 
-    inputs: Sequence[str]
-    thresholds: np.ndarray
-    trees: list[Tree]
+    trees: list[DecisionTreeRegressionModel]
     votes: list[float]
 
-    def transform(self, games: DataFrame) -> DataFrame:
-        """Add `prediction`."""
+    def __post_init__(self) -> None:
+        super().__init__()
 
-        @F.pandas_udf("double")
-        def predict(values: pd.Series) -> pd.Series:
-            bins = _binned(np.stack(values), self.thresholds)
-            predictions = np.array([leaves[_leaf(levels, bins)] for levels, leaves in self.trees])
-            return pd.Series(weighted_median(predictions, np.array(self.votes)[:, None]))
+    def _transform(self, games: DataFrame) -> DataFrame:
+        ballots = ", ".join(
+            f"struct({tree.getPredictionCol()} AS value, {vote!r}D AS vote)"
+            for tree, vote in zip(self.trees, self.votes, strict=True)
+        )
+        half = f"{sum(self.votes) / 2!r}D"
+        median = f"""aggregate(
+            sort_array(array({ballots})),
+            struct(0D AS value, 0D AS vote),
+            (sum, next) -> if(sum.vote < {half}, struct(next.value, sum.vote + next.vote AS vote), sum)
+        ).value"""
+        return PipelineModel(self.trees).transform(games).select(*games.columns, F.expr(median).alias("prediction"))
 
-        return games.withColumn("prediction", predict(packed(self.inputs)))
 
+@dataclass(eq=False)
+class AdaBoost(Estimator):
+    """AdaBoost.R2 with linear loss on the column `features`. Each tree is fitted to the weights that the last left.
 
-@dataclass(frozen=True)
-class AdaBoost:
-    """AdaBoost.R2 with linear loss. Each tree puts more weight on the games that it predicts badly."""
+    Training ends early if a tree is perfect or no better than chance.
+    """
 
-    inputs: Sequence[str]
     trees: int = 200
     learning_rate: float = 0.05
     depth: int = 3
 
-    def fit(self, games: DataFrame) -> AdaBoostModel:
-        """Train on `games`, ending early if a tree is perfect or no better than chance.
+    def __post_init__(self) -> None:
+        super().__init__()
 
-        Trees grow staggered: the pass that measures one tree's loss also adds a level to each of the next few.
-        Losses, votes and weights are exact. A tree's splits are chosen on the weights of up to `depth` trees
-        earlier, which a small learning rate barely changes, and that saves three passes in four.
-        """
+    def _fit(self, games: DataFrame) -> AdaBoostModel:
         checkpoint_root(games.sparkSession)
-        thresholds = np.array(games.approxQuantile(list(self.inputs), [i / BINS for i in range(1, BINS)], 0.001))
-        blocks = self._blocks(games, thresholds).persist(StorageLevel.MEMORY_AND_DISK)
-        growing, trees, votes, changes = [], [], [], []
-        while len(trees) < self.trees:
-            grown = growing.pop(0) if len(growing) == self.depth else None
-            growing.append(([], np.zeros(1)))
-            histograms, error, worst = _measure(blocks, changes, growing, grown)
-            growing = list(map(_deepened, growing, histograms))
-            if not grown:
-                continue
-            weight = histograms[-1][0, 0, 0].sum()
-            loss = error / weight / worst if worst > 1e-9 else 0.0
+        learner = DecisionTreeRegressor(labelCol=TARGET, weightCol="weight", maxDepth=self.depth, maxBins=256)
+        games, trees, votes = games.select(TARGET, "features", F.lit(1.0).alias("weight")), [], []
+        for number in range(self.trees):
+            if number % TREES_PER_CHECKPOINT == 0:
+                games = games.checkpoint()
+            tree = learner.setSeed(SEED + number).fit(games).setPredictionCol(f"tree_{number}")
+            scored = tree.transform(games).withColumn("error", F.expr(f"abs(tree_{number} - {TARGET})"))
+            worst, error, scale = scored.selectExpr("max(error)", "avg(weight * error)", "avg(weight)").collect()[0]
+            loss = error / scale / worst if worst > 1e-9 else 0.0
             if not 0 < loss < 0.5:
                 # A perfect tree decides alone, and so does a poor one if there is no other.
-                if loss == 0 or not trees:
-                    trees, votes = [grown], [1.0]
-                break
-            trees.append(grown)
-            votes.append(self.learning_rate * np.log((1 - loss) / loss))
-            changes = [*changes, (grown, votes[-1] / worst)]
-            if len(changes) == TREES_PER_CHECKPOINT:
-                blocks, changes = _checkpointed(blocks, changes, 1 / weight), []
-        blocks.unpersist()
-        return AdaBoostModel(self.inputs, thresholds, trees, votes)
-
-    def _blocks(self, games: DataFrame, thresholds: np.ndarray) -> RDD:
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = _binned(matrix(batch["values"]), thresholds), batch[TARGET].to_numpy(), np.ones(len(batch))
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-        blocks = games.select(TARGET, packed(self.inputs).alias("values")).mapInArrow(pack, "block binary")
-        return blocks.rdd.map(lambda row: pickle.loads(row.block))
-
-
-def _binned(values: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    return np.array([np.searchsorted(*column) for column in zip(thresholds, values.T, strict=True)], np.uint8)
-
-
-def _leaf(levels: list[np.ndarray], bins: np.ndarray) -> np.ndarray:
-    node = np.zeros(bins.shape[1], np.int16)
-    for splits in levels:
-        goes_right = np.zeros(len(node), bool)
-        for number, split in enumerate(splits.tolist()):
-            goes_right |= (node == number) & (bins[split // BINS] > split % BINS)
-        node = 2 * node + goes_right
-    return node.astype(np.intp)
-
-
-def _errors(tree: Tree, block: Block) -> np.ndarray:
-    (levels, leaves), (bins, totals, _) = tree, block
-    return np.abs(leaves[_leaf(levels, bins)] - totals)
-
-
-def _weights(block: Block, changes: list[tuple[Tree, float]]) -> np.ndarray:
-    return block[2] * np.exp(sum(rate * _errors(tree, block) for tree, rate in changes))
-
-
-def _measure(blocks: RDD, changes: list[tuple[Tree, float]], growing: list[Tree], grown: Tree | None) -> tuple:
-    """One pass: a histogram per growing tree, and the weighted and the largest error of the grown one.
-
-    A histogram holds summed weights and weighted totals by leaf, input and bin.
-    """
-
-    def of_block(block: Block) -> tuple:
-        (bins, totals, _), weights = block, _weights(block, changes)
-        amounts, histograms = (weights, weights * totals), []
-        for levels, leaves in growing:
-            cells = bins + _leaf(levels, bins) * BINS
-            sums = [[np.bincount(cell, amount, len(leaves) * BINS) for cell in cells] for amount in amounts]
-            histograms.append(np.reshape(sums, (2, len(bins), len(leaves), BINS)).swapaxes(1, 2))
-        errors = _errors(grown, block) if grown else np.zeros(len(totals))
-        return histograms, weights @ errors, errors.max()
-
-    def merge(first: tuple, second: tuple) -> tuple:
-        return list(map(np.add, first[0], second[0])), first[1] + second[1], max(first[2], second[2])
-
-    return blocks.map(of_block).treeReduce(merge, depth=1 if blocks.getNumPartitions() <= 256 else 2)
-
-
-def _deepened(tree: Tree, histogram: np.ndarray) -> Tree:
-    """Split every leaf where that lowers the weighted squared error most."""
-    levels, leaves = tree
-    left = histogram.cumsum(axis=-1)
-    weights, totals = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, len(leaves), -1, 2)
-    means = np.where(weights > 0, totals / np.maximum(weights, 1e-100), leaves[:, None, None])
-    splits = (weights.prod(axis=-1) * np.square(means[..., 0] - means[..., 1])).argmax(axis=1)
-    return [*levels, splits], means[np.arange(len(leaves)), splits].ravel()
-
-
-def _checkpointed(blocks: RDD, changes: list[tuple[Tree, float]], scale: float) -> RDD:
-    updated = blocks.map(lambda block: (*block[:2], _weights(block, changes) * scale))
-    updated.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    updated.count()
-    blocks.unpersist()
-    return updated
+                return AdaBoostModel(trees, votes) if loss and trees else AdaBoostModel([tree], [1.0])
+            trees.append(tree)
+            votes.append(self.learning_rate * math.log((1 - loss) / loss))
+            weight = f"weight / {scale!r}D * exp({votes[-1] / worst!r}D * error) AS weight"
+            games = scored.selectExpr(TARGET, "features", weight)
+        return AdaBoostModel(trees, votes)

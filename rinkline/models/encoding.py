@@ -6,24 +6,20 @@ Venues and officials grow in number with the leagues, so categories stay in a Da
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkline.models import TARGET
 from rinkline.models.batches import packed
-from rinkline.models.linear import ridge
-from rinkline.models.moments import moments_of
+from rinkline.models.vectors import fit_ridge, indexed_categories, with_features
 from rinkline.operators.skew import lookup
 from rinkline.sources.schemas import OFFICIALS, PLAY_COUNTS, UNKNOWN
-from rinkline.sources.storage import checkpoint_root, small_frame, write_table
+from rinkline.sources.storage import small_frame, write_table
 
 CATEGORIES = ("venue", *OFFICIALS)
 INTERCEPT = "intercept"
-# Up to this many categories fit in one weight vector that is sent to every task.
-MAX_VECTOR_CATEGORIES = 1_000_000
 
 _WEIGHTS = "feature string, weight double"
 
@@ -84,15 +80,18 @@ class SparseRidge:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, games: DataFrame, penalty: float = 1.0, max_categories: int = MAX_VECTOR_CATEGORIES) -> "SparseRidge":
+    def fit(cls, games: DataFrame, penalty: float = 1.0) -> "SparseRidge":
         """Minimize the sum of squared errors plus `penalty` times the sum of squared weights."""
         encoding = Encoding.fit(games)
-        categories = encoding.categories.count()
-        if categories <= max_categories:
-            weights, category_weights = _fit_as_vectors(games, encoding, penalty, categories)
-        else:
-            weights, category_weights = _fit_by_joins(games, list(encoding.scaling), penalty)
-        return cls(Encoding(encoding.scaling, category_weights), weights)
+        numbers = F.array(*encoding.standardized().values()).alias("numbers")
+        rows = games.select("game_id", TARGET, numbers, category_features().alias("categories"))
+        categories = indexed_categories(rows)
+        model = fit_ridge(with_features(rows, "game_id", categories), penalty, solver="l-bfgs")
+
+        dense, sparse = np.split(model.coefficients.toArray(), [len(encoding.scaling)])
+        by_index = games.sparkSession.createDataFrame(pa.table({"index": np.arange(len(sparse)), "weight": sparse}))
+        weights = {INTERCEPT: model.intercept, **dict(zip(encoding.scaling, dense.tolist(), strict=True))}
+        return cls(Encoding(encoding.scaling, categories.join(by_index, "index").drop("index")), weights)
 
     def save(self, folder: str) -> None:
         """Write the encoding's tables and `weights`."""
@@ -118,59 +117,6 @@ class SparseRidge:
         return weighted.groupBy("game_id", *shared).agg(F.expr(f"max(base) + {effects} AS prediction"))
 
 
-def _fit_as_vectors(
-    games: DataFrame, encoding: Encoding, penalty: float, categories: int
-) -> tuple[dict[str, float], DataFrame]:
-    numbers = list(encoding.scaling)
-    count, spread = games.agg(F.count("*"), F.stddev_samp(TARGET)).first()
-    # Spark ML averages the loss, and divides the penalty by the target's deviation.
-    regression = LinearRegression(
-        labelCol=TARGET, regParam=penalty * (spread or 0.0) / count, standardization=False, solver="l-bfgs"
-    )
-    indicators = CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=categories)
-    assembler = VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features")
-    rows = games.withColumns({**encoding.standardized(), "categories": category_features()})
-    counted, _, model = Pipeline(stages=[indicators, assembler, regression]).fit(rows).stages
-
-    weights = list(zip([*numbers, *counted.vocabulary], model.coefficients.toArray().tolist(), strict=True))
-    dense = {INTERCEPT: model.intercept, **dict(weights[: len(numbers)])}
-    return dense, small_frame(games.sparkSession, weights[len(numbers) :], _WEIGHTS)
-
-
-def _fit_by_joins(
-    games: DataFrame, numbers: Sequence[str], penalty: float, tolerance: float = 1e-4
-) -> tuple[dict[str, float], DataFrame]:
-    """Backfitting: the numbers, then each category column, are fitted in turn to what the rest leave unexplained.
-
-    Every game carries its own category weights, so no list of categories is ever held in one place. The sweeps
-    end once one lowers the squared error by less than `tolerance` of it.
-    """
-    checkpoint_root(games.sparkSession)
-    slots = range(len(CATEGORIES))
-    rows = games.fillna(0).select(
-        TARGET,
-        *numbers,
-        *(category_features()[slot].alias(f"feature_{slot}") for slot in slots),
-        *(F.lit(0.0).alias(f"weight_{slot}") for slot in slots),
-    )
-    rest, previous_error = f"({TARGET} - {' - '.join(f'weight_{slot}' for slot in slots)})", float("inf")
-    while True:
-        dense = ridge(moments_of(rows, numbers, rest), penalty)
-        residual = F.expr(rest) - dense.expression(numbers)
-        error = rows.agg(F.avg(residual * residual)).first()[0]
-        if previous_error - error <= tolerance * error:
-            break
-        previous_error = error
-        for feature, weight in ((f"feature_{slot}", f"weight_{slot}") for slot in slots):
-            shrunk_mean = F.sum(residual + F.col(weight)) / (F.count("*") + penalty)
-            fitted = rows.groupBy(feature).agg(shrunk_mean.alias(weight))
-            rows = lookup(rows.drop(weight), fitted, [feature]).checkpoint()
-
-    cells = ", ".join(f"feature_{slot}, weight_{slot}" for slot in slots)
-    categories = rows.selectExpr(f"stack({len(slots)}, {cells}) AS (feature, weight)").distinct()
-    return {INTERCEPT: float(dense.intercept), **dict(zip(numbers, dense.weights.tolist(), strict=True))}, categories
-
-
 def category_counts(played: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per season, and for 'all': how many games fill each column, and about how many different values they hold.
 

@@ -1,5 +1,6 @@
 """Models that each pair learns from its own meetings, and the forecasts for requested matches."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,21 @@ from rinkline.dataset import Dataset
 from rinkline.functions.sides import both
 from rinkline.jobs.forecasting import ForecastRun
 from rinkline.jobs.matchday import run_matchdays
+from rinkline.jobs.tables import pair_features
 from rinkline.models import splits
 from rinkline.models.arma import arma_forecasts
+from rinkline.models.input_trial import try_input_sets
 from rinkline.models.linear import pair_ridge_predictions
 from rinkline.models.neighbours import pair_neighbour_predictions
 from rinkline.models.recipes import Training
-from rinkline.operators.next_match import beside_last_meeting
+from rinkline.operators.next_match import INPUTS, beside_last_meeting, input_cells, model_history, without_own_result
 from rinkline.operators.picks import PICK_COLUMNS
 from rinkline.operators.requests import parse_requests
 from rinkline.plans import output_folder
-from rinkline.sources.schemas import COACHES, OFFICIALS, PLAY_COUNTS
+from rinkline.sources.schemas import COACHES, OFFICIALS, PAIR, PLAY_COUNTS
+from rinkline.sources.storage import stage, write_table
+
+log = logging.getLogger(__name__)
 
 _ERRORS = ("mae", "rmse", "sigma")
 
@@ -27,6 +33,27 @@ def _run(spark: SparkSession, data_dir: str, training: Training | None = None) -
     return ForecastRun(data, parse_requests(data.read("forecast_requests")), training or Training())
 
 
+def _all_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return stage(model_history(pair_features(data, data.played, data.normals)), "history")
+
+
+def pair_input_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input of each pair's model in each of its usable games, with position 1 for the newest."""
+    log.info("The pair models have %d inputs.", len(INPUTS))
+    history = _all_histories(spark, data_dir)
+    positions = splits.usable_meetings(history).selectExpr("game_id", "length + 1 - position AS position")
+    game = ("game_id", "game_date", "position")
+    cells = input_cells(without_own_result(history).join(positions, "game_id"), *PAIR, *game)
+    return cells.select(*PAIR, "feature", *game, "number_value", "text_value")
+
+
+def pair_input_trial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each pair's test errors with plain, rolling and filtered inputs. The stored table also names those inputs."""
+    trials = try_input_sets(_all_histories(spark, data_dir))
+    return write_table(trials, output_folder(spark, output_dir), "input_trials").drop("inputs")
+
+
 def pair_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's model tier, and its meetings divided in time order into training and test games."""
     return splits.pair_split_summary(Dataset(spark, data_dir).played)
@@ -94,7 +121,7 @@ def forecast_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each requested pair's chosen model follows its training and test games, for a chart."""
+    """Each requested pair's games and chosen model for a chart, with the forecast, its band and the line."""
     return _run(spark, data_dir).chart()
 
 

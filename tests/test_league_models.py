@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from rinkline.dataset import Dataset
 from rinkline.jobs.training import LEAGUE_STACK, score_games, train_league_stack
 from rinkline.models import ensembles
-from rinkline.models.adaboost import AdaBoost, AdaBoostModel
+from rinkline.models.adaboost import AdaBoost
 from rinkline.models.encoding import CATEGORIES, SparseRidge
+from rinkline.models.learners import weighted_median
 from rinkline.models.splits import Timeline, league_split
 from rinkline.plans import feeds, league_models
 from rinkline.sources.schemas import PLAY_COUNTS
 from tests.comparing import as_pandas, assert_same_rows, restated
 from tests.made_up import game, series
-from tests.textbook import elastic_net, ridge_predictions, rmse, standardized
+from tests.textbook import elastic_net, ridge_predictions, rmse, standardized, tree_predictions
 
 INPUTS = list(PLAY_COUNTS)
 
@@ -146,9 +147,11 @@ def test_a_saved_model_scores_like_the_exact_ridge(spark, awkward, dataset, exac
     assert stranger.prediction == pytest.approx(model.weights["intercept"] + at_zero)
 
 
-def test_too_many_categories_for_a_vector_are_fitted_by_joins(spark, awkward, played, exact_sparse_ridge):
+def test_categories_are_indexed_by_a_join(spark, awkward, played, exact_sparse_ridge):
     games = Dataset(spark, awkward).played
-    scored = as_pandas(SparseRidge.fit(games, max_categories=3).score(games, "total_goals"))
+    model = SparseRidge.fit(games)
+    scored = as_pandas(model.score(games, "total_goals"))
+    assert model.encoding.categories.inputFiles()
     assert rmse(scored.prediction, scored.total_goals) < 1.002 * rmse(exact_sparse_ridge, played.total_goals)
     assert scored.prediction.mean() == pytest.approx(played.total_goals.mean())
 
@@ -158,7 +161,7 @@ def test_too_many_categories_for_a_vector_are_fitted_by_joins(spark, awkward, pl
     [
         (lambda: ensembles.on_columns(PLAY_COUNTS, ensembles.random_forest()), 0.9),
         (lambda: ensembles.on_columns(PLAY_COUNTS, ensembles.boosted_trees(trees=20)), 0.9),
-        (lambda: AdaBoost(PLAY_COUNTS, trees=20), 0.95),
+        (lambda: ensembles.on_columns(PLAY_COUNTS, AdaBoost(trees=20)), 0.95),
     ],
     ids=["forest", "boosting", "adaboost"],
 )
@@ -170,25 +173,27 @@ def test_ensembles_beat_the_mean_on_later_games(sample_split, estimator, share_o
     assert rmse(scored.prediction, scored.total_goals) < share_of_baseline * rmse(train.mean(), scored.total_goals)
 
 
-def test_adaboost_votes_follow_from_the_weighted_losses(dataset):
-    games = dataset(games=series("A", "B", 90)).played.select("total_goals", *INPUTS).repartition(3)
-    model = AdaBoost(PLAY_COUNTS, trees=13, learning_rate=0.1).fit(games)
-    for number, tree in enumerate(model.trees):
-        alone = AdaBoostModel(PLAY_COUNTS, model.thresholds, [tree], [1.0])
-        games = alone.transform(games).withColumnRenamed("prediction", f"tree_{number}")
-    rows, weights = as_pandas(games), np.ones(90)
-    assert len(model.votes) == 13
-    for number, vote in enumerate(model.votes):
-        errors = np.abs(rows[f"tree_{number}"] - rows.total_goals).to_numpy()
+def test_adaboost_equals_a_textbook_run(dataset):
+    games = dataset(games=series("A", "B", 150)).played.select("total_goals", *INPUTS).repartition(3)
+    model = ensembles.on_columns(PLAY_COUNTS, AdaBoost(trees=6, learning_rate=0.5)).fit(games)
+    assembler, boosted = model.stages
+    rows = as_pandas(PipelineModel([assembler, boosted, *boosted.trees]).transform(games).drop("features"))
+    x, y, weights, trees = rows[INPUTS].to_numpy(), rows.total_goals.to_numpy(), np.ones(150), []
+    assert len(boosted.votes) == 6
+    for number, vote in enumerate(boosted.votes):
+        trees.append(tree_predictions(x, y, weights, depth=3))
+        assert list(rows[f"tree_{number}"]) == pytest.approx(trees[-1])
+        errors = np.abs(trees[-1] - y)
         loss = np.average(errors / errors.max(), weights=weights)
-        assert vote == pytest.approx(0.1 * np.log((1 - loss) / loss))
-        weights *= (loss / (1 - loss)) ** (0.1 * (1 - errors / errors.max()))
+        assert vote == pytest.approx(0.5 * np.log((1 - loss) / loss))
+        weights *= (loss / (1 - loss)) ** (0.5 * (1 - errors / errors.max()))
+    assert list(rows.prediction) == pytest.approx(weighted_median(np.array(trees), np.array(boosted.votes)[:, None]))
 
 
 def test_adaboost_stops_at_a_perfect_tree(dataset):
     games = dataset(games=[game(str(n), "2024-01-01", "A", "B", 2, 2) for n in range(5)]).played
-    model = AdaBoost(PLAY_COUNTS).fit(games)
-    assert len(model.trees) == 1
+    model = ensembles.on_columns(PLAY_COUNTS, AdaBoost()).fit(games)
+    assert len(model.stages[-1].trees) == 1
     assert {row.prediction for row in model.transform(games).collect()} == {4.0}
 
 

@@ -1,4 +1,4 @@
-"""Slow, direct versions of the linear models, to compare with."""
+"""Slow, direct versions of the models, to compare with."""
 
 import numpy as np
 
@@ -29,3 +29,19 @@ def elastic_net(x, y, alpha: float, l1_ratio: float) -> np.ndarray:
             weights[index] = shrunk / (values @ values / len(x) + alpha * (1 - l1_ratio))
             residual -= values * weights[index]
     return weights
+
+
+def tree_predictions(x, y, weights, depth: int, min_leaf: int = 1) -> np.ndarray:
+    """What a regression tree that tries every cut predicts for its own training rows."""
+
+    def error(side: np.ndarray) -> float:
+        return weights[side] @ (y[side] - np.average(y[side], weights=weights[side])) ** 2
+
+    sides = [column <= cut for column in x.T for cut in np.unique(column)]
+    sides = [side for side in sides if min_leaf <= side.sum() <= len(y) - min_leaf]
+    predicted = np.full(len(y), np.average(y, weights=weights))
+    if depth and sides:
+        best = min(sides, key=lambda side: error(side) + error(~side))
+        for side in (best, ~best):
+            predicted[side] = tree_predictions(x[side], y[side], weights[side], depth - 1, min_leaf)
+    return predicted
