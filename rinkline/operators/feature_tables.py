@@ -21,18 +21,14 @@ from rinkline.sources.storage import stage
 
 _READ = (*PAIR, *GAME_ORDER, *both("team", "score", "coach", "sog", "pim"), "total_goals")
 
-PREGAME_COLUMNS = (
-    "game_id",
-    "game_date",
-    "season",
-    "tournament_stage",
+PREGAME_NUMBERS = (
     *both("travel_distance", "travel_fatigue", "days_since_last_trip", "winrate", "coach_win_rate"),
     *both("points", "league_position", "scratch_count"),
     "home_arena_avg_temp",
     "prior_meetings",
     "prior_trend",
-    "total_goals",
 )
+PREGAME_COLUMNS = ("game_id", "game_date", "season", "tournament_stage", *PREGAME_NUMBERS, "total_goals")
 
 
 def complete_features(games: DataFrame) -> DataFrame:

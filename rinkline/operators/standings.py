@@ -63,7 +63,7 @@ def standings_features(known: DataFrame, teams: DataFrame) -> DataFrame:
 
 def daily_results(sides: DataFrame) -> DataFrame:
     """Each team's `games` and `points` per day."""
-    days = sides.groupBy("team", "game_date").agg(F.count("*").alias("games"), F.sum("points").alias("points"))
+    days = sides.groupBy("team", "game_date").agg(F.count("points").alias("games"), F.sum("points").alias("points"))
     return days.withColumn("season", season_label("game_date"))
 
 
@@ -73,15 +73,17 @@ def record_before(days: DataFrame) -> DataFrame:
     return days.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("games", "points")})
 
 
-def table_before(played: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every league's full table on the morning of each of its game days, idle teams included.
+def table_before(played: DataFrame, teams: DataFrame, more_days: DataFrame | None = None) -> DataFrame:
+    """Every league's full table on the morning of its game days and of its teams' `more_days`, idle teams included.
 
     A season has at most 366 days, so a league's calendar and a team's results in it are small values. They are
     brought together and spread by team first; the many rows per day appear only after that.
     """
     members = _hierarchy(teams)
     result = F.struct("game_date", F.struct("games", "points"))
-    seasons = daily_results(by_side(played, "game_date", points=POINTS)).groupBy("team", "season")
+    sides = by_side(played, "game_date", points=POINTS)
+    sides = sides if more_days is None else sides.unionByName(more_days, allowMissingColumns=True)
+    seasons = daily_results(sides).groupBy("team", "season")
     seasons = stage(seasons.agg(F.map_from_entries(F.collect_list(result)).alias("results")), "team-seasons")
     calendars = (
         seasons.join(members, "team")
