@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens` and `ids`, with the digest of what they decode to. A null text has no ids."""
     vocabulary = Vocabulary.read(tokenizer_file(MULTILINGUAL_RANKS))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.encode(docs, vocabulary, round_trip=True).selectExpr(
         "doc_id", "cast(size(ids) AS long) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 

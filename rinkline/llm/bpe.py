@@ -23,7 +23,7 @@ import regex
 import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkline.llm.batches import (
@@ -55,6 +55,7 @@ def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
+    round_trip: bool = False,
     block_bytes: int = 8 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -63,6 +64,8 @@ def encode(
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other. A task remembers
     the distinct words of one bucket at a time, and there are four buckets for every shuffle partition.
+
+    With `round_trip`, the ids are also decoded as by `decode`, without starting a second Python worker for each task.
     """
     spark = docs.sparkSession
     partitions = min(compute_partitions(spark), MAX_TABLE_BUCKETS)
@@ -78,7 +81,10 @@ def encode(
     parcels = F.sort_array(F.collect_list(F.struct("bucket", "lengths", "ids"))).alias("parcels")
     returned = encoded.repartition(partitions, "block").groupBy("block").agg(parcels)
     joined = blocks.drop("parcels").join(returned.hint("merge"), "block", "left")
-    return joined.mapInArrow(_reassemble, "doc_id long, ids array<int>")
+    if not round_trip:
+        return joined.mapInArrow(_reassemble, "doc_id long, ids array<int>")
+    both_ways = partial(_reassemble_and_decode, _token_table(spark, vocabulary))
+    return joined.mapInArrow(both_ways, "doc_id long, ids array<int>, decoded binary")
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
@@ -88,15 +94,19 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") ->
     tokens' bytes is broadcast and hash-joined to whole columns of ids, so tokens never become rows of their own.
     """
     bound_batches(docs.sparkSession)
-    tokens = pa.record_batch({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    tokens = _token_table(docs.sparkSession, vocabulary)
 
     def join_tokens(ids: pa.Array) -> pa.Array:
-        return _join_tokens(ids, shared.value)
+        return _join_tokens(ids, tokens.value)
 
     return docs.withColumn("decoded", F.arrow_udf(join_tokens, "binary")(F.col(ids_column).cast("array<int>")))
 
 
+def _token_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    ids = pa.array(vocabulary.ranks.values(), pa.int32())
+    return spark.sparkContext.broadcast(pa.record_batch({"id": ids, "bytes": list(vocabulary.ranks)}))
+
+
 def _stage_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
     """Write the blocks to shared storage, which fixes them even if tasks run again, bucketed for the join back."""
     spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
@@ -193,6 +203,11 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": doc_ids, "ids": list_array(offsets, words.values)})
 
 
+def _reassemble_and_decode(tokens: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in _reassemble(batches):
+        yield docs.append_column("decoded", _join_tokens(docs["ids"], tokens.value))
+
+
 def _join_tokens(ids: pa.ListArray, tokens: pa.RecordBatch) -> pa.BinaryArray:
     joined = tokens["bytes"].take(pc.index_in(ids.flatten(), tokens["id"]))
     bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
