@@ -62,9 +62,9 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], step: WindowStep, lookback:
     return step(blocks, window).where("NOT _is_copy").drop("_block", "_is_copy")
 
 
-def number_all(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give all rows a `position` from 1, without bringing them into one task."""
-    return _number_across_tasks(rows, [], order)
+def number_all(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Give all rows, or those of each group, a `position` from 1 in any `order`, without one task holding them."""
+    return _number_across_tasks(rows, keys, order)
 
 
 def _number_across_tasks(rows: DataFrame, keys: Sequence[str], within: Sequence[str] = GAME_ORDER) -> DataFrame:
