@@ -173,6 +173,13 @@ def test_ensembles_beat_the_mean_on_later_games(sample_split, estimator, share_o
     assert rmse(scored.prediction, scored.total_goals) < share_of_baseline * rmse(train.mean(), scored.total_goals)
 
 
+def test_the_forest_is_stopped_by_its_leaves_and_adaboost_has_all_its_rounds(spark):
+    forest = ensembles.random_forest()
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (200, 30, 3)
+    assert (AdaBoost().trees, AdaBoost().learning_rate, AdaBoost().depth) == (200, 0.05, 3)
+    assert LEAGUE_STACK.folds == 5
+
+
 def test_adaboost_equals_a_textbook_run(dataset):
     games = dataset(games=series("A", "B", 150)).played.select("total_goals", *INPUTS).repartition(3)
     model = ensembles.on_columns(PLAY_COUNTS, AdaBoost(trees=6, learning_rate=0.5)).fit(games)
