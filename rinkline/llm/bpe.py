@@ -56,7 +56,7 @@ def encode(
     vocabulary: Vocabulary,
     *,
     round_trip: bool = False,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 6 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -130,6 +130,8 @@ def _unpack(packed: bytes) -> np.ndarray:
 def _explode_blocks(
     pattern: str, block_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Arrow's own allocator would keep a block's memory for as long as the worker lives.
+    pa.set_memory_pool(pa.system_memory_pool())
     split = partial(regex.compile(pattern).findall, concurrent=False)
     doc_ids, words, size = [], [], 0
     for batch in text_slices(batches, block_bytes // 64):
