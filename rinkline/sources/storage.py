@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Spark's default limit for the buckets of a table.
+MAX_TABLE_BUCKETS = 100_000
+
 
 def _file_system(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,6 +45,19 @@ def stage(rows: DataFrame, label: str, options: Mapping[str, str] | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_bucketed(
+    rows: DataFrame, label: str, key: str, buckets: int, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like `stage`, but bucketed, so that any number of joins on `key` shuffle only their other side."""
+    spark, name = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark, label)}/rows"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, **(options or {}))
+    stored = spark.table(name)
+    # The frame already knows its files and their buckets, so the catalog can forget the name.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write the table `name` in `folder`, replacing an earlier copy, and return it as stored."""
     path = f"{folder}/{name}"
