@@ -10,7 +10,6 @@ one block to one bucket travel as a single compressed row, a parcel. Positions a
 shuffled: they wait in a table that is bucketed by block.
 """
 
-import uuid
 from array import array
 from collections.abc import Iterator
 from functools import partial
@@ -39,15 +38,13 @@ from rinkline.llm.batches import (
 )
 from rinkline.llm.vocabulary import Vocabulary, merge_word
 from rinkline.session import compute_partitions
-from rinkline.sources.storage import scratch_folder
+from rinkline.sources.storage import MAX_TABLE_BUCKETS, stage_bucketed
 
 BLOCK = (
     "doc_ids array<long>, n_words array<int>, positions binary, buckets binary, "
     "parcels array<struct<bucket: int, lengths: binary, letters: binary>>"
 )
 PARCEL = pa.struct([("bucket", pa.int32()), ("lengths", pa.binary()), ("letters", pa.binary())])
-# Spark's default limit for the buckets of a table.
-MAX_TABLE_BUCKETS = 100_000
 WORDS_PER_BATCH = 1 << 18
 
 
@@ -71,7 +68,9 @@ def encode(
     partitions = min(compute_partitions(spark), MAX_TABLE_BUCKETS)
     explode = partial(_explode_blocks, vocabulary.pattern, block_bytes, 4 * partitions)
     blocks = text_rows(docs, id_column, text_column).mapInArrow(explode, BLOCK)
-    blocks = _stage_by_block(blocks.withColumn("block", F.monotonically_increasing_id()), partitions)
+    # Storing the blocks fixes their numbers, even if tasks run again.
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = stage_bucketed(blocks, "blocks", "block", partitions, LARGE_ROWS)
 
     words = blocks.selectExpr("block", "inline(parcels)").repartition(partitions, "bucket")
     encoded = words.sortWithinPartitions("bucket").mapInArrow(
@@ -107,17 +106,6 @@ def _token_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     return spark.sparkContext.broadcast(pa.record_batch({"id": ids, "bytes": list(vocabulary.ranks)}))
 
 
-def _stage_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Write the blocks to shared storage, which fixes them even if tasks run again, bucketed for the join back."""
-    spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
-    path = f"{scratch_folder(spark, 'blocks')}/rows"
-    blocks.write.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=path, **LARGE_ROWS)
-    stored = spark.table(name)
-    # The frame already knows its files and their buckets, so the catalog can forget the name.
-    spark.sql(f"DROP TABLE {name}")
-    return stored
-
-
 def _pack(numbers: np.ndarray) -> bytes:
     """Small numbers compress best with their bytes of equal significance together."""
     return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy(), 1)
