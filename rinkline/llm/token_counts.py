@@ -6,10 +6,11 @@ edit can change only the leaves that it touches or borders on. Those are encoded
 corrected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from operator import add
+from itertools import groupby
+from operator import add, itemgetter
 
 import pyarrow as pa
 import regex
@@ -18,13 +19,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.llm.batches import bound_batches, text_rows
+from rinkline.llm.batches import BATCH_BYTES, bound_batches, text_rows, valid_text
+from rinkline.llm.selecting import split_suspects
 from rinkline.llm.vocabulary import Vocabulary, merge_word
+from rinkline.operators.skew import salted_lookup
+from rinkline.session import compute_partitions
+from rinkline.sources.storage import stage
 
 TREE = "doc_id long, text string, char_sums array<int>, token_sums array<int>, n_tokens long, encoded_chars long"
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 # The library's pattern matcher can run out of stack on a single pre-token far longer than this.
 LONG_LEAF = 10_000
+TREES_PER_BATCH = 10_000
 
 Leaf = tuple[int, int]
 
@@ -86,15 +92,6 @@ def build_trees(
     return text_rows(docs, id_column, text_column).mapInArrow(partial(_build, shared, leaf_chars), TREE)
 
 
-def with_edit_log(trees: DataFrame, log: DataFrame) -> DataFrame:
-    """Attach a log (`doc_id`, `step`, `start`, `length`, `replacement`) as the column `edits`, in order of `step`.
-
-    A repeated log row counts once, ties go by `start`, and edits of unknown documents are ignored.
-    """
-    steps = F.sort_array(F.collect_set(F.struct("step", F.struct("start", "length", "replacement").alias("edit"))))
-    return trees.drop("edits").join(log.groupBy("doc_id").agg(steps["edit"].alias("edits")), "doc_id", "left")
-
-
 def apply_edits(
     trees: DataFrame, vocabulary: Vocabulary, edits: Column | str = "edits", *, leaf_chars: int = 64
 ) -> DataFrame:
@@ -110,6 +107,33 @@ def apply_edits(
     return edited.mapInArrow(partial(_edit, shared, leaf_chars), f"{TREE}, n_tokens_before long")
 
 
+def apply_edit_log(trees: DataFrame, log: DataFrame, vocabulary: Vocabulary, *, leaf_chars: int = 64) -> DataFrame:
+    """Like `apply_edits`, for a log (`doc_id`, `step`, `start`, `length`, `replacement`) replayed in order of `step`.
+
+    Only documents that a Bloom filter finds in the log are shuffled and handed to Python. `trees` is scanned twice for
+    that, so pass stored ones. An edit's place depends on all edits before it, so a document's edits are replayed by
+    one task, but as a sorted stream: however many there are, they are never held together.
+
+    A repeated log row counts once, a null step comes first, and ties go by `start`. Edits of unknown documents or
+    without an id are ignored. Rows of `trees` that repeat an id each get all its edits.
+    """
+    spark = trees.sparkSession
+    bound_batches(spark)
+    numbers = [F.col(name).cast("long") for name in ("doc_id", "start", "length")]
+    edits = log.select(*numbers, "step", valid_text("replacement").alias("replacement"))
+    edits = stage(edits.where("doc_id IS NOT NULL").distinct(), "edits")
+    trees = trees.select("doc_id", "text", "char_sums", "token_sums", "n_tokens")
+    touched, untouched = split_suspects(trees, edits, ["doc_id"])
+    touched = stage(touched.withColumn("row", F.monotonically_increasing_id()), "touched")
+
+    steps = salted_lookup(edits, touched.select("doc_id", "row"), ["doc_id"], "step", "inner")
+    stream = touched.unionByName(steps, allowMissingColumns=True).repartition(compute_partitions(spark), "row")
+    stream = stream.sortWithinPartitions("row", F.isnull("text"), "step", "start", "length", "replacement")
+    replay = partial(_replay, spark.sparkContext.broadcast(vars(vocabulary)), leaf_chars)
+    edited = stream.drop("step").mapInArrow(replay, f"{TREE}, n_tokens_before long")
+    return edited.unionByName(untouched.selectExpr("*", "0L AS encoded_chars", "n_tokens AS n_tokens_before"))
+
+
 class _LeafCounter:
     """Cuts text into leaves and counts their tokens."""
 
@@ -153,7 +177,27 @@ def _edit(vocabulary: Broadcast, leaf_chars: int, batches: Iterator[pa.RecordBat
         yield _tree_rows(batch["doc_id"], texts, trees, encoded).append_column("n_tokens_before", batch["n_tokens"])
 
 
-def _edit_text(counter: _LeafCounter, text: str, tree: SegmentTree, edits: list[dict] | None) -> tuple[str, int]:
+def _replay(vocabulary: Broadcast, leaf_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edit a stream in which every stored tree is followed by its edits."""
+    counter = _LeafCounter(Vocabulary(**vocabulary.value), leaf_chars)
+    documents = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("row"))
+    while True:
+        done, size = [], 0
+        for _, rows in documents:
+            stored = next(rows)
+            tree = SegmentTree(stored["char_sums"], stored["token_sums"])
+            text, encoded = _edit_text(counter, stored["text"], tree, rows)
+            done.append((stored["doc_id"], text, tree, encoded, stored["n_tokens"]))
+            size += len(text)
+            if size >= BATCH_BYTES or len(done) >= TREES_PER_BATCH:
+                break
+        if not done:
+            return
+        doc_ids, *edited, before = zip(*done, strict=True)
+        yield _tree_rows(pa.array(doc_ids, pa.int64()), *edited).append_column("n_tokens_before", pa.array(before))
+
+
+def _edit_text(counter: _LeafCounter, text: str, tree: SegmentTree, edits: Iterable[dict] | None) -> tuple[str, int]:
     """Apply edits to a text and its tree. Returns the new text and how many characters were encoded again."""
     encoded = 0
     for edit in edits or ():
