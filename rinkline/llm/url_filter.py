@@ -3,6 +3,9 @@
 Trust flows from trusted hosts along links, as personalised PageRank. Distrust flows from blocked hosts against
 links, so it reaches those who point to bad hosts and not those whom bad hosts point to. Everything here is built
 from Spark's own functions.
+
+The graph is stored once, as a bucketed table of link lists of bounded length. A round of propagation shuffles only
+the moving scores, never the links, and a hub's lists are spread over all tasks.
 """
 
 import re
@@ -14,9 +17,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.operators.skew import salted_lookup, with_group_values
-from rinkline.sources.storage import stage
+from rinkline.operators.skew import salted_lookup
+from rinkline.session import compute_partitions
+from rinkline.sources.storage import MAX_TABLE_BUCKETS, stage, stage_bucketed
 
+# Each host is two nodes of the graph: one passes on trust, the other distrust.
+NODE = ["trusted", "host"]
 URL = r"://([^/?#]*)([^?#]*)"
 # The host in an anchor's absolute address. Comments and scripts are matched only to be passed over.
 LINK = (
@@ -48,15 +54,20 @@ class Propagation:
     Every seed starts with a mass of 1, so a score means the same in a small graph as in a large one. A host keeps
     `1 - damping` of what reaches it and passes on the rest. That goes on until no host receives more than `tolerance`
     in a round. A host is blocked if its distrust is at least `min_distrust` and exceeds its trust.
+
+    A host with more than `list_links` links has them dealt out over several lists, which changes no score.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-4
     min_distrust: float = 0.01
+    list_links: int = 2000
 
     def __post_init__(self) -> None:
         if not (0 <= self.damping < 1 and self.tolerance > 0):
             raise ValueError("Scores settle only with a damping below 1 and a positive tolerance.")
+        if self.list_links < 1:
+            raise ValueError("A list must hold at least one link.")
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -101,17 +112,40 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source <> '' AND target <> '' AND source <> target").distinct()
 
 
+def link_lists(links: DataFrame, list_links: int) -> tuple[DataFrame, DataFrame]:
+    """Store the graph for `pass_on`: with the links for trust, and against them for distrust.
+
+    Returns the lists, each with the `next` hosts of one `slot` and the `degree` of its whole host, and the hubs, which
+    are the hosts that need several `parts`.
+    """
+    both_ways = links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, host, next)")
+    edges = stage(both_ways, "edges")
+    hubs = edges.groupBy(*NODE).agg(F.count("*").alias("degree")).where(F.col("degree") > list_links)
+    hubs = stage(hubs.withColumn("parts", F.ceil(F.col("degree") / list_links)), "hubs")
+    part = F.pmod(F.xxhash64("next"), F.coalesce("parts", F.lit(1)))
+    edges = salted_lookup(edges, hubs, NODE, "next").select(_slot(part), "next", "degree")
+    buckets = min(compute_partitions(links.sparkSession), MAX_TABLE_BUCKETS)
+    lists = edges.repartition(buckets, "slot").groupBy("slot")
+    lists = lists.agg(F.collect_list("next").alias("next"), F.coalesce(F.max("degree"), F.count("*")).alias("degree"))
+    return stage_bucketed(lists, "lists", "slot", buckets), hubs.drop("degree")
+
+
+def pass_on(arrived: DataFrame, lists: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
+    """One round: the `mass` that each host receives when all share `damping` of theirs equally among their links."""
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    leaving = arrived.join(hubs, NODE, "left").withColumn("part", part).select(_slot(F.col("part")), "trusted", "mass")
+    share = damping * F.col("mass") / F.col("degree")
+    moving = lists.join(leaving.hint("merge"), "slot").withColumn("mass", share).withColumn("host", F.explode("next"))
+    return moving.groupBy(*NODE).agg(F.sum("mass").alias("mass"))
+
+
 def host_scores(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
     """`trust` and `distrust` of each `host` that a seed reaches. Mass that cannot be passed on is lost."""
-    both_ways = links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, host, next)")
-    edges = with_group_values(stage(both_ways, "links"), ["trusted", "host"], "next", degree=F.count("*"))
-    edges = stage(edges, "edges")
+    lists, hubs = link_lists(links, settings.list_links)
     start = seeds.select("trusted", _lower(F.col("host")).alias("host"), F.lit(1.0).alias("mass")).dropna().distinct()
     arrivals = [stage(start, "mass")]
     while not arrivals[-1].where(F.col("mass") > settings.tolerance).isEmpty():
-        moving = salted_lookup(edges, arrivals[-1], ["trusted", "host"], "next", "inner")
-        mass = settings.damping * F.sum(F.col("mass") / F.col("degree"))
-        arrivals.append(stage(moving.groupBy("trusted", F.col("next").alias("host")).agg(mass.alias("mass")), "mass"))
+        arrivals.append(stage(pass_on(arrivals[-1], lists, hubs, settings.damping), "mass"))
     kept = (1 - settings.damping) * F.col("mass")
     trust, distrust = (F.sum(F.when(F.col("trusted") == side, kept).otherwise(0.0)) for side in (True, False))
     return reduce(DataFrame.unionByName, arrivals).groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
@@ -143,5 +177,9 @@ def filter_urls(
     )
 
 
+def _slot(part: Column) -> Column:
+    return F.concat_ws(" ", F.col("trusted").cast("int"), part, "host").alias("slot")
+
+
 def _lower(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

@@ -2,7 +2,16 @@ import numpy as np
 import pytest
 
 from rinkline.llm.queries import URL_RULES
-from rinkline.llm.url_filter import Propagation, Rule, apply_rules, filter_urls, host_links, host_scores
+from rinkline.llm.url_filter import (
+    Propagation,
+    Rule,
+    apply_rules,
+    filter_urls,
+    host_links,
+    host_scores,
+    link_lists,
+    pass_on,
+)
 from rinkline.sources.storage import small_frame
 from tests.llm.made_up import rows_of, table
 
@@ -44,18 +53,31 @@ def test_only_real_links_to_other_hosts_are_edges(spark):
     assert rows_of(host_links(pages)) == [("own.org", "last.org"), ("own.org", "one.org"), ("own.org", "two.org")]
 
 
-def test_scores_equal_a_direct_solve(spark):
+@pytest.mark.parametrize("list_links", [2, 2000])
+def test_scores_equal_a_direct_solve(spark, list_links):
     linked = np.random.default_rng(1).random((14, 14)) < 0.2
     np.fill_diagonal(linked, False)
     links = small_frame(spark, [(f"h{a}", f"h{b}") for a, b in np.argwhere(linked)], "source string, target string")
     seeds = small_frame(spark, [("h0", True), ("H1", True), ("h1", True), ("h2", False)], SEEDS)
-    found = {row[0]: row[1:] for row in rows_of(host_scores(links, seeds, Propagation(damping=0.4, tolerance=1e-4)))}
+    settings = Propagation(damping=0.4, tolerance=1e-4, list_links=list_links)
+    found = {row[0]: row[1:] for row in rows_of(host_scores(links, seeds, settings))}
     for column, (edges, start) in enumerate([(linked, [0, 1]), (linked.T, [2])]):
         step = edges / edges.sum(axis=1, keepdims=True).clip(1)
         solved = 0.6 * np.linalg.solve(np.eye(14) - 0.4 * step.T, np.isin(np.arange(14), start))
         assert [found.get(f"h{host}", (0, 0))[column] for host in range(14)] == pytest.approx(solved, abs=1e-4)
 
 
+def test_a_hub_is_split_and_its_links_stay_where_they_are(spark):
+    lists, hubs = link_lists(spark.range(3000).selectExpr("'hub' AS source", "concat('h', id) AS target"), 100)
+    assert rows_of(hubs) == [(True, "hub", 30)]
+    assert lists.selectExpr("max(size(next))").first()[0] < 150
+    received = pass_on(small_frame(spark, [("hub", True, 6000.0)], f"{SEEDS}, mass double"), lists, hubs, 0.5)
+    assert rows_of(received.groupBy("trusted", "mass").count()) == [(True, 1.0, 3000)]
+    plan = received._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning(slot") == 1
+
+
 def test_distrust_blocks_those_who_link_to_bad_hosts(spark):
     cases = [
         ("http://casino-1.org/", linking("victim.org"), "block"),
