@@ -14,7 +14,8 @@ from tests.made_up import awkward_league, team, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "2",
