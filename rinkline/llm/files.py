@@ -37,6 +37,11 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(location)
     system.create_dir(folder)
     attempt = f"{folder}/.attempt-{uuid.uuid4().hex}"
-    with system.open_output_stream(attempt, compression=None, buffer_size=READ_AHEAD) as stream:
-        yield stream
+    stream = system.open_output_stream(attempt, compression=None, buffer_size=READ_AHEAD)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(attempt)
+        raise
     system.move(attempt, location)
