@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 
 READ_AHEAD = 1 << 20
 
@@ -31,17 +31,30 @@ def open_file(path: str) -> io.BufferedReader:
 
 
 @contextmanager
-def new_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under `path` only once it is whole, so that a task may fail or run twice."""
+def draft_file(folder: str) -> Iterator[tuple[str, pa.NativeFile]]:
+    """Write a hidden file that no other attempt shares and that readers pass over. Gives its path and its stream."""
+    path = f"{folder}/.attempt-{uuid.uuid4().hex}"
     system, location = _locate(path)
-    folder = posixpath.dirname(location)
-    system.create_dir(folder)
-    attempt = f"{folder}/.attempt-{uuid.uuid4().hex}"
-    stream = system.open_output_stream(attempt, compression=None, buffer_size=READ_AHEAD)
+    system.create_dir(posixpath.dirname(location))
+    stream = system.open_output_stream(location, compression=None, buffer_size=READ_AHEAD)
     try:
         with stream:
-            yield stream
+            yield path, stream
     except BaseException:
-        system.delete_file(attempt)
+        system.delete_file(location)
         raise
-    system.move(attempt, location)
+
+
+def publish(draft: str, path: str) -> None:
+    """Give a finished `draft_file` its real name. Doing so again changes nothing."""
+    (system, source), (_, target) = _locate(draft), _locate(path)
+    if [info.type for info in system.get_file_info([source, target])] != [FileType.NotFound, FileType.File]:
+        system.move(source, target)
+
+
+@contextmanager
+def new_file(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears under `path` only once it is whole, for tasks whose attempts all write the same."""
+    with draft_file(posixpath.dirname(path)) as (draft, stream):
+        yield stream
+    publish(draft, path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rinkline.llm.batches import BATCH_BYTES, bound_batches, valid_text
-from rinkline.llm.files import new_file, open_file, qualified
+from rinkline.llm.files import draft_file, open_file, publish, qualified
 from rinkline.llm.selecting import split_suspects
 from rinkline.operators.skew import with_group_values
 from rinkline.session import compute_partitions
@@ -38,6 +38,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 # Deflate can copy at most this many bytes unchanged in one piece.
 STORED_BLOCK_BYTES = 65_535
 CHUNK_BYTES = 8192
+ARCHIVE = "path string, n_records long"
 RECORD = pa.schema(
     {
         "path": pa.string(),
@@ -65,6 +66,9 @@ def write_warc(
     others revisit it. The id goes into the header `Page-ID`. Null html is an empty payload, a missing url is written as
     `about:blank`, and characters that a url may not hold are percent-encoded. Rows without an id are left out, and rows
     that repeat an id and payload are written once.
+
+    Two attempts at a task may cut its pages into different files. So tasks write hidden drafts, and only those of the
+    attempts that Spark accepted are published.
     """
     spark, folder = pages.sparkSession, qualified(folder)
     if matching_paths(spark, f"{folder}/*.warc.gz"):
@@ -75,8 +79,9 @@ def write_warc(
     pages = pages.where("page_id IS NOT NULL").selectExpr("*", "sha1(payload) AS digest", "length(payload) AS size")
     date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = _with_originals(pages, min_revisit_bytes)
-    files = records.mapInArrow(partial(_write_files, folder, date, file_bytes), "path string, n_records long")
-    files = stage(files, "archives")
+    drafts = records.mapInArrow(partial(_write_files, folder, date, file_bytes), f"draft string, {ARCHIVE}")
+    drafts = stage(drafts, "drafts").repartition(compute_partitions(spark), "path")
+    files = stage(drafts.mapInArrow(_publish_files, ARCHIVE), "archives")
     write_marker(spark, f"{folder}/_SUCCESS")
     return files
 
@@ -143,14 +148,21 @@ def _write_files(
     for number, first in enumerate(pages):
         name, count = f"pages-{TaskContext.get().partitionId():07d}-{number:05d}.warc.gz", 0
         about = {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
-        with new_file(f"{folder}/{name}") as stream:
+        with draft_file(folder) as (draft, stream):
             stream.write(_member("warcinfo", f"{folder}/{name}", date, about, b"format: WARC File Format 1.1\r\n"))
             for page in chain([first], pages):
                 stream.write(_page_member(page, date))
                 count += 1
                 if stream.tell() >= file_bytes:
                     break
-        yield pa.record_batch({"path": [f"{folder}/{name}"], "n_records": [count]})
+        yield pa.record_batch({"draft": [draft], "path": [f"{folder}/{name}"], "n_records": [count]})
+
+
+def _publish_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            publish(file["draft"], file["path"])
+        yield batch.drop_columns("draft")
 
 
 def _page_member(page: dict, date: str) -> bytes:

@@ -13,8 +13,9 @@ from rinkline.llm.vocabulary import tokenizer_file
 from tests.llm import test_token_store, test_warc
 from tests.llm.made_up import DOCUMENTS, library_encoding, rows_of, table, words
 
-# Random words; the last twenty texts repeat the first.
+# Made up for the test from random words; the last twenty texts repeat the first.
 TEXTS = {number: " ".join(words(random.Random(number % 100), 60)) for number in range(120)}
+PAGES = [(number, f"http://example.org/{number}", text) for number, text in TEXTS.items()]
 
 
 @pytest.fixture
@@ -40,12 +41,27 @@ def kill_first_attempts(monkeypatch, tmp_path_factory):
 
 def test_archives_hold_every_page_once(spark, tmp_path, kill_first_attempts):
     kill_first_attempts(warc, "_write_files")
-    pages = [(number, f"http://example.org/{number}", text) for number, text in TEXTS.items()]
-    warc.write_warc(table(spark, pages, "page_id long, url string, html string"), str(tmp_path), file_bytes=4000)
+    kill_first_attempts(warc, "_publish_files")
+    warc.write_warc(table(spark, PAGES, "page_id long, url string, html string"), str(tmp_path), file_bytes=4000)
     found = rows_of(warc.archived_pages(warc.read_warc(spark, str(tmp_path))))
     assert [row[:5] for row in found] == test_warc.described(TEXTS)
 
 
+def test_files_of_a_lost_attempt_never_join_the_archives(spark, tmp_path, monkeypatch):
+    write_files = warc._write_files
+
+    def in_other_files_at_first(folder, date, file_bytes, batches):
+        is_first = not TaskContext.get().attemptNumber()
+        yield from write_files(folder, date, 1 if is_first else file_bytes, batches)
+        if is_first:
+            os._exit(1)
+
+    monkeypatch.setattr(warc, "_write_files", in_other_files_at_first)
+    files = warc.write_warc(table(spark, PAGES, "page_id long, url string, html string"), str(tmp_path))
+    assert [path for path, _ in rows_of(files)] == sorted(map(str, tmp_path.glob("*.warc.gz")))
+    assert warc.archived_pages(warc.read_warc(spark, str(tmp_path))).count() == len(PAGES)
+
+
 def test_the_token_store_holds_every_document_once(spark, tmp_path, kill_first_attempts):
     kill_first_attempts(token_store, "_write_shards")
     docs, small_shards = table(spark, TEXTS.items(), DOCUMENTS), token_store.Compression(shard_bytes=1000)
