@@ -1,7 +1,9 @@
 """Recommended session settings, and the library's own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.rinkline.maxGroupRows"
@@ -76,3 +78,10 @@ def block_rows(spark: SparkSession) -> int:
 def compute_partitions(spark: SparkSession) -> int:
     """A partition count for CPU-heavy steps, which adaptive execution would size by bytes alone."""
     return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent chains of jobs at once, so that executors have work while one is planned or nears its end."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
