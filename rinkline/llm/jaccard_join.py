@@ -2,11 +2,14 @@
 
 1. Documents with equal n-gram sets are represented by the one with the smallest id.
 2. Representatives are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are put into cells of bounded size, neighbours together. Two cells that meet in a bucket form a tile.
-4. A tile is verified on whole n-gram sets in one task. It returns a link count and one edge per document.
-
-Every candidate pair lies in exactly one tile and no bucket is capped, yet pairs never become rows. A huge group of
-near copies turns into many small tiles, whose number grows with the square of the group.
+3. Candidates are put into cells of bounded size, neighbours together.
+4. Where neighbours fill several cells, each is compared with the n-grams that most of its cell has. Those so close to
+   this consensus that any two must be linked form a core, whose links are counted from its size.
+5. Two cells that meet in a bucket form a tile, unless both belong to the same core. A tile is verified on whole n-gram
+   sets in one task. It returns a link count and one edge per document.
+
+Every candidate pair lies in exactly one core or tile and no bucket is capped, yet pairs never become rows. A huge group
+of close copies costs time in proportion to its size. Only its looser members are compared with all the others.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.llm.batches import list_array, text_rows, text_slices
+from rinkline.llm.batches import list_array, offsets_of, text_rows, text_slices
 from rinkline.llm.components import connected_components, duplicate_classes
 from rinkline.llm.selecting import split_suspects, without_listed
 from rinkline.llm.shingles import Banding, shingle_sets, similarities
@@ -32,6 +35,8 @@ SKETCH = "id long, version long, fingerprint binary, size int, buckets array<lon
 SLICE_BYTES = 512 << 10
 # When cells are sized, a longer document counts as several of this many n-grams.
 USUAL_SIZE = 1000
+# A core's limit is narrowed by this much, so that rounding never admits a false link.
+SLACK = 1e-6
 
 
 def jaccard_join(
@@ -62,13 +67,22 @@ def jaccard_join(
     sketches = stage(texts.mapInArrow(partial(_sketch, width, banding, seed), SKETCH), "sketches")
     members = stage(_group_copies(sketches), "copies")
     buckets = stage(_shared_buckets(without_listed(sketches, members.where("id <> representative"), "id")), "buckets")
-    cells = stage(_cells(buckets, members, cell_documents), "cells")
+    candidates = buckets.groupBy("id").agg(F.min("leader").alias("anchor")).join(members, "id")
+    cells = _cells(candidates.withColumn("in_core", F.lit(False)), cell_documents)
+
+    partitions, crowded = compute_partitions(docs.sparkSession), cells.where("parts > 1")
+    if not crowded.isEmpty():
+        crowds = _with_texts(crowded, texts).repartition(partitions, "cell").groupBy("cell")
+        cores = stage(crowds.applyInArrow(lambda cell: _core(cell, width, threshold), "id long, core long"), "cores")
+        regrouped = {"anchor": F.coalesce("core", "anchor"), "in_core": F.isnotnull("core")}
+        cells = _cells(cells.join(cores, "id", "left").withColumns(regrouped), cell_documents)
 
-    tiles = _tiles(texts, cells, buckets).repartition(compute_partitions(docs.sparkSession), "low", "high")
+    tiles = _tiles(texts, cells, buckets).repartition(partitions, "low", "high")
     verified = tiles.groupBy("low", "high").applyInArrow(
         lambda tile: _verify(tile, width, threshold), "id long, links long, root long"
     )
-    links = stage(verified, "links")
+    within_cores = cells.where("in_core").selectExpr("id", "documents - copies AS links", "root")
+    links = stage(verified.unionByName(within_cores), "links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     classes = duplicate_classes(members, counts, connected_components(links.select("id", "root")))
     return classes.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept")
@@ -118,33 +132,71 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return counted.where("leader <> last").drop("last")
 
 
-def _cells(buckets: DataFrame, members: DataFrame, cell_documents: int) -> DataFrame:
-    """Give every candidate a `cell`. Those with the same smallest neighbour share one, or as many as they fill."""
-    candidates = buckets.groupBy("id").agg(F.min("leader").alias("anchor")).join(members, "id")
+def _cells(candidates: DataFrame, cell_documents: int) -> DataFrame:
+    """Give every candidate a `cell`. Those with the same `anchor` share one, or as many `parts` as they fill.
+
+    The anchor is a candidate's smallest neighbour, or else its core. Its cells are numbered on from `first_cell`.
+    """
+    candidates = candidates.select("id", "version", "size", "copies", "anchor", "in_core")
     parts = F.ceil(F.sum(F.greatest("size", F.lit(USUAL_SIZE))) / (USUAL_SIZE * cell_documents))
-    return with_group_values(candidates, ["anchor"], "id", parts=parts).selectExpr(
-        "id", "version", "copies", "xxhash64(anchor, pmod(xxhash64(id), parts)) AS cell"
-    )
+    totals = {"parts": parts, "documents": F.sum("copies"), "root": F.min("id")}
+    cells = with_group_values(candidates, ["anchor", "in_core"], "id", **totals)
+    cells = cells.withColumn("first_cell", F.shiftright(F.xxhash64("anchor", "in_core"), 1))
+    return stage(cells.withColumn("cell", F.expr("first_cell + pmod(xxhash64(id), parts)")), "cells")
 
 
-def _tiles(texts: DataFrame, cells: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each candidate's text, once for every cell that it meets in a bucket; `low` and `high` name the tile."""
-    entries = buckets.join(cells.select("id", "cell"), "id")
-    met = with_group_values(entries, ["bucket"], "id", met=F.sort_array(F.collect_set("cell")))
-    partners = met.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners"))
+def _with_texts(cells: DataFrame, texts: DataFrame) -> DataFrame:
     suspects, _ = split_suspects(texts, cells, ["id"])
-    candidates = suspects.join(cells.join(partners, "id"), ["id", "version"]).dropDuplicates(["id", "version"])
-    return candidates.withColumn("partner", F.explode("partners")).selectExpr(
+    return suspects.join(cells, ["id", "version"]).dropDuplicates(["id", "version"])
+
+
+def _tiles(texts: DataFrame, cells: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each candidate's text, once for every cell that it meets outside its own core; `low` and `high` name the tile.
+
+    A bucket lists a core as one entry, however many cells it has. To meet a core is to meet all of them.
+    """
+    core = "if(in_core, struct(first_cell, parts), NULL) AS core"
+    entries = buckets.join(cells.selectExpr("id", "if(in_core, NULL, cell) AS loose", core), "id")
+    kinds = ("loose", "core")
+    met = with_group_values(entries, ["bucket"], "id", **{f"{k}_met": F.sort_array(F.collect_set(k)) for k in kinds})
+    met = met.groupBy("id").agg(*(F.array_distinct(F.flatten(F.collect_set(f"{k}_met"))).alias(k) for k in kinds))
+    met = cells.join(met, "id").withColumn("core", F.filter("core", lambda c: c["first_cell"] != F.col("first_cell")))
+    met = stage(met.where("size(loose) + size(core) > 0").select("id", "version", "copies", "cell", *kinds), "met")
+    core_cells = F.expr("flatten(transform(core, c -> sequence(c.first_cell, c.first_cell + c.parts - 1)))")
+    tiles = _with_texts(met, texts).withColumn("partner", F.explode(F.concat("loose", core_cells)))
+    return tiles.selectExpr(
         "least(cell, partner) AS low", "greatest(cell, partner) AS high", "cell", "id", "copies", "text"
     )
 
 
+def _sets(docs: pa.Table, width: int) -> list[np.ndarray]:
+    slices = text_slices(docs.to_batches(), SLICE_BYTES)
+    return [members for part in slices for members in shingle_sets(part["text"], width)]
+
+
+def _core(cell: pa.Table, width: int, threshold: float) -> pa.Table:
+    """The documents of a cell that are close to its consensus, whose hash names their `core` in every such cell.
+
+    If two sets together lack m n-grams of a consensus of size c and have e others, their similarity is at least
+    (c - m) / (c + e). A member of the core uses up at most half of what that allows. A core of less than half the cell
+    would save little, and its members are left to the tiles.
+    """
+    sets = _sets(cell, width)
+    sizes = np.array([len(members) for members in sets])
+    grams, holders = np.unique(np.concatenate(sets), return_counts=True)
+    consensus = grams[2 * holders > len(sets)]
+    shared = np.array([len(np.intersect1d(members, consensus, assume_unique=True)) for members in sets])
+    drift = (len(consensus) - shared) + threshold * (sizes - shared)
+    close = drift <= (1 - threshold) * len(consensus) / 2 - SLACK
+    core = np.full(len(sets), xxhash.xxh3_64_intdigest(consensus), np.uint64).view(np.int64)
+    return pa.table({"id": cell["id"], "core": core}).filter(close & (close.mean() >= 0.5))
+
+
 def _verify(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """For each linked document of a tile, its number of links there and the smallest id that they lead to."""
     tile = tile.sort_by("id")
     ids, cells, copies = (tile[name].to_numpy() for name in ("id", "cell", "copies"))
-    slices = text_slices(tile.to_batches(), SLICE_BYTES)
-    linked = similarities([members for part in slices for members in shingle_sets(part["text"], width)]) >= threshold
+    linked = similarities(_sets(tile, width)) >= threshold
     if tile["low"][0] != tile["high"][0]:
         linked &= cells[:, None] != cells
     return pa.table({"id": ids, "links": linked @ copies, "root": ids[_roots(linked)]}).filter(linked.any(axis=1))

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rinkline.llm import jaccard_join as joining
 from rinkline.llm.components import connected_components
 from rinkline.llm.jaccard_join import jaccard_join
 from rinkline.llm.shingles import Banding, shingle_sets, similarities
@@ -52,6 +53,28 @@ def test_links_and_classes_equal_brute_force_across_tiles(spark):
     assert rows_of(jaccard_join(docs, cell_documents=12)) == brute_force(dict(rows))
 
 
+def test_cores_their_loose_members_and_neighbouring_cores_equal_brute_force(spark):
+    draw = random.Random(5)
+    base = words(draw, 200)
+    cousin = base[:180] + words(draw, 20)
+    changes = [1] * 60 + [2] * 15 + [3, 4, 5] * 4
+    texts = [" ".join(altered(draw, text, count)) for text in (base, cousin, words(draw, 200)) for count in changes]
+    rows = list(enumerate(draw.sample(texts + texts[::9], len(texts) + len(texts[::9]))))
+    assert rows_of(jaccard_join(table(spark, rows, DOCUMENTS), cell_documents=7)) == brute_force(dict(rows))
+
+
+def test_a_large_group_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    verified, verify = spark.sparkContext.accumulator(0), joining._verify
+    monkeypatch.setattr(joining, "_verify", lambda tile, *rest: verified.add(len(tile)) or verify(tile, *rest))
+    draw = random.Random(6)
+    base = words(draw, 150)
+    rows = list(enumerate(" ".join(altered(draw, base, 1)) for _ in range(2000)))
+    rows.append((2000, " ".join(base + words(draw, 22))))
+    found = rows_of(jaccard_join(table(spark, rows, DOCUMENTS), cell_documents=40))
+    assert found == [(doc_id, 0, 2000, doc_id == 0) for doc_id in range(2001)]
+    assert verified.value < 2100
+
+
 def test_overlaps_are_exact_for_rare_and_common_grams():
     draw = random.Random(2)
     base, edge = words(draw, 2500), words(draw, 14)
