@@ -4,11 +4,13 @@
 2. Each vector's list of neighbours starts from those that lie beside it in several random-projection orders.
 3. In every round, the neighbours of a vector meet each other, and better ones replace worse ones in their lists.
 4. A list that holds nothing but links is saturated, and doubles. A vector that saturates even the longest list is
-   crowded. Crowded vectors that are connected meet in tiles, which count all their links without listing them.
+   crowded, and its links are counted without being listed. Crowded vectors within half the threshold's angle of their
+   component's centre form its core and are all linked with each other. The others meet the whole component in tiles.
 5. A sample is compared with all vectors. If too few of its links were found, the descent goes on with more orders.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +27,7 @@ from rinkline.llm.batches import offsets_of, row_slices
 from rinkline.llm.components import connected_components, duplicate_classes
 from rinkline.llm.selecting import bounded_sample
 from rinkline.llm.vectors import directions, is_finite, vector_rows
-from rinkline.operators.skew import lookup, with_group_values
+from rinkline.operators.skew import lookup, salted_lookup, with_group_values
 from rinkline.session import compute_partitions
 from rinkline.sources.storage import stage
 
@@ -36,6 +38,8 @@ COUNT = "id long, links long"
 LINK = 2.0
 MIXER = 0x2545F4914F6CDD1D
 CODE_BITS = 48
+# A core's limit is narrowed by this much, so that rounding never admits a false link.
+SLACK = 1e-9
 
 log = logging.getLogger(__name__)
 
@@ -178,15 +182,34 @@ class _Search:
         return circles.agg(F.collect_list(F.struct("id", "vector", "to_beat")).alias("members"))
 
     def _crowded_links(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
-        """Count all links among the crowded vectors of each component, in tiles."""
+        """Count all links among the crowded vectors of each component: within its core by size, and else in tiles."""
         members = self.points.join(crowded, "id").join(components, "id", "left")
         members = stage(members.withColumn("component", F.coalesce("component", "id")).drop("label"), "crowded")
-        members = with_group_values(members, ["component"], "id", parts=F.ceil(F.count("*") / self.settings.tile_rows))
-        tiles = members.selectExpr("*", "pmod(xxhash64(id), parts) AS part", "explode(sequence(0, parts - 1)) AS meets")
+        in_core = F.col("in_core")
+        totals = {
+            "loose_parts": F.ceil(F.count_if(~in_core) / self.settings.tile_rows),
+            "core_parts": F.ceil(F.count_if(in_core) / self.settings.tile_rows),
+            "core_copies": F.sum(F.when(in_core, F.col("copies"))),
+        }
+        members = with_group_values(self._with_cores(members), ["component"], "id", **totals)
+        tiles = members.where("loose_parts > 0").selectExpr(
+            *("component", "id", "vector", "copies"),
+            "if(in_core, loose_parts, 0) + pmod(xxhash64(id), if(in_core, core_parts, loose_parts)) AS part",
+            "explode(sequence(0, loose_parts + if(in_core, 0, core_parts) - 1)) AS meets",
+        )
         tiles = tiles.selectExpr("*", "least(part, meets) AS low", "greatest(part, meets) AS high")
         keys, tasks = ["component", "low", "high"], self.tasks
         tiles = tiles.repartition(self.partitions, *keys).groupBy(*keys)
-        return tiles.applyInArrow(lambda tile: tasks.count_in_tile(tile), COUNT)
+        within_cores = members.where(in_core).selectExpr("id", "core_copies - copies AS links")
+        return tiles.applyInArrow(lambda tile: tasks.count_in_tile(tile), COUNT).unionByName(within_cores)
+
+    def _with_cores(self, members: DataFrame) -> DataFrame:
+        """Tell for each member of a component whether it is `in_core`. The centre is the sum of all members."""
+        values = members.select("component", F.posexplode(F.col("vector").cast("array<double>")))
+        sums = values.groupBy("component", "pos").agg(F.struct("pos", F.sum("col").alias("total")).alias("sum"))
+        centres = sums.groupBy("component").agg(F.sort_array(F.collect_list("sum"))["total"].alias("centre"))
+        placed = salted_lookup(members, centres, ["component"], "id", "inner").select(*members.columns, "centre")
+        return stage(placed.mapInArrow(self.tasks.mark_cores, f"{members.schema.toDDL()}, in_core boolean"), "cores")
 
 
 @dataclass(frozen=True)
@@ -226,6 +249,13 @@ class _Comparisons:
             offers = [self._offers(ids[at], ids[at], vectors[at] @ vectors[at].T, to_beat[at]) for at in circles]
             yield pa.record_batch(list(map(np.concatenate, zip(*offers, strict=True))), ["id", "other", "merit"])
 
+    def mark_cores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each vector's `centre` by whether the two are within half the threshold's angle."""
+        least = math.sqrt(max(1 + self.threshold, 0) / 2) + SLACK
+        for rows in row_slices(batches, self.settings.tile_rows):
+            cosines = (directions(rows["vector"], self.width) * directions(rows["centre"], self.width)).sum(axis=1)
+            yield rows.drop_columns("centre").append_column("in_core", pa.array(cosines >= least))
+
     def count_in_tile(self, tile: pa.Table) -> pa.Table:
         """Each vector's links to the part that it meets here."""
         vectors = directions(tile["vector"], self.width)

@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from rinkline.llm.nn_descent import Descent, near_duplicates
+from rinkline.llm.nn_descent import Descent, _Comparisons, near_duplicates
 from tests.llm.made_up import classes_by_search, rows_of, table
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -39,6 +39,19 @@ def test_links_equal_brute_force_with_saturated_and_crowded_lists(spark):
     assert found == [(*row, 1.0) for row in brute_force(rows)]
 
 
+def test_only_the_loose_members_of_a_tight_clump_are_compared_with_all(spark, monkeypatch):
+    compared, count = spark.sparkContext.accumulator(0), _Comparisons.count_in_tile
+    monkeypatch.setattr(_Comparisons, "count_in_tile", lambda self, tile: compared.add(len(tile)) or count(self, tile))
+    draw = np.random.default_rng(3)
+    spreads = np.repeat([0.03, 0.14], [580, 20])[:, None]
+    vectors = draw.permutation(np.ones(24) + spreads * draw.normal(size=(600, 24))).tolist()
+    rows = [(at, vector, 1) for at, vector in enumerate(vectors + vectors[:30])]
+    settings = Descent(neighbours=4, max_neighbours=8, max_rounds=2, tile_rows=25)
+    found = rows_of(near_duplicates(table(spark, rows, VECTORS), settings=settings))
+    assert found == [(*row, 1.0) for row in brute_force(rows)]
+    assert 600 <= compared.value < 1200
+
+
 def test_descent_finds_what_the_start_missed_and_the_audit_tells(spark):
     rows = [(at, vector, 0) for at, vector in enumerate(clumps([12] * 25, 0.05, 2))]
     truth = np.array([row[1] for row in brute_force(rows)])
