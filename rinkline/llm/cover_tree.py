@@ -4,6 +4,7 @@ The bound for a pair of nodes is that of Curtin and Ram, "Dual-tree fast exact m
 """
 
 import io
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,22 +93,21 @@ class CoverTree:
 
 
 class DualSearch:
-    """Finds the `k` best points of one tree for each point of another, apart from the one with its own id.
+    """Finds the `k` best points of a `forest` for each point of a tree, apart from the one with its own id.
 
     `floors` are scores that the queries are known to reach `k` times somewhere; nothing below them is returned.
     `scored` counts the pairs of points that were not pruned.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None) -> None:
-        self.queries, self.data, self.k = queries, data, k
-        self.query_centres, self.data_centres = queries.centres(), data.centres()
-        self.data_norms = np.linalg.norm(self.data_centres, axis=1)
+    def __init__(
+        self, queries: CoverTree, forest: Iterable[CoverTree], k: int, floors: np.ndarray | None = None
+    ) -> None:
+        self.queries, self.query_centres, self.k = queries, queries.centres(), k
         # Each query's k highest scores so far, with the lowest of them first.
         self.best = np.full((len(queries.ids), k), LOWEST if floors is None else floors[:, None])
         self.hits, self.scored = [np.zeros((3, 0), np.int64)], 0
-        pending = [(0, np.array([0]))]
-        while pending:
-            pending += self._visit(*pending.pop())
+        for data in forest:
+            self._descend(data)
 
     def floors(self) -> np.ndarray:
         """The kth score of each query, in the order of its tree."""
@@ -119,6 +119,15 @@ class DualSearch:
         hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
         return hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < self.k]
 
+    def _descend(self, data: CoverTree) -> None:
+        """Search one more tree, which the scores from all earlier ones help to prune."""
+        self.data, self.data_centres = data, data.centres()
+        self.data_norms = np.linalg.norm(self.data_centres, axis=1)
+        pending = [(0, np.array([0]))]
+        while pending:
+            pending += self._visit(*pending.pop())
+        self.hits = [self.results()]
+
     def _visit(self, group: int, nodes: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Prune and open data nodes until none is wider than a group of queries. Returns the work for its children."""
         subgroups = range(*self.queries.children[group])

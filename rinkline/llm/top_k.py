@@ -5,7 +5,8 @@ into blocks of bounded size, and each block gets a cover tree of its own. Spark
 
 1. Each block of queries searches its most promising block of data, which gives every query a first kth score.
 2. Pairs of blocks are dropped if their covering radii rule out the worst kth score in the block of queries.
-3. The remaining pairs descend their trees inside tasks by the same rule, and the findings are merged.
+3. The remaining pairs descend their trees inside tasks by the same rule, and the findings are merged. A task holds a
+   stripe of data blocks, so a block of queries travels once per stripe and returns only k rows per query from it.
 
 How much is pruned depends on the data. Clustered vectors skip most pairs; vectors that fill many dimensions evenly
 skip few, as with any exact method.
@@ -31,6 +32,8 @@ from rinkline.sources.storage import small_frame, stage
 BLOCKS_PER_CELL = 4
 SAMPLED_PER_CELL = 8
 ROWS_PER_PRODUCT = 512
+# A stripe has about this many vector components at most, of eight bytes each.
+STRIPE_VALUES = 1 << 24
 TREE = "is_query boolean, block long, centre array<double>, norm double, radius double, tree binary"
 
 
@@ -65,31 +68,35 @@ def top_k(
         vector_rows(rows, id_column, vector=vector).where(is_finite("vector")).withColumn("is_query", F.lit(is_query))
         for rows, is_query in ((queries, True), (data, False))
     )
-    trees, n_data_blocks = _index(stage(DataFrame.unionByName(*sides), "vectors"), block_rows, max_cells)
+    trees, n_data_blocks, width = _index(stage(DataFrame.unionByName(*sides), "vectors"), block_rows, max_cells)
     data_trees = trees.where("NOT is_query").drop("is_query")
     query_trees = trees.where("is_query").drop("is_query").toDF(*(f"query_{name}" for name in data_trees.columns))
     pairs = _block_pairs(query_trees, data_trees, n_data_blocks)
-
-    def with_trees(chosen: DataFrame) -> DataFrame:
-        spread = chosen.join(query_trees.select("query_block", "query_tree").hint("merge"), "query_block")
-        spread = spread.repartition(compute_partitions(data.sparkSession), "block")
-        return spread.join(data_trees.select("block", "tree").hint("merge"), "block")
-
-    promising = pairs.groupBy("query_block").agg(F.max_by("block", "product").alias("block"))
-    floors = with_trees(promising).mapInArrow(partial(_first_floors, k), "query_block long, floors array<long>")
-    floors, worst = stage(floors, "floors"), F.array_min("floors")
-    open_pairs = pairs.join(floors, "query_block").where((F.col("bound") >= worst) | (worst == LOWEST))
-    found = with_trees(open_pairs).mapInArrow(partial(_search, k), "query_id long, vec_id long, score long")
+    data_trees, query_trees = data_trees.select("block", "tree"), query_trees.select("query_block", "query_tree")
+
+    # All queries may favour the same block, so here each block of queries has a stripe to itself.
+    promising = pairs.groupBy("query_block").agg(F.max(F.struct("product", "block")).alias("best"))
+    promising = promising.selectExpr("query_block AS stripe", "query_block", "best.*")
+    first = _stripes(promising, query_trees, promising.join(data_trees.hint("merge"), "block"))
+    floors = stage(first.mapInArrow(partial(_first_floors, k), "query_block long, floors array<long>"), "floors")
+
+    per_stripe = min(n_data_blocks // compute_partitions(data.sparkSession), STRIPE_VALUES // (block_rows * width))
+    stripe = F.expr(f"block div {max(per_stripe, 1)}").alias("stripe")
+    open_pairs = pairs.join(floors.selectExpr("query_block", "array_min(floors) AS worst"), "query_block")
+    open_pairs = open_pairs.where((F.col("bound") >= F.col("worst")) | (F.col("worst") == LOWEST))
+    query_trees = query_trees.join(floors.hint("merge"), "query_block")
+    found = _stripes(open_pairs.select(stripe, "*"), query_trees, data_trees.select(stripe, "*"))
+    found = found.mapInArrow(partial(_search, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _index(points: DataFrame, block_rows: int, max_cells: int) -> tuple[DataFrame, int]:
-    """A row of `TREE` for each block, and the number of data blocks, which are numbered first."""
+def _index(points: DataFrame, block_rows: int, max_cells: int) -> tuple[DataFrame, int, int]:
+    """A row of `TREE` for each block, the number of data blocks, which are numbered first, and the vectors' width."""
     spark = points.sparkSession
     count, width = points.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     if not count:
-        return small_frame(spark, [], TREE), 0
+        return small_frame(spark, [], TREE), 0, width
     n_cells = min(math.ceil(count / (BLOCKS_PER_CELL * block_rows)), max_cells)
     sample = bounded_sample(points, "id", SAMPLED_PER_CELL * n_cells, seed=0).toArrow()
     sample = padded_matrix(sample["vector"], width).astype(float)
@@ -103,7 +110,7 @@ def _index(points: DataFrame, block_rows: int, max_cells: int) -> tuple[DataFram
     blocks = blocks.selectExpr("is_query", "first_block + pmod(xxhash64(id), parts) AS block", "id", "vector")
     trees = blocks.repartition(compute_partitions(spark), "block").groupBy("block")
     trees = trees.applyInArrow(lambda block: _grow(block, width), TREE)
-    return stage(trees, "trees", LARGE_ROWS), int(parts[~sizes["is_query"].to_numpy()].sum())
+    return stage(trees, "trees", LARGE_ROWS), int(parts[~sizes["is_query"].to_numpy()].sum()), width
 
 
 def _block_pairs(query_trees: DataFrame, data_trees: DataFrame, n_data_blocks: int) -> DataFrame:
@@ -115,6 +122,16 @@ def _block_pairs(query_trees: DataFrame, data_trees: DataFrame, n_data_blocks: i
     return pairs.withColumn("product", product).select("query_block", "block", "product", bound.alias("bound"))
 
 
+def _stripes(pairs: DataFrame, query_trees: DataFrame, data_trees: DataFrame) -> DataFrame:
+    """Each stripe's data trees, followed by the query trees with the `blocks` to search, most promising first."""
+    blocks = F.sort_array(F.collect_list(F.struct("product", "block")), asc=False)["block"]
+    visits = pairs.groupBy("stripe", "query_block").agg(blocks.alias("blocks"))
+    visits = visits.join(query_trees.hint("merge"), "query_block")
+    rows = data_trees.select("stripe", "block", "tree").unionByName(visits, allowMissingColumns=True)
+    rows = rows.repartition(compute_partitions(pairs.sparkSession), "stripe")
+    return rows.sortWithinPartitions("stripe", F.asc_nulls_first("query_block"))
+
+
 def _place(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     half_squares = (centres.value**2).sum(axis=1) / 2
     for rows in row_slices(batches, ROWS_PER_PRODUCT):
@@ -130,12 +147,16 @@ def _grow(block: pa.Table, width: int) -> pa.Table:
 
 
 def _searches(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, DualSearch]]:
-    block = data = None
-    for pair in (row for batch in batches for row in batch.to_pylist()):
-        if pair["block"] != block:
-            block, data = pair["block"], CoverTree.from_bytes(pair["tree"])
-        floors = np.array(pair["floors"]) if "floors" in pair else None
-        yield pair["query_block"], DualSearch(CoverTree.from_bytes(pair["query_tree"]), data, k, floors)
+    stripe, trees = None, {}
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["stripe"] != stripe:
+            stripe, trees = row["stripe"], {}
+        if row["query_block"] is None:
+            trees[row["block"]] = CoverTree.from_bytes(row["tree"])
+        else:
+            queries, floors = CoverTree.from_bytes(row["query_tree"]), row.get("floors")
+            forest = (trees[block] for block in row["blocks"])
+            yield row["query_block"], DualSearch(queries, forest, k, np.array(floors) if floors else None)
 
 
 def _first_floors(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,12 +55,23 @@ def test_trees_cover_separate_and_prune():
         assert all(data.radii[child] <= reach for child in children)
         assert all(np.linalg.norm(centres[a] - centres[b]) > reach for a, b in combinations(children, 2))
         assert not children or (centres[children[0]] == centres[node]).all()
-    search = DualSearch(queries, CoverTree.from_bytes(data.to_bytes()), 3)
+    search = DualSearch(queries, [CoverTree.from_bytes(data.to_bytes())], 3)
     expected = brute_force(dict(enumerate(points.tolist())), range(150), 3)
     assert search.results().T.tolist() == [[query_id, vec_id, score] for query_id, _, vec_id, score in expected]
     assert search.scored < 0.6 * 150 * 3000
 
 
+def test_scores_from_earlier_trees_prune_later_ones():
+    points = np.floor(256 * clustered(3000, 3)).astype(np.int64)
+    queries = CoverTree.over(np.arange(600), points[:600])
+    forest = [CoverTree.over(ids, points[ids]) for ids in np.array_split(np.arange(3000), 6)]
+    together = DualSearch(queries, forest, 3)
+    expected = brute_force(dict(enumerate(points.tolist())), range(40), 3)
+    assert together.results().shape == (3, 600 * 3)
+    assert together.results().T[:120].tolist() == [[query_id, vec_id, score] for query_id, _, vec_id, score in expected]
+    assert together.scored < 0.6 * sum(DualSearch(queries, [tree], 3).scored for tree in forest)
+
+
 def test_products_stay_exact_beyond_double_precision():
     big = np.array([[3_000_000_001], [1 << 40], [-(1 << 40)]])
     assert inner_products(big[:1], big).tolist() == [[3_000_000_001**2, HIGHEST, LOWEST]]
