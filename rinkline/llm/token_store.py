@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rinkline.llm.batches import BATCH_BYTES, binary_array, list_array, offsets_of, spans, text_rows, text_slices
 from rinkline.llm.files import new_file, open_file, qualified
-from rinkline.llm.selecting import bounded_sample
+from rinkline.llm.selecting import bounded_sample, split_suspects
 from rinkline.llm.tokenizing import encode_texts, load_tokenizer
 from rinkline.session import compute_partitions
 from rinkline.sources.storage import matching_paths, stage
@@ -101,12 +101,19 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
     return shards.mapInArrow(partial(_read_shards, qualified(folder), packed), schema)
 
 
-def fetch_tokens(wanted: DataFrame, folder: str) -> DataFrame:
-    """Like `read_tokens`, for the ids in the column `doc_id`. Only their frames are read; unknown ids give no row."""
-    spark = wanted.sparkSession
-    shards = spark.sparkContext.broadcast(read_manifest(spark, folder).orderBy("shard").toArrow())
-    ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct().orderBy("doc_id")
-    return ids.mapInArrow(partial(_fetch, qualified(folder), shards), DOCUMENT.format("array<int>"))
+def fetch_tokens(wanted: DataFrame, folder: str, max_broadcast_shards: int = 500_000) -> DataFrame:
+    """Like `read_tokens`, for the ids in the column `doc_id`. Unknown and null ids give no row.
+
+    The manifest is broadcast, at some 70 bytes a shard, so that only the wanted frames are read. A store with more
+    than `max_broadcast_shards` is scanned instead.
+    """
+    spark, manifest = wanted.sparkSession, read_manifest(wanted.sparkSession, folder)
+    ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
+    if manifest.count() > max_broadcast_shards:
+        suspects, _ = split_suspects(read_tokens(spark, folder), ids, ["doc_id"])
+        return suspects.join(ids, "doc_id", "left_semi")
+    shards = spark.sparkContext.broadcast(manifest.orderBy("shard").toArrow())
+    return ids.orderBy("doc_id").mapInArrow(partial(_fetch, qualified(folder), shards), DOCUMENT.format("array<int>"))
 
 
 def _serialize(

@@ -50,6 +50,8 @@ def test_round_trip_and_random_access_over_several_shards(spark, tmp_path):
     wanted = [row[0] for row in rows[::40]] + [6000, 6000, 7777, None]
     fetched = fetch_tokens(table(spark, zip(wanted), "doc_id long"), folder)
     assert rows_of(fetched) == [row for row in expected if row[0] in wanted]
+    scanned = fetch_tokens(table(spark, zip(wanted), "doc_id long"), folder, max_broadcast_shards=2)
+    assert rows_of(scanned) == rows_of(fetched)
     with pytest.raises(FileExistsError):
         write_tokens(docs, folder, tokenizer_file(TOKENIZER), 2)
 
