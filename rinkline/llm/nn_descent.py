@@ -4,9 +4,12 @@
 2. Each vector's list of neighbours starts from those that lie beside it in several random-projection orders.
 3. In every round, the neighbours of a vector meet each other, and better ones replace worse ones in their lists.
 4. A list that holds nothing but links is saturated, and doubles. A vector that saturates even the longest list is
-   crowded, and its links are counted without being listed. Crowded vectors within half the threshold's angle of their
-   component's centre form its core and are all linked with each other. The others meet the whole component in tiles.
-5. A sample is compared with all vectors. If too few of its links were found, the descent goes on with more orders.
+   crowded, and its links are found exactly without being listed. The crowded vectors that the lists connect are a
+   crowd. Those within half the threshold's angle of its centre form its core and are all linked with each other. The
+   others meet the whole crowd in tiles.
+5. So do the crowd's guests: all other vectors of its label that are no further from its centre than its radius plus the
+   threshold's angle. A guest with a link there joins its component to the crowd's.
+6. A sample is compared with all vectors. If too few of its links were found, the descent goes on with more orders.
 """
 
 import logging
@@ -20,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkline.llm.batches import offsets_of, row_slices
@@ -38,7 +41,7 @@ COUNT = "id long, links long"
 LINK = 2.0
 MIXER = 0x2545F4914F6CDD1D
 CODE_BITS = 48
-# A core's limit is narrowed by this much, so that rounding never admits a false link.
+# A core is narrowed and a crowd's reach widened by this much, so that rounding neither admits nor loses a link.
 SLACK = 1e-9
 
 log = logging.getLogger(__name__)
@@ -135,13 +138,15 @@ class _Search:
     def links(self, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each linked vector's number of `links`, and the connected components."""
         listed = graph.where(F.col("merit") >= LINK)
-        components = connected_components(listed.select("id", "other"))
+        pieces = connected_components(listed.select("id", "other"))
         crowded = listed.where("crowded AND last").select("id", "crowded")
         ends = self.points.select("id", "copies").join(crowded, "id", "left").toDF("other", "links", "other_crowded")
         edges = listed.selectExpr("stack(2, id, other, other, id) AS (id, other)").distinct()
         edges = lookup(lookup(edges, ends, ["other"]), crowded, ["id"])
-        sparse = edges.where("crowded IS NULL OR other_crowded IS NULL").select("id", "links")
-        counts = sparse.unionByName(self._crowded_links(crowded.select("id"), components))
+        sparse = edges.where("crowded IS NULL AND other_crowded IS NULL").select("id", "links")
+        dense = stage(self._crowded_links(crowded.select("id"), pieces).where("links > 0"), "crowded-links")
+        components = connected_components(pieces.unionByName(dense.select("id", "component")))
+        counts = sparse.unionByName(dense.select("id", "links"))
         return stage(counts.groupBy("id").agg(F.sum("links").alias("links")), "counts"), components
 
     def audit(self, counts: DataFrame, attempt: int) -> float:
@@ -181,35 +186,83 @@ class _Search:
         circles = members.repartition(self.partitions, "centre").groupBy("centre")
         return circles.agg(F.collect_list(F.struct("id", "vector", "to_beat")).alias("members"))
 
-    def _crowded_links(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
-        """Count all links among the crowded vectors of each component: within its core by size, and else in tiles."""
-        members = self.points.join(crowded, "id").join(components, "id", "left")
-        members = stage(members.withColumn("component", F.coalesce("component", "id")).drop("label"), "crowded")
-        in_core = F.col("in_core")
+    def _crowded_links(self, crowded: DataFrame, pieces: DataFrame) -> DataFrame:
+        """Count every link with a crowded end, at both ends, and name the `component` of `pieces` that it leads to.
+
+        A crowd's parts are numbered core first, then loose members, then guests. Links within the core are counted from
+        its size, and guests do not meet each other. Guests that fit into the loose parts need none of their own.
+        """
+        members = self.points.join(crowded, "id").join(pieces, "id", "left")
+        members = stage(members.withColumn("component", F.coalesce("component", "id")), "crowded")
+        if members.isEmpty():
+            return members.selectExpr("id", "0L AS links", "component")
+        centres = self._centres(members)
+        members = self._with_cores(members, centres)
+        columns = "component", "id", "vector", "copies"
+        guests = self._guests(members, centres).selectExpr(*columns, "false AS in_core", "true AS is_guest")
+        rows = members.selectExpr(*columns, "in_core", "false AS is_guest").unionByName(guests)
+        in_core, is_guest = F.col("in_core"), F.col("is_guest")
+        loose_parts = self._parts(~in_core & ~is_guest)
         totals = {
-            "loose_parts": F.ceil(F.count_if(~in_core) / self.settings.tile_rows),
-            "core_parts": F.ceil(F.count_if(in_core) / self.settings.tile_rows),
+            "core_parts": self._parts(in_core),
+            "loose_parts": loose_parts,
+            "guest_parts": F.when(self._parts(~in_core) > loose_parts, self._parts(is_guest)).otherwise(0),
             "core_copies": F.sum(F.when(in_core, F.col("copies"))),
         }
-        members = with_group_values(self._with_cores(members), ["component"], "id", **totals)
-        tiles = members.where("loose_parts > 0").selectExpr(
-            *("component", "id", "vector", "copies"),
-            "if(in_core, loose_parts, 0) + pmod(xxhash64(id), if(in_core, core_parts, loose_parts)) AS part",
-            "explode(sequence(0, loose_parts + if(in_core, 0, core_parts) - 1)) AS meets",
+        rows = with_group_values(rows, ["component"], "id", **totals)
+        tiles = rows.where("loose_parts + guest_parts > 0").selectExpr(
+            *(*columns, "is_guest"),
+            """CASE WHEN in_core THEN pmod(xxhash64(id), core_parts)
+                WHEN is_guest AND guest_parts > 0 THEN core_parts + loose_parts + pmod(xxhash64(id), guest_parts)
+                ELSE core_parts + pmod(xxhash64(id), loose_parts) END AS part""",
+            """explode(
+                sequence(if(in_core, core_parts, 0), core_parts + loose_parts + if(is_guest, 0, guest_parts) - 1)
+            ) AS meets""",
         )
         tiles = tiles.selectExpr("*", "least(part, meets) AS low", "greatest(part, meets) AS high")
         keys, tasks = ["component", "low", "high"], self.tasks
         tiles = tiles.repartition(self.partitions, *keys).groupBy(*keys)
-        within_cores = members.where(in_core).selectExpr("id", "core_copies - copies AS links")
-        return tiles.applyInArrow(lambda tile: tasks.count_in_tile(tile), COUNT).unionByName(within_cores)
+        in_tiles = tiles.applyInArrow(lambda tile: tasks.count_in_tile(tile), f"{COUNT}, component long")
+        return in_tiles.unionByName(rows.where(in_core).selectExpr("id", "core_copies - copies AS links", "component"))
 
-    def _with_cores(self, members: DataFrame) -> DataFrame:
-        """Tell for each member of a component whether it is `in_core`. The centre is the sum of all members."""
+    def _centres(self, members: DataFrame) -> DataFrame:
+        """Each crowd's `centre`, the sum of its members."""
         values = members.select("component", F.posexplode(F.col("vector").cast("array<double>")))
         sums = values.groupBy("component", "pos").agg(F.struct("pos", F.sum("col").alias("total")).alias("sum"))
         centres = sums.groupBy("component").agg(F.sort_array(F.collect_list("sum"))["total"].alias("centre"))
+        return stage(centres, "centres")
+
+    def _with_cores(self, members: DataFrame, centres: DataFrame) -> DataFrame:
+        """Give each member of a crowd its `cosine` with the centre, and tell whether it is `in_core`."""
         placed = salted_lookup(members, centres, ["component"], "id", "inner").select(*members.columns, "centre")
-        return stage(placed.mapInArrow(self.tasks.mark_cores, f"{members.schema.toDDL()}, in_core boolean"), "cores")
+        schema = f"{members.schema.toDDL()}, cosine double, in_core boolean"
+        return stage(placed.mapInArrow(self.tasks.mark_cores, schema), "cores")
+
+    def _guests(self, members: DataFrame, centres: DataFrame) -> DataFrame:
+        """The points, once with the `component` of each crowd whose guest they are. They meet the centres in tiles."""
+        crowds = members.groupBy("component", "label").agg(F.count("*").alias("size"), F.min("cosine").alias("cosine"))
+        homes = salted_lookup(members.select("id", "component"), crowds.drop("label", "cosine"), ["component"], "id")
+        points = self.points.drop("copies").join(homes, "id", "left").withColumn("is_centre", F.lit(False))
+        crowds = crowds.join(centres, "component").selectExpr(
+            *crowds.columns, "component AS id", "centre AS vector", "true AS is_centre"
+        )
+        rows, is_centre = points.unionByName(crowds, allowMissingColumns=True), F.col("is_centre")
+        parts = {"centre_parts": self._parts(is_centre), "point_parts": self._parts(~is_centre)}
+        rows = with_group_values(rows, ["label"], "id", **parts)
+        tiles = rows.where("centre_parts > 0").selectExpr(
+            "*",
+            "pmod(xxhash64(id), if(is_centre, centre_parts, point_parts)) AS part",
+            "explode(sequence(0, if(is_centre, point_parts, centre_parts) - 1)) AS meets",
+        )
+        tiles = tiles.selectExpr("*", "if(is_centre, part, meets) AS centres", "if(is_centre, meets, part) AS points")
+        keys, tasks = ["label", "centres", "points"], self.tasks
+        tiles = tiles.repartition(self.partitions, *keys).groupBy(*keys)
+        guests = stage(tiles.applyInArrow(lambda tile: tasks.find_guests(tile), "id long, component long"), "guests")
+        return lookup(guests, self.points, ["id"], "inner")
+
+    def _parts(self, chosen: Column) -> Column:
+        """How many sides of a tile the `chosen` rows of a group fill."""
+        return F.ceil(F.count_if(chosen) / self.settings.tile_rows)
 
 
 @dataclass(frozen=True)
@@ -250,19 +303,36 @@ class _Comparisons:
             yield pa.record_batch(list(map(np.concatenate, zip(*offers, strict=True))), ["id", "other", "merit"])
 
     def mark_cores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace each vector's `centre` by whether the two are within half the threshold's angle."""
+        """Replace each vector's `centre` by their cosine, and by whether they are within half the threshold's angle."""
         least = math.sqrt(max(1 + self.threshold, 0) / 2) + SLACK
         for rows in row_slices(batches, self.settings.tile_rows):
             cosines = (directions(rows["vector"], self.width) * directions(rows["centre"], self.width)).sum(axis=1)
-            yield rows.drop_columns("centre").append_column("in_core", pa.array(cosines >= least))
+            placed = rows.drop_columns("centre").append_column("cosine", pa.array(cosines))
+            yield placed.append_column("in_core", pa.array(cosines >= least))
+
+    def find_guests(self, tile: pa.Table) -> pa.Table:
+        """Pair each crowd with the points that the triangle inequality of angles does not rule out.
+
+        Of two crowds only the smaller visits the other, so that no link is counted twice.
+        """
+        crowds, points = tile.filter(tile["is_centre"]), tile.filter(pc.invert(tile["is_centre"]))
+        radii, angle = (np.arccos(np.clip(x - SLACK, -1, 1)) for x in (crowds["cosine"].to_numpy(), self.threshold))
+        cosines = directions(points["vector"], self.width) @ directions(crowds["vector"], self.width).T
+        # Members that cancel out or overflow leave a centre without a direction. Its NaN rules out nothing.
+        too_far = cosines < np.cos(np.minimum(radii + angle, np.pi)) - SLACK
+        size, home = (points[name].fill_null(0).to_numpy()[:, None] for name in ("size", "component"))
+        host_size, host = (crowds[name].to_numpy() for name in ("size", "component"))
+        guests, hosts = np.nonzero(~too_far & ((size < host_size) | ((size == host_size) & (home < host))))
+        return pa.table({"id": points["id"].take(guests), "component": host[hosts]})
 
     def count_in_tile(self, tile: pa.Table) -> pa.Table:
-        """Each vector's links to the part that it meets here."""
-        vectors = directions(tile["vector"], self.width)
+        """Each vector's links to the part that it meets here, except those between two guests."""
+        vectors, is_guest = directions(tile["vector"], self.width), tile["is_guest"].to_numpy()
         linked = vectors @ vectors.T >= self.threshold
         linked &= tile["meets"].to_numpy()[:, None] == tile["part"].to_numpy()
+        linked[np.ix_(is_guest, is_guest)] = False
         np.fill_diagonal(linked, False)
-        return pa.table({"id": tile["id"], "links": linked @ tile["copies"].to_numpy()})
+        return pa.table({"id": tile["id"], "links": linked @ tile["copies"].to_numpy(), "component": tile["component"]})
 
     def count_true_links(self, sample: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links of each sampled vector to the vectors of one partition."""

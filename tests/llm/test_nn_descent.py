@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from rinkline.llm.nn_descent import Descent, _Comparisons, near_duplicates
+from rinkline.llm.nn_descent import LINK, Descent, _Comparisons, _Search, near_duplicates
 from tests.llm.made_up import classes_by_search, rows_of, table
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -52,6 +52,37 @@ def test_only_the_loose_members_of_a_tight_clump_are_compared_with_all(spark, mo
     assert 600 <= compared.value < 1200
 
 
+def on_a_circle(angles, spread, seed):
+    """Vectors at the given multiples of the threshold's angle, each a little off their common plane."""
+    angles = np.array(angles) * math.acos(0.98)
+    noise = spread * np.random.default_rng(seed).normal(size=(len(angles), 6))
+    return np.column_stack([np.cos(angles), np.sin(angles), noise]).tolist()
+
+
+def test_large_clumps_joined_by_one_link_are_one_component(spark):
+    vectors = on_a_circle([*[0] * 400, 0.3, 1.25, *[1.55] * 400], 0.002, 4)
+    rows = [(at, vector, 1) for at, vector in enumerate(vectors)]
+    rows += [(at, vector, 2) for at, vector in enumerate(vectors[:20] + vectors[-30:], len(rows))]
+    settings = Descent(neighbours=4, max_neighbours=8, max_rounds=2, tile_rows=150)
+    found = rows_of(near_duplicates(table(spark, rows, VECTORS), settings=settings, label_column="label"))
+    assert {row[2] for row in found} == {0, 802, 822}
+    assert found == [(*row, 1.0) for row in brute_force(rows)]
+
+
+def test_links_of_crowded_vectors_are_found_even_if_no_list_has_them(spark):
+    # Three clumps, with a lone vector between the first two and another out of everyone's reach.
+    vectors = on_a_circle([*[0] * 5, 0.8, *[3.4] * 5, 2.6, *[4.3] * 4, 1.7, 9], 0.002, 5)
+    rows = [(at, vector, 1) for at, vector in enumerate(vectors)]
+    points = table(spark, rows, VECTORS).selectExpr("vec_id AS id", "label", "embedding AS vector", "1L AS copies")
+    rings = range(6), range(6, 12), range(12, 16)
+    entries = [(at, ring[place - 1]) for ring in rings for place, at in enumerate(ring)]
+    graph = table(spark, entries, "id long, other long")
+    graph = graph.selectExpr("*", f"{LINK}D AS merit", "true AS last", "true AS crowded")
+    counts, components = _Search(points, 0.98, Descent(tile_rows=2)).links(graph)
+    assert rows_of(counts) == [row[:2] for row in brute_force(rows) if row[1]]
+    assert rows_of(components) == [(at, 0) for at in range(1, 17)]
+
+
 def test_descent_finds_what_the_start_missed_and_the_audit_tells(spark):
     rows = [(at, vector, 0) for at, vector in enumerate(clumps([12] * 25, 0.05, 2))]
     truth = np.array([row[1] for row in brute_force(rows)])
