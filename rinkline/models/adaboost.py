@@ -49,13 +49,14 @@ class AdaBoost(Estimator):
     trees: int = 200
     learning_rate: float = 0.05
     depth: int = 3
+    bins: int = 256
 
     def __post_init__(self) -> None:
         super().__init__()
 
     def _fit(self, games: DataFrame) -> AdaBoostModel:
         checkpoint_root(games.sparkSession)
-        learner = DecisionTreeRegressor(labelCol=TARGET, weightCol="weight", maxDepth=self.depth, maxBins=256)
+        learner = DecisionTreeRegressor(labelCol=TARGET, weightCol="weight", maxDepth=self.depth, maxBins=self.bins)
         games, trees, votes = games.select(TARGET, "features", F.lit(1.0).alias("weight")), [], []
         for number in range(self.trees):
             if number % TREES_PER_CHECKPOINT == 0:
