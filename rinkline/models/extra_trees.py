@@ -1,0 +1,171 @@
+"""Extra trees on partitioned rows, for a history that no task may hold whole. Spark ML has no such learner.
+
+1. A node with too many games for a task is split by aggregates: one pass finds the ranges to draw its random cuts
+   from, and another rates the cuts.
+2. A node with few enough games is a branch, which one task grows to its leaves.
+3. Bundles of branches meet strips of rows to predict them, so no task holds a large forest either.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rinkline.models import SEED, TARGET
+from rinkline.models.batches import matrix
+from rinkline.models.learners import MAX_DEPTH, share_of_inputs
+from rinkline.models.trees import Sample, Trees, grow
+from rinkline.session import compute_partitions
+from rinkline.sources.storage import stage
+
+NODES_PER_PASS = 2000
+TILE_ROWS = 4096
+ARRAYS = {"column": "long", "low": "double", "high": "double", "left": "long", "mean": "double"}
+# A category's lot, which is below the prime, and its code together fit a double exactly.
+PRIME, CODES = 1_048_573, 2**32
+
+
+@dataclass
+class _Node:
+    """A branch or a node above the branches. The last four fields are those of `Trees`."""
+
+    games: int
+    total: float
+    depth: int
+    left: int
+    column: int = 0
+    low: float = -np.inf
+    high: float = np.inf
+
+
+class ExtraTrees:
+    """A forest fitted on all encoded `games`, of which a task grows at most `branch_games` at a time."""
+
+    def __init__(self, games: DataFrame, branch_games: int, trees: int, input_share: float, min_leaf: int) -> None:
+        self.games, self.branch_games, self.trees, self.min_leaf = _with_values(games), branch_games, trees, min_leaf
+        self.partitions = compute_partitions(games.sparkSession)
+        self.n_numbers, self.inputs = games.selectExpr("size(numbers)", "size(numbers) + size(indexes)").first()
+        self.tried = math.ceil(self.inputs * share_of_inputs(input_share, self.inputs))
+        self.size, total = games.agg(F.count("*"), F.sum(TARGET)).first()
+        self.nodes, done = [_Node(self.size, total, 0, at) for at in range(trees)], 0
+        while waiting := self.nodes[done : done + NODES_PER_PASS]:
+            if large := [node.left for node in waiting if node.games > branch_games and node.depth < MAX_DEPTH]:
+                self._split(large)
+            done += len(waiting)
+        self.branches = stage(self._grow_branches(), "branches")
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Each encoded row's `key` and `prediction`."""
+        router, trees = self._router(), self.trees
+        large_leaves = np.array([node.total / node.games * (node.games > self.branch_games) for node in self.nodes])
+
+        def in_tile(strip: pa.Table, bundle: pa.Table) -> pa.Table:
+            values, bundle = matrix(strip["values"]), bundle.sort_by("node")
+            sums = large_leaves[router.predict(values)].sum(axis=0) * (strip["bundle"][0].as_py() == 0)
+            for place, at in _members(router, values, bundle["node"].to_numpy()):
+                arrays = (bundle[name][place].values.to_numpy() for name in ARRAYS)
+                sums[at] += Trees(1, bundle["depth"][place].as_py(), *arrays).predict(values[at])[0]
+            return pa.table({"key": strip["key"], "share": sums / trees})
+
+        strips, bundles = (math.ceil(count / TILE_ROWS) for count in (rows.count(), self.size))
+        asked = _with_values(rows).selectExpr(
+            "key", "values", f"pmod(xxhash64(key), {strips}) AS strip", f"explode(sequence(0L, {bundles - 1})) bundle"
+        )
+        grown = self.branches.selectExpr(
+            "*", f"explode(sequence(0L, {strips - 1})) AS strip", f"pmod(xxhash64(node), {bundles}) AS bundle"
+        )
+        keys = "strip", "bundle"
+        asked, grown = (side.repartition(self.partitions, *keys).groupBy(*keys) for side in (asked, grown))
+        shares = asked.cogroup(grown).applyInArrow(in_tile, "key string, share double")
+        return shares.groupBy("key").agg(F.sum("share").alias("prediction"))
+
+    def _router(self) -> Trees:
+        """The trees down to their branches. They predict the number of the node that a row reaches."""
+        cuts = (np.array([getattr(node, name) for node in self.nodes]) for name in ("column", "low", "high", "left"))
+        return Trees(self.trees, self.nodes[-1].depth, *cuts, np.arange(len(self.nodes)))
+
+    def _split(self, large: list[int]) -> None:
+        """Split each of the `large` nodes by the best of its random cuts, if any helps."""
+        random, is_number = np.random.default_rng([SEED, self.size, large[0]]), np.arange(self.inputs) < self.n_numbers
+        factor, shift = random.integers(1, PRIME, (2, len(large), self.inputs))
+
+        def ranges(place: int, values: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            lots = (values * factor[place] + shift[place]).astype(np.int64) % PRIME * CODES
+            return (values + lots * ~is_number).min(axis=0), values.max(axis=0)
+
+        lowest, highest = self._aggregate(large, ranges, F.min, F.max)
+        high = np.where(is_number, lowest + random.random(lowest.shape) * (highest - lowest), lowest % CODES)
+        low = np.where(is_number, -np.inf, high - 0.5)
+
+        def left_sides(place: int, values: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            goes_left = ((values > low[place]) & (values <= high[place])).astype(float)
+            return goes_left.sum(axis=0), totals @ goes_left
+
+        for place, (games, total) in enumerate(zip(*self._aggregate(large, left_sides, F.sum, F.sum), strict=True)):
+            node, drawn = self.nodes[large[place]], random.permutation(self.inputs)[: self.tried]
+            gain = np.square(total * node.games - games * node.total) / np.maximum(games * (node.games - games), 1)
+            gain *= np.minimum(games, node.games - games) >= self.min_leaf
+            if gain[best := drawn[gain[drawn].argmax()]] > 0:
+                node.left, node.column, node.low, node.high = len(self.nodes), best, low[place, best], high[place, best]
+                for count, share in (games[best], total[best]), (node.games - games[best], node.total - total[best]):
+                    self.nodes.append(_Node(int(count), share, node.depth + 1, len(self.nodes)))
+
+    def _aggregate(self, large: list[int], measure: Callable, first: Callable, second: Callable) -> list[np.ndarray]:
+        """Two matrices of nodes by inputs: what `measure` gives for each batch, combined by `first` and `second`."""
+        router = self._router()
+
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values, totals = matrix(batch["values"]), batch[TARGET].to_numpy()
+                members = _members(router, values, large)
+                if found := [(place, *measure(place, values[at], totals[at])) for place, at in members]:
+                    yield pa.record_batch(list(map(pa.array, zip(*found, strict=True))), ["place", "a", "b"])
+
+        measured = self.games.mapInArrow(in_task, "place long, a array<double>, b array<double>")
+        cells = measured.select("place", F.posexplode(F.arrays_zip("a", "b"))).groupBy("place", "pos")
+        cells = cells.agg(first("col.a"), second("col.b")).toArrow()
+        cells = cells.sort_by([("place", "ascending"), ("pos", "ascending")])
+        return [column.to_numpy().reshape(len(large), self.inputs) for column in cells.columns[2:]]
+
+    def _grow_branches(self) -> DataFrame:
+        """A row per branch, with its `node` and the fields of `Trees`."""
+        router, size, n_numbers = self._router(), self.size, self.n_numbers
+        is_branch = np.array([node.games <= self.branch_games for node in self.nodes])
+        depths = np.array([MAX_DEPTH - node.depth for node in self.nodes])
+        limits = {"min_leaf": self.min_leaf, "tried": self.tried, "extra": True}
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                reached = [nodes[is_branch[nodes]] for nodes in router.predict(matrix(batch["values"])).T]
+                yield batch.append_column("node", pa.array(reached, pa.list_(pa.int64())))
+
+        def grow_branch(games: pa.Table) -> pa.Table:
+            games, node = games.sort_by("position"), games["node"][0].as_py()
+            sample = Sample(matrix(games["values"]), games[TARGET].to_numpy(), n_numbers)
+            random = np.random.default_rng([SEED, size, node])
+            tree = grow(sample, np.ones((1, len(games)), int), sample.totals, random, depths[node], **limits)
+            return pa.table({"node": [node], "depth": [tree.depth]} | {name: [getattr(tree, name)] for name in ARRAYS})
+
+        routed = self.games.mapInArrow(route, f"{self.games.schema.toDDL()}, node array<long>")
+        groups = routed.withColumn("node", F.explode("node")).repartition(self.partitions, "node").groupBy("node")
+        arrays = ", ".join(f"`{name}` array<{kind}>" for name, kind in ARRAYS.items())
+        return groups.applyInArrow(grow_branch, f"node long, depth long, {arrays}")
+
+
+def _with_values(rows: DataFrame) -> DataFrame:
+    """Numbers and category codes in one array, as in a `Sample`. An unknown category matches no cut."""
+    values = "concat(numbers, transform(indexes, i -> coalesce(double(i), -1D))) AS values"
+    return rows.selectExpr("key", "position", TARGET, values)
+
+
+def _members(router: Trees, values: np.ndarray, nodes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of `nodes` that any row reaches, its place among them and those rows."""
+    reached = router.predict(values).ravel()
+    order = reached.argsort(kind="stable")
+    starts, ends = (reached.searchsorted(nodes, side, order) for side in ("left", "right"))
+    for place in np.flatnonzero(starts < ends).tolist():
+        yield place, order[starts[place] : ends[place]] % len(values)
