@@ -1,8 +1,9 @@
 """Each operator applied to a whole table, with settings for production.
 
-A query takes a session and a folder that holds `documents.parquet` (doc_id, text, lang, source), `pages.parquet`
-(page_id, url, html) or `embeddings.parquet` (vec_id, embedding, label). Where plain SQL can state a result, a DuckDB
-statement stands beside the query as an independent check.
+A query takes a session and a folder that holds `documents.parquet` (doc_id, text, lang, source), `labels.parquet`
+(doc_id, quality, toxic), `pages.parquet` (page_id, url, html), `embeddings.parquet` (vec_id, embedding, label) or
+`conversations.parquet` (conv_id, turn, role, text). Where plain SQL can state a result, a DuckDB statement stands
+beside the query as an independent check.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 
 from rinkline.llm import bpe, language_id
 from rinkline.llm.batches import little_endian
+from rinkline.llm.chat_format import format_chats, read_back
+from rinkline.llm.filter_audit import audit_filters, with_copy_flag
 from rinkline.llm.jaccard_join import jaccard_join
 from rinkline.llm.mixing import Level, mix, word_count
 from rinkline.llm.nn_descent import near_duplicates
+from rinkline.llm.token_counts import apply_edits, build_trees
 from rinkline.llm.token_store import read_tokens, write_tokens
 from rinkline.llm.top_k import quantized, top_k
 from rinkline.llm.url_filter import Rule, filter_urls
 from rinkline.llm.vocabulary import Vocabulary, tokenizer_file
 from rinkline.llm.warc import archived_pages, read_warc, write_warc
-from rinkline.sources.storage import scratch_folder
+from rinkline.llm.whitening import Whitening
+from rinkline.sources.storage import scratch_folder, stage
 
 URL_RULES = (
     Rule("allow", "com"),
@@ -44,8 +49,22 @@ MIX_LEVELS = (
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# When a document fails each audited filter: too short, repetitive, shouting, with markup symbols, or a later copy.
+FAILURES = {
+    "A": "words < 100",
+    "B": "100L * distinct_words < 80L * words",
+    "C": "100L * capitals > 10L * characters",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
+
+# Embeddings are whitened on a grid of whole numbers: this many steps per unit, around this origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+WHITENED_COMPONENTS = 16
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
@@ -74,6 +93,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, BLOCKED_WORDS)
 
 
+def token_counts_with_edits(docs: DataFrame, edits: Column, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens as stored and after its `edits`, and how much text those had encoded again."""
+    vocabulary = Vocabulary.read(tokenizer_file(RANKS, tokenizer_dir))
+    return apply_edits(build_trees(docs, vocabulary), vocabulary, edits).selectExpr(
+        "doc_id",
+        "n_tokens_before AS n_tokens",
+        "n_tokens AS n_tokens_edited",
+        "cast(char_sums[1] AS long) AS n_chars_edited",
+        "encoded_chars AS reencoded_chars",
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest quantized inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("embedding"))
@@ -141,3 +172,96 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's component and number of links, at a cosine of 0.98 within its label."""
     return near_duplicates(read_table(spark, data_dir, "embeddings"), 0.98, label_column="label")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of the five `FAILURES` and step: what is kept and removed, and the good and toxic among it.
+
+    A null text is empty, and every text is measured whole. A document is good or toxic if any of its labels says so.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    measured = with_copy_flag(
+        read_table(spark, data_dir, "documents").select("doc_id", "lang", "text", words.alias("words")),
+        "doc_id",
+        text,
+        lang=F.col("lang"),
+        words=F.size("words"),
+        distinct_words=F.size(F.array_distinct("words")),
+        capitals=F.regexp_count(text, F.lit("[A-Z]")),
+        characters=F.length(text),
+        has_symbol=text.rlike("[#$%&*|]"),
+    )
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    failures = {letter: F.expr(condition) for letter, condition in FAILURES.items()}
+    tags = {name: F.col(name) for name in ("good", "toxic")}
+    return audit_filters(measured.join(labels, "doc_id", "left"), failures, F.col("lang"), tags)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           concat(if(len(words) < 100, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), kinds AS (
+    SELECT part, failed, good, toxic, count(*) AS n FROM judged GROUP BY ALL
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS l
+), steps AS (
+    SELECT a.l || b.l || c.l || d.l || e.l AS filter_order, step::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE len(list_distinct([a.l, b.l, c.l, d.l, e.l])) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])][1], 6) AS leaves_at
+    FROM kinds, steps
+), counted AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(leaves_at > step, n, 0))::BIGINT AS kept,
+           sum(if(leaves_at = step, n, 0))::BIGINT AS removed,
+           sum(if(leaves_at < step AND contains(failed, letter), n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(leaves_at = step AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(leaves_at = step AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY part, filter_order, step, letter
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per finite vector and leading component, from a whitening of the distinct points of the grid that they hit.
+
+    A vector with an entry too large for the grid's 64-bit integers counts as not finite. Repeated rows all stay.
+    """
+    point = F.transform("embedding", lambda x: F.floor(GRID_STEPS * x.cast("double")) + GRID_ORIGIN)
+    on_grid = F.forall("embedding", lambda x: F.abs(GRID_STEPS * x.cast("double")) < 2.0**62)
+    points = read_table(spark, data_dir, "embeddings").where(on_grid).select("vec_id", point.alias("point"))
+    distinct = stage(points.select("point").distinct(), "distinct-points")
+    whitening = Whitening.fit(distinct, WHITENED_COMPONENTS, "point")
+    deviation, whitened = whitening.spread.scaled_deviation("point"), whitening.whitened(spark, "point")
+    rows = points.select("vec_id", deviation.alias("deviation"), whitened.alias("coordinates"))
+    # A plain explode would be preceded by a filter that projects every vector a second time.
+    rows = rows.select("*", F.posexplode_outer("coordinates").alias("place", "whitened")).where("place IS NOT NULL")
+    return rows.select(
+        *("vec_id", F.expr("place + 1 AS component"), F.lit(whitening.spread.count).cast("long").alias("n")),
+        *("deviation", "whitened"),
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(distinct, "point")).alias("identity_error"),
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format every conversation, and read its turns and the text under its loss mask back from the output."""
+    return read_back(format_chats(conversations))

@@ -17,7 +17,7 @@ from rinkline.sources.storage import stage
 from tests.llm import test_jaccard_join, test_nn_descent, test_token_store, test_warc
 from tests.llm.made_up import library_encoding, rows_of, table, words
 
-TABLES = ("documents", "pages", "embeddings")
+TABLES = ("documents", "labels", "pages", "embeddings")
 QUERIES = (
     corpus_pipeline.run,
     queries.near_duplicate_embeddings,
@@ -29,6 +29,8 @@ QUERIES = (
     queries.archived_page_records,
     queries.bpe_round_trip,
     queries.document_languages,
+    queries.filter_interactions,
+    queries.whitened_embeddings,
 )
 
 
@@ -65,10 +67,24 @@ def test_near_duplicates(result, inputs, texts):
     assert [row[:4] for row in result(queries.near_duplicate_embeddings)] == expected
 
 
-def test_nearest_embeddings_equal_their_sql(result, inputs):
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL),
+        (queries.filter_interactions, queries.FILTER_INTERACTIONS_SQL),
+    ],
+    ids=["nearest", "filters"],
+)
+def test_query_equals_its_sql(result, inputs, query, sql):
     with duckdb.connect() as database:
-        expected = database.register("embeddings", inputs["embeddings"]).sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall()
-    assert result(queries.nearest_embeddings) == sorted(expected)
+        for name, rows in inputs.items():
+            database.register(name, rows)
+        assert result(query) == sorted(database.sql(sql).fetchall())
+
+
+def test_whitened_embeddings_have_the_identity_as_covariance(result, inputs):
+    whitened = np.array([row[4] for row in result(queries.whitened_embeddings)]).reshape(len(inputs["embeddings"]), 16)
+    assert np.cov(np.unique(whitened, axis=0).T, ddof=0) == pytest.approx(np.eye(16), abs=1e-10)
 
 
 def test_pages(result, inputs):
