@@ -1,15 +1,14 @@
-"""Shortest distances on the WGS-84 ellipsoid.
+"""Shortest distances on the WGS-84 ellipsoid, as one column expression.
 
-A geodesic maps to a great circle on Bessel's auxiliary sphere. Its length, and the amount by which longitude on
-the sphere runs ahead of longitude on the ellipsoid, are smooth integrals along that circle (Karney, Algorithms
-for geodesics, 2013, equations 7 and 8). Gauss-Legendre quadrature gives both to rounding error.
+A geodesic maps to a great circle on Bessel's auxiliary sphere, where longitude runs a little ahead of longitude on the
+ellipsoid. A fold of bounded length finds the angle on the sphere that matches, and series give that lead and the length
+to about a micrometre (Karney, Algorithms for geodesics, 2013, equations 15 to 18 and 23 to 25).
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+
+from rinkline.functions.binding import let
 
 # The WGS-84 ellipsoid.
 EQUATORIAL_RADIUS_KM = 6378.137
@@ -17,67 +16,98 @@ FLATTENING = 1 / 298.257223563
 
 _POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)
 _SECOND_ECCENTRICITY_SQUARED = 1 / (1 - FLATTENING) ** 2 - 1
-_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(12)
-
-
-def distance_km(from_lat: Column | str, from_lon: Column | str, to_lat: Column | str, to_lon: Column | str) -> Column:
-    """The distance between two places given in degrees."""
-
-    @F.pandas_udf(DoubleType())
-    def geodesic(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
-        # Teams make the same trips again and again, so each route of a batch is solved once.
-        trips = pd.DataFrame(np.column_stack([lat1, lon1, lat2, lon2]))
-        route = trips.groupby(list(trips.columns), sort=False, dropna=False).ngroup().to_numpy()
-        first = np.unique(route, return_index=True)[1]
-        return pd.Series(geodesic_km(*trips.to_numpy()[first].T)[route])
-
-    return geodesic(from_lat, from_lon, to_lat, to_lon)
-
-
-def geodesic_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
-    """Distances for arrays of degrees: the same in both directions, and exactly 0 for one place."""
-    reduced = np.arctan((1 - FLATTENING) * np.tan(np.radians(np.sort([lat1, lat2], axis=0))))
-    ends = np.concatenate([np.sin(reduced), np.cos(reduced)])
-    apart = np.abs(lon2 - lon1) % 360
-    longitude = np.radians(np.minimum(apart, 360 - apart))
-
-    angle = longitude
-    for _ in range(8):
-        length, bearing, lead = _follow(ends, angle)
-        before, angle = angle, longitude + bearing * lead
-    unsettled = (np.abs(angle - before) > 1e-14) | (length > 19_900)
-    if unsettled.any():
-        length[unsettled] = _across_the_globe(ends[:, unsettled], longitude[unsettled])
-    return length
-
-
-def _follow(ends: np.ndarray, angle: np.ndarray, bearing: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Follow the great circle that spans `angle` of longitude on the sphere.
-
-    Returns the geodesic's length, the sine of its bearing at the equator, and the lead in longitude per
-    unit of that sine.
+_N = FLATTENING / (2 - FLATTENING)
+
+# The published series of the length and of the lead: the mean rate, then each harmonic, as polynomials in epsilon with
+# the lowest power first.
+_LENGTH_SERIES = (
+    (1, 0, 1 / 4, 0, 1 / 64),
+    (0, -1 / 2, 0, 3 / 16),
+    (0, 0, -1 / 16, 0, 1 / 32),
+    (0, 0, 0, -1 / 48),
+    (0, 0, 0, 0, -5 / 512),
+)
+_LEAD_SERIES = (
+    (1, (_N - 1) / 2, (3 * _N**2 - _N - 2) / 8, -(3 * _N + 1) / 16, -3 / 64),
+    (0, (1 - _N) / 4, 1 / 8, 3 * (1 + _N) / 64),
+    (0, 0, (2 - 3 * _N) / 32, 3 / 64),
+    (0, 0, 0, 5 / 192),
+)
+
+# Plain iteration settles within these steps, unless the places are nearly opposite: below this cosine of their arc.
+_PLAIN_STEPS, _OPPOSITE_COSINE = 14, -0.99
+# Those get bisection. Between opposite points every bearing is a great circle, so the last steps find the right one.
+_HALVINGS, _BEARING_STEPS = 54, 6
+
+
+def distance_km(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> Column:
+    """The distance between two places given in degrees: the same in both directions, and exactly 0 for one place."""
+    latitudes = (f"if({from_lat} {order} {to_lat}, {from_lat}, {to_lat})" for order in "<>")
+    reduced = (f"atan({1 - FLATTENING!r}D * tan(radians({latitude})))" for latitude in latitudes)
+    apart = f"(abs({to_lon} - {from_lon}) % 360)"
+    ends = _struct(
+        sin1="sin(reduced[0])",
+        cos1="cos(reduced[0])",
+        sin2="sin(reduced[1])",
+        cos2="cos(reduced[1])",
+        longitude=f"radians(least({apart}, 360 - {apart}))",
+    )
+    first = _struct(angle="ends.longitude", stride="pi() - ends.longitude", lead="1D", arc="0D", start="0D", eps="0D")
+    length = f"{_POLAR_RADIUS_KM!r}D / (1 - path.eps) * {_integral(_LENGTH_SERIES, 'path', 'path.eps')}"
+    fold = f"""aggregate(
+        sequence(1, if(is_opposite, {_HALVINGS + _BEARING_STEPS}, {_PLAIN_STEPS})), {first},
+        (path, step) -> if(is_opposite OR path.stride > 1e-14D, {_step()}, path), path -> {length})"""
+    is_opposite = f"ends.sin1 * ends.sin2 + ends.cos1 * ends.cos2 * cos(ends.longitude) < {_OPPOSITE_COSINE}D"
+    distance = let(fold, reduced=f"array({', '.join(reduced)})", ends=ends, is_opposite=is_opposite)
+    return F.expr(f"nvl2({from_lat} + {from_lon} + {to_lat} + {to_lon}, {distance}, NULL)")
+
+
+def _step() -> str:
+    """Follow the great circle that spans the path's `angle`, and move that angle by a `stride` towards the right one.
+
+    `bearing` is the sine of the circle's bearing at the equator, and `lead` is the lead in longitude per unit of it.
     """
-    sin1, sin2, cos1, cos2 = ends
-    east, north = cos2 * np.sin(angle), cos1 * sin2 - sin1 * cos2 * np.cos(angle)
-    sin_arc = np.hypot(east, north)
-    arc = np.arctan2(sin_arc, sin1 * sin2 + cos1 * cos2 * np.cos(angle))
-    if bearing is None:
-        bearing = cos1 * east / np.maximum(sin_arc, 1e-300)
-    along = np.arctan2(sin1 * sin_arc, cos1 * north)[:, None] + arc[:, None] * (_NODES + 1) / 2
-    stretch = np.sqrt(1 + _SECOND_ECCENTRICITY_SQUARED * (1 - bearing**2)[:, None] * np.sin(along) ** 2)
-    lead = FLATTENING * (2 - FLATTENING) / (1 + (1 - FLATTENING) * stretch)
-    return _POLAR_RADIUS_KM * arc / 2 * (stretch * _WEIGHTS).sum(1), bearing, arc / 2 * (lead * _WEIGHTS).sum(1)
-
-
-def _across_the_globe(ends: np.ndarray, longitude: np.ndarray) -> np.ndarray:
-    """Bisection for nearly opposite places, where plain iteration is slow or goes round in circles."""
-    low, high = longitude, np.full_like(longitude, np.pi)
-    for _ in range(54):
-        angle = (low + high) / 2
-        _, bearing, lead = _follow(ends, angle)
-        too_far = angle > longitude + bearing * lead
-        low, high = np.where(too_far, low, angle), np.where(too_far, angle, high)
-    # Between opposite points of the sphere every bearing is a great circle; the lead tells which one fits.
-    for _ in range(6):
-        length, _, lead = _follow(ends, angle, np.minimum((angle - longitude) / lead, 1))
-    return length
+    fitting = "ends.longitude + circle.bearing * lead"
+    halved = f"path.angle + if(step < {_HALVINGS}, if(path.angle > {fitting}, -0.5D, 0.5D) * path.stride, 0)"
+    moved = _struct(
+        angle=f"if(is_opposite, least({halved}, pi()), {fitting})",
+        stride=f"if(is_opposite, path.stride / 2, abs({fitting} - path.angle))",
+        lead="lead",
+        arc="circle.arc",
+        start="circle.start",
+        eps="eps",
+    )
+    sin_arc = "sqrt(heading.east * heading.east + heading.north * heading.north)"
+    square = f"{_SECOND_ECCENTRICITY_SQUARED!r}D * (1 - circle.bearing * circle.bearing)"
+    return let(
+        moved,
+        heading=_struct(
+            east="ends.cos2 * sin(path.angle)", north="ends.cos1 * ends.sin2 - ends.sin1 * ends.cos2 * cos(path.angle)"
+        ),
+        circle=_struct(
+            arc=f"atan2({sin_arc}, ends.sin1 * ends.sin2 + ends.cos1 * ends.cos2 * cos(path.angle))",
+            start=f"atan2(ends.sin1 * {sin_arc}, ends.cos1 * heading.north)",
+            bearing=f"""if(step > {_HALVINGS}, least((path.angle - ends.longitude) / path.lead, 1),
+                ends.cos1 * heading.east / greatest({sin_arc}, 1e-300D))""",
+        ),
+        eps=f"1 - 2 / (1 + sqrt(1 + {square}))",
+        lead=f"{FLATTENING!r}D * {_integral(_LEAD_SERIES, 'circle', 'eps')}",
+    )
+
+
+def _integral(series: tuple[tuple[float, ...], ...], circle: str, eps: str) -> str:
+    """A series between both ends of the `arc` of `circle`, which has its `start` that far beyond the equator."""
+
+    def polynomial(coefficients: tuple[float, ...]) -> str:
+        terms = (f"{float(value)!r}D" + f" * {eps}" * power for power, value in enumerate(coefficients) if value)
+        return f"({' + '.join(terms)})"
+
+    harmonics = (
+        f"2 * {polynomial(coefficients)} * cos({k} * (2 * {circle}.start + {circle}.arc)) * sin({k} * {circle}.arc)"
+        for k, coefficients in enumerate(series[1:], 1)
+    )
+    return f"{polynomial(series[0])} * ({circle}.arc + {' + '.join(harmonics)})"
+
+
+def _struct(**fields: str) -> str:
+    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkline.functions import calendar, json_values, numeric, tiers
-from rinkline.functions.geodesy import EQUATORIAL_RADIUS_KM, geodesic_km
+from rinkline.functions.geodesy import EQUATORIAL_RADIUS_KM, distance_km
 from rinkline.functions.kalman import final_levels
 from rinkline.sources.storage import small_frame
 from tests.made_up import day
@@ -24,6 +24,17 @@ def evaluate(spark):
     return apply
 
 
+@pytest.fixture
+def geodesic_km(spark):
+    """Gives the distances for arrays of degrees."""
+
+    def measure(*ends):
+        routes = small_frame(spark, np.transpose(ends).tolist(), "a double, b double, c double, d double")
+        return np.array(routes.select(distance_km(*routes.columns)).collect()).ravel()
+
+    return measure
+
+
 def test_a_season_starts_on_the_first_of_september(evaluate):
     dates = [day("2022-08-31"), day("2022-09-01"), None]
     assert evaluate(calendar.season_label, "date", dates) == ["2021-2022", "2022-2023", None]
@@ -123,11 +134,11 @@ def test_json_values_of_another_type_are_absent(evaluate):
         ((-30, 0, 29.9, 179.8), 19989.832827610),
     ],
 )
-def test_geodesics_match_published_lengths(route, km):
+def test_geodesics_match_published_lengths(geodesic_km, route, km):
     assert geodesic_km(*np.array(route, float)[:, None])[0] == pytest.approx(km, abs=2e-9)
 
 
-def test_geodesics_form_a_metric():
+def test_geodesics_form_a_metric(geodesic_km):
     random = np.random.default_rng(1)
     here = random.uniform(-90, 90, 3000), random.uniform(-180, 180, 3000)
     nudge = random.normal(0, 0.3, (2, 3000)) * (random.random((2, 3000)) < 0.8)

@@ -93,6 +93,10 @@ def test_recent_games_are_cut_down_before_the_shuffle(spark, awkward, name):
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
+def test_travel_needs_no_python_worker(spark, awkward):
+    assert "Python" not in final_plan(QUERIES["travel_fatigue"](spark, awkward))
+
+
 def test_scans_read_only_what_is_needed(spark, configure, awkward):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     assert "GreaterThanOrEqual(obs_date,2006-01-01)" in final_plan(QUERIES["climate_normals"](spark, awkward))
