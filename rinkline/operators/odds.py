@@ -1,6 +1,6 @@
 """Bookmakers' lines of total goals, from parsed odds responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.functions.numeric import sorted_median
@@ -30,6 +30,18 @@ def monthly_quartiles(quotes: DataFrame) -> DataFrame:
     return sketches.selectExpr("* EXCEPT (q)", "q[0] AS line_p25", "q[1] AS line_median", "q[2] AS line_p75")
 
 
+def event_lines() -> Column:
+    """A document's `events` that have quotes, each with its number from 1, sides, and count and median of quotes."""
+
+    def line(event: Column, place: Column) -> Column:
+        lines = F.sort_array(event["quotes"]["line"])
+        sides = (event[name].alias(name) for name in both("team"))
+        quoted = F.size(lines).alias("quotes"), sorted_median(lines).alias("total_line")
+        return F.struct((place + 1).alias("event_no"), *sides, *quoted)
+
+    return F.filter(F.transform("events", line), lambda event: event["quotes"] > 0)
+
+
 def _quoted_events(odds: DataFrame) -> DataFrame:
     """A row per event that names two sides and has quotes, with their number and their median."""
     document = ("odds_date", "fetched_at", "doc_id")

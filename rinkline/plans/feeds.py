@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkline.dataset import Dataset
 from rinkline.jobs.incremental import fixture_table, upsert_fixtures
+from rinkline.jobs.lines import LineTable
 from rinkline.operators import odds, pregame, requests, schedule
 from rinkline.plans import output_folder
 from rinkline.sources.schemas import FIXTURE
@@ -47,6 +48,14 @@ def odds_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(quotes, output_folder(spark, output_dir), "odds_quotes")
 
 
+def line_table_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None, keep: int = 7) -> DataFrame:
+    """Commit each day of fetched odds to the table of lines, expire its old versions, and read all that are kept."""
+    lines = LineTable(spark, output_folder(spark, output_dir))
+    lines.commit(Dataset(spark, data_dir).read("odds_docs"))
+    lines.table.expire(keep)
+    return lines.history()
+
+
 def approx_median_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bookmaker's median and quartile lines per month."""
     return odds.monthly_quartiles(odds.single_quotes(Dataset(spark, data_dir).odds))

@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.rinkline.maxGroupRows"
 LOADED_GAMES = "spark.rinkline.loadedGames"
 PAIR_FEATURES = "spark.rinkline.pairFeatures"
+LOADED_DOCUMENTS = "spark.rinkline.loadedDocuments"
 MAX_BROADCAST_BYTES = "spark.rinkline.maxBroadcastBytes"
 TABLE_PARTS = "spark.rinkline.tableParts"
+STREAM_VERSIONS = "spark.rinkline.streamVersions"
 CLIMATE_END_YEAR = "spark.rinkline.climateEndYear"
 
 SETTINGS = {
@@ -50,6 +52,11 @@ def loaded_games(spark: SparkSession) -> str | None:
     return spark.conf.get(LOADED_GAMES, None)
 
 
+def loaded_documents(spark: SparkSession) -> str | None:
+    """The folder of typed document tables that batch jobs should start from, if there is one."""
+    return spark.conf.get(LOADED_DOCUMENTS, None)
+
+
 def stored_pair_features(spark: SparkSession) -> str | None:
     """The stored table of pair features that forecasts should learn from, if there is one."""
     return spark.conf.get(PAIR_FEATURES, None)
@@ -65,6 +72,11 @@ def table_parts(spark: SparkSession) -> int:
     return int(spark.conf.get(TABLE_PARTS, spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def stream_versions(spark: SparkSession) -> int:
+    """How many versions of its table a stream keeps readable."""
+    return int(spark.conf.get(STREAM_VERSIONS, "100"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one team, pair or league that a single task may put in order."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

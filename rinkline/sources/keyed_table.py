@@ -1,24 +1,34 @@
-"""A Parquet table that is updated by key, at the cost of the parts that an update touches."""
+"""A versioned Parquet table that is updated by key, at the cost of the parts that an update touches."""
 
+import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import pairwise
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rinkline.session import table_parts
-from rinkline.sources.storage import matching_paths, stage, write_marker, write_table
+from rinkline.sources.commit_log import CommitLog, Manifest
+from rinkline.sources.storage import matching_paths, new_folder, release, small_frame, stage
+
+_PART_FOLDER = re.compile(r"data/[^/]+/version=(\d+)/part=(\d+)$")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered folders of changed rows; the newest version of a key is its current row.
+    """Folders of changed rows, and a `CommitLog` of those that make up each version. A key's newest row counts.
 
     Rows are split into parts by a hash of the keys, or of those in `spread_by`. Reading some keys opens only their
-    parts. An update writes only what changed, and counts once its marker exists, so a stop at any moment leaves the
-    old or the new table readable. A part that has gathered `snapshot_every` versions is written whole when it is next
-    touched, and its older folders are no longer read. One writer at a time is assumed.
+    parts. An update writes only what changed, to a new folder, and counts once its manifest exists, so a stop at any
+    moment leaves the old or the new table readable. Parts that have gathered `snapshot_every` folders are written whole
+    when they are next touched, a few per version. That bounds both what a read opens and what one update copies.
+
+    One writer at a time is assumed. The column names `version` and `part` are taken. `options` are for writing.
     """
 
     spark: SparkSession
@@ -26,18 +36,28 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 16
     spread_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def log(self) -> CommitLog:
+        """The table's versions."""
+        return CommitLog(self.spark, f"{self.folder}/_log")
 
     def next_version(self) -> int:
         """The number that the next update gets; 0 if nothing is stored."""
-        return max(self._markers("*"), default=-1) + 1
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of every key in the parts that the rows of `near` belong to."""
-        if not self.next_version():
-            raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
-        live = self._live_folders()
-        parts = live if near is None else self._parts_of(near) & live.keys()
-        return self._newest([live[part] for part in parts]).where("NOT _removed").drop("_removed")
+        return self.log.next_version()
+
+    def read(self, near: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows of the newest or a given `version`: all, or those in the parts that the rows of `near` belong to."""
+        manifest = self.log.read(version)
+        parts = range(len(manifest.folders))
+        if near is not None:
+            parts = [part for (part,) in near.select(self._part(manifest)).distinct().collect()]
+        rows = self._stored(manifest, parts)
+        if any(len(manifest.folders[part]) > 1 for part in parts):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_written")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.where("NOT _removed").drop("_removed", "_written", "_age")
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The current rows with the keys of `like`, or no rows with its columns before the first update."""
@@ -46,67 +66,110 @@ class KeyedTable:
         return self.read(like).join(like.select(*self.keys).distinct(), list(self.keys), "left_semi")
 
     def upsert(self, changed: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace the rows of the keys in `changed` and delete those of `removed`, all at once."""
-        if not self.next_version():
-            self.replace(changed)
-            return
+        """Insert or replace the rows of the keys in `changed` and delete those of `removed`, as one version."""
         rows = changed.withColumn("_removed", F.lit(False))
         if removed is not None:
             rows = rows.unionByName(removed.selectExpr(*self.keys, "true AS _removed"), allowMissingColumns=True)
-        live = self._live_folders()
-        if due := {part for part, folders in live.items() if len(folders) >= self.snapshot_every}:
-            rows = stage(rows, "changes")
-            due &= self._parts_of(rows)
-            others = self._newest([live[part] for part in due]).join(rows, list(self.keys), "left_anti")
-            rows = rows.unionByName(others)
-        self._commit(rows, self._part(), self._part().isin(sorted(due)), "CHANGES")
+        self._commit(rows.withColumn("version", F.lit(0)), [None])
+
+    def upsert_each(self, changed: DataFrame, step: str, labels: Sequence[str]) -> None:
+        """Commit a version per label, of the rows whose column `step` has its place. One job writes them all."""
+        self._commit(changed.withColumn("_removed", F.lit(False)).withColumnRenamed(step, "version"), labels)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table, all at once, in as many parts as the session asks for."""
-        rows, parts = rows.withColumn("_removed", F.lit(False)), table_parts(self.spark)
-        write_table(rows.limit(0), self.folder, f"_columns/{self.next_version()}")
-        self._commit(rows, self._part(parts), F.lit(True), f"SNAPSHOT_{parts}")
-
-    def _commit(self, rows: DataFrame, part: Column, whole: Column, kind: str) -> None:
-        folder = f"{self.folder}/version={self.next_version()}"
-        rows = rows.withColumns({"part": part, "whole": whole}).hint("rebalance", "part")
-        rows.write.parquet(folder, mode="overwrite", partitionBy=["part", "whole"])
-        write_marker(self.spark, f"{folder}/_COMMITTED_{kind}")
-
-    def _markers(self, kind: str) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.folder}/version=*/_COMMITTED_{kind}")
-        return {int(marker.split("/")[-2].removeprefix("version=")): marker for marker in markers}
-
-    def _snapshot(self) -> tuple[int, int]:
-        """The last version that replaced the whole table, and the number of parts that it chose."""
-        version, marker = max(self._markers("SNAPSHOT_*").items())
-        return version, int(marker.rpartition("_")[2])
-
-    def _part(self, parts: int | None = None) -> Column:
+        """Make `rows` the whole table, as one version, in as many parts as the session asks for."""
+        self._commit(rows.withColumns({"_removed": F.lit(False), "version": F.lit(0)}), [None], afresh=True)
+
+    def expire(self, keep: int) -> list[str]:
+        """Retire all but the newest `keep` versions, and free the folders that only they needed.
+
+        A version is retired before anything of it goes. Only folders that this process wrote are deleted. Those of
+        earlier runs are returned, and stay among the `unused_folders` until the table's owner removes them.
+        """
+        if keep < 1:
+            raise ValueError("At least one version must be kept.")
+        versions, left, emptied = self.log.versions(), [], set()
+        if len(versions) <= keep:
+            return left
+        for older, newer in pairwise(map(self.log.read, versions[: len(versions) - keep + 1])):
+            self.log.expire(older.version)
+            for name in sorted(older.paths() - newer.paths()):
+                if release(self.spark, path := f"{self.folder}/{name}"):
+                    emptied |= {dirname(path), dirname(dirname(path))}
+                else:
+                    left.append(path)
+        for parent in sorted(emptied, reverse=True):
+            if not matching_paths(self.spark, f"{parent}/*=*"):
+                release(self.spark, parent)
+        return left
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no kept or future version can need: from expired versions, and from stopped updates."""
+        versions = self.log.versions()
+        needed = set().union(*(self.log.read(version).paths() for version in versions))
+        written = self._part_folders(f"{self.folder}/data/*")
+        return [f"{self.folder}/{name}" for at, _, name in written if at < versions.stop and name not in needed]
+
+    def _commit(self, rows: DataFrame, labels: Sequence[str | None], afresh: bool = False) -> None:
+        """Write `rows`, whose `version` counts from 0, and then commit each version in turn."""
+        first = self.next_version()
+        blank = Manifest(first - 1, None, StructType().jsonValue(), [[] for _ in range(table_parts(self.spark))])
+        base = self.log.read(first - 1) if first and not afresh else blank
+        version = F.col("version").cast("long") + first
+        rows, whole = rows.withColumns({"version": version, "_written": version, "part": self._part(base)}), set()
+        if max(map(len, base.folders)) + len(labels) > self.snapshot_every:
+            rows = stage(rows, "changes", self.options)
+            if whole := self._due_snapshots(base, rows.select("version", "part").distinct().collect()):
+                rows = rows.unionByName(self._carried_over(base, rows, whole), allowMissingColumns=True)
+
+        folder = new_folder(self.spark, f"{self.folder}/data", str(first))
+        writer = rows.hint("rebalance", "version", "part").write.options(**self.options)
+        writer.parquet(folder, mode="append", partitionBy=["version", "part"])
+
+        columns = {column.name: column for column in [*StructType.fromJson(base.schema), *rows.schema]}
+        schema = StructType([column for name, column in columns.items() if name not in ("version", "part")])
+        folders, written = list(base.folders), defaultdict(dict)
+        for at, part, name in self._part_folders(folder):
+            written[at][part] = name
+        for at, label in enumerate(labels, first):
+            for part, name in written[at].items():
+                folders[part] = [name] if (at, part) in whole else [*folders[part], name]
+            self.log.commit(Manifest(at, label, schema.jsonValue(), folders))
+
+    def _due_snapshots(self, base: Manifest, touched: Iterable[tuple[int, int]]) -> set[tuple[int, int]]:
+        """Which of the touched (version, part) are written whole: in each version a few, with the most folders."""
+        lengths, by_version, whole = list(map(len, base.folders)), defaultdict(list), set()
+        for version, part in sorted(touched):
+            by_version[version].append(part)
+        for version, parts in by_version.items():
+            longest = sorted(parts, key=lambda part: -lengths[part])[: math.ceil(len(lengths) / self.snapshot_every)]
+            whole |= {(version, part) for part in longest if lengths[part] >= self.snapshot_every}
+            for part in parts:
+                lengths[part] = 1 if (version, part) in whole else lengths[part] + 1
+        return whole
+
+    def _carried_over(self, base: Manifest, changes: DataFrame, whole: set[tuple[int, int]]) -> DataFrame:
+        """For each (version, part) that is written `whole`, the earlier rows that are still current in it."""
+        parts = {part for _, part in whole}
+        rows = changes.where(F.col("part").isin(parts)).drop("version", "part")
+        rows = rows.unionByName(self._stored(base, parts), allowMissingColumns=True)
+        replaced = F.lead("_written").over(Window.partitionBy(*self.keys).orderBy("_written"))
+        rows = rows.withColumns({"part": self._part(base), "_replaced": replaced}).where("NOT _removed")
+        snapshots = rows.join(small_frame(self.spark, whole, "version long, part long"), "part")
+        return snapshots.where("_written < version AND (_replaced <= version) IS NOT TRUE").drop("_replaced")
+
+    def _part(self, manifest: Manifest) -> Column:
         texts = (F.col(name).cast("string") for name in self.spread_by or self.keys)
-        return F.pmod(F.xxhash64(*texts), F.lit(parts or self._snapshot()[1]))
-
-    def _parts_of(self, rows: DataFrame) -> set[int]:
-        return {part for (part,) in rows.select(self._part()).distinct().collect()}
-
-    def _live_folders(self) -> dict[int, list[str]]:
-        """For each part, its committed folders from the last whole one on."""
-        versions, live = range(self._snapshot()[0], self.next_version()), {}
-        folders = matching_paths(self.spark, f"{self.folder}/version=*/part=*/whole=*")
-        found = (re.fullmatch(r".*/version=(\d+)/part=(\d+)/whole=(\w+)", folder) for folder in folders)
-        for version, part, whole, folder in sorted((int(at[1]), int(at[2]), at[3], at[0]) for at in found):
-            if version in versions:
-                live[part] = [folder] if whole == "true" else [*live.get(part, ()), folder]
-        return live
-
-    def _newest(self, parts: list[list[str]]) -> DataFrame:
-        """The newest row of each key in some parts' folders, marks of removal included."""
-        nothing = self.spark.read.parquet(f"{self.folder}/_columns/{self._snapshot()[0]}")
-        if not parts:
-            return nothing
-        reader = self.spark.read.schema(nothing.schema).option("basePath", self.folder)
-        rows = reader.parquet(*(folder for folders in parts for folder in folders))
-        if any(len(folders) > 1 for folders in parts):
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.select(*nothing.columns)
+        return F.pmod(F.xxhash64(*texts), F.lit(len(manifest.folders)))
+
+    def _part_folders(self, pattern: str) -> list[tuple[int, int, str]]:
+        """The version, part and relative path of what some updates wrote."""
+        found = map(_PART_FOLDER.search, matching_paths(self.spark, f"{pattern}/version=*/part=*"))
+        return sorted((int(match[1]), int(match[2]), match[0]) for match in found)
+
+    def _stored(self, manifest: Manifest, parts: Iterable[int]) -> DataFrame:
+        """All rows in the live folders of some parts, with replaced ones and marks of removal."""
+        schema = StructType.fromJson(manifest.schema)
+        return self.spark.read.schema(schema).parquet(
+            *(f"{self.folder}/{name}" for part in parts for name in manifest.folders[part])
+        )

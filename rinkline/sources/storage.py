@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,15 @@ from pyspark.sql.types import StructType
 
 # Spark's default limit for the buckets of a table.
 MAX_TABLE_BUCKETS = 100_000
+# Parquet options for rows that hold large arrays, which a reader decodes a whole row group at a time.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+
+# The folders and files that this process created. The library never deletes anything else.
+_made_here: set[str] = set()
 
 
 def _file_system(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,15 +35,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder that did not exist before."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    system, location = _file_system(spark, folder)
+    system.mkdirs(location)
+    _made_here.add(folder)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that lasts until the application ends."""
-    folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = new_folder(spark, checkpoint_root(spark), label)
     system, location = _file_system(spark, folder)
-    system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
 
 
+def release(spark: SparkSession, path: str) -> bool:
+    """Delete `path` if this process made it or a folder above it, and tell whether it did. Anything else stays."""
+    names = path.split("/")
+    own = (depth for depth in range(1, len(names) + 1) if "/".join(names[:depth]) in _made_here)
+    if not any(".." not in names[depth:] for depth in own):
+        return False
+    system, location = _file_system(spark, path)
+    system.delete(location, True)
+    _made_here.discard(path)
+    return True
+
+
 def stage(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor, and read them from there."""
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
@@ -71,6 +97,32 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. A file that is already there is an error."""
+    system, location = _file_system(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as file:
+        file.write(bytearray(text.encode()))
+    if not system.rename(draft, location):
+        raise FileExistsError(path)
+    _made_here.add(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _file_system(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _file_system(spark, path)
+    return system.exists(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     system, location = _file_system(spark, pattern)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rinkline.session import stream_versions
 from rinkline.sources.keyed_table import KeyedTable
 
 
@@ -27,7 +28,7 @@ def keep_current(
     """Upsert `changes(prepare(batch))` for every micro-batch. The prepared rows are computed only once.
 
     Batch n becomes version n of the table. After a stop, a batch that was stored but not yet acknowledged is
-    therefore recognized and not applied twice.
+    therefore recognized and not applied twice. Old versions expire as new ones come.
     """
 
     def write(batch: DataFrame, number: int) -> None:
@@ -36,6 +37,7 @@ def keep_current(
             batch = prepare(batch).persist()
             table.upsert(changes(batch))
             batch.unpersist()
+            table.expire(stream_versions(table.spark))
         elif number == expected - 1:
             # Stateful operators commit their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()

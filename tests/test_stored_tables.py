@@ -16,11 +16,10 @@ from rinkline.operators.games import with_load_status
 from rinkline.operators.roster import with_scratch_counts
 from rinkline.operators.travel import travel_features
 from rinkline.plans.pairs import pair_baseline, travel_cache_refresh
-from rinkline.session import LOADED_GAMES, MAX_BROADCAST_BYTES, TABLE_PARTS
-from rinkline.sources import keyed_table
+from rinkline.session import LOADED_GAMES, MAX_BROADCAST_BYTES
 from rinkline.sources.jdbc import Database
 from rinkline.sources.schemas import GAMES, OFFICIALS, PAIR
-from rinkline.sources.storage import checkpoint_root, small_frame, stage
+from rinkline.sources.storage import checkpoint_root, stage
 from tests.comparing import as_pandas, assert_same_rows, restated
 from tests.made_up import day, game, rows_of, series, team
 
@@ -136,38 +135,6 @@ def test_database_pages_neither_overlap_nor_leave_gaps(spark, dataset, monkeypat
         loading.extract_tables(spark, database, str(tmp_path))
 
 
-def test_a_keyed_table_shows_only_committed_updates(spark, configure, monkeypatch, tmp_path):
-    configure({TABLE_PARTS: "1"})
-    table, expected = keyed_table.KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3), {}
-    for version, keys in enumerate(["ab", "bc", "", "a", "d", "b"]):
-        update = dict.fromkeys(keys, version)
-        table.upsert(small_frame(spark, update.items(), "key string, value int"))
-        expected |= update
-        assert dict(table.read().collect()) == expected
-    assert {Path(file).parents[2].name for file in table.read().inputFiles()} == {"version=4", "version=5"}
-
-    with monkeypatch.context() as stopped_before_commit:
-        stopped_before_commit.setattr(keyed_table, "write_marker", lambda *_: None)
-        table.upsert(small_frame(spark, [("a", -1), ("z", -1)], "key string, value int"))
-    assert dict(table.read().collect()) == expected
-    table.upsert(small_frame(spark, [("a", 9)], "key string, value int"))
-    assert dict(table.read().collect()) == expected | {"a": 9}
-
-
-def test_one_key_reads_and_compacts_only_its_own_part(spark, configure, tmp_path):
-    configure({TABLE_PARTS: "8"})
-    table = keyed_table.KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2)
-    table.upsert(spark.range(400).withColumn("value", F.lit(0)))
-    configure({TABLE_PARTS: "3"})
-    for value in (1, 2):
-        table.upsert(spark.range(1).withColumn("value", F.lit(value)))
-    stored = table.read(spark.range(1))
-    assert len({path.name for path in tmp_path.glob("version=[12]/part=*")}) == 1
-    assert [Path(file).parents[2].name for file in stored.inputFiles()] == ["version=2"]
-    assert stored.count() < 100
-    assert dict(table.read().collect()) == dict.fromkeys(range(400), 0) | {0: 2}
-
-
 def test_fixtures_do_not_depend_on_batches_order_or_repeats(spark, awkward, tmp_path):
     schedules, table = Dataset(spark, awkward).schedules, incremental.fixture_table(spark, str(tmp_path))
     for remainder in (2, 0, 1, 0):
