@@ -1,8 +1,9 @@
 """The cleaned views of an input folder that jobs start from."""
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +11,29 @@ from pyspark.sql import functions as F
 from rinkline.operators.climate import temperature_normals
 from rinkline.operators.games import known_games, played_games, with_base_columns, with_load_status, with_other_columns
 from rinkline.operators.skew import lookup
-from rinkline.session import climate_end_year, loaded_games
+from rinkline.session import climate_end_year, loaded_documents, loaded_games
 from rinkline.sources.documents import read_game_documents, read_odds, read_schedules
 from rinkline.sources.schemas import GAMES
 from rinkline.sources.tables import Tables
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Dataset(Tables):
     """Input tables and their cleaned views. Games stay lazy; documents are parsed once, on first use."""
 
     first_date: dt.date | None = None
+    results_before: dt.date | None = None
 
     def from_date(self, first_date: dt.date) -> "Dataset":
         """The same tables without the schedules and odds of earlier dates, which are then not even parsed."""
         return replace(self, first_date=first_date)
 
+    def as_of(self, date: dt.date) -> "Dataset":
+        """The same tables as they were before a date: no game from then on counts as played."""
+        return replace(self, results_before=date)
+
     @cached_property
     def teams(self) -> DataFrame:
         """The listed teams, with their league, home venue and location."""
@@ -56,7 +64,8 @@ class Dataset(Tables):
     @cached_property
     def played(self) -> DataFrame:
         """Known games that have a date and a result."""
-        return played_games(self.known)
+        played = played_games(self.known)
+        return played.where(F.col("game_date") < self.results_before) if self.results_before else played
 
     def with_all_columns(self, narrow: DataFrame) -> DataFrame:
         """Complete a few columns of known games with all their others, from checked files, and the base columns."""
@@ -72,22 +81,28 @@ class Dataset(Tables):
     @cached_property
     def schedules(self) -> DataFrame:
         """Readable schedule documents."""
-        return read_schedules(self._dated("schedule_docs", "schedule_date"))
+        return self._documents("schedule_docs", read_schedules, partial(self._dated, "schedule_date"))
 
     @cached_property
     def game_documents(self) -> DataFrame:
         """Readable pre-game documents."""
-        return read_game_documents(self.read("game_docs"))
+        return self._documents("game_docs", read_game_documents, lambda rows: rows)
 
     @cached_property
     def odds(self) -> DataFrame:
         """Successful, readable odds responses."""
-        return read_odds(self._dated("odds_docs", "odds_date"))
+        return self._documents("odds_docs", read_odds, partial(self._dated, "odds_date"))
 
     def documents_of(self, games: DataFrame) -> DataFrame:
         """The readable pre-game documents of some games. No others are parsed."""
-        wanted = games.select("game_id").distinct()
-        return read_game_documents(lookup(self.read("game_docs"), wanted, ["game_id"], "left_semi"))
+        wanted = partial(lookup, table=games.select("game_id").distinct(), keys=["game_id"], how="left_semi")
+        return self._documents("game_docs", read_game_documents, wanted)
+
+    def _documents(self, name: str, parse: Step, choose: Step) -> DataFrame:
+        """Chosen documents: from the typed tables if they have been loaded, and else parsed after the choice."""
+        if stored := loaded_documents(self.spark):
+            return choose(self.spark.read.parquet(f"{stored}/{name}").drop("items"))
+        return parse(choose(self.read(name)))
 
-    def _dated(self, name: str, date: str) -> DataFrame:
-        return self.read(name).where(F.col(date) >= self.first_date) if self.first_date else self.read(name)
+    def _dated(self, date: str, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(date) >= self.first_date) if self.first_date else rows

@@ -34,29 +34,57 @@ ODDS = """array<struct<home_team: variant, away_team: variant, bookmakers: array
 
 def read_schedules(documents: DataFrame) -> DataFrame:
     """Readable schedule documents, each with its array of `games`."""
-    parsed = _parsed(documents).withColumn("body", shaped(F.col("body"), SCHEDULE))
-    return _readable(parsed, "schedule", F.isnotnull("body"), games=F.transform("body.games", _schedule_entry))
+    return _readable(judge_schedules(documents), "schedule")
 
 
 def read_odds(documents: DataFrame) -> DataFrame:
     """Successful, readable odds responses, each with its array of `events` and their total-goals `quotes`."""
-    parsed = _parsed(documents).withColumn("body", F.when(F.col("http_status") == 200, shaped(F.col("body"), ODDS)))
-    return _readable(parsed, "odds", F.isnotnull("body"), events=F.transform("body", _odds_event))
+    return _readable(judge_odds(documents), "odds")
 
 
 def read_game_documents(documents: DataFrame) -> DataFrame:
     """Readable game documents. Of the columns `landing`, `right_rail` and `play_by_play`, a row fills its own kind."""
+    return _readable(judge_game_documents(documents), "game")
+
+
+def judge_schedules(documents: DataFrame) -> DataFrame:
+    """Every schedule document with its `games`, its `verdict`, and the number of those games as `items`."""
+    rows = _parsed(documents).withColumn("parsed", shaped(F.col("parsed"), SCHEDULE))
+    fields = {"games": F.transform("parsed.games", _schedule_entry), "items": _count("parsed.games")}
+    return rows.withColumns({**fields, "verdict": F.expr("nvl2(parsed, 'ok', 'unreadable')")}).drop("parsed")
+
+
+def judge_odds(documents: DataFrame) -> DataFrame:
+    """Every odds response with its `events`, its `verdict`, and the number of its quotes as `items`."""
+    rows = _parsed(documents).withColumn("parsed", F.when(F.col("http_status") == 200, shaped(F.col("parsed"), ODDS)))
+    verdict = F.expr("if(http_status = 200, nvl2(parsed, 'ok', 'unreadable'), 'failed')")
+    rows = rows.withColumns({"events": F.transform("parsed", _odds_event), "verdict": verdict})
+    return rows.withColumn("items", _count(F.flatten(F.array_compact("events.quotes")))).drop("parsed")
+
+
+def judge_game_documents(documents: DataFrame) -> DataFrame:
+    """Every game document with the column of its kind, its `verdict`, and its number of teams or people as `items`."""
     kinds = {
         "landing": (LANDING, _landing),
         "right_rail": (RIGHT_RAIL, _right_rail),
         "play_by_play": (PLAY_BY_PLAY, _play_by_play),
     }
-    bodies = {
-        kind: F.when(F.col("doc_kind") == kind, shaped(F.col("body"), schema)) for kind, (schema, _) in kinds.items()
-    }
-    fields = {kind: F.when(F.isnotnull(kind), extract(F.col(kind))) for kind, (_, extract) in kinds.items()}
-    readable = F.expr(" OR ".join(f"{kind} IS NOT NULL" for kind in kinds))
-    return _readable(_parsed(documents).withColumns(bodies), "game", readable, **fields)
+    kind = F.col("doc_kind")
+    bodies = {name: F.when(kind == name, shaped(F.col("parsed"), schema)) for name, (schema, _) in kinds.items()}
+    fields = {name: F.when(F.isnotnull(name), extract(F.col(name))) for name, (_, extract) in kinds.items()}
+    readable = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in kinds))
+    verdict = F.when(readable, "ok").when(kind.isin(*kinds), "unreadable").otherwise("unknown_kind")
+    teams = F.array_compact(F.array(*(text(F.col(f"landing.{side}Team.abbrev")) for side in SIDES)))
+    lists = (teams, *(f"right_rail.gameInfo.{side}Team.scratches" for side in SIDES), "play_by_play.rosterSpots")
+    rows = _parsed(documents).withColumns(bodies)
+    return rows.withColumns({**fields, "verdict": verdict, "items": sum(map(_count, lists))}).drop("parsed")
+
+
+JUDGES = {"schedule_docs": judge_schedules, "game_docs": judge_game_documents, "odds_docs": judge_odds}
+
+
+def _count(elements: Column | str) -> Column:
+    return F.zeroifnull(F.array_size(elements))
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
@@ -64,7 +92,7 @@ def _parsed(documents: DataFrame) -> DataFrame:
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if not documents.isStreaming:
         documents = _spread(documents)
-    return documents.withColumn("body", parse_document(F.col("body")))
+    return documents.withColumn("parsed", parse_document(F.col("body")))
 
 
 def _spread(documents: DataFrame) -> DataFrame:
@@ -74,9 +102,9 @@ def _spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores, "doc_id") if is_narrow else documents
 
 
-def _readable(parsed: DataFrame, label: str, readable: Column, **fields: Column) -> DataFrame:
+def _readable(judged: DataFrame, label: str) -> DataFrame:
     """Keep the readable documents and report the rest: in the log, or in a stream's progress metrics."""
-    rows = parsed.withColumns({**fields, "readable": readable}).drop("body")
+    rows = judged.withColumn("readable", F.col("verdict") == "ok").drop("body", "verdict", "items")
     skipped = F.count_if(~F.col("readable")).alias("skipped")
     if rows.isStreaming:
         return rows.observe(f"{label}_documents", skipped).where("readable").drop("readable")
