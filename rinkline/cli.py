@@ -11,14 +11,19 @@ from pyspark.sql import SparkSession
 from rinkline.dataset import Dataset
 from rinkline.jobs import incremental
 from rinkline.jobs.forecasting import ForecastRun
+from rinkline.jobs.lines import LineTable
 from rinkline.jobs.loading import extract_tables
 from rinkline.jobs.matchday import run_matchdays
+from rinkline.jobs.model_store import ModelStore
+from rinkline.jobs.raw_documents import load_responses
 from rinkline.models.recipes import MODES, Training
 from rinkline.operators.next_match import beside_last_meeting
 from rinkline.operators.requests import parse_requests
 from rinkline.plans.catalog import QUERIES
 from rinkline.session import build_session
 from rinkline.sources.jdbc import Database
+from rinkline.sources.keyed_table import KeyedTable
+from rinkline.sources.responses import LINES, RECORDS
 from rinkline.sources.storage import small_frame, write_table
 from rinkline.streaming.ingest import GameIngest
 from rinkline.streaming.live_tables import LIVE_TABLES
@@ -52,6 +57,17 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     extract_tables(spark, database, options.output, **dict(options.table)).show(200, truncate=False)
 
 
+def _responses(spark: SparkSession, options: argparse.Namespace) -> None:
+    loaded = load_responses(spark, dict(options.table), options.output, RECORDS if options.multiline else LINES)
+    loaded.groupBy("source_table", "verdict").count().orderBy("source_table", "verdict").show()
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    data, training = Dataset(spark, options.input), Training(options.mode, dict(options.model))
+    requests, store = parse_requests(data.read("forecast_requests")), ModelStore(spark, options.store)
+    ForecastRun(data, requests, training, store=store).refresh_store()
+
+
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     training = Training(options.mode, dict(options.model))
     typed = small_frame(
@@ -59,7 +75,8 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
         [(1, options.home, options.away, options.date)],
         "request_id bigint, home_input string, away_input string, date_input string",
     )
-    run = ForecastRun(Dataset(spark, options.input), parse_requests(typed), training, dict(options.set))
+    store = ModelStore(spark, options.store) if options.store else None
+    run = ForecastRun(Dataset(spark, options.input), parse_requests(typed), training, dict(options.set), store)
     if (status := run.checked.first().status) != "ok":
         raise SystemExit(f"This match cannot be forecast: {status}.")
     run.answers().drop("request_id", "team_a", "team_b", "is_best").show(vertical=True, truncate=False)
@@ -79,10 +96,19 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         incremental.upsert_fixtures(incremental.fixture_table(spark, options.output), data.schedules)
     elif options.name == "team_form":
         incremental.merge_form(incremental.form_table(spark, options.output), data.played)
+    elif options.name == "lines":
+        LineTable(spark, options.output).commit(data.read("odds_docs"))
     else:
         incremental.TravelCache(spark, options.output).refresh(data.played, data.teams)
 
 
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = KeyedTable(spark, options.table, keys=())
+    table.expire(options.keep)
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAMS[options.name](Dataset(spark, options.input), options.output).start(options.interval).awaitTermination()
 
@@ -118,11 +144,18 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--table", metavar="NAME=SOURCE_NAME", help="add or rename a table", **assignments)
     extract.add_argument("--connections", type=int, default=8)
 
+    responses = command("responses", _responses, "load saved JSON responses into typed tables", "output")
+    responses.add_argument("--table", metavar="NAME=FOLDER", help="a document table and its files", **assignments)
+    responses.add_argument("--multiline", action="store_true", help="records end in a line break and U+001E")
+
     forecast = command("forecast", _forecast, "forecast one match", "input")
     for name in ("home", "away", "date"):
         forecast.add_argument(name)
-    forecast.add_argument("--mode", choices=MODES, default="chosen")
-    forecast.add_argument("--model", metavar="TIER=MODEL", help="choose a tier's model", **assignments)
+    train = command("train", _train, "store the models of the requested pairs that have changed", "input", "store")
+    for fitting in (forecast, train):
+        fitting.add_argument("--mode", choices=MODES, default="chosen")
+        fitting.add_argument("--model", metavar="TIER=MODEL", help="choose a tier's model", **assignments)
+    forecast.add_argument("--store", metavar="FOLDER", help="use the models stored there, and fit nothing")
     forecast.add_argument("--set", metavar="INPUT=VALUE", help="override a model input", **assignments)
     forecast.add_argument("--explain", action="store_true", help="also show inputs, their importance and the report")
 
@@ -132,7 +165,10 @@ def _parser() -> argparse.ArgumentParser:
     matchday.add_argument("--rerun", type=_iso_date, action="append", default=[], help="redo a finished date")
 
     merge = command("merge", _merge, "bring a stored table up to date with the input", "input", "output")
-    merge.add_argument("name", choices=("fixtures", "team_form", "travel"))
+    merge.add_argument("name", choices=("fixtures", "team_form", "lines", "travel"))
+
+    expire = command("expire", _expire, "retire a table's old versions, and list the folders that can go", "table")
+    expire.add_argument("--keep", type=int, required=True, help="how many versions stay readable")
 
     stream = command("stream", _stream, "keep a table current while files arrive", "input", "output")
     stream.add_argument("name", choices=STREAMS)

@@ -30,3 +30,14 @@ def fold_edges(games: int) -> list[int]:
     """Expanding folds over `games` games: fold j fits on the games before edge j and checks up to edge j + 1."""
     check_games = games // (FOLDS + 1)
     return [games - remaining * check_games for remaining in range(FOLDS, -1, -1)]
+
+
+def fold_ends(games: Column) -> Column:
+    """`fold_edges` as an array column. With too few games for all folds there are fewer, of one game each."""
+    check_games = F.greatest(F.floor(games / (FOLDS + 1)), F.lit(1))
+    return F.filter(F.sequence(games - FOLDS * check_games, games, check_games), lambda edge: edge > 0)
+
+
+def games_before_fold(games: Column, position: Column) -> Column:
+    """How many of `games` the fold that checks `position` fits on: all for a later game, and null in no fold."""
+    return F.array_max(F.filter(fold_ends(games), lambda edge: edge < position))

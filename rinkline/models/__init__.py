@@ -1,4 +1,12 @@
 """Models of total goals: league-wide ones, and one per pair of teams."""
 
+from rinkline.sources.schemas import PAIR
+
 TARGET = "total_goals"
 SEED = 42
+# A pair's model learns from its first `fit_games` games: those of a fold, all training games, or all games.
+FIT = (*PAIR, "fit_games")
+# A number that deviates less than this over the games of a fit is constant.
+LEAST_DEVIATION = 1e-6
+# The code of a text that the games of a fit do not have.
+UNSEEN = -1

@@ -20,6 +20,9 @@ from rinkline.sources.schemas import PAIR
 ALPHAS = (0.01, 0.1, 1.0)
 L1_RATIOS = (0.3, 0.5, 0.7)
 
+# The shares of a Newton step that are tried, beginning with none of it.
+_STEPS = np.append(0, 0.5 ** np.arange(30))[:, None]
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -58,26 +61,33 @@ def ridge(moments: Moments, penalty: float = 1.0) -> LinearModel:
     return LinearModel(moments, np.linalg.solve(covariance + damping, with_target[..., None])[..., 0])
 
 
-def elastic_net(moments: Moments, alpha: float = 0.1, l1_ratio: float = 0.5, tolerance: float = 1e-12) -> LinearModel:
-    """Minimize half the mean squared error plus a mix of absolute and squared weights.
+def elastic_net(moments: Moments, alpha: float = 0.1, l1_ratio: float = 0.5) -> LinearModel:
+    """Minimize half the mean squared error plus a mix of absolute and squared weights."""
+    return LinearModel(moments, penalized_weights(*moments.standardized(), alpha * l1_ratio, alpha * (1 - l1_ratio)))
+
 
-    Uses accelerated proximal gradient steps (Beck and Teboulle, 2009), restarted whenever they overshoot.
+def penalized_weights(covariance: np.ndarray, with_target: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    """Minimize half the mean squared error plus `l1` times the absolute and `l2` times half the squared weights.
+
+    The dual problem is smooth and piecewise quadratic, so Newton's method ends at the exact minimum once it has found
+    the signs of the weights (Li, Sun and Toh, 2018). Collinear inputs do not slow it down.
     """
-    covariance, with_target = moments.standardized()
-    curvature = covariance + alpha * (1 - l1_ratio) * np.eye(len(covariance))
-    step = 1 / max(np.linalg.norm(curvature), 1.0)
-    shrinkage = step * alpha * l1_ratio
-    weights = ahead = np.zeros(len(covariance))
-    streak = 0
-    for _ in range(100_000):
-        moved = ahead - step * (curvature @ ahead - with_target)
-        updated = moved - np.maximum(np.minimum(moved, shrinkage), -shrinkage)
-        pull, change, weights = updated - ahead, updated - weights, updated
-        if pull @ pull < (tolerance * step) ** 2:
-            break
-        streak = streak + 1 if pull @ change > 0 else 0
-        ahead = weights + streak / (streak + 3) * change
-    return LinearModel(moments, weights)
+    if l2 <= 0:
+        raise ValueError("The squared weights need a positive penalty.")
+    if not l1:
+        return np.linalg.solve(covariance + l2 * np.eye(len(covariance)), with_target)
+    point, pull = np.zeros(len(covariance)), with_target
+    while True:
+        signs, weights = np.sign(pull) * (np.abs(pull) > l1), np.zeros(len(point))
+        (active,) = signs.nonzero()
+        rows = covariance[active]
+        weights[active] = np.linalg.solve(rows[:, active] + l2 * np.eye(len(rows)), (with_target - l1 * signs)[active])
+        new_pull = with_target - weights[active] @ rows
+        pulls, points = pull + _STEPS * (new_pull - pull), point + _STEPS * (weights - point)
+        dual = np.vecdot(points, with_target - pulls) + np.square(np.maximum(np.abs(pulls) - l1, 0)).sum(axis=1) / l2
+        if (np.sign(new_pull) * (np.abs(new_pull) > l1) == signs).all() or not dual.min() < dual[0]:
+            return weights
+        point, pull = points[dual.argmin()], pulls[dual.argmin()]
 
 
 @dataclass(frozen=True)

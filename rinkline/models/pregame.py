@@ -5,8 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.functions.numeric import nearest_integer
-from rinkline.models import TARGET
-from rinkline.models.learners import LEAST_DEVIATION
+from rinkline.models import LEAST_DEVIATION, TARGET
 from rinkline.models.moments import moments_of
 from rinkline.operators.feature_tables import PREGAME_NUMBERS
 

@@ -1,14 +1,19 @@
 """Models that each pair learns from its own meetings, and the forecasts for requested matches."""
 
+import datetime as dt
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkline.dataset import Dataset
 from rinkline.functions.sides import both
 from rinkline.jobs.forecasting import ForecastRun
 from rinkline.jobs.matchday import run_matchdays
+from rinkline.jobs.model_store import ModelStore
+from rinkline.jobs.pair_studies import boost_histograms, search_linear_models
 from rinkline.jobs.tables import pair_features
 from rinkline.models import splits
 from rinkline.models.arma import arma_forecasts
@@ -19,7 +24,9 @@ from rinkline.models.recipes import Training
 from rinkline.operators.next_match import INPUTS, beside_last_meeting, input_cells, model_history, without_own_result
 from rinkline.operators.picks import PICK_COLUMNS
 from rinkline.operators.requests import parse_requests
+from rinkline.operators.skew import lookup
 from rinkline.plans import output_folder
+from rinkline.session import side_by_side
 from rinkline.sources.schemas import COACHES, OFFICIALS, PAIR, PLAY_COUNTS
 from rinkline.sources.storage import stage, write_table
 
@@ -69,6 +76,16 @@ def pair_ridge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_ridge_predictions(Dataset(spark, data_dir).played, PLAY_COUNTS)
 
 
+def pair_linear_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The error of each pair's linear settings in each of its folds. Encodings and the best models are stored."""
+    return search_linear_models(_all_histories(spark, data_dir), output_folder(spark, output_dir))
+
+
+def pair_histogram_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All games of the pairs with 30 or more, as predicted by histogram gradient boosting of their training games."""
+    return boost_histograms(_all_histories(spark, data_dir), output_folder(spark, output_dir))
+
+
 def pair_knn_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's test games as predicted by its seven most similar training games."""
     return pair_neighbour_predictions(Dataset(spark, data_dir).played, PLAY_COUNTS)
@@ -130,6 +147,29 @@ def pair_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).models.input_importance()
 
 
+def pair_model_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_before: str = "2026-01-01"
+) -> DataFrame:
+    """Store the models of the earlier games, refit the pairs that have changed since, and serve every request."""
+    folder = output_folder(spark, output_dir)
+    store = ModelStore(spark, folder)
+    run = replace(_run(spark, data_dir), store=store)
+    earlier = replace(run, data=run.data.as_of(dt.date.fromisoformat(first_run_before)))
+    side_by_side(spark, earlier.refresh_store, lambda: run.upcoming)
+    changes = run.refresh_store().drop("n").join(store.summaries().select(*PAIR, "fitted_run"), list(PAIR))
+
+    served = run.per_request(lookup(run.forecasts, changes, PAIR))
+    side_by_side(
+        spark,
+        lambda: write_table(run.chart(), folder, "model_chart"),
+        lambda: write_table(run.models.input_importance(), folder, "input_importance"),
+    )
+    fitted_run = F.expr("if(action = 'none', NULL, fitted_run) AS fitted_run")
+    return served.select(
+        "request_id", *PAIR, "previous_n", "n", "action", fitted_run, "model", "forecast", *_ERRORS, *PICK_COLUMNS
+    )
+
+
 def matchday_run(
     spark: SparkSession,
     data_dir: str,

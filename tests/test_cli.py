@@ -2,6 +2,7 @@ import pytest
 
 from rinkline.cli import main
 from rinkline.jobs.incremental import fixture_table
+from rinkline.jobs.lines import LineTable
 from rinkline.plans.catalog import QUERIES
 from rinkline.streaming.live_tables import ScratchCounts
 from tests.made_up import awkward_league, rows_of, series
@@ -37,3 +38,17 @@ def test_one_match_is_forecast_without_any_documents(dataset, capsys):
     assert "extra_trees" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no_history"):
         main(["forecast", "A", "C", "2026-03-01", "--input", folder])
+
+
+def test_responses_are_loaded_and_counted(spark, capsys, tmp_path):
+    # The response is made up for the test.
+    fetch = '"doc_id": 1, "game_id": "7", "doc_kind": "landing", "fetched_at": "2026-01-05T03:00:00Z"'
+    (tmp_path / "saved.json").write_text(f'{{{fetch}, "body": <html>}}')
+    main(["responses", "--table", f"game_docs={tmp_path}/saved.json", "--output", str(tmp_path / "loaded")])
+    assert "unreadable" in capsys.readouterr().out
+
+
+def test_lines_are_merged_and_their_old_versions_expire(spark, awkward, capsys, tmp_path):
+    main(["merge", "lines", "--input", awkward, "--output", str(tmp_path)])
+    main(["expire", "--table", str(tmp_path / "lines"), "--keep", "2"])
+    assert (len(LineTable(spark, str(tmp_path)).versions()), capsys.readouterr().out) == (2, "")

@@ -1,25 +1,28 @@
 """League-wide models against brute-force versions, and by their accuracy on held-out games."""
 
-from pathlib import Path
+import gc
+import weakref
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from rinkline.dataset import Dataset
-from rinkline.jobs.training import LEAGUE_STACK, score_games, train_league_stack
+from rinkline.jobs.training import LEAGUE_STACK, score_games, score_with_stack, train_league_stack
 from rinkline.models import ensembles
 from rinkline.models.adaboost import AdaBoost
 from rinkline.models.encoding import CATEGORIES, SparseRidge
-from rinkline.models.learners import weighted_median
 from rinkline.models.splits import Timeline, league_split
+from rinkline.models.vectors import indexed_categories, with_features
 from rinkline.plans import feeds, league_models
 from rinkline.sources.schemas import PLAY_COUNTS
+from rinkline.sources.storage import small_frame
 from tests.comparing import as_pandas, assert_same_rows, restated
 from tests.made_up import game, series
-from tests.textbook import elastic_net, ridge_predictions, rmse, standardized, tree_predictions
+from tests.textbook import elastic_net, ridge_predictions, rmse, standardized, tree_predictions, weighted_median
 
 INPUTS = list(PLAY_COUNTS)
 
@@ -159,11 +162,10 @@ def test_categories_are_indexed_by_a_join(spark, awkward, played, exact_sparse_r
 @pytest.mark.parametrize(
     ("estimator", "share_of_baseline"),
     [
-        (lambda: ensembles.on_columns(PLAY_COUNTS, ensembles.random_forest()), 0.9),
         (lambda: ensembles.on_columns(PLAY_COUNTS, ensembles.boosted_trees(trees=20)), 0.9),
         (lambda: ensembles.on_columns(PLAY_COUNTS, AdaBoost(trees=20)), 0.95),
     ],
-    ids=["forest", "boosting", "adaboost"],
+    ids=["boosting", "adaboost"],
 )
 def test_ensembles_beat_the_mean_on_later_games(sample_split, estimator, share_of_baseline):
     train = as_pandas(sample_split.train).total_goals
@@ -177,7 +179,34 @@ def test_the_forest_is_stopped_by_its_leaves_and_adaboost_has_all_its_rounds(spa
     forest = ensembles.random_forest()
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (200, 30, 3)
     assert (AdaBoost().trees, AdaBoost().learning_rate, AdaBoost().depth) == (200, 0.05, 3)
-    assert LEAGUE_STACK.folds == 5
+    forest, boosting, _ = (member.settings for member in LEAGUE_STACK.members)
+    assert forest == {"trees": 200, "input_share": "sqrt", "min_leaf": 3}
+    assert (boosting["trees"], boosting["depth"], boosting["learning_rate"]) == (200, 5, 0.05)
+
+
+def test_the_forest_beats_the_mean_though_the_driver_never_holds_it_whole(sample_split, monkeypatch):
+    alive, sizes = weakref.WeakSet(), []
+
+    def watched(forest, games, fit=RandomForestRegressor._fit):
+        gc.collect()
+        assert not alive
+        alive.add(model := fit(forest, games))
+        sizes.append(model.getNumTrees)
+        return model
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", watched)
+    train = as_pandas(sample_split.train).total_goals
+    scored = as_pandas(ensembles.forest_predictions(sample_split, PLAY_COUNTS))
+    assert (sizes, len(scored)) == ([50] * 4, sample_split.timeline.size - len(train))
+    assert scored.prediction.between(train.min(), train.max()).all()
+    assert rmse(scored.prediction, scored.total_goals) < 0.9 * rmse(train.mean(), scored.total_goals)
+
+
+def test_sparse_vectors_are_built_in_the_layout_that_spark_ml_reads(spark):
+    rows = [("a", [1.5, 0.0], ["y", "x"]), ("b", [0.0, 2.5], ["unseen", "y"])]
+    games = small_frame(spark, rows, "key string, numbers array<double>, categories array<string>")
+    vectors = with_features(games, "key", indexed_categories(games.where("key = 'a'"))).orderBy("key").collect()
+    assert [list(row.features.toArray()) for row in vectors] == [[1.5, 0, 1, 1], [0, 2.5, 0, 1]]
 
 
 def test_adaboost_equals_a_textbook_run(dataset):
@@ -194,7 +223,7 @@ def test_adaboost_equals_a_textbook_run(dataset):
         loss = np.average(errors / errors.max(), weights=weights)
         assert vote == pytest.approx(0.5 * np.log((1 - loss) / loss))
         weights *= (loss / (1 - loss)) ** (0.5 * (1 - errors / errors.max()))
-    assert list(rows.prediction) == pytest.approx(weighted_median(np.array(trees), np.array(boosted.votes)[:, None]))
+    assert list(rows.prediction) == pytest.approx(weighted_median(np.array(trees), boosted.votes))
 
 
 def test_adaboost_stops_at_a_perfect_tree(dataset):
@@ -206,21 +235,20 @@ def test_adaboost_stops_at_a_perfect_tree(dataset):
 
 def test_the_league_stack_is_accurate_and_saved(spark, dataset, tmp_path):
     data = dataset(games=[*series("A", "B", 150), game("odd", "2025-01-01", "C", "D", 1, 1, home_sog=None)])
-    stack = ensembles.Stack(LEAGUE_STACK.numbers, LEAGUE_STACK.categories, folds=2, forest_trees=5, boosting_trees=3)
-    scored = as_pandas(train_league_stack(data, str(tmp_path), stack))
+    scored = as_pandas(train_league_stack(data, str(tmp_path)))
     assert len(scored) == 31
     assert rmse(scored.prediction, scored.total_goals) < 0.6 * scored.total_goals.std()
 
-    inputs = spark.read.parquet(str(tmp_path / "stack_inputs")).collect()
-    row = spark.range(1).select(*(F.lit(30 if kind == "number" else "unseen").alias(name) for name, kind in inputs))
-    assert np.isfinite(PipelineModel.load(str(Path(tmp_path, "stack"))).transform(row).first().prediction)
+    inputs = spark.read.parquet(str(tmp_path / "stack" / "inputs")).first()
+    values = dict.fromkeys(inputs.numbers, F.lit(30)) | dict.fromkeys(["game_id", *inputs.texts], F.lit("unseen"))
+    assert inputs.games == 151
+    assert np.isfinite(score_with_stack(spark.range(1).withColumns(values), str(tmp_path)).first().prediction)
 
 
-def test_the_league_stack_copes_with_a_single_training_game(dataset):
-    games = dataset(games=series("A", "B", 1)).played
-    model = ensembles.Stack(PLAY_COUNTS, ["game_time"], forest_trees=2, boosting_trees=1).fit(games)
-    scored = model.transform(games).first()
-    assert scored.prediction == scored.total_goals
+def test_the_league_stack_copes_with_a_single_training_game(dataset, tmp_path):
+    games = [game("first", "2025-01-01", "A", "B", 4, 3), game("second", "2025-01-02", "A", "B", 0, 1)]
+    (scored,) = train_league_stack(dataset(games=games), str(tmp_path)).collect()
+    assert (scored.game_id, scored.prediction) == ("second", pytest.approx(7))
 
 
 def test_category_estimates_are_close(spark, awkward):

@@ -45,3 +45,52 @@ def tree_predictions(x, y, weights, depth: int, min_leaf: int = 1) -> np.ndarray
         for side in (best, ~best):
             predicted[side] = tree_predictions(x[side], y[side], weights[side], depth - 1, min_leaf)
     return predicted
+
+
+def weighted_median(predictions: np.ndarray, votes) -> list[float]:
+    """For each column, the lowest prediction that reaches half of the rows' votes."""
+    votes = np.asarray(votes)
+    return [min(x for x in column if votes[column <= x].sum() >= votes.sum() / 2) for column in predictions.T]
+
+
+def best_first_boosting(x, y, rounds: int, leaves: int, min_leaf: int, rate: float = 0.05) -> np.ndarray:
+    """What boosting predicts for its training rows, with trees that always take the best split of any leaf."""
+
+    def cuts(column: np.ndarray) -> np.ndarray:
+        values = np.unique(column)
+        return values if len(values) <= 255 else np.sort(column)[-(-np.arange(1, 255) * len(column) // 255) - 1]
+
+    def best_split(leaf: np.ndarray) -> tuple[float, np.ndarray]:
+        count, total, residuals = sides @ leaf, sides @ (leaf * (y - predicted)), (y - predicted)[leaf]
+        others, rest = len(residuals) - count, residuals.sum() - total
+        gain = total**2 / np.maximum(count, 1) + rest**2 / np.maximum(others, 1) - residuals.sum() ** 2 / len(residuals)
+        gain *= np.minimum(count, others) >= min_leaf
+        return gain.max(), sides[gain.argmax()] > 0
+
+    y = np.asarray(y, float)
+    sides = np.array([column <= cut for column in x.T for cut in cuts(column)], float)
+    predicted = np.full(len(y), y.mean())
+    for _ in range(rounds):
+        tree = [np.ones(len(y), bool)]
+        while len(tree) < leaves:
+            place, (gain, left) = max(enumerate(map(best_split, tree)), key=lambda found: found[1][0])
+            if gain <= 0:
+                break
+            tree[place : place + 1] = tree[place] & left, tree[place] & ~left
+        for leaf in tree:
+            predicted[leaf] += rate * (y - predicted)[leaf].mean()
+    return predicted
+
+
+def elastic_net_predictions(x, y, wanted, alpha: float, l1_ratio: float) -> np.ndarray:
+    """The elastic net with a free intercept, by alternating a ridge regression and shrinking (ADMM)."""
+    centred, y, pull = x - x.mean(axis=0), np.asarray(y, float), np.sqrt(alpha)
+    _, singular, basis = np.linalg.svd(centred / np.sqrt(len(x)), full_matrices=False)
+    with_target, (weights, excess) = centred.T @ y / len(x), np.zeros((2, x.shape[1]))
+    for _ in range(1500):
+        right = with_target + pull * (weights - excess)
+        excess += (right - (basis @ right * singular**2 / (singular**2 + pull)) @ basis) / pull
+        weights = np.sign(excess) * np.maximum(pull * abs(excess) - alpha * l1_ratio, 0)
+        weights /= pull + alpha * (1 - l1_ratio)
+        excess -= weights
+    return y.mean() + (wanted - x.mean(axis=0)) @ weights
