@@ -18,7 +18,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 import zstandard
 from pyspark import Broadcast
@@ -36,6 +35,7 @@ from rinkline.llm.batches import (
     text_rows,
     text_slices,
 )
+from rinkline.llm.patterns import PinnedPattern
 from rinkline.llm.vocabulary import Vocabulary, merge_word
 from rinkline.session import compute_partitions
 from rinkline.sources.storage import MAX_TABLE_BUCKETS, stage_bucketed
@@ -59,14 +59,15 @@ def encode(
 ) -> DataFrame:
     """`doc_id` and the token `ids` of every row's whole text. No string has a special meaning.
 
-    A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other. A task remembers
-    the distinct words of one bucket at a time, and there are four buckets for every shuffle partition.
+    A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other, and no rows give
+    no rows. A task remembers the distinct words of one bucket at a time; there are four for every shuffle partition.
 
     With `round_trip`, the ids are also decoded as by `decode`, without starting a second Python worker for each task.
     """
     spark = docs.sparkSession
     partitions = min(compute_partitions(spark), MAX_TABLE_BUCKETS)
-    explode = partial(_explode_blocks, vocabulary.pattern, block_bytes, 4 * partitions)
+    pattern = PinnedPattern(vocabulary.pattern, vocabulary.disputed)
+    explode = partial(_explode_blocks, pattern, block_bytes, 4 * partitions)
     blocks = text_rows(docs, id_column, text_column).mapInArrow(explode, BLOCK)
     # Storing the blocks fixes their numbers, even if tasks run again.
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
@@ -116,15 +117,14 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _explode_blocks(
-    pattern: str, block_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    pattern: PinnedPattern, block_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # Arrow's own allocator would keep a block's memory for as long as the worker lives.
     pa.set_memory_pool(pa.system_memory_pool())
-    split = partial(regex.compile(pattern).findall, concurrent=False)
     doc_ids, words, size = [], [], 0
     for batch in text_slices(batches, block_bytes // 64):
         doc_ids += batch["doc_id"].to_pylist()
-        words.append(pa.array([split(text) for text in batch["text"].to_pylist()], pa.list_(pa.string())))
+        words.append(pa.array([pattern.findall(text) for text in batch["text"].to_pylist()], pa.list_(pa.string())))
         size += batch.nbytes
         if size >= block_bytes:
             yield _block(doc_ids, words, n_buckets)

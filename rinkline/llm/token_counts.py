@@ -13,13 +13,13 @@ from itertools import groupby
 from operator import add, itemgetter
 
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.llm.batches import BATCH_BYTES, bound_batches, text_rows, valid_text
+from rinkline.llm.patterns import PinnedPattern
 from rinkline.llm.selecting import split_suspects
 from rinkline.llm.vocabulary import Vocabulary, merge_word
 from rinkline.operators.skew import salted_lookup
@@ -86,7 +86,7 @@ def build_trees(
 
     Returns `doc_id`, `text`, the tree as `char_sums` and `token_sums`, `n_tokens`, and `encoded_chars`, the amount of
     text that was encoded. A leaf has `leaf_chars` characters or a few more. A null text is empty and has no tokens.
-    Repeated rows and rows without an id are counted like any other.
+    A text of any length is counted whole, and so are repeated rows and rows without an id. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     return text_rows(docs, id_column, text_column).mapInArrow(partial(_build, shared, leaf_chars), TREE)
@@ -138,12 +138,13 @@ class _LeafCounter:
     """Cuts text into leaves and counts their tokens."""
 
     def __init__(self, vocabulary: Vocabulary, leaf_chars: int) -> None:
-        self.ranks, self.words = vocabulary.ranks, regex.compile(vocabulary.pattern)
-        self.runs = regex.compile(rf"(?s).{{{leaf_chars},}}?(?:{vocabulary.firm_boundary})(?=.{{{leaf_chars}}})|.+")
+        runs = rf"(?s).{{{leaf_chars},}}?(?:{vocabulary.firm_boundary})(?=.{{{leaf_chars}}})|.+"
+        self.words, self.runs = (PinnedPattern(pattern, vocabulary.disputed) for pattern in (vocabulary.pattern, runs))
+        self.ranks = vocabulary.ranks
         self.encoding = tiktoken.Encoding("", pat_str=vocabulary.pattern, mergeable_ranks=self.ranks, special_tokens={})
 
     def leaves(self, text: str) -> list[Leaf]:
-        return [(len(run), self._count(run)) for run in self.runs.findall(text, concurrent=False)]
+        return [(len(run), self._count(run)) for run in self.runs.findall(text)]
 
     def _count(self, run: str) -> int:
         if len(run) < LONG_LEAF:

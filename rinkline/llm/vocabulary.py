@@ -2,10 +2,11 @@
 
 import base64
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
 
 from rinkline.llm.files import open_file, qualified
+from rinkline.llm.patterns import disputed_characters
 
 # The pattern that splits a text into pre-tokens for GPT-2 and its relatives.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,6 +29,7 @@ class Vocabulary:
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
     firm_boundary: str = FIRM_BOUNDARY
+    disputed: dict[str, str] = field(default_factory=disputed_characters)
 
     def __post_init__(self) -> None:
         if len(self.ranks) > MAX_TOKENS or len(set(self.ranks.values())) < len(self.ranks):

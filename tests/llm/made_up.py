@@ -22,6 +22,7 @@ ODD_TEXTS = [
     "naïve café, Straße: ñ à 3.14159 ½ ٣٤",
     "日本語のテキスト、中文。 Русский текст 👩‍👩‍👧 e\u0301 \x00",
     "before <|endoftext|> after<|endoftext|>",
+    "recent letters \u088f's x\ua7ce \U000323b0'll and digits 1\U00011de0's",
     "x" * 3000,
 ]
 # Names that the operators use for columns of their own.
