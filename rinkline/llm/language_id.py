@@ -6,8 +6,7 @@ classifiers' margins by loss-weighted decoding (Escalera et al., 2010): a bit co
 how often it is right about that language.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,9 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkline.llm.batches import bound_batches, valid_text
+from rinkline.sources.storage import stage
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# More languages than a Hadamard code of this length can tell apart get random codewords of half as many bits.
+LONGEST_CODE = 256
+# Neither a task nor the driver holds the n-gram counts of more languages than this at a time.
+LANGUAGES_AT_ONCE = 64
 BUCKET_BITS = 16
 # For n-grams of one to four bytes: which bits of a four-byte window they use, and an odd factor that hashes them.
 GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
@@ -64,12 +67,14 @@ class LanguageModel:
 
 
 def codewords(n_languages: int) -> np.ndarray:
-    """A codeword per language; any two differ in at least half of the bits.
+    """A codeword per language; any two differ in half of the bits or more, or in about half if they are random.
 
-    Up to six languages get every possible split as a bit, and more get rows of a Hadamard matrix.
+    Up to six languages get every possible split as a bit, and up to `LONGEST_CODE` get rows of a Hadamard matrix.
     """
     if n_languages <= 6:
         bits = np.arange(1, 1 << max(n_languages - 1, 0)) >> np.arange(n_languages)[:, None] & 1
+    elif n_languages > LONGEST_CODE:
+        bits = np.random.default_rng(0).integers(2, size=(n_languages, LONGEST_CODE // 2))
     else:
         order = max(32, 1 << (n_languages - 1).bit_length())
         rows = np.random.default_rng(0).permutation(order)[:n_languages]
@@ -82,20 +87,19 @@ def train(docs: DataFrame, *, text_column: str = "text", label_column: str = "la
     """Learn from all rows that have a label and a letter; repeated rows count each time.
 
     Spark counts the n-grams of the whole texts, and then how often each bit is right for each language. Only these
-    sums are collected. Their number depends on the languages, of which there may be `MAX_LANGUAGES`, not on the rows.
+    sums are collected. There may be any number of languages, or none: the model grows by a codeword for each.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     labelled = docs.select(F.col(label_column).cast("string").alias("lang"), valid_text(text_column).alias("text"))
     labelled = labelled.where("lang IS NOT NULL")
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} different labels.")
 
     grams = labelled.mapInArrow(_count_grams, "lang string, bucket long, count long")
-    grams = grams.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
-    languages = sorted(grams["lang"].unique().to_pylist())
+    grams = grams.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+    grams = stage(grams.sortWithinPartitions("lang"), "grams")
+    languages = sorted(lang for (lang,) in grams.select("lang").distinct().collect())
     code = codewords(len(languages))
-    weights = _fit_bits(_by_language(grams, languages, 1 << BUCKET_BITS), code)
+    weights = _fit_bits(partial(_profiles, grams, languages), code)
     model = LanguageModel(languages, code, weights, np.ones_like(code))
 
     trials = labelled.mapInArrow(partial(_try_bits, _broadcast(spark, model)), "lang string, hits array<boolean>")
@@ -149,14 +153,22 @@ def _examples(batch: pa.RecordBatch) -> list[tuple[str, str]]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(partial(np.zeros, 1 << BUCKET_BITS, np.int64))
+    """The n-gram counts of a partition. When too many languages are open, the one unused for longest is handed on."""
+
+    def counted(lang: str) -> pa.RecordBatch:
+        counts = totals.pop(lang)
+        seen = np.flatnonzero(counts)
+        return pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": counts[seen]})
+
+    totals = {}
     for batch in batches:
         for lang, text in _examples(batch):
+            totals[lang] = totals.pop(lang) if lang in totals else np.zeros(1 << BUCKET_BITS, np.int64)
             for buckets in _gram_buckets(text):
                 np.add.at(totals[lang], buckets, 1)
-    for lang, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": counts[seen]})
+            if len(totals) > LANGUAGES_AT_ONCE:
+                yield counted(next(iter(totals)))
+    yield from map(counted, list(totals))
 
 
 def _by_language(cells: pa.Table, languages: list[str], width: int) -> np.ndarray:
@@ -168,17 +180,32 @@ def _by_language(cells: pa.Table, languages: list[str], width: int) -> np.ndarra
     return matrix
 
 
-def _fit_bits(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
+def _profiles(grams: DataFrame, languages: list[str]) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few languages at a time, their places and the relative frequencies of their n-grams."""
+    for start in range(0, len(languages), LANGUAGES_AT_ONCE):
+        some = slice(start, start + LANGUAGES_AT_ONCE)
+        cells = grams.where(F.col("lang").isin(languages[some])).toArrow()
+        counts = _by_language(cells, languages[some], 1 << BUCKET_BITS)
+        yield some, counts / counts.sum(axis=1, keepdims=True)
+
+
+def _fit_bits(profiles: Callable[[], Iterator[tuple[slice, np.ndarray]]], code: np.ndarray) -> np.ndarray:
     """Each bit's log odds per n-gram, scaled so that a text's mean is its margin. All languages weigh the same."""
-    weights = np.zeros((counts.shape[1], code.shape[1]), np.float32)
-    profiles = counts / counts.sum(axis=1, keepdims=True)
-    background = SMOOTHING * (profiles.sum(axis=0) / max(len(profiles), 1) + 1 / counts.shape[1])
-    for bit, plus in enumerate(code.T > 0):
-        odds = np.log((profiles[plus].mean(axis=0) + background) / (profiles[~plus].mean(axis=0) + background))
-        usual = profiles @ odds
-        border = (usual[plus].min() + usual[~plus].max()) / 2
-        half_gap = max((usual[plus].mean() - usual[~plus].mean()) / 2, 1e-6)
-        weights[:, bit] = CLEAR_MARGIN * (odds - border) / half_gap
+    odds, of_all, usual = np.zeros((code.shape[1], 1 << BUCKET_BITS)), 0, np.zeros(code.shape)
+    for some, frequencies in profiles():
+        odds += (code[some].T > 0) @ frequencies
+        of_all += frequencies.sum(axis=0)
+    background = SMOOTHING * (of_all / max(len(code), 1) + 1 / odds.shape[1])
+    for of_plus, plus in zip(odds, code.T > 0, strict=True):
+        of_plus[:] = np.log((of_plus / plus.sum() + background) / ((of_all - of_plus) / (~plus).sum() + background))
+    for some, frequencies in profiles():
+        usual[some] = frequencies @ odds.T
+
+    weights = np.zeros(odds.T.shape, np.float32)
+    for bit, (plus, margins) in enumerate(zip(code.T > 0, usual.T, strict=True)):
+        border = (margins[plus].min() + margins[~plus].max()) / 2
+        half_gap = max((margins[plus].mean() - margins[~plus].mean()) / 2, 1e-6)
+        weights[:, bit] = CLEAR_MARGIN * (odds[bit] - border) / half_gap
     return weights
 
 

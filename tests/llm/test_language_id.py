@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rinkline.llm import language_id
 from rinkline.llm.language_id import LanguageModel, codewords, keep_identified, language_of, train
 from tests.llm.made_up import rows_of, table, words
 
@@ -61,3 +62,53 @@ def test_one_language_or_none(spark, label, expected):
     model = train(docs)
     assert predictions(docs, model) == [(1, *expected), (2, "und", 0.0, False)]
     assert rows_of(keep_identified(docs, model).select("doc_id")) == [(1,)]
+
+
+def brute_force(examples: list[tuple[str, str]], texts: list[str]) -> list[tuple[str, float]]:
+    """Train and decode one n-gram, bit and language at a time."""
+
+    def grams(text: str) -> list[int]:
+        data, factors = f" {text.lower()}   ".encode(), language_id.GRAM_FACTORS.ravel().tolist()
+        found = ((int.from_bytes(data[at : at + n + 1], "little"), n) for at in range(len(data) - 3) for n in range(4))
+        return [gram * factors[n] % 2**32 >> 16 for gram, n in found]
+
+    def margin(text: str, weights: np.ndarray) -> float:
+        return weights[grams(text)].sum() / (len(grams(text)) + 32)
+
+    own = {lang: [text for text, label in examples if label == lang] for lang in sorted({row[1] for row in examples})}
+    counts = np.array([np.bincount(np.concatenate([*map(grams, some)]), minlength=1 << 16) for some in own.values()])
+    profiles, losses, weight = counts / counts.sum(axis=1)[:, None], 0, 0
+    background = 0.01 * (profiles.mean(axis=0) + 2**-16)
+    for signs in codewords(len(own)).T:
+        plus, minus = profiles[signs > 0], profiles[signs < 0]
+        odds = np.log((plus.mean(axis=0) + background) / (minus.mean(axis=0) + background))
+        weights = 4 * (2 * odds - min(plus @ odds) - max(minus @ odds)) / (np.mean(plus @ odds) - np.mean(minus @ odds))
+        hits = [[margin(text, weights) * sign > 0 for text in own[lang]] for lang, sign in zip(own, signs, strict=True)]
+        reliability = np.array([(sum(right) + 1) / (len(right) + 2) for right in hits])
+        losses += reliability * np.log1p(np.exp(-np.outer([margin(text, weights) for text in texts], signs)))
+        weight += reliability
+    return [(list(own)[row.argmax()], row.max() / row.sum()) for row in np.exp(-8 * losses / weight)]
+
+
+def test_languages_and_scores_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "LANGUAGES_AT_ONCE", 3)
+    draw, letters = random.Random(2), {"w": "abcde", "x": "abcdf", "y": "cdefgé", "z": "aXyz"}
+    examples = [(" ".join(words(draw, draw.randint(1, 6), letters[lang])), lang) for lang in "wwxyz" * 32]
+    docs = table(spark, [(at, *example) for at, example in enumerate(examples)], LABELLED)
+    expected = brute_force(examples[:100], [text for text, _ in examples])
+    found = predictions(docs, train(docs.where("doc_id < 100")))
+    assert [row[1:3] for row in found] == [(lang, pytest.approx(score, abs=1e-4)) for lang, score in expected]
+
+
+def test_an_exact_tie_goes_to_the_first_language_and_is_ambiguous(spark):
+    docs = table(spark, [(1, "same words", "b"), (2, "same words", "a")], LABELLED)
+    assert predictions(docs, train(docs)) == [(1, "a", 0.5, True), (2, "a", 0.5, True)]
+
+
+def test_three_hundred_labels_are_learned(spark):
+    draw, alphabet = random.Random(3), [chr(0x4E00 + at) for at in range(3000)]
+    letters = {f"l{number}": draw.sample(alphabet, 5) for number in range(300)}
+    rows = [(at, " ".join(words(draw, 20, letters[lang])), lang) for at, lang in enumerate(list(letters) * 3)]
+    docs = table(spark, rows, LABELLED)
+    found = predictions(docs.where("doc_id >= 600"), train(docs.where("doc_id < 600")))
+    assert np.mean([lang == rows[doc_id][2] for doc_id, lang, _, _ in found]) >= 0.98
