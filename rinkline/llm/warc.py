@@ -29,8 +29,10 @@ from rinkline.llm.files import draft_file, open_file, publish, qualified
 from rinkline.llm.selecting import split_suspects
 from rinkline.operators.skew import with_group_values
 from rinkline.session import compute_partitions
-from rinkline.sources.storage import matching_paths, stage, write_marker
+from rinkline.sources.storage import exists, matching_paths, stage, write_marker, write_table
 
+# Where a folder of archives records the drafts that belong to it.
+DRAFTS = "_publishing/drafts"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
 # The standard's name for a revisit whose payload equals an earlier one.
@@ -65,13 +67,13 @@ def write_warc(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest id is a response and the
     others revisit it. The id goes into the header `Page-ID`. Null html is an empty payload, a missing url is written as
     `about:blank`, and characters that a url may not hold are percent-encoded. Rows without an id are left out, and rows
-    that repeat an id and payload are written once.
+    that repeat an id and payload are written once. A page of any length is one record, and no pages give no files.
 
     Two attempts at a task may cut its pages into different files. So tasks write hidden drafts, and only those of the
-    attempts that Spark accepted are published.
+    attempts that Spark accepted are published. If the job stops while it publishes them, `finish_warc` does the rest.
     """
     spark, folder = pages.sparkSession, qualified(folder)
-    if matching_paths(spark, f"{folder}/*.warc.gz"):
+    if matching_paths(spark, f"{folder}/*.warc.gz") or exists(spark, f"{folder}/_SUCCESS"):
         raise FileExistsError(f"{folder} already holds archives.")
     bound_batches(spark)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -80,7 +82,16 @@ def write_warc(
     date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = _with_originals(pages, min_revisit_bytes)
     drafts = records.mapInArrow(partial(_write_files, folder, date, file_bytes), f"draft string, {ARCHIVE}")
-    drafts = stage(drafts, "drafts").repartition(compute_partitions(spark), "path")
+    write_table(drafts, folder, DRAFTS)
+    return finish_warc(spark, folder)
+
+
+def finish_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the drafts that `write_warc` recorded in `folder`, however many of them were published before."""
+    folder = qualified(folder)
+    if not exists(spark, f"{folder}/{DRAFTS}/_SUCCESS"):
+        raise FileNotFoundError(f"Not all archives of {folder} were drafted; write them again.")
+    drafts = spark.read.parquet(f"{folder}/{DRAFTS}").repartition(compute_partitions(spark), "path")
     files = stage(drafts.mapInArrow(_publish_files, ARCHIVE), "archives")
     write_marker(spark, f"{folder}/_SUCCESS")
     return files
@@ -92,8 +103,11 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20) -> Dat
     Returns the file's `path`, the member's `offset` and `length`, `record_type`, the `headers` by lower-case name, the
     `payload` without any HTTP header, and the `payload_digest` of those bytes (SHA-1 in base 32). The result is the
     same for every size of range. Archives inside a payload stay payload. A damaged file fails the job with its name
-    and the offset, so that no record is lost in silence.
+    and the offset, and a folder that is only half published is refused, so that no record is lost in silence.
     """
+    for drafts in matching_paths(spark, f"{qualified(path)}/{DRAFTS}"):
+        if not exists(spark, drafts.removesuffix(DRAFTS) + "_SUCCESS"):
+            raise FileNotFoundError(f"Some archives of {path} are not published yet; see finish_warc.")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(qualified(path))
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     ranges = files.where("length > 0").select("path", F.col("length").alias("size"), F.explode(starts).alias("start"))

@@ -5,7 +5,9 @@ import random
 
 import pytest
 
-from rinkline.llm.warc import archived_pages, read_warc, write_warc
+from rinkline.llm import warc
+from rinkline.llm.files import publish
+from rinkline.llm.warc import archived_pages, finish_warc, read_warc, write_warc
 from tests.llm.made_up import ODD_TEXTS, rows_of, table, words
 
 # All pages and archives here are made up for the test.
@@ -64,3 +66,15 @@ def test_damage_is_reported(spark, tmp_path, split_bytes):
     (tmp_path / "cut.warc.gz").write_bytes(good + member(b"cut short")[:-9] + good)
     with pytest.raises(Exception, match=f"no valid record at byte {len(good)}"):
         read_warc(spark, str(tmp_path), split_bytes).count()
+
+
+def test_a_half_published_folder_is_refused_until_it_is_finished(spark, tmp_path, monkeypatch):
+    pages, folder = {at: f"<p>{at}</p>" for at in range(30)}, str(tmp_path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warc, "finish_warc", lambda *_: spark.read.parquet(f"{folder}/{warc.DRAFTS}"))
+        first = write_warc(table(spark, [(at, None, html) for at, html in pages.items()], PAGES), folder).first()
+    publish(first.draft, first.path)
+    with pytest.raises(FileNotFoundError, match="not published"):
+        read_warc(spark, folder)
+    assert finish_warc(spark, folder).count() > 1
+    assert [row[:5] for row in rows_of(archived_pages(read_warc(spark, folder)))] == described(pages)
