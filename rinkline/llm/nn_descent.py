@@ -9,7 +9,8 @@
    others meet the whole crowd in tiles.
 5. So do the crowd's guests: all other vectors of its label that are no further from its centre than its radius plus the
    threshold's angle. A guest with a link there joins its component to the crowd's.
-6. A sample is compared with all vectors. If too few of its links were found, the descent goes on with more orders.
+6. A sample is compared with all vectors, and grows until it holds enough links to tell. If too few of them were found,
+   the descent goes on with more orders. When the attempts run out, all vectors of each label meet in tiles.
 """
 
 import logging
@@ -53,8 +54,9 @@ class Descent:
 
     Lists grow from `neighbours` to `max_neighbours` entries. They start from `orders` orders, in which a vector meets
     about `window` others on either side. The descent ends after `max_rounds`, or when a round finds no link and renews
-    under `settled` of the entries. The audit samples `audit_rows` vectors and asks for `target_recall`; after
-    `max_attempts`, each with twice as many new orders, a lower recall is logged and reported.
+    under `settled` of the entries. The audit samples `audit_rows` vectors, and four times as many until `audit_links`
+    of them have a link or there are `max_audit_rows`, which bounds its broadcast. It asks for `target_recall`. After
+    `max_attempts`, each with twice as many new orders, the search is finished exactly.
     """
 
     neighbours: int = 6
@@ -65,6 +67,8 @@ class Descent:
     settled: float = 0.02
     tile_rows: int = 1024
     audit_rows: int = 1000
+    audit_links: int = 50
+    max_audit_rows: int = 32_000
     target_recall: float = 0.99
     max_attempts: int = 4
     seed: int = 0
@@ -83,10 +87,11 @@ def near_duplicates(
 
     Returns a row per vector: `vec_id`, `n_links` (other vectors linked directly), `component_id` (the smallest id
     reachable by links), `kept` (it is that one) and `audited_recall`, the mean share of a sampled vector's links that
-    were found. No link is false.
+    were found; it is null if no sampled vector has a link. No link is false.
 
     A vector that is null or zero, has a null or non-finite component, or has a null label links with nothing. Shorter
-    vectors are filled with zeros. Rows without an id are left out, and a repeated id counts once.
+    vectors are filled with zeros. Rows without an id are left out, and a repeated id counts once. No rows give no
+    rows.
     """
     label = F.col(label_column).cast("string") if label_column else F.lit("")
     vectors = stage(vector_rows(rows, id_column, label=label, vector=F.col(vector_column)), "vectors")
@@ -100,13 +105,15 @@ def near_duplicates(
     for attempt in range(settings.max_attempts):
         graph = search.descend(search.seed(graph, attempt))
         counts, components = search.links(graph)
-        if (recall := search.audit(counts, attempt)) >= settings.target_recall:
+        if (recall := search.audit(counts, attempt)) is None or recall >= settings.target_recall:
             break
     else:
-        log.warning("The audited recall is %.4f, below the target of %s.", recall, settings.target_recall)
+        log.warning("The audited recall is only %.4f, so all vectors of each label are compared.", recall)
+        counts, components = search.links(search.exact_graph())
+        recall = search.audit(counts, attempt)
     classes = duplicate_classes(alone.unionByName(grouped.select(alone.columns)), counts, components)
     result = classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept")
-    return result.withColumn("audited_recall", F.lit(recall))
+    return result.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
 class _Search:
@@ -149,13 +156,27 @@ class _Search:
         counts = sparse.unionByName(dense.select("id", "links"))
         return stage(counts.groupBy("id").agg(F.sum("links").alias("links")), "counts"), components
 
-    def audit(self, counts: DataFrame, attempt: int) -> float:
-        """Compare a sample with all vectors, and tell what share of a linked vector's links `counts` has."""
-        sample = bounded_sample(self.points, "id", self.settings.audit_rows, self.settings.seed + attempt).toArrow()
-        shared = self.points.sparkSession.sparkContext.broadcast(sample)
-        truth = self.points.mapInArrow(partial(self.tasks.count_true_links, shared), COUNT)
-        compared = truth.groupBy("id").agg(F.sum("links").alias("true_links")).join(counts, "id", "left")
-        return compared.selectExpr("coalesce(avg(coalesce(links, 0) / true_links), 1D)").first()[0]
+    def audit(self, counts: DataFrame, attempt: int) -> float | None:
+        """Compare a sample with all vectors, and tell what share of a linked vector's links `counts` has, if any is."""
+        settings, size = self.settings, self.settings.audit_rows
+        while True:
+            sample = bounded_sample(self.points, "id", size, settings.seed + attempt).toArrow()
+            shared = self.points.sparkSession.sparkContext.broadcast(sample.combine_chunks())
+            truth = self.points.mapInArrow(partial(self.tasks.count_true_links, shared), COUNT)
+            compared = truth.groupBy("id").agg(F.sum("links").alias("true_links")).join(counts, "id", "left")
+            linked, recall = compared.selectExpr("count(*)", "avg(coalesce(links, 0) / true_links)").first()
+            if linked >= settings.audit_links or len(sample) < size or size >= settings.max_audit_rows:
+                return recall
+            size = min(4 * size, settings.max_audit_rows)
+
+    def exact_graph(self) -> DataFrame:
+        """The lists after every vector has met all others of its label, in tiles. The time for that is quadratic."""
+        rows = with_group_values(self.points, ["label"], "id", parts=self._parts(F.lit(True)))
+        tiles = rows.selectExpr("*", "pmod(xxhash64(id), parts) AS part", "explode(sequence(0, parts - 1)) AS meets")
+        tiles = tiles.selectExpr("*", "least(part, meets) AS low", "greatest(part, meets) AS high")
+        keys, tasks = ["label", "low", "high"], self.tasks
+        tiles = tiles.repartition(self.partitions, *keys).groupBy(*keys)
+        return self._merge(None, tiles.applyInArrow(lambda tile: tasks.link_in_tile(tile), OFFER))
 
     def _merge(self, graph: DataFrame | None, offers: DataFrame) -> DataFrame:
         """Each vector's best neighbours. A list doubles until it has room beyond its links, or is the longest."""
@@ -334,13 +355,24 @@ class _Comparisons:
         np.fill_diagonal(linked, False)
         return pa.table({"id": tile["id"], "links": linked @ tile["copies"].to_numpy(), "component": tile["component"]})
 
+    def link_in_tile(self, tile: pa.Table) -> pa.Table:
+        """Offer each vector its links to the part that it meets here."""
+        ids, vectors = tile["id"].to_numpy(), directions(tile["vector"], self.width)
+        meeting = (tile["meets"].to_numpy()[:, None] == tile["part"].to_numpy()) & (ids[:, None] != ids)
+        linked = (vectors @ vectors.T >= self.threshold) & meeting
+        has_link = linked.any(axis=1)
+        offers = self._offers(ids[has_link], ids, np.where(linked[has_link], self.threshold, -np.inf))
+        return pa.table(offers, ["id", "other", "merit"])
+
     def count_true_links(self, sample: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links of each sampled vector to the vectors of one partition."""
-        ids = sample.value["id"].to_numpy()
+        ids, step = sample.value["id"].to_numpy(), self.settings.tile_rows
         links = np.zeros(len(ids), np.int64)
-        for rows in row_slices(batches, self.settings.tile_rows):
-            linked = (self._cosines(sample.value, rows) >= self.threshold) & (ids[:, None] != rows["id"].to_numpy())
-            links += linked @ rows["copies"].to_numpy()
+        for rows in row_slices(batches, step):
+            for some in (slice(start, start + step) for start in range(0, len(ids), step)):
+                linked = self._cosines(sample.value[some], rows) >= self.threshold
+                sampled, other = np.nonzero(linked & (ids[some, None] != rows["id"].to_numpy()))
+                np.add.at(links[some], sampled, rows["copies"].to_numpy()[other])
         yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
 
     def _cosines(self, left: pa.RecordBatch | pa.Table, right: pa.RecordBatch) -> np.ndarray:

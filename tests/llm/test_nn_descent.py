@@ -83,14 +83,30 @@ def test_links_of_crowded_vectors_are_found_even_if_no_list_has_them(spark):
     assert rows_of(components) == [(at, 0) for at in range(1, 17)]
 
 
-def test_descent_finds_what_the_start_missed_and_the_audit_tells(spark):
+def test_descent_finds_what_the_start_missed_and_the_audit_tells(spark, monkeypatch):
     rows = [(at, vector, 0) for at, vector in enumerate(clumps([12] * 25, 0.05, 2))]
     truth = np.array([row[1] for row in brute_force(rows)])
     start_only = Descent(neighbours=4, orders=1, window=2, max_rounds=0, max_attempts=1)
     recalls = []
-    for settings in (start_only, replace(start_only, max_rounds=3, max_attempts=3)):
+    monkeypatch.delattr(_Search, "exact_graph")
+    for settings in (replace(start_only, target_recall=0), replace(start_only, max_rounds=3, max_attempts=3)):
         found = rows_of(near_duplicates(table(spark, rows, VECTORS), settings=settings))
         recalls.append(np.mean([row[1] for row in found] / truth))
         assert found[0][4] == pytest.approx(recalls[-1])
     assert recalls[0] < 0.5
     assert recalls[1] >= 0.99
+
+
+def test_five_lost_pairs_among_20000_vectors_are_noticed_and_recovered(spark, caplog):
+    vectors = np.random.default_rng(6).normal(size=(20_000, 24))
+    vectors[-5:] = vectors[:5] + 0.1 * vectors[5:10]
+    given = table(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())], VECTORS)
+    found = near_duplicates(given, settings=Descent(orders=1, window=16, max_rounds=0, max_attempts=1))
+    pairs = [(at + shift, 1, at, not shift, 1.0) for shift in (0, 19_995) for at in range(5)]
+    assert rows_of(found.where("n_links > 0")) == pairs
+    assert "The audited recall is only" in caplog.text
+
+
+def test_an_audit_that_meets_no_link_reports_no_recall(spark):
+    rows = [(at, vector, 0) for at, vector in enumerate(np.eye(5).tolist())]
+    assert rows_of(near_duplicates(table(spark, rows, VECTORS))) == [(at, 0, at, True, None) for at in range(5)]
