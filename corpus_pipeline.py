@@ -1,7 +1,8 @@
 """From raw documents to token ids: keep identifiable text, drop near duplicates, mix the sources and tokenize.
 
 A stage takes a session, the documents that the stage before it kept, and the input folder. All but the last return
-rows of their input unchanged, with any extra columns. No documents in give no documents out.
+rows of their input unchanged, with any extra columns. Every stage reads texts of any length whole. No documents in give
+no documents out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ MIX_SHARE = 0.85
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are ambiguous. A null or wrong `lang` is no reason to go."""
+    """Drop texts that are null, have no letter or are ambiguous, as one that ties two languages is.
+
+    A null or wrong `lang` is no reason to go. Repeated rows stay or go together.
+    """
     return language_id.keep_identified(docs, language_id.train(docs.where(~held_out())))
 
 
@@ -30,15 +34,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the whole documents that a mixture without repeats draws, so never one without an id or without words.
 
-    A null language or source is a group like any other. Rows that repeat an id stay or go together.
+    The document at which a group's budget ends stays only if that lands nearer the budget, or as near. A group thus
+    misses its budget by at most half of one document. A null language or source is a group like any other. Rows that
+    repeat an id stay or go together.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    undrawn = docs.select("doc_id").join(mix_by_domain(docs, MIX_SHARE, max_epochs=1), "doc_id", "left_anti")
+    drawn = mix_by_domain(docs, MIX_SHARE, max_epochs=1).where("2 * tokens_taken >= n_tokens")
+    undrawn = docs.select("doc_id").join(drawn, "doc_id", "left_anti")
     return without_listed(docs, stage(undrawn, "undrawn"), "doc_id")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens` and `ids`, with the digest of what they decode to. A null text has no ids."""
+    """Each row's `doc_id`, `n_tokens` and `ids`, with the digest of what they decode to.
+
+    A null or empty text has no ids. Repeated rows and rows without an id each give a row.
+    """
     vocabulary = Vocabulary.read(tokenizer_file(MULTILINGUAL_RANKS))
     return bpe.encode(docs, vocabulary, round_trip=True).selectExpr(
         "doc_id", "cast(size(ids) AS long) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
