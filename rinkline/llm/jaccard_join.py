@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.llm.batches import list_array, offsets_of, text_rows, text_slices
+from rinkline.llm.batches import list_array, text_rows, text_slices
 from rinkline.llm.components import connected_components, duplicate_classes
 from rinkline.llm.selecting import split_suspects, without_listed
 from rinkline.llm.shingles import Banding, shingle_sets, similarities
@@ -59,7 +59,7 @@ def jaccard_join(
 
     Case and white space are ignored, and texts of any length are used whole. A text of fewer than `width` words links
     only to its copies; a null or blank one links to nothing. Rows without an id are left out. Rows that repeat an id
-    are one document, whose text is the one with the smallest hash.
+    are one document, whose text is the one with the smallest hash. No rows give no rows.
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
     texts = text_rows(docs, id_column, text_column).where("doc_id IS NOT NULL")

@@ -84,8 +84,8 @@ def mix(
     stream of tokens, `n_tokens` and `tokens_taken`. The last two differ only for the document at which a leaf's budget
     ends. If the corpus cannot fill the budget in `max_epochs`, all of it is returned that often.
 
-    Documents without an id or without tokens are never drawn, and rows that repeat an id count once. The result
-    depends on `seed` but not on partitioning.
+    Documents without an id or without tokens are never drawn, and rows that repeat an id count once. A document longer
+    than its leaf's budget ends that leaf. No rows give no rows. The result depends on `seed`, not on partitioning.
     """
     if not levels:
         raise ValueError("Name at least one level to mix by.")

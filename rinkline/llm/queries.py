@@ -76,11 +76,12 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def mix_by_domain(docs: DataFrame, share: float, max_epochs: float) -> DataFrame:
-    """Draw `share` of the words of `docs` to the weights of `MIX_LEVELS`."""
+def mix_by_domain(docs: DataFrame, share: float, max_epochs: float, token_column: str | None = None) -> DataFrame:
+    """Draw `share` of `docs` to the weights of `MIX_LEVELS`, by the counts in `token_column` or else by words."""
     domains = (F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAIN_SOURCES.items())
-    grouped = docs.select("doc_id", "text", "lang", "source", F.coalesce(*domains, F.lit("web")).alias("domain"))
-    return mix(grouped, MIX_LEVELS, word_count(), share=share, max_epochs=max_epochs)
+    tokens = (F.col(token_column) if token_column else word_count()).alias("tokens")
+    grouped = docs.select("doc_id", tokens, "lang", "source", F.coalesce(*domains, F.lit("web")).alias("domain"))
+    return mix(grouped, MIX_LEVELS, F.col("tokens"), share=share, max_epochs=max_epochs)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +128,9 @@ QUALIFY rank <= 5
 """
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mixture(spark: SparkSession, data_dir: str, token_column: str | None = None) -> DataFrame:
     """A mixture as long as the corpus, by domain, language and source, that uses no document more than twice."""
-    mixed = mix_by_domain(read_table(spark, data_dir, "documents"), share=1.0, max_epochs=2)
+    mixed = mix_by_domain(read_table(spark, data_dir, "documents"), share=1.0, max_epochs=2, token_column=token_column)
     groups = (F.col("path")[depth].alias(level.column) for depth, level in enumerate(MIX_LEVELS))
     return mixed.select("doc_id", *groups, "epoch", "position", "n_tokens", "tokens_taken")
 

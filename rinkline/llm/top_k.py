@@ -57,6 +57,7 @@ def top_k(
     Vectors hold integers; see `quantized`. Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the
     smaller id, and a query never finds its own id. Rows with a null id, vector or component take no part, and a
     repeated id counts once. Shorter vectors are filled with zeros. Scores stop at the ends of the range of a long.
+    Without queries or without data there are no rows.
 
     The top level has up to `max_cells` centres and is chosen from a sample of eight times as many rows. It only
     arranges the work: every row is indexed and the result is exact.

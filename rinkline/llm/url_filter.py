@@ -164,7 +164,8 @@ def filter_urls(
     rule's, or else the host's. Scores spread from `seed_hosts` and from any further `seeds` (`host`, `trusted`).
 
     A host that no seed reaches is allowed, and so is a page without a usable url or with tied scores. A page without
-    html has no links. Repeated rows and rows without an id are judged like any other.
+    html has no links, and one of any length is searched whole. Repeated rows and rows without an id are judged like any
+    other. No rows give no rows.
     """
     ruled = stage(apply_rules(pages, rules), "ruled")
     found = seed_hosts(ruled, blocked_words)

@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 import duckdb
 import numpy as np
@@ -13,7 +15,7 @@ import pytest
 
 import corpus_pipeline
 from rinkline.llm import queries
-from rinkline.sources.storage import stage
+from rinkline.sources.storage import small_frame, stage
 from tests.llm import test_jaccard_join, test_nn_descent, test_token_store, test_warc
 from tests.llm.made_up import library_encoding, rows_of, table, words
 
@@ -90,8 +92,24 @@ def test_whitened_embeddings_have_the_identity_as_covariance(result, inputs):
 def test_pages(result, inputs):
     pages = {row["page_id"]: row["html"] for row in inputs["pages"].to_pylist()}
     assert [row[:5] for row in result(queries.archived_page_records)] == test_warc.described(pages)
-    assert [row[0] for row in result(queries.url_verdicts)] == sorted(pages)
-    assert {row[4] for row in result(queries.url_verdicts)} == {"allow", "block"}
+
+
+def test_url_verdicts_equal_brute_force(result, inputs):
+    """The sample's pages link to no other host, so a host's score is that of its seed."""
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
+    rules, ruled = rules | dict.fromkeys(["net/es/", "net/fr/"], "block"), []
+    for page in inputs["pages"].sort_by("page_id").to_pylist():
+        host, path = urlsplit(page["url"]).netloc.lower(), urlsplit(page["url"]).path
+        fitting = (rule for rule in rules if re.match(rf"([^/]*\.)?{re.escape(rule)}", host + path))
+        ruled.append((page["page_id"], host, path, max(fitting, key=len, default=None)))
+
+    def of_host(host: str) -> str:
+        is_mostly_blocked = np.mean([rules.get(row[3]) == "block" for row in ruled if row[1] == host]) > 0.5
+        return "block" if is_mostly_blocked or set(re.split("[^a-z]", host)) & set(queries.BLOCKED_WORDS) else "allow"
+
+    expected = [(*row, rules.get(row[3]) or of_host(row[1])) for row in ruled]
+    assert [row[:5] for row in result(queries.url_verdicts)] == expected
+    assert {row[4] for row in expected} == {"allow", "block"}
 
 
 def test_token_digests(result, texts, vocabulary):
@@ -118,6 +136,50 @@ def test_mixture_is_as_long_as_the_corpus(result, texts):
     assert max(Counter(row[0] for row in mixed).values()) == 2
 
 
+def budgets_by_bisection(capacities: dict[tuple, int], pool: float, depth: int = 0) -> dict[tuple, float]:
+    """Raise the tokens per weight of one node's children until they take its pool, and go on below them."""
+    if depth == len(queries.MIX_LEVELS):
+        return dict.fromkeys(capacities, pool)
+    level, low, high, budgets = queries.MIX_LEVELS[depth], 0, 1e12, {}
+    weights = {path[depth]: level.weights.get(path[depth], level.default) for path in capacities}
+    children = {name: {path: size for path, size in capacities.items() if path[depth] == name} for name in weights}
+    for _ in range(200):
+        rate = (low + high) / 2
+        takes = {name: min(sum(own.values()), rate * weights[name]) for name, own in children.items()}
+        low, high = (rate, high) if sum(takes.values()) < pool else (low, rate)
+    for name, own in children.items():
+        budgets |= budgets_by_bisection(own, takes[name], depth + 1)
+    return budgets
+
+
+def leaves_and_budgets(docs: list[dict], share: float, epochs: int) -> tuple[dict[int, tuple], dict[tuple, float]]:
+    domains, supplies = {name: domain for domain, names in queries.DOMAIN_SOURCES.items() for name in names}, Counter()
+    leaves = {doc["doc_id"]: (domains.get(doc["source"], "web"), doc["lang"], doc["source"]) for doc in docs}
+    for doc in docs:
+        supplies[leaves[doc["doc_id"]]] += epochs * len(doc["text"].split())
+    return leaves, budgets_by_bisection(supplies, share * supplies.total() / epochs)
+
+
+def test_mixture_equals_brute_force(spark, result, inputs, texts):
+    (leaves, budgets), used, expected = leaves_and_budgets(inputs["documents"].to_pylist(), 1.0, 2), Counter(), []
+    draws = small_frame(spark, [(epoch, doc_id) for epoch in (0, 1) for doc_id in texts], "epoch int, doc_id long")
+    for epoch, _, doc_id in rows_of(draws.selectExpr("epoch", "xxhash64(0, epoch, doc_id) >>> 11", "doc_id")):
+        leaf, length = leaves[doc_id], len(texts[doc_id].split())
+        if (left := int(budgets[leaf] + 0.500001) - used[leaf]) > 0:
+            expected.append((doc_id, *leaf, epoch, used[leaf], length, min(length, left)))
+            used[leaf] += length
+    assert result(queries.source_mixture) == sorted(expected)
+
+
+def test_the_mixing_stage_misses_no_budget_by_more_than_half_a_document(spark, samples, inputs, texts):
+    leaves, budgets = leaves_and_budgets(inputs["documents"].to_pylist(), corpus_pipeline.MIX_SHARE, 1)
+    docs = queries.read_table(spark, str(samples / "sf0.001"), "documents")
+    kept = {row.doc_id for row in corpus_pipeline.mix_sources(spark, docs, "").collect()}
+    for leaf, budget in budgets.items():
+        lengths = {doc_id: len(text.split()) for doc_id, text in texts.items() if leaves[doc_id] == leaf}
+        assert abs(sum(lengths[doc_id] for doc_id in kept & lengths.keys()) - budget) <= max(lengths.values()) / 2 + 1
+
+
 def test_pipeline_tokenizes_what_it_keeps(result, texts, vocabulary):
     encoding, rows = library_encoding(vocabulary), result(corpus_pipeline.run)
     classes = {row[0]: row[1] for row in result(queries.near_duplicate_documents)}
@@ -142,3 +204,19 @@ def test_every_stage_copes_with_odd_rows(spark):
     assert kept[1] == list(range(62))
     assert 45 < len(kept[2]) < 62
     assert kept[3] == kept[2]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("near_duplicates", [0, 1, 2, 3, 4]),
+        ("mixing", [3, 3, 4]),
+        ("bpe", [0, 1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_alone_copes_with_null_empty_very_long_and_repeated_texts(spark, name, expected):
+    rows = [(0, None, None, None), (1, "", "en", "src0"), (2, " \n", "en", None), *[(3, "a few words", None, None)] * 2]
+    rows += [(4, " ".join(words(random.Random(1), 100_000)), "en", "src0"), (None, "no id", "en", "src0")]
+    docs = table(spark, rows, "doc_id long, text string, lang string, source string")
+    assert [row[0] for row in rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))] == expected
