@@ -52,30 +52,35 @@ def distance_km(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> Colum
         cos2="cos(reduced[1])",
         longitude=f"radians(least({apart}, 360 - {apart}))",
     )
-    first = _struct(angle="ends.longitude", stride="pi() - ends.longitude", lead="1D", arc="0D", start="0D", eps="0D")
-    length = f"{_POLAR_RADIUS_KM!r}D / (1 - path.eps) * {_integral(_LENGTH_SERIES, 'path', 'path.eps')}"
+    unknown = dict.fromkeys(("lead", "arc", "start", "eps", "rest"), "0D")
+    first = _struct(angle="ends.longitude", stride="if(is_opposite, pi() - ends.longitude, 1)", **unknown)
+    length = f"path.rest + {_POLAR_RADIUS_KM!r}D / (1 - path.eps) * {_integral(_LENGTH_SERIES, 'path', 'path.eps')}"
     fold = f"""aggregate(
         sequence(1, if(is_opposite, {_HALVINGS + _BEARING_STEPS}, {_PLAIN_STEPS})), {first},
-        (path, step) -> if(is_opposite OR path.stride > 1e-14D, {_step()}, path), path -> {length})"""
+        (path, step) -> if(is_opposite OR path.stride > 2e-8D * path.arc, {_step()}, path), path -> {length})"""
     is_opposite = f"ends.sin1 * ends.sin2 + ends.cos1 * ends.cos2 * cos(ends.longitude) < {_OPPOSITE_COSINE}D"
     distance = let(fold, reduced=f"array({', '.join(reduced)})", ends=ends, is_opposite=is_opposite)
-    return F.expr(f"nvl2({from_lat} + {from_lon} + {to_lat} + {to_lon}, {distance}, NULL)")
+    moved = f"abs({to_lat} - {from_lat}) + abs({to_lon} - {from_lon})"
+    return F.expr(f"if({moved} > 0, {distance}, {moved})")
 
 
 def _step() -> str:
     """Follow the great circle that spans the path's `angle`, and move that angle by a `stride` towards the right one.
 
     `bearing` is the sine of the circle's bearing at the equator, and `lead` is the lead in longitude per unit of it.
+    By Clairaut's relation, `rest` is the length still missing, so that the angle need not be found to the last digit.
     """
     fitting = "ends.longitude + circle.bearing * lead"
     halved = f"path.angle + if(step < {_HALVINGS}, if(path.angle > {fitting}, -0.5D, 0.5D) * path.stride, 0)"
+    scaled = "ends.longitude / (1 - circle.bearing * lead / greatest(path.angle, 1e-300D))"
     moved = _struct(
-        angle=f"if(is_opposite, least({halved}, pi()), {fitting})",
+        angle=f"if(is_opposite, least({halved}, pi()), {scaled})",
         stride=f"if(is_opposite, path.stride / 2, abs({fitting} - path.angle))",
         lead="lead",
         arc="circle.arc",
         start="circle.start",
         eps="eps",
+        rest=f"{EQUATORIAL_RADIUS_KM}D * circle.bearing * ({fitting} - path.angle)",
     )
     sin_arc = "sqrt(heading.east * heading.east + heading.north * heading.north)"
     square = f"{_SECOND_ECCENTRICITY_SQUARED!r}D * (1 - circle.bearing * circle.bearing)"
