@@ -106,7 +106,8 @@ def test_a_removed_key_stays_away_and_new_columns_are_added(spark, counting):
     counting.upsert(other, removed=other.selectExpr("'a' AS key"))
     for _ in range(2):
         counting.upsert(other.drop("note"))
-    assert [counting.read(version=at).collect() for at in (5, 6, 8)] == [[("a", 5)], [("b", 1, "new")], [("b", 1, None)]]
+    found = [counting.read(version=at).collect() for at in (5, 6, 8)]
+    assert found == [[("a", 5)], [("b", 1, "new")], [("b", 1, None)]]
     assert spark.read.parquet(*counting.read().inputFiles()).count() == 1
 
 
