@@ -145,10 +145,12 @@ class _Search:
     def links(self, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each linked vector's number of `links`, and the connected components."""
         listed = graph.where(F.col("merit") >= LINK)
-        pieces = connected_components(listed.select("id", "other"))
+        # One link is enough to attach a crowded vector: whatever that leaves apart is joined through the guests.
+        spanning = listed.where("crowded").groupBy("id").agg(F.min("other"))
+        pieces = connected_components(listed.where("NOT crowded").select("id", "other").union(spanning))
         crowded = listed.where("crowded AND last").select("id", "crowded")
         ends = self.points.select("id", "copies").join(crowded, "id", "left").toDF("other", "links", "other_crowded")
-        edges = listed.selectExpr("stack(2, id, other, other, id) AS (id, other)").distinct()
+        edges = listed.where("NOT crowded").selectExpr("stack(2, id, other, other, id) AS (id, other)").distinct()
         edges = lookup(lookup(edges, ends, ["other"]), crowded, ["id"])
         sparse = edges.where("crowded IS NULL AND other_crowded IS NULL").select("id", "links")
         dense = stage(self._crowded_links(crowded.select("id"), pieces).where("links > 0"), "crowded-links")
