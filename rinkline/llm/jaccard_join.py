@@ -3,13 +3,16 @@
 1. Documents with equal n-gram sets are represented by the one with the smallest id.
 2. Representatives are shuffled on their band hashes. Those that share a bucket are candidates.
 3. Candidates are put into cells of bounded size, neighbours together.
-4. Where neighbours fill several cells, each is compared with the n-grams that most of its cell has. Those so close to
-   this consensus that any two must be linked form a core, whose links are counted from its size.
-5. Two cells that meet in a bucket form a tile, unless both belong to the same core. A tile is verified on whole n-gram
-   sets in one task. It returns a link count and one edge per document.
-
-Every candidate pair lies in exactly one core or tile and no bucket is capped, yet pairs never become rows. A huge group
-of close copies costs time in proportion to its size. Only its looser members are compared with all the others.
+4. Neighbours that fill several cells are a crowd. Each is compared with the n-grams that most of its cell has. Those so
+   close to this consensus that any two must be linked form a core, whose links are counted from its size.
+5. The n-grams of the crowds' other members are counted. A member is lone if so many are its own that it can be linked
+   with none of the others, and loose otherwise.
+6. Two cells that meet in a bucket form a tile, unless their kinds or sizes settle the matter before any text moves. A
+   tile is verified on whole n-gram sets in one task. It returns a link count and one edge per document.
+
+Every candidate pair lies in exactly one core or tile or is provably no link. No bucket is capped, yet pairs never
+become rows. A huge group of close copies, or of texts that merely share a template, costs time in proportion to its
+size. Only its loose members are compared with all the others.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.llm.batches import list_array, text_rows, text_slices
@@ -37,6 +40,8 @@ SLICE_BYTES = 512 << 10
 USUAL_SIZE = 1000
 # A core's limit is narrowed by this much, so that rounding never admits a false link.
 SLACK = 1e-6
+# The kinds of candidates: those outside any crowd, and the three kinds within one.
+UNCROWDED, CORE, LONE, LOOSE = range(4)
 
 
 def jaccard_join(
@@ -68,20 +73,13 @@ def jaccard_join(
     members = stage(_group_copies(sketches), "copies")
     buckets = stage(_shared_buckets(without_listed(sketches, members.where("id <> representative"), "id")), "buckets")
     candidates = buckets.groupBy("id").agg(F.min("leader").alias("anchor")).join(members, "id")
-    cells = _cells(candidates.withColumn("in_core", F.lit(False)), cell_documents)
-
-    partitions, crowded = compute_partitions(docs.sparkSession), cells.where("parts > 1")
-    if not crowded.isEmpty():
-        crowds = _with_texts(crowded, texts).repartition(partitions, "cell").groupBy("cell")
-        cores = stage(crowds.applyInArrow(lambda cell: _core(cell, width, threshold), "id long, core long"), "cores")
-        regrouped = {"anchor": F.coalesce("core", "anchor"), "in_core": F.isnotnull("core")}
-        cells = _cells(cells.join(cores, "id", "left").withColumns(regrouped), cell_documents)
-
-    tiles = _tiles(texts, cells, buckets).repartition(partitions, "low", "high")
-    verified = tiles.groupBy("low", "high").applyInArrow(
-        lambda tile: _verify(tile, width, threshold), "id long, links long, root long"
-    )
-    within_cores = cells.where("in_core").selectExpr("id", "documents - copies AS links", "root")
+    cells = _cells(candidates.withColumn("kind", F.lit(UNCROWDED)), cell_documents)
+    if not cells.where("parts > 1").isEmpty():
+        cells = _cells(_sort_crowds(cells, texts, width, threshold), cell_documents)
+
+    tiles = _tiles(texts, cells, buckets, threshold).groupBy("task", "low", "high")
+    verified = tiles.applyInArrow(lambda tile: _verify(tile, width, threshold), "id long, links long, root long")
+    within_cores = cells.where(F.col("kind") == CORE).selectExpr("id", "documents - copies AS links", "root")
     links = stage(verified.unionByName(within_cores), "links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     classes = duplicate_classes(members, counts, connected_components(links.select("id", "root")))
@@ -133,15 +131,16 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _cells(candidates: DataFrame, cell_documents: int) -> DataFrame:
-    """Give every candidate a `cell`. Those with the same `anchor` share one, or as many `parts` as they fill.
+    """Give every candidate a `cell`. Those of one `anchor` and `kind` share one, or as many `parts` as they fill.
 
     The anchor is a candidate's smallest neighbour, or else its core. Its cells are numbered on from `first_cell`.
     """
-    candidates = candidates.select("id", "version", "size", "copies", "anchor", "in_core")
+    candidates = candidates.select("id", "version", "size", "copies", "anchor", "kind")
     parts = F.ceil(F.sum(F.greatest("size", F.lit(USUAL_SIZE))) / (USUAL_SIZE * cell_documents))
     totals = {"parts": parts, "documents": F.sum("copies"), "root": F.min("id")}
-    cells = with_group_values(candidates, ["anchor", "in_core"], "id", **totals)
-    cells = cells.withColumn("first_cell", F.shiftright(F.xxhash64("anchor", "in_core"), 1))
+    sizes = {"smallest": F.min("size"), "largest": F.max("size")}
+    cells = with_group_values(candidates, ["anchor", "kind"], "id", **totals, **sizes)
+    cells = cells.withColumn("first_cell", F.shiftright(F.xxhash64("anchor", "kind"), 1))
     return stage(cells.withColumn("cell", F.expr("first_cell + pmod(xxhash64(id), parts)")), "cells")
 
 
@@ -150,23 +149,58 @@ def _with_texts(cells: DataFrame, texts: DataFrame) -> DataFrame:
     return suspects.join(cells, ["id", "version"]).dropDuplicates(["id", "version"])
 
 
-def _tiles(texts: DataFrame, cells: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each candidate's text, once for every cell that it meets outside its own core; `low` and `high` name the tile.
+def _sort_crowds(cells: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Give the members of crowds their `kind`, and those of a core its name as their `anchor`.
 
-    A bucket lists a core as one entry, however many cells it has. To meet a core is to meet all of them.
+    A set that shares only s of its n n-grams with all the others together has a similarity of at most s / n with each.
     """
-    core = "if(in_core, struct(first_cell, parts), NULL) AS core"
-    entries = buckets.join(cells.selectExpr("id", "if(in_core, NULL, cell) AS loose", core), "id")
-    kinds = ("loose", "core")
-    met = with_group_values(entries, ["bucket"], "id", **{f"{k}_met": F.sort_array(F.collect_set(k)) for k in kinds})
-    met = met.groupBy("id").agg(*(F.array_distinct(F.flatten(F.collect_set(f"{k}_met"))).alias(k) for k in kinds))
-    met = cells.join(met, "id").withColumn("core", F.filter("core", lambda c: c["first_cell"] != F.col("first_cell")))
-    met = stage(met.where("size(loose) + size(core) > 0").select("id", "version", "copies", "cell", *kinds), "met")
-    core_cells = F.expr("flatten(transform(core, c -> sequence(c.first_cell, c.first_cell + c.parts - 1)))")
-    tiles = _with_texts(met, texts).withColumn("partner", F.explode(F.concat("loose", core_cells)))
-    return tiles.selectExpr(
-        "least(cell, partner) AS low", "greatest(cell, partner) AS high", "cell", "id", "copies", "text"
-    )
+    crowds = _with_texts(cells.where("parts > 1"), texts).select("cell", "id", "text")
+    crowds = crowds.repartition(compute_partitions(cells.sparkSession), "cell").groupBy("cell")
+    found = crowds.applyInArrow(lambda cell: _core_and_rest(cell, width, threshold), "id long, core long, gram long")
+    found = stage(found, "crowds")
+    grams = found.where("gram IS NOT NULL").groupBy("gram").agg(F.count("*").alias("cells"), F.max("id").alias("id"))
+    own = grams.where("cells = 1 AND id IS NOT NULL").groupBy("id").agg(F.count("*").alias("own"))
+    verdicts = found.where("core IS NOT NULL").select("id", "core").unionByName(own, allowMissingColumns=True)
+    kind = F.when(F.col("parts") == 1, UNCROWDED).when(F.isnotnull("core"), CORE)
+    kind = kind.when(F.expr("(size - own) / size") < threshold, LONE).otherwise(LOOSE)
+    regrouped = {"anchor": F.coalesce("core", "anchor"), "kind": kind}
+    return cells.join(stage(verdicts, "verdicts"), "id", "left").withColumns(regrouped)
+
+
+def _tiles(texts: DataFrame, cells: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
+    """Each candidate's text, once for every cell that it must be compared with; `low` and `high` name the tile.
+
+    A bucket lists a core, or the lone members of a crowd, as one entry, however many cells they have. To meet such an
+    entry is to meet all of them. Large tiles come from groups of many cells, and the tiles between two groups are dealt
+    to the tasks in turn.
+    """
+    as_one = F.col("kind").isin(CORE, LONE)
+    first = F.when(as_one, F.col("first_cell")).otherwise(F.col("cell"))
+    last = F.when(as_one, F.expr("first_cell + parts - 1")).otherwise(F.col("cell"))
+    entry = F.struct(first.alias("first"), last.alias("last"), "parts", "kind", "smallest", "largest")
+    entries = buckets.join(cells.select("id", entry.alias("entry")), "id")
+    met = with_group_values(entries, ["bucket"], "id", others=F.sort_array(F.collect_set("entry")))
+    met = met.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+    met = cells.join(met, "id").withColumn("others", F.filter("others", lambda other: _is_open(other, threshold)))
+    met = stage(met.where("size(others) > 0").select("id", "version", "copies", "cell", "parts", "others"), "met")
+
+    tasks = compute_partitions(cells.sparkSession)
+    tiles = _with_texts(met, texts).withColumn("other", F.explode("others"))
+    tiles = tiles.withColumn("partner", F.explode(F.sequence("other.first", "other.last")))
+    tiles = tiles.withColumns({"low": F.least("cell", "partner"), "high": F.greatest("cell", "partner")})
+    turn = F.expr(f"pmod(low, {tasks}) * if(cell = high, parts, other.parts) + pmod(high, {tasks})")
+    # A group of one cell that meets itself would otherwise get only the even tasks.
+    turn = F.when(F.expr("low = high AND parts = 1"), F.col("low")).otherwise(turn)
+    task = F.pmod(turn, F.lit(tasks)).cast("int").alias("task")
+    return tiles.select(task, "low", "high", "cell", "id", "copies", "text").repartitionById(tasks, "task")
+
+
+def _is_open(other: Column, threshold: float) -> Column:
+    """Whether only their texts can tell if a candidate has links to the members of a bucket's `other` entry."""
+    kind, size = F.col("kind"), F.col("size")
+    same_core = (kind == CORE) & (other["first"] == F.col("first_cell"))
+    apart = ((kind == LONE) & other["kind"].isin(LONE, LOOSE)) | ((kind == LOOSE) & (other["kind"] == LONE))
+    return ~same_core & ~apart & (size / other["smallest"] >= threshold) & (other["largest"] / size >= threshold)
 
 
 def _sets(docs: pa.Table, width: int) -> list[np.ndarray]:
@@ -174,12 +208,14 @@ def _sets(docs: pa.Table, width: int) -> list[np.ndarray]:
     return [members for part in slices for members in shingle_sets(part["text"], width)]
 
 
-def _core(cell: pa.Table, width: int, threshold: float) -> pa.Table:
+def _core_and_rest(cell: pa.Table, width: int, threshold: float) -> pa.Table:
     """The documents of a cell that are close to its consensus, whose hash names their `core` in every such cell.
 
     If two sets together lack m n-grams of a consensus of size c and have e others, their similarity is at least
     (c - m) / (c + e). A member of the core uses up at most half of what that allows. A core of less than half the cell
     would save little, and its members are left to the tiles.
+
+    Further rows list each `gram` of the other documents once, with its holder's `id` if it has only one here.
     """
     sets = _sets(cell, width)
     sizes = np.array([len(members) for members in sets])
@@ -189,7 +225,12 @@ def _core(cell: pa.Table, width: int, threshold: float) -> pa.Table:
     drift = (len(consensus) - shared) + threshold * (sizes - shared)
     close = drift <= (1 - threshold) * len(consensus) / 2 - SLACK
     core = np.full(len(sets), xxhash.xxh3_64_intdigest(consensus), np.uint64).view(np.int64)
-    return pa.table({"id": cell["id"], "core": core}).filter(close & (close.mean() >= 0.5))
+    close &= close.mean() >= 0.5
+    outside = np.repeat(~close, sizes)
+    grams, places, holders = np.unique(np.concatenate(sets)[outside], return_index=True, return_counts=True)
+    owners = pa.array(np.repeat(cell["id"].to_numpy(), sizes)[outside][places], mask=holders > 1)
+    rest = pa.table({"id": owners, "gram": grams.view(np.int64)})
+    return pa.concat_tables([pa.table({"id": cell["id"], "core": core}).filter(close), rest], promote_options="default")
 
 
 def _verify(tile: pa.Table, width: int, threshold: float) -> pa.Table:

@@ -75,6 +75,29 @@ def test_a_large_group_of_close_copies_is_not_compared_pair_by_pair(spark, monke
     assert verified.value < 2100
 
 
+def test_texts_that_share_a_template_skip_their_tiles_and_lose_no_link(spark, monkeypatch):
+    tiles, verify = spark.sparkContext.accumulator(0), joining._verify
+    monkeypatch.setattr(joining, "_verify", lambda *arguments: tiles.add(1) or verify(*arguments))
+    draw = random.Random(7)
+    template = words(draw, 104)
+    texts = [template + words(draw, 30) for _ in range(900)]
+    # Near copies within the crowd, and a text that shares exactly four fifths of its n-grams with the bare template.
+    texts += [*(altered(draw, text, 1) for text in texts[:900:100]), template, template + words(draw, 25)]
+    rows = list(enumerate(" ".join(text) for text in texts))
+    found = rows_of(jaccard_join(table(spark, rows, DOCUMENTS), cell_documents=10))
+    assert found == brute_force(dict(rows))
+    assert sum(n_links for _, _, n_links, _ in found) == 20
+    assert tiles.value < 0.1 * (91 * 92 / 2)
+
+
+def test_texts_of_very_different_sizes_do_not_travel(spark):
+    ranges = [(10, 79), (10, 80), (50, 200), (125, 300), (126, 300)]
+    others = [(first, first, 1, joining.UNCROWDED, *sizes) for first, sizes in enumerate(ranges)]
+    others = small_frame(spark, others, "first long, last long, parts long, kind int, smallest int, largest int")
+    met = others.selectExpr("struct(*) AS other", "100 AS size", f"{joining.LOOSE} AS kind", "9L AS first_cell")
+    assert rows_of(met.where(joining._is_open(met["other"], 0.8)).select("other.first")) == [(1,), (2,), (3,)]
+
+
 def test_overlaps_are_exact_for_rare_and_common_grams():
     draw = random.Random(2)
     base, edge = words(draw, 2500), words(draw, 14)
