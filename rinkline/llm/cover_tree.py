@@ -113,6 +113,11 @@ class DualSearch:
         """The kth score of each query, in the order of its tree."""
         return self.best[:, 0]
 
+    def worst(self, group: int) -> float:
+        """The lowest kth score in a node of the queries' tree, which a bound must reach for the node to go on."""
+        worst = self.best[slice(*self.queries.ranges[group]), 0].min()
+        return -np.inf if worst == LOWEST else float(worst)
+
     def results(self) -> np.ndarray:
         """Three rows: query ids, data ids and scores. Ties go to the smaller id."""
         hits = np.hstack(self.hits)
@@ -132,7 +137,7 @@ class DualSearch:
         """Prune and open data nodes until none is wider than a group of queries. Returns the work for its children."""
         subgroups = range(*self.queries.children[group])
         while True:
-            nodes = nodes[self._bounds(group, nodes) >= self._worst(group)]
+            nodes = nodes[self._bounds(group, nodes) >= self.worst(group)]
             first, end = self.data.children[nodes].T
             to_open = (first < end) & (self.data.radii[nodes] > (self.queries.radii[group] if subgroups else 0))
             if not to_open.any():
@@ -147,17 +152,13 @@ class DualSearch:
         products = self.data_centres[nodes] @ centre
         return upper_bound(products, np.linalg.norm(centre), radius, self.data_norms[nodes], self.data.radii[nodes])
 
-    def _worst(self, group: int) -> float:
-        worst = self.best[slice(*self.queries.ranges[group]), 0].min()
-        return -np.inf if worst == LOWEST else float(worst)
-
     def _search_leaves(self, group: int, leaves: np.ndarray) -> None:
         """Score the most promising leaves first, since what they yield may prune the others."""
         bounds = self._bounds(group, leaves)
         order = np.argsort(-bounds)
         ranges, bounds = self.data.ranges[leaves[order]], bounds[order]
         for first, last in spans(ranges[:, 1] - ranges[:, 0], POINTS_PER_STEP):
-            promising = ranges[first:last][bounds[first:last] >= self._worst(group)]
+            promising = ranges[first:last][bounds[first:last] >= self.worst(group)]
             if not len(promising):
                 return
             self._score(slice(*self.queries.ranges[group]), _expand(promising))

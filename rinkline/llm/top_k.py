@@ -1,10 +1,12 @@
 """Exact top-k search by inner product, as a dual-tree traversal of cover trees.
 
-Queries and data are indexed together: one net of centres over both is the top level of either tree. Its cells are cut
-into blocks of bounded size, and each block gets a cover tree of its own. Spark does the top of the traversal:
+Queries and data are indexed together: one net of centres over both is the top level of either tree. Each cell is cut
+into blocks of bounded size by the distance from its centre, and each block gets a cover tree of its own. Spark does the
+top of the traversal:
 
 1. Each block of queries searches its most promising block of data, which gives every query a first kth score.
-2. Pairs of blocks are dropped if their covering radii rule out the worst kth score in the block of queries.
+2. Whole cells are dropped if their covering radii rule out the worst kth score in the block of queries. Only the others
+   are joined with their blocks, of which those that lie too near the cell's centre are dropped in turn.
 3. The remaining pairs descend their trees inside tasks by the same rule, and the findings are merged. A task holds a
    stripe of data blocks, so a block of queries travels once per stripe and returns only k rows per query from it.
 
@@ -14,6 +16,7 @@ skip few, as with any exact method.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,10 +25,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkline.llm.batches import LARGE_ROWS, offsets_of, row_slices
-from rinkline.llm.cover_tree import LOWEST, CoverTree, DualSearch, net, upper_bound
+from rinkline.llm.batches import LARGE_ROWS, list_array, offsets_of, row_slices
+from rinkline.llm.cover_tree import CoverTree, DualSearch, net, upper_bound
 from rinkline.llm.selecting import bounded_sample
 from rinkline.llm.vectors import is_finite, padded_matrix, vector_rows
+from rinkline.operators.sequence import number_all
 from rinkline.session import compute_partitions
 from rinkline.sources.storage import small_frame, stage
 
@@ -34,7 +38,9 @@ SAMPLED_PER_CELL = 8
 ROWS_PER_PRODUCT = 512
 # A stripe has about this many vector components at most, of eight bytes each.
 STRIPE_VALUES = 1 << 24
-TREE = "is_query boolean, block long, centre array<double>, norm double, radius double, tree binary"
+TREE = "is_query boolean, block long, cell long, reach double, favourite long, tree binary"
+FLOORS = """query_block long, floors array<long>, worst double, query_norm double, query_radius double,
+    cells array<struct<cell long, product double, norm double, first_block long, last_block long>>"""
 
 
 def quantized(vector: Column | str, scale: float) -> Column:
@@ -65,62 +71,113 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1.")
     vector = F.col(vector_column).cast("array<long>")
-    sides = (
-        vector_rows(rows, id_column, vector=vector).where(is_finite("vector")).withColumn("is_query", F.lit(is_query))
-        for rows, is_query in ((queries, True), (data, False))
-    )
-    trees, n_data_blocks, width = _index(stage(DataFrame.unionByName(*sides), "vectors"), block_rows, max_cells)
-    data_trees = trees.where("NOT is_query").drop("is_query")
-    query_trees = trees.where("is_query").drop("is_query").toDF(*(f"query_{name}" for name in data_trees.columns))
-    pairs = _block_pairs(query_trees, data_trees, n_data_blocks)
-    data_trees, query_trees = data_trees.select("block", "tree"), query_trees.select("query_block", "query_tree")
-
-    # All queries may favour the same block, so here each block of queries has a stripe to itself.
-    promising = pairs.groupBy("query_block").agg(F.max(F.struct("product", "block")).alias("best"))
-    promising = promising.selectExpr("query_block AS stripe", "query_block", "best.*")
-    first = _stripes(promising, query_trees, promising.join(data_trees.hint("merge"), "block"))
-    floors = stage(first.mapInArrow(partial(_first_floors, k), "query_block long, floors array<long>"), "floors")
-
-    per_stripe = min(n_data_blocks // compute_partitions(data.sparkSession), STRIPE_VALUES // (block_rows * width))
-    stripe = F.expr(f"block div {max(per_stripe, 1)}").alias("stripe")
-    open_pairs = pairs.join(floors.selectExpr("query_block", "array_min(floors) AS worst"), "query_block")
-    open_pairs = open_pairs.where((F.col("bound") >= F.col("worst")) | (F.col("worst") == LOWEST))
-    query_trees = query_trees.join(floors.hint("merge"), "query_block")
-    found = _stripes(open_pairs.select(stripe, "*"), query_trees, data_trees.select(stripe, "*"))
-    found = found.mapInArrow(partial(_search, k), "query_id long, vec_id long, score long")
+    sides = (vector_rows(rows, id_column, vector=vector).where(is_finite("vector")) for rows in (queries, data))
+    index = JointIndex.over(*sides, k, block_rows, max_cells)
+    if index is None:
+        return small_frame(data.sparkSession, [], "query_id long, rank int, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _index(points: DataFrame, block_rows: int, max_cells: int) -> tuple[DataFrame, int, int]:
-    """A row of `TREE` for each block, the number of data blocks, which are numbered first, and the vectors' width."""
-    spark = points.sparkSession
-    count, width = points.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    if not count:
-        return small_frame(spark, [], TREE), 0, width
-    n_cells = min(math.ceil(count / (BLOCKS_PER_CELL * block_rows)), max_cells)
-    sample = bounded_sample(points, "id", SAMPLED_PER_CELL * n_cells, seed=0).toArrow()
-    sample = padded_matrix(sample["vector"], width).astype(float)
-    centres = spark.sparkContext.broadcast(sample[net(sample, 0, n_cells)[0]])
-    placed = stage(points.mapInArrow(partial(_place, centres), f"{points.schema.toDDL()}, cell long"), "placed")
-
-    sizes = placed.groupBy("is_query", "cell").count().toArrow().sort_by("is_query")
-    parts = -(-sizes["count"].to_numpy() // block_rows)
-    layout = sizes.append_column("parts", [parts]).append_column("first_block", [offsets_of(parts)[:-1]])
-    blocks = placed.join(F.broadcast(spark.createDataFrame(layout)), ["is_query", "cell"])
-    blocks = blocks.selectExpr("is_query", "first_block + pmod(xxhash64(id), parts) AS block", "id", "vector")
-    trees = blocks.repartition(compute_partitions(spark), "block").groupBy("block")
-    trees = trees.applyInArrow(lambda block: _grow(block, width), TREE)
-    return stage(trees, "trees", LARGE_ROWS), int(parts[~sizes["is_query"].to_numpy()].sum()), width
-
-
-def _block_pairs(query_trees: DataFrame, data_trees: DataFrame, n_data_blocks: int) -> DataFrame:
-    """Each block of queries with each block of data: the `product` of their centres and the `bound` of all scores."""
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(max(n_data_blocks - 1, 0)).cast("long")))
-    pairs = query_trees.drop("query_tree").withColumn("block", numbers).join(data_trees.drop("tree"), "block")
-    product = F.expr("aggregate(zip_with(query_centre, centre, (x, y) -> x * y), 0D, (total, x) -> total + x)")
-    bound = upper_bound(*map(F.col, ("product", "query_norm", "query_radius", "norm", "radius")))
-    return pairs.withColumn("product", product).select("query_block", "block", "product", bound.alias("bound"))
+    return index.search().select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The top level of the data's tree. The blocks of a cell are numbered outwards from its centre."""
+
+    numbers: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+    block_offsets: np.ndarray
+
+    def favourite(self, centre: np.ndarray, k: int) -> int:
+        """The outermost block of the cell that scores highest, passing over cells too small to give a kth score."""
+        best = np.lexsort((self.centres @ centre, self.sizes > k))[-1]
+        return int(self.block_offsets[best + 1]) - 1
+
+    def within_reach(self, centre: np.ndarray, radius: float, worst: float) -> pa.StructArray:
+        """The cells in which a ball of queries may find a score of `worst` or more."""
+        products, norms = self.centres @ centre, np.linalg.norm(self.centres, axis=1)
+        columns = [self.numbers, products, norms, self.block_offsets[:-1], self.block_offsets[1:] - 1]
+        cells = pa.StructArray.from_arrays(columns, ["cell", "product", "norm", "first_block", "last_block"])
+        return cells.filter(upper_bound(products, np.linalg.norm(centre), radius, norms, self.radii) >= worst)
+
+
+@dataclass(frozen=True)
+class JointIndex:
+    """A row of `TREE` for each block of queries or data, and the `Cells` of the data, of which there are few."""
+
+    trees: DataFrame
+    cells: Broadcast
+    k: int
+    blocks_per_stripe: int
+
+    @classmethod
+    def over(cls, queries: DataFrame, data: DataFrame, k: int, block_rows: int, max_cells: int) -> "JointIndex | None":
+        """Index two tables of `id` and `vector`. There is nothing to search, and so no index, if either is empty."""
+        spark = data.sparkSession
+        asked = queries.selectExpr("id", "vector", "true AS is_query")
+        points = stage(asked.union(data.selectExpr("id", "vector", "false AS is_query")), "vectors")
+        widest = F.greatest(F.max(F.size("vector")), F.lit(1))
+        count, n_queries, width = points.agg(F.count("*"), F.count_if("is_query"), widest).first()
+        if n_queries in (0, count):
+            return None
+        n_cells = min(math.ceil(count / (BLOCKS_PER_CELL * block_rows)), max_cells)
+        sample = bounded_sample(points, "id", SAMPLED_PER_CELL * n_cells, seed=0).toArrow()
+        sample = padded_matrix(sample["vector"], width).astype(float)
+        centres = spark.sparkContext.broadcast(sample[net(sample, 0, n_cells)[0]])
+        placed = points.mapInArrow(partial(_place, centres), f"{points.schema.toDDL()}, cell long, distance double")
+        placed = stage(placed, "placed")
+
+        layout = placed.groupBy("is_query", "cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
+        layout = layout.toArrow().sort_by([("is_query", "ascending"), ("cell", "ascending")])
+        is_query, numbers, sizes, radii = (column.to_numpy() for column in layout.columns)
+        parts, held = -(-sizes // block_rows), np.count_nonzero(~is_query)
+        offsets = offsets_of(parts)
+        cells = Cells(numbers[:held], centres.value[numbers[:held]], radii[:held], sizes[:held], offsets[: held + 1])
+        cells = spark.sparkContext.broadcast(cells)
+
+        layout = layout.append_column("parts", [parts]).append_column("first_block", [offsets[:-1]])
+        blocks = number_all(placed, ["distance", "id"], ["is_query", "cell"])
+        blocks = blocks.join(F.broadcast(spark.createDataFrame(layout)), ["is_query", "cell"])
+        blocks = blocks.selectExpr(*placed.columns, "first_block + (position - 1) * parts div size AS block")
+        trees = blocks.repartition(compute_partitions(spark), "block").groupBy("block")
+        trees = trees.applyInArrow(lambda block: _grow(block, width, cells.value, k), TREE)
+        per_stripe = min(int(offsets[held]) // compute_partitions(spark), STRIPE_VALUES // (block_rows * width))
+        return cls(stage(trees, "trees", LARGE_ROWS), cells, k, max(per_stripe, 1))
+
+    def first_floors(self) -> DataFrame:
+        """A row of `FLOORS` per block of queries: the kth scores in its favourite block, and the cells left open."""
+        # All queries may favour the same block, so here each block of queries has a stripe to itself.
+        asking = self.trees.where("is_query")
+        pairs = asking.selectExpr("block AS stripe", "block AS query_block", "favourite AS block", "0D AS product")
+        first = _stripes(pairs, self._query_trees(), pairs.join(self._data_trees().hint("merge"), "block"))
+        return stage(first.mapInArrow(partial(_first_floors, self.k, self.cells), FLOORS), "floors")
+
+    def open_pairs(self, floors: DataFrame) -> DataFrame:
+        """The pairs of blocks that `floors` cannot rule out. A large cell is joined stripe by stripe."""
+        stripes = F.explode(F.sequence(self._stripe("first_block"), self._stripe("last_block")))
+        cells = floors.select("query_block", "worst", "query_norm", "query_radius", F.inline("cells"))
+        blocks = self._data_trees().select(self._stripe("block").alias("stripe"), "cell", "block", "reach")
+        pairs = cells.withColumn("stripe", stripes).join(blocks, ["stripe", "cell"])
+        bound = upper_bound(*map(F.col, ("product", "query_norm", "query_radius", "norm", "reach")))
+        return pairs.where(bound >= F.col("worst")).select("stripe", "query_block", "block", "product")
+
+    def search(self) -> DataFrame:
+        """Each query's best findings in every stripe that it visits."""
+        floors = self.first_floors()
+        query_trees = self._query_trees().join(floors.select("query_block", "floors").hint("merge"), "query_block")
+        data_trees = self._data_trees().withColumn("stripe", self._stripe("block"))
+        visits = _stripes(self.open_pairs(floors), query_trees, data_trees)
+        return visits.mapInArrow(partial(_search, self.k), "query_id long, vec_id long, score long")
+
+    def _query_trees(self) -> DataFrame:
+        return self.trees.where("is_query").selectExpr("block AS query_block", "tree AS query_tree")
+
+    def _data_trees(self) -> DataFrame:
+        return self.trees.where("NOT is_query")
+
+    def _stripe(self, block: str) -> Column:
+        return F.expr(f"{block} div {self.blocks_per_stripe}")
 
 
 def _stripes(pairs: DataFrame, query_trees: DataFrame, data_trees: DataFrame) -> DataFrame:
@@ -136,15 +193,22 @@ def _stripes(pairs: DataFrame, query_trees: DataFrame, data_trees: DataFrame) ->
 def _place(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     half_squares = (centres.value**2).sum(axis=1) / 2
     for rows in row_slices(batches, ROWS_PER_PRODUCT):
-        closeness = padded_matrix(rows["vector"], centres.value.shape[1]) @ centres.value.T - half_squares
-        yield rows.append_column("cell", pa.array(closeness.argmax(axis=1)))
+        points = padded_matrix(rows["vector"], centres.value.shape[1]).astype(float)
+        nearest = (points @ centres.value.T - half_squares).argmax(axis=1)
+        distances = np.linalg.norm(points - centres.value[nearest], axis=1)
+        yield rows.append_column("cell", pa.array(nearest)).append_column("distance", pa.array(distances))
 
 
-def _grow(block: pa.Table, width: int) -> pa.Table:
+def _grow(block: pa.Table, width: int, cells: Cells, k: int) -> pa.Table:
     tree = CoverTree.over(block["id"].to_numpy(), padded_matrix(block["vector"], width))
-    centre = tree.centres()[0]
-    root = {"centre": [centre], "norm": [np.linalg.norm(centre)], "radius": tree.radii[:1], "tree": [tree.to_bytes()]}
-    return pa.table({"is_query": block["is_query"][:1], "block": block["block"][:1], **root})
+    return pa.table(
+        {
+            **{name: block[name][:1] for name in ("is_query", "block", "cell")},
+            "reach": [block["distance"].to_numpy().max()],
+            "favourite": [cells.favourite(tree.centres()[0], k)],
+            "tree": [tree.to_bytes()],
+        }
+    )
 
 
 def _searches(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, DualSearch]]:
@@ -160,9 +224,20 @@ def _searches(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int,
             yield row["query_block"], DualSearch(queries, forest, k, np.array(floors) if floors else None)
 
 
-def _first_floors(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_floors(k: int, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for query_block, search in _searches(k, batches):
-        yield pa.record_batch({"query_block": [query_block], "floors": [search.floors().tolist()]})
+        centre, radius, worst = search.query_centres[0], search.queries.radii[0], search.worst(0)
+        open_cells = cells.value.within_reach(centre, radius, worst)
+        yield pa.record_batch(
+            {
+                "query_block": [query_block],
+                "floors": [search.floors().tolist()],
+                "worst": [worst],
+                "query_norm": [np.linalg.norm(centre)],
+                "query_radius": [radius],
+                "cells": list_array(offsets_of([len(open_cells)]), open_cells),
+            }
+        )
 
 
 def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 
 from rinkline.llm.cover_tree import BASE, HIGHEST, LOWEST, CoverTree, DualSearch, inner_products
-from rinkline.llm.top_k import quantized, top_k
+from rinkline.llm.top_k import JointIndex, quantized, top_k
 from tests.llm.made_up import rows_of, table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -40,6 +40,34 @@ def test_search_over_many_blocks_equals_brute_force(spark):
     assert rows_of(top_k(data.where("vec_id % 7 = 0"), data, 5, block_rows=60)) == expected
 
 
+def test_distant_cells_and_inner_blocks_are_skipped(spark):
+    draw = np.random.default_rng(4)
+    spread = 40 * draw.random((2400, 1)) ** 3
+    spread[::12] = 1
+    points = np.rint(1000 * np.eye(6)[draw.integers(6, size=2400)] + spread * draw.normal(size=(2400, 6)))
+    vectors = dict(enumerate(points.astype(int).tolist()))
+    data = table(spark, list(vectors.items()), "id long, vector array<long>")
+    queries = data.where("id % 12 = 0")
+
+    index = JointIndex.over(queries, data, 3, block_rows=50, max_cells=6)
+    floors, blocks = index.first_floors(), index.trees.where("NOT is_query").select("block", "cell", "reach").collect()
+    assert [block[1:] for block in sorted(blocks)] == sorted(block[1:] for block in blocks)
+    open_cells = floors.selectExpr("inline(cells)").collect()
+    assert len(open_cells) == floors.count() == 6
+    assert sum(cell.last_block - cell.first_block + 1 for cell in open_cells) == len(blocks)
+    assert index.open_pairs(floors).count() < len(blocks)
+
+    found = top_k(queries, data, 3, block_rows=50, max_cells=6, id_column="id", vector_column="vector")
+    assert rows_of(found) == brute_force(vectors, range(0, 2400, 12), 3)
+
+
+def test_no_queries_or_no_data_give_no_rows(spark):
+    data = table(spark, [(1, [2]), (2, [-3])], "vec_id long, embedding array<int>")
+    for found in (top_k(data.limit(0), data, 5), top_k(data, data.limit(0), 5)):
+        assert found.isEmpty()
+        assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
+
+
 def test_fewer_candidates_than_k(spark):
     data = table(spark, [(1, [2]), (2, [-3]), (3, [-3])], "vec_id long, embedding array<int>")
     assert rows_of(top_k(data.where("vec_id = 1"), data, 5)) == [(1, 1, 2, -6), (1, 2, 3, -6)]
