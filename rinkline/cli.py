@@ -23,7 +23,7 @@ from rinkline.plans.catalog import QUERIES
 from rinkline.session import build_session
 from rinkline.sources.jdbc import Database
 from rinkline.sources.keyed_table import KeyedTable
-from rinkline.sources.responses import LINES, RECORDS
+from rinkline.sources.responses import FILES, LINES, RECORDS
 from rinkline.sources.storage import small_frame, write_table
 from rinkline.streaming.ingest import GameIngest
 from rinkline.streaming.live_tables import LIVE_TABLES
@@ -58,7 +58,7 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _responses(spark: SparkSession, options: argparse.Namespace) -> None:
-    loaded = load_responses(spark, dict(options.table), options.output, RECORDS if options.multiline else LINES)
+    loaded = load_responses(spark, dict(options.table), options.output, options.separator)
     loaded.groupBy("source_table", "verdict").count().orderBy("source_table", "verdict").show()
 
 
@@ -146,7 +146,10 @@ def _parser() -> argparse.ArgumentParser:
 
     responses = command("responses", _responses, "load saved JSON responses into typed tables", "output")
     responses.add_argument("--table", metavar="NAME=FOLDER", help="a document table and its files", **assignments)
-    responses.add_argument("--multiline", action="store_true", help="records end in a line break and U+001E")
+    layouts = responses.add_mutually_exclusive_group()
+    layout = {"dest": "separator", "action": "store_const", "default": LINES}
+    layouts.add_argument("--multiline", const=RECORDS, help="records end in a line break and U+001E", **layout)
+    layouts.add_argument("--bare", const=FILES, help="each file is one response, described by its path", **layout)
 
     forecast = command("forecast", _forecast, "forecast one match", "input")
     for name in ("home", "away", "date"):

@@ -20,8 +20,8 @@ def load_responses(spark: SparkSession, folders: Mapping[str, str], output: str,
     """Load the response files in `folders`, given by document table, and list every record as read back.
 
     The good documents of each table are stored under its name in `output`, with the fields that jobs use; see
-    `spark.rinkline.loadedDocuments`. The others go to `quarantine/<table>` with their `verdict` and raw `body`. So does
-    a record that lacks a column of its fetch, as 'bad_record'. A rerun replaces both, so it doubles no rows.
+    `spark.rinkline.loadedDocuments`. The others go to `quarantine/<table>` with their `verdict`, raw `body` and `file`.
+    So does a record that lacks a column of its fetch, as 'bad_record'. A rerun replaces both, so it doubles no rows.
     """
     if not folders or folders.keys() - JUDGES.keys():
         raise ValueError(f"Name a folder for one or more of {', '.join(JUDGES)}.")
@@ -31,8 +31,8 @@ def load_responses(spark: SparkSession, folders: Mapping[str, str], output: str,
         verdict = F.expr(f"if({' OR '.join(f'{name} IS NULL' for name in fetch)}, 'bad_record', verdict)")
         judged = JUDGES[table](read_responses(spark, folder, table, separator)).withColumn("verdict", verdict)
         judged = stage(judged.withColumn("body", F.expr("if(verdict = 'ok', NULL, body)")), "responses")
-        typed = write_table(judged.where("verdict = 'ok'").drop("verdict", "body"), output, table)
-        rejected = judged.where("verdict <> 'ok'").select(*fetch, "verdict", "body")
+        typed = write_table(judged.where("verdict = 'ok'").drop("verdict", "body", "file"), output, table)
+        rejected = judged.where("verdict <> 'ok'").select(*fetch, "verdict", "body", "file")
         quarantine = write_table(rejected, output, f"quarantine/{table}")
         for reason, count in sorted(quarantine.groupBy("verdict").count().collect()):
             log.warning("Quarantined %d responses of %s: %s.", count, table, reason)

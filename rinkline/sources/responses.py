@@ -1,4 +1,4 @@
-"""Saved web responses, from files of JSON records.
+"""Saved web responses, from files of JSON records or from a file each.
 
 A record is one object: first what is known about the fetch, under the column names of its table, and last the member
 `body`, whose value is the response exactly as it came. A fetch without a response leaves that member out:
@@ -8,9 +8,13 @@ A record is one object: first what is known about the fetch, under the column na
 A cut-off response or an error page thus makes its record invalid JSON. Spark's JSON source would lose the fetch's own
 columns then, and it accepts a body that has junk after its last bracket. Records are therefore read as text and parted
 at `body`, and each half is parsed with its own schema.
+
+A response may also fill a file of its own, untouched. Its path then describes the fetch, in the style of partitions:
+
+    game_id=71/doc_kind=landing/fetched_at=2026-01-05T03%3A00%3A00Z.json
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,19 +22,59 @@ from rinkline.sources.schemas import SCHEMAS
 
 # What ends a record: a line break as in JSON Lines or, for bodies that may span lines, a record separator after it.
 LINES, RECORDS = "\n", "\n\x1e"
+# In place of a separator: every file is one bare response.
+FILES = ""
 
 
 def read_responses(spark: SparkSession, folder: str, table: str, separator: str = LINES) -> DataFrame:
-    """The records of all files below `folder`, as rows of the document `table`. Large files are split among tasks.
+    """The responses below `folder`, as rows of the document `table` with the `file` that each came from.
 
-    If even the first half of a record is unreadable, its columns are null and all of it counts as the `body`.
+    Large files of records are split among tasks. If even the first half of a record is unreadable, its columns are
+    null and all of it counts as the `body`.
     """
+    if separator == FILES:
+        return read_response_files(spark, folder, table)
     fetch = StructType([column for column in SCHEMAS[table] if column.name != "body"])
     records = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
-    records = records.select(F.btrim("value", F.lit(" \t\r\n\x1e")).alias("record")).where("record <> ''")
+    record = F.btrim("value", F.lit(" \t\r\n\x1e"))
+    records = records.select(record.alias("record"), _file().alias("file")).where("record <> ''")
     halves = records.withColumn("halves", F.split("record", r',\s*"body"\s*:', 2))
     head, rest = F.get("halves", 0), F.get("halves", 1)
     columns = F.from_json(F.when(rest.isNull(), head).otherwise(F.concat(head, F.lit("}"))), fetch)
     body = F.when(rest.endswith("}"), F.left(rest, F.length(rest) - 1)).otherwise(rest)
     rows = halves.withColumn("fetch", columns)
-    return rows.select("fetch.*", F.nvl2("fetch.doc_id", body, "record").alias("body")).select(*SCHEMAS[table].names)
+    rows = rows.select("fetch.*", F.nvl2("fetch.doc_id", body, "record").alias("body"), "file")
+    return rows.select(*SCHEMAS[table].names, "file")
+
+
+def read_response_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Every file below `folder` that is not empty, compressed or not, as a row of the document `table` with its `file`.
+
+    A column comes from the last folder or `.json` file called `<column>=<value>`, and is null if that value does not
+    fit its type. A time without an offset is UTC. Where the path names none, `fetched_at` is the file's modification
+    time, `http_status` is 200, and `doc_id` is a hash of the other columns and the file's name. Any other is null.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+
+    def from_path(name: str, default: Column | None = None) -> Column:
+        found = F.regexp_extract(_file(), rf".*/{name}=([^/]*?)(?:/|\.json[^/]*$)", 1)
+        value = _percent_decoded(found)
+        if name == "fetched_at":
+            value = F.regexp_replace(F.regexp_replace(value, r"^[\d-]+$", "$0T00:00:00"), r"[T ][\d:.]+$", "$0Z")
+        return F.when(found != "", value.try_cast(SCHEMAS[table][name].dataType)).otherwise(default)
+
+    defaults = {"fetched_at": F.col("_metadata.file_modification_time"), "http_status": F.lit(200)}
+    described = (name for name in SCHEMAS[table].names if name not in ("doc_id", "body"))
+    columns = {name: from_path(name, defaults.get(name)) for name in described} | {"body": F.col("value")}
+    hashed = F.shiftrightunsigned(F.xxhash64(*columns.values(), "_metadata.file_name"), 1)
+    columns |= {"doc_id": from_path("doc_id", hashed), "file": _file()}
+    return files.select(*(columns[name].alias(name) for name in (*SCHEMAS[table].names, "file")))
+
+
+def _file() -> Column:
+    return _percent_decoded(F.col("_metadata.file_path"))
+
+
+def _percent_decoded(text: Column) -> Column:
+    """Unlike in a web form, a plus sign in a path stands for itself."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -1,7 +1,10 @@
 """Loading saved responses. The responses and their corruptions are made up for the tests."""
 
+import gzip
 import json
+import os
 from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 
@@ -9,7 +12,8 @@ from rinkline.jobs.raw_documents import load_responses
 from rinkline.plans.catalog import QUERIES
 from rinkline.session import LOADED_DOCUMENTS
 from rinkline.sources.documents import JUDGES
-from rinkline.sources.responses import LINES, RECORDS
+from rinkline.sources.responses import FILES, LINES, RECORDS, read_responses
+from rinkline.sources.tables import Tables
 from tests.comparing import assert_same_rows, restated
 from tests.made_up import write_tables
 
@@ -66,6 +70,54 @@ def test_each_response_gets_its_own_verdict_and_a_rerun_doubles_nothing(spark, t
     assert dict(quarantine.collect()) == raw | {None: '{"doc_id": 5'}
 
 
+def save_bare(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (1_000, 1_000))
+    return str(folder)
+
+
+@pytest.mark.parametrize("table", JUDGES)
+def test_a_file_per_response_gives_the_rows_of_the_table(spark, awkward, awkward_rows, table, tmp_path):
+    def path_of(row: dict) -> str:
+        names = [*(name for name in row if name not in ("doc_id", "body")), "doc_id"]
+        return "/".join(f"{name}={quote(str(row[name]), safe='+ ')}" for name in names) + ".json"
+
+    folder = save_bare(tmp_path, {path_of(row): row["body"].encode() for row in awkward_rows[table] if row["body"]})
+    found = read_responses(spark, folder, table, FILES).drop("file")
+    assert sorted(found.collect()) == sorted(Tables(spark, awkward).read(table).where("body <> ''").collect())
+
+
+def test_bare_responses_get_defaults_and_the_quarantine_names_their_files(spark, tmp_path):
+    day = "league=A%2FB+/odds_date=2026-02-22"
+    good = {
+        f"{day}/morning.json": b"[\r\n]",
+        f"{day}/evening.json.gz": gzip.compress(b"[\r\n]"),
+        f"{day}/fetched_at=1970-01-01T00%3A00%3A05.json": b"[]",
+        f"{day}/fetched_at=1970-01-01T01%3A00%3A07+01%3A00/a.json": b"[]",
+        f"{day}/fetched_at=1970-01-02/a.json": b"[]",
+    }
+    verdicts = {
+        f"{day}/http_status=429/a.json": "failed",
+        f"{day}/cut off.json": "unreadable",
+        f"{day}/fetched_at=noon/a.json": "bad_record",
+        "league=A/a.json": "bad_record",
+    }
+    ids = []
+    for copy in (tmp_path / "first", tmp_path / "second"):
+        folder = save_bare(copy / "saved", good | dict.fromkeys(verdicts, b"[{") | {f"{day}/empty.json": b""})
+        load_responses(spark, {"odds_docs": folder}, str(copy), FILES)
+        stored = spark.read.parquet(f"{copy}/odds_docs").selectExpr("unix_seconds(fetched_at)", "league", "doc_id")
+        rows = sorted(stored.collect())
+        assert [row[:2] for row in rows] == [(seconds, "A/B+") for seconds in (5, 7, 1_000, 1_000, 86_400)]
+        rejected = spark.read.parquet(f"{copy}/quarantine/odds_docs").select("file", "verdict")
+        assert dict(rejected.collect()) == {f"file:{folder}/{name}": verdict for name, verdict in verdicts.items()}
+        ids.append({row.doc_id for row in rows})
+    assert ids[0] == ids[1]
+    assert len(ids[0]) == len(good)
+
+
 def test_an_unknown_table_is_rejected(spark):
     with pytest.raises(ValueError, match="odds_docs"):
         load_responses(spark, {"weather": "nowhere"}, "nowhere")
