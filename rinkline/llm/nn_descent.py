@@ -11,14 +11,16 @@
    threshold's angle. A guest with a link there joins its component to the crowd's.
 6. A sample is compared with all vectors, and grows until it holds enough links to tell. If too few of them were found,
    the descent goes on with more orders. When the attempts run out, all vectors of each label meet in tiles.
+
+Steps 2 and 3 arrange their meetings on ids alone and cut them into blocks of bounded size, which follow a label's
+order. A vector is then sent once to each block that needs it, however many of its meetings take place there.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkline.llm.batches import offsets_of, row_slices
+from rinkline.llm.batches import row_slices
 from rinkline.llm.components import connected_components, duplicate_classes
 from rinkline.llm.selecting import bounded_sample
 from rinkline.llm.vectors import directions, is_finite, vector_rows
@@ -56,7 +58,8 @@ class Descent:
     about `window` others on either side. The descent ends after `max_rounds`, or when a round finds no link and renews
     under `settled` of the entries. The audit samples `audit_rows` vectors, and four times as many until `audit_links`
     of them have a link or there are `max_audit_rows`, which bounds its broadcast. It asks for `target_recall`. After
-    `max_attempts`, each with twice as many new orders, the search is finished exactly.
+    `max_attempts`, each with twice as many new orders, the search is finished exactly. A block of meetings holds
+    vectors of about `block_values` components at most.
     """
 
     neighbours: int = 6
@@ -65,6 +68,7 @@ class Descent:
     window: int = 256
     max_rounds: int = 12
     settled: float = 0.02
+    block_values: int = 1 << 22
     tile_rows: int = 1024
     audit_rows: int = 1000
     audit_links: int = 50
@@ -103,7 +107,8 @@ def near_duplicates(
 
     graph = None
     for attempt in range(settings.max_attempts):
-        graph = search.descend(search.seed(graph, attempt))
+        lines = search.line_up(attempt)
+        graph = search.descend(search.seed(graph, lines), lines)
         counts, components = search.links(graph)
         if (recall := search.audit(counts, attempt)) is None or recall >= settings.target_recall:
             break
@@ -122,21 +127,30 @@ class _Search:
     def __init__(self, points: DataFrame, threshold: float, settings: Descent) -> None:
         self.points, self.settings, self.partitions = points, settings, compute_partitions(points.sparkSession)
         self.tasks = _Comparisons(points.agg(F.max(F.size("vector"))).first()[0] or 1, threshold, settings)
+        self.block_seats = max(settings.block_values // self.tasks.width, 3 * settings.window)
 
-    def seed(self, graph: DataFrame | None, attempt: int) -> DataFrame:
-        """Offer every vector its neighbours in new random orders."""
-        coded_schema = f"{self.points.schema.toDDL()}, codes array<long>"
+    def line_up(self, attempt: int) -> DataFrame:
+        """Every vector's `seat` in each `line`, a new random order. The lines of one label follow each other."""
+        coded_schema = f"{self.points.drop('vector').schema.toDDL()}, codes array<long>"
         coded = stage(self.points.mapInArrow(partial(self.tasks.project, attempt), coded_schema), "codes")
-        keys = ["line", "label", "code", "id"]
-        lined_up = coded.selectExpr("id", "label", "vector", "posexplode(codes) AS (line, code)")
-        lined_up = lined_up.repartitionByRange(self.partitions, *keys).sortWithinPartitions(*keys)
-        return self._merge(graph, lined_up.mapInArrow(self.tasks.meet_in_order, OFFER))
-
-    def descend(self, graph: DataFrame) -> DataFrame:
+        keys = ["label", "line", "code", "id"]
+        lines = coded.selectExpr("id", "label", "posexplode(codes) AS (line, code)")
+        # The keys are unique, so a task that is run again gives out the same seats.
+        lines = lines.repartitionByRange(self.partitions, *keys).sortWithinPartitions(*keys)
+        return stage(lines.select("id", "line", F.monotonically_increasing_id().alias("seat")), "lines")
+
+    def seed(self, graph: DataFrame | None, lines: DataFrame) -> DataFrame:
+        """Offer every vector its neighbours in the `lines`."""
+        seats = lines.selectExpr(f"seat div {self.block_seats} AS block", "seat", "id")
+        return self._merge(graph, self._in_blocks(seats, self.points.drop("copies"), self.tasks.meet_in_order))
+
+    def descend(self, graph: DataFrame, lines: DataFrame) -> DataFrame:
         """Offer every vector the neighbours of its neighbours, until the graph settles."""
         new_links = F.count_if(F.col("fresh") & (F.col("merit") >= LINK))
+        to_beat = F.when(F.col("crowded"), float("inf")).otherwise(F.col("merit")).alias("to_beat")
         for _ in range(self.settings.max_rounds):
-            graph = self._merge(graph, self._circles(graph).mapInArrow(self.tasks.meet_in_circles, OFFER))
+            known = self.points.select("id", "vector").join(graph.where("last").select("id", to_beat), "id", "left")
+            graph = self._merge(graph, self._in_blocks(self._circles(graph, lines), known, self.tasks.meet_in_circles))
             entries, fresh, links = graph.agg(F.count("*"), F.count_if("fresh"), new_links).first()
             if not links and fresh <= self.settings.settled * entries:
                 break
@@ -195,19 +209,27 @@ class _Search:
         columns = "id", "other", "merit", "fresh", "place = room AS last", f"links = {longest} AS crowded"
         return stage(entries.where("place <= room").selectExpr(*columns), "graph")
 
-    def _circles(self, graph: DataFrame) -> DataFrame:
-        """For each vector with news: itself, its neighbours, and a list's worth of those whose neighbour it is."""
+    def _in_blocks(self, seats: DataFrame, known: DataFrame, meet: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """The offers of each `block` of `seats`. It gets a row per id, with what is `known` of it and its `seats`."""
+        held = seats.groupBy("block", "id").agg(F.collect_list("seat").alias("seats"))
+        blocks = lookup(held, known, ["id"]).repartition(self.partitions, "block").groupBy("block")
+        return blocks.applyInArrow(lambda block: meet(block), OFFER)
+
+    def _circles(self, graph: DataFrame, lines: DataFrame) -> DataFrame:
+        """For each vector with news: itself, its neighbours, and a list's worth of those whose neighbour it is.
+
+        They all share its `seat` in the first line. Circles that are close there overlap most, and fill a `block`.
+        """
         turn = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("fresh"), F.desc("merit"), "id"))
         reverse = graph.withColumn("turn", turn).where(F.col("turn") <= self.settings.max_neighbours)
         members = graph.selectExpr("id AS centre", "explode(array(id, other)) AS id", "fresh")
         members = members.unionByName(reverse.selectExpr("other AS centre", "id", "fresh"))
         circles = members.groupBy("centre").agg(F.collect_set("id").alias("ids"), F.max("fresh").alias("fresh"))
-        members = circles.where("fresh").select("centre", F.explode("ids").alias("id"))
-        to_beat = F.when(F.col("crowded"), float("inf")).otherwise(F.col("merit"))
-        known = self.points.join(graph.where("last").select("id", to_beat.alias("to_beat")), "id", "left")
-        members = lookup(members, known.select("id", "vector", "to_beat"), ["id"])
-        circles = members.repartition(self.partitions, "centre").groupBy("centre")
-        return circles.agg(F.collect_list(F.struct("id", "vector", "to_beat")).alias("members"))
+        circles = circles.where("fresh").join(lines.where("line = 0").selectExpr("id AS centre", "seat"), "centre")
+        circles = circles.withColumn("stretch", F.expr(f"seat div {self.block_seats}"))
+        circles = circles.withColumn("filled", F.sum(F.size("ids")).over(Window.partitionBy("stretch").orderBy("seat")))
+        block = f"xxhash64(stretch, filled div {self.block_seats}) AS block"
+        return circles.selectExpr(block, "seat", "explode(ids) AS id")
 
     def _crowded_links(self, crowded: DataFrame, pieces: DataFrame) -> DataFrame:
         """Count every link with a crowded end, at both ends, and name the `component` of `pieces` that it leads to.
@@ -297,33 +319,31 @@ class _Comparisons:
     settings: Descent
 
     def project(self, attempt: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each vector a code per order, whose bits tell on which side of random planes it lies."""
+        """Replace each vector by a code per order, whose bits tell on which side of random planes it lies."""
         orders = self.settings.orders << attempt
         planes = np.random.default_rng([self.settings.seed, attempt]).normal(size=(self.width, orders * CODE_BITS))
         for rows in row_slices(batches, self.settings.tile_rows):
             sides = (directions(rows["vector"], self.width) @ planes > 0).reshape(len(rows), orders, CODE_BITS)
-            yield rows.append_column("codes", pa.array(list(sides @ (1 << np.arange(CODE_BITS)))))
+            yield rows.drop_columns("vector").append_column("codes", pa.array(list(sides @ (1 << np.arange(CODE_BITS)))))
 
-    def meet_in_order(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet_in_order(self, block: pa.Table) -> pa.Table:
         """Compare each stretch of sorted vectors with itself and the stretches on either side."""
-        before = rows = None
-        for after in chain(row_slices(batches, self.settings.window), [None]):
-            if rows is not None:
-                around = pa.concat_batches([part for part in (before, rows, after) if part is not None])
-                around = around.take(np.unique(around["id"], return_index=True)[1])
-                offers = self._offers(rows["id"].to_numpy(), around["id"].to_numpy(), self._cosines(rows, around))
-                yield pa.record_batch(offers, ["id", "other", "merit"])
-            before, rows = rows, after
-
-    def meet_in_circles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors = block["id"].to_numpy(), directions(block["vector"], self.width)
+        labels = pc.index_in(block["label"], block["label"].unique()).to_numpy()
+        (seated, _), window, offers = _by_seat(block), self.settings.window, []
+        for start in range(0, len(seated), window):
+            own = np.unique(seated[start : start + window])
+            around = np.unique(seated[max(start - window, 0) : start + 2 * window])
+            cosines = np.where(labels[own, None] == labels[around], vectors[own] @ vectors[around].T, -np.inf)
+            offers.append(self._offers(ids[own], ids[around], cosines))
+        return self._best(offers)
+
+    def meet_in_circles(self, block: pa.Table) -> pa.Table:
         """The local join: the members of each circle are compared with each other."""
-        for batch in batches:
-            ids, vectors, to_beat = batch["members"].flatten().flatten()
-            ids, vectors = ids.to_numpy(), directions(vectors, self.width)
-            to_beat = to_beat.fill_null(-np.inf).to_numpy()[:, None]
-            circles = (slice(*ends) for ends in pairwise(offsets_of(batch["members"].value_lengths().to_numpy())))
-            offers = [self._offers(ids[at], ids[at], vectors[at] @ vectors[at].T, to_beat[at]) for at in circles]
-            yield pa.record_batch(list(map(np.concatenate, zip(*offers, strict=True))), ["id", "other", "merit"])
+        ids, vectors = block["id"].to_numpy(), directions(block["vector"], self.width)
+        (seated, seats), to_beat = _by_seat(block), block["to_beat"].fill_null(-np.inf).to_numpy()[:, None]
+        circles = np.split(seated, np.flatnonzero(np.diff(seats)) + 1)
+        return self._best([self._offers(ids[at], ids[at], vectors[at] @ vectors[at].T, to_beat[at]) for at in circles])
 
     def mark_cores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each vector's `centre` by their cosine, and by whether they are within half the threshold's angle."""
@@ -394,3 +414,23 @@ class _Comparisons:
         least = np.maximum(np.minimum(ranked[:, -shortest], LINK), ranked[:, -longest])
         rows, columns = np.nonzero((merits >= least[:, None]) & (merits > to_beat))
         return [ids[rows], others[columns], merits[rows, columns]]
+
+    def _best(self, offers: list[list[np.ndarray]]) -> pa.Table:
+        """A block's offers without repeats, and for each id no more than a list with its links has room for."""
+        ids, others, merits = map(np.concatenate, zip(*offers, strict=True))
+        order = np.lexsort((others, ids))
+        order = np.delete(order, np.flatnonzero((np.diff(ids[order]) == 0) & (np.diff(others[order]) == 0)))
+        order = order[np.lexsort((-merits[order], ids[order]))]
+        first = ids[order].searchsorted(ids[order])
+        links = np.bincount(first, merits[order] >= LINK)[first]
+        room = np.clip(2 * links, self.settings.neighbours, self.settings.max_neighbours)
+        kept = order[np.arange(len(order)) - first < room]
+        return pa.table({"id": ids[kept], "other": others[kept], "merit": merits[kept]})
+
+
+def _by_seat(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row that has each of a block's seats, and those seats, in rising order."""
+    lists = block["seats"].combine_chunks()
+    seats = lists.flatten().to_numpy()
+    order = seats.argsort(kind="stable")
+    return np.arange(len(block)).repeat(lists.value_lengths().to_numpy())[order], seats[order]

@@ -52,6 +52,27 @@ def test_only_the_loose_members_of_a_tight_clump_are_compared_with_all(spark, mo
     assert 600 <= compared.value < 1200
 
 
+@pytest.mark.parametrize("meeting", ["meet_in_order", "meet_in_circles"])
+def test_a_block_is_bounded_and_gets_each_vector_once(spark, monkeypatch, meeting):
+    sent, seated = (spark.sparkContext.accumulator(0) for _ in range(2))
+    meet, settings = getattr(_Comparisons, meeting), Descent(window=16, block_values=24 * 200, max_rounds=1)
+
+    def counted(self, block):
+        seats = sum(map(len, block["seats"].to_pylist()))
+        assert len(block["id"].unique()) == len(block)
+        assert seats <= 200 + 2 * settings.max_neighbours
+        sent.add(len(block))
+        seated.add(seats)
+        return meet(self, block)
+
+    monkeypatch.setattr(_Comparisons, meeting, counted)
+    labelled = [(vector, label) for label in range(40) for vector in clumps([9, 3, 2, *[1] * 16], 0.05, label)]
+    rows = [(at, *row) for at, row in enumerate(labelled)]
+    found = rows_of(near_duplicates(table(spark, rows, VECTORS), settings=settings, label_column="label"))
+    assert found == [(*row, 1.0) for row in brute_force(rows)]
+    assert len(rows) <= sent.value < seated.value / 2
+
+
 def on_a_circle(angles, spread, seed):
     """Vectors at the given multiples of the threshold's angle, each a little off their common plane."""
     angles = np.array(angles) * math.acos(0.98)
