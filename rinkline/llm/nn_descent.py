@@ -324,7 +324,8 @@ class _Comparisons:
         planes = np.random.default_rng([self.settings.seed, attempt]).normal(size=(self.width, orders * CODE_BITS))
         for rows in row_slices(batches, self.settings.tile_rows):
             sides = (directions(rows["vector"], self.width) @ planes > 0).reshape(len(rows), orders, CODE_BITS)
-            yield rows.drop_columns("vector").append_column("codes", pa.array(list(sides @ (1 << np.arange(CODE_BITS)))))
+            codes = pa.array(list(sides @ (1 << np.arange(CODE_BITS))))
+            yield rows.drop_columns("vector").append_column("codes", codes)
 
     def meet_in_order(self, block: pa.Table) -> pa.Table:
         """Compare each stretch of sorted vectors with itself and the stretches on either side."""
