@@ -34,6 +34,16 @@ def run_side_by_side(spark: SparkSession, names: Iterable[str], folder: str) ->
         return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of rows that have not been computed yet."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(rows: DataFrame) -> int:
+    """How many shuffles by key that plan has."""
+    return plan_of(rows).count("Exchange hashpartitioning")
+
+
 def as_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     """Any kind of table as a pandas frame, with instants as plain UTC times."""
     if isinstance(rows, pd.DataFrame):
