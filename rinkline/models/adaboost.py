@@ -1,42 +1,29 @@
-"""AdaBoost.R2 (Drucker, 1997) as a loop of Spark ML's weighted decision trees."""
+"""AdaBoost.R2 (Drucker, 1997) as a loop of weighted trees over games that are binned once."""
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rinkline.models import SEED, TARGET
-from rinkline.sources.storage import checkpoint_root
-
-# Every tree adds a factor to the weights. After this many they are written to shared storage.
-TREES_PER_CHECKPOINT = 4
+from rinkline.models.shallow_trees import BinnedGames, Block, Tree, TreeModel, boost, from_features
 
 
 @dataclass(eq=False)
 class AdaBoostModel(Model):
     """Trees and their votes. The `prediction` is the trees' weighted median."""
 
-    trees: list[DecisionTreeRegressionModel]
+    trees: list[TreeModel]
     votes: list[float]
 
     def __post_init__(self) -> None:
         super().__init__()
 
     def _transform(self, games: DataFrame) -> DataFrame:
-        ballots = ", ".join(
-            f"struct({tree.getPredictionCol()} AS value, {vote!r}D AS vote)"
-            for tree, vote in zip(self.trees, self.votes, strict=True)
-        )
-        half = f"{sum(self.votes) / 2!r}D"
-        median = f"""aggregate(
-            sort_array(array({ballots})),
-            struct(0D AS value, 0D AS vote),
-            (sum, next) -> if(sum.vote < {half}, struct(next.value, sum.vote + next.vote AS vote), sum)
-        ).value"""
-        return PipelineModel(self.trees).transform(games).select(*games.columns, F.expr(median).alias("prediction"))
+        median = partial(_weighted_median, [model.tree for model in self.trees], np.array(self.votes))
+        return games.withColumn("prediction", from_features(median))
 
 
 @dataclass(eq=False)
@@ -55,21 +42,43 @@ class AdaBoost(Estimator):
         super().__init__()
 
     def _fit(self, games: DataFrame) -> AdaBoostModel:
-        checkpoint_root(games.sparkSession)
-        learner = DecisionTreeRegressor(labelCol=TARGET, weightCol="weight", maxDepth=self.depth, maxBins=self.bins)
-        games, trees, votes = games.select(TARGET, "features", F.lit(1.0).alias("weight")), [], []
-        for number in range(self.trees):
-            if number % TREES_PER_CHECKPOINT == 0:
-                games = games.checkpoint()
-            tree = learner.setSeed(SEED + number).fit(games).setPredictionCol(f"tree_{number}")
-            scored = tree.transform(games).withColumn("error", F.expr(f"abs(tree_{number} - {TARGET})"))
-            worst, error, scale = scored.selectExpr("max(error)", "avg(weight * error)", "avg(weight)").collect()[0]
-            loss = error / scale / worst if worst > 1e-9 else 0.0
-            if not 0 < loss < 0.5:
-                # A perfect tree decides alone, and so does a poor one if there is no other.
-                return AdaBoostModel(trees, votes) if loss and trees else AdaBoostModel([tree], [1.0])
-            trees.append(tree)
-            votes.append(self.learning_rate * math.log((1 - loss) / loss))
-            weight = f"weight / {scale!r}D * exp({votes[-1] / worst!r}D * error) AS weight"
-            games = scored.selectExpr(TARGET, "features", weight)
-        return AdaBoostModel(trees, votes)
+        return AdaBoostModel(*boost(games, self.bins, partial(_rounds, self.trees, self.learning_rate, self.depth)))
+
+
+def _rounds(count: int, learning_rate: float, depth: int, games: BinnedGames) -> tuple[list[Tree], list[float]]:
+    """A game's score is the logarithm of its weight."""
+    tree, trees, votes = None, [], []
+    for _ in range(count):
+        tree = games.grow(_weighted_totals, depth, tree)
+        worst, size, weight, error = games.measure(partial(_losses, tree), _merge_losses).tolist()
+        loss = error / weight / worst if worst > 1e-9 else 0.0
+        if not 0 < loss < 0.5:
+            # A perfect tree decides alone, and so does a poor one if there is no other.
+            return (trees, votes) if loss and trees else ([tree], [1.0])
+        trees.append(tree)
+        votes.append(learning_rate * math.log((1 - loss) / loss))
+        games.rescore(partial(_reweighted, tree, votes[-1] / worst, math.log(weight / size)))
+    return trees, votes
+
+
+def _weighted_totals(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    return np.exp(block.score), block.totals
+
+
+def _losses(tree: Tree, block: Block) -> np.ndarray:
+    weights, errors = np.exp(block.score), np.abs(tree.predict(block.bins) - block.totals)
+    return np.array([errors.max(), len(errors), weights.sum(), (weights * errors).sum()])
+
+
+def _merge_losses(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.append(max(first[0], second[0]), first[1:] + second[1:])
+
+
+def _reweighted(tree: Tree, slope: float, level: float, block: Block) -> np.ndarray:
+    return block.score + slope * np.abs(tree.predict(block.bins) - block.totals) - level
+
+
+def _weighted_median(trees: list[Tree], votes: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    ballots = np.column_stack([tree.predict(columns) for tree in trees])
+    order, games = ballots.argsort(axis=1), np.arange(len(ballots))
+    return ballots[games, order[games, (votes[order].cumsum(axis=1) >= votes.sum() / 2).argmax(axis=1)]]
