@@ -83,6 +83,12 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcast(configure) -> None:
+    """Plans joins as for large tables."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def selected(request) -> Callable[[Callable], list[str]]:
     """Gives the values of `name` that a parametrized test is about to run with."""
