@@ -1,5 +1,8 @@
 """League tables: two points for a win and one for a draw, starting afresh each season."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from rinkline.functions.calendar import season_label, season_year
 from rinkline.functions.sides import CONCEDED, POINTS, SCORED, both, per_side
 from rinkline.operators.games import by_side, played_games
 from rinkline.operators.skew import lookup, lookup_sides, oversized, with_ranks
-from rinkline.session import compute_partitions
+from rinkline.session import compute_partitions, max_group_rows
 from rinkline.sources.schemas import GAME_ORDER
 from rinkline.sources.storage import stage
 
@@ -19,6 +22,8 @@ POSITIONS = {
     "conf_position": ("league", "conference"),
     "div_position": ("league", "division"),
 }
+# A task sorts about this many rows of the daily tables.
+TABLE_ROWS_PER_TASK = 250_000
 
 
 def _hierarchy(teams: DataFrame) -> DataFrame:
@@ -67,17 +72,23 @@ def daily_results(sides: DataFrame) -> DataFrame:
     return days.withColumn("season", season_label("game_date"))
 
 
-def record_before(days: DataFrame) -> DataFrame:
+def record_before(days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Turn the `games` and `points` of each team and day into the season's sums over its earlier days."""
-    earlier = Window.partitionBy("team", "season").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    season = Window.partitionBy("team", "season", *scope).orderBy("game_date")
+    earlier = season.rowsBetween(Window.unboundedPreceding, -1)
     return days.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("games", "points")})
 
 
-def table_before(played: DataFrame, teams: DataFrame, more_days: DataFrame | None = None) -> DataFrame:
-    """Every league's full table on the morning of its game days and of its teams' `more_days`, idle teams included.
+def table_before(
+    played: DataFrame, teams: DataFrame, more_days: DataFrame | None = None, list_idle: bool = True
+) -> DataFrame:
+    """Every league's full table on the morning of its game days and of its teams' `more_days`.
+
+    Teams that are idle on a day are always ranked, but get a row only with `list_idle`.
 
     A season has at most 366 days, so a league's calendar and a team's results in it are small values. They are
-    brought together and spread by team first; the many rows per day appear only after that.
+    brought together and spread first; the many rows per day appear only after that. The calendars tell how many rows
+    that will be, and so how many tasks are needed.
     """
     members = _hierarchy(teams)
     result = F.struct("game_date", F.struct("games", "points"))
@@ -91,16 +102,26 @@ def table_before(played: DataFrame, teams: DataFrame, more_days: DataFrame | Non
         .groupBy("league", "season")
         .agg(F.collect_set("game_date").alias("dates"))
     )
+    calendars = stage(calendars, "calendars")
+    sizes = calendars.join(members.groupBy("league").count(), "league").selectExpr("count * size(dates) AS size")
+    rows, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    tasks = max(compute_partitions(teams.sparkSession), math.ceil(rows / TABLE_ROWS_PER_TASK))
+    fits_task = largest <= max_group_rows(teams.sparkSession)
+    crowded = not fits_task and _has_crowded_league(teams)
+
+    entries = lookup(members, calendars, ["league"], "inner").repartition(tasks, "team", "season")
+    entries = entries.join(seasons, ["team", "season"], "left")
     days = (
-        lookup(members, calendars, ["league"], "inner")
-        .repartition(compute_partitions(teams.sparkSession), "team", "season")
-        .join(seasons, ["team", "season"], "left")
+        (entries.repartition(tasks, "league", "season") if fits_task else entries)
         .withColumn("game_date", F.explode("dates"))
         .selectExpr(*members.columns, "season", "game_date", "results[game_date] AS result")
-        .selectExpr("* EXCEPT (result)", "result.*")
+        .selectExpr("* EXCEPT (result)", "result.*", "result IS NULL AS is_idle")
     )
-    groups = {name: ["game_date", *keys] for name, keys in POSITIONS.items()}
-    ranked = with_ranks(record_before(days), "points", groups, _has_crowded_league(teams))
+    days = record_before(days, ["league"])
+    days = days if fits_task or crowded else days.repartition(tasks, "league", "game_date")
+    groups = {name: ["game_date", *keys, "season"] for name, keys in POSITIONS.items()}
+    ranked = with_ranks(days, "points", groups, crowded)
+    ranked = ranked if list_idle else ranked.where("NOT is_idle")
     return ranked.select("team", "game_date", "league", "season", "games", "points", *POSITIONS)
 
 
