@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rinkline.functions.numeric import ratio_or_zero
 from rinkline.functions.sides import CONCEDED, SCORED, WON, both, home_minus_away
 from rinkline.operators.games import by_side
-from rinkline.operators.skew import lookup, lookup_sides
+from rinkline.operators.skew import by_group_size, lookup, lookup_sides
+from rinkline.sources.schemas import GAME_ORDER
 
 # Each average of a record, and what one appearance adds to it.
 AVERAGES = {
@@ -37,26 +38,27 @@ def coach_team_records(played: DataFrame) -> DataFrame:
 
 
 def coach_records_before(played: DataFrame) -> DataFrame:
-    """Each coach's record on the morning of each of their game days.
+    """Each appearance of a coach, with their record on the morning of that day.
 
-    Games are summed per day first, so the window holds one row per date however busy the coach is.
+    The games of a coach with too many for one task are summed per day first, so their window holds one row per date.
     """
-    sums = (F.sum(name).alias(name) for name in AVERAGES)
-    days = _appearances(played, "game_date").groupBy("coach", "game_date").agg(F.count("*").alias("games"), *sums)
-    earlier = Window.partitionBy("coach").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
-    games = F.sum("games").over(earlier)
-    return days.select(
-        "coach",
-        "game_date",
-        F.coalesce(games, F.lit(0)).alias("prior_games"),
-        *(ratio_or_zero(F.sum(name).over(earlier), games).alias(name) for name in AVERAGES),
-    )
+    earlier = Window.partitionBy("coach").orderBy(F.unix_date("game_date")).rangeBetween(Window.unboundedPreceding, -1)
+    day, games = ["coach", "game_date"], F.sum("games").over(earlier)
+    averages = (ratio_or_zero(F.sum(name).over(earlier), games).alias(name) for name in AVERAGES)
+    record = (*day, F.coalesce(games, F.lit(0)).alias("prior_games"), *averages)
+
+    def by_day(sides: DataFrame) -> DataFrame:
+        days = sides.groupBy(*day).agg(*(F.sum(name).alias(name) for name in ("games", *AVERAGES)))
+        return lookup(sides.select("game_id", "side", *day), days.select(*record), day)
+
+    appearances = _appearances(played, *GAME_ORDER).withColumn("games", F.lit(1))
+    return by_group_size(appearances, ["coach"], lambda sides: sides.select("game_id", "side", *record), by_day)
 
 
 def coach_appearances_with_record(played: DataFrame) -> DataFrame:
     """Both sides of every game with their coach's record from earlier dates; zeros without one."""
-    sides = by_side(played, "game_id", "game_date", coach="{own}_coach")
-    sides = lookup(sides, coach_records_before(played), ["coach", "game_date"])
+    unled = by_side(played, "game_id", coach="{own}_coach").where("coach IS NULL")
+    sides = coach_records_before(played).unionByName(unled, allowMissingColumns=True)
     return sides.select("game_id", "side", "coach", "prior_games", *AVERAGES).fillna(0)
 
 

@@ -10,12 +10,12 @@ from rinkline.operators.box_score import with_home_advantage, with_shot_shares
 from rinkline.operators.climate import climate_features
 from rinkline.operators.coaches import coach_records_before
 from rinkline.operators.form import form_features
-from rinkline.operators.games import combine, fill_gaps, with_stage
+from rinkline.operators.games import by_game, combine, fill_gaps, with_stage
 from rinkline.operators.roster import with_readiness, with_scratch_counts
-from rinkline.operators.skew import lookup, lookup_sides
+from rinkline.operators.skew import lookup_sides
 from rinkline.operators.standings import table_before
 from rinkline.operators.travel import travel_features
-from rinkline.operators.trend import trend_before, trend_history
+from rinkline.operators.trend import trend_before
 from rinkline.sources.schemas import GAME_ORDER, PAIR
 from rinkline.sources.storage import stage
 
@@ -39,14 +39,15 @@ def complete_features(games: DataFrame) -> DataFrame:
 def pregame_features(played: DataFrame, teams: DataFrame, scratches: DataFrame, normals: DataFrame) -> DataFrame:
     """Every played game with its label and league-wide inputs that use no result from its own date or later."""
     games = stage(with_stage(played).select(*_READ, "season", "tournament_stage"), "games")
-    coaches = coach_records_before(games).selectExpr("coach", "game_date", "win_rate AS coach_win_rate")
-    table = table_before(games, teams).select("team", "game_date", "points", "league_position")
-    mornings = lookup_sides(games, coaches, "coach", ["game_date"]).fillna(0, both("coach_win_rate"))
-    mornings = lookup_sides(mornings, table, "team", ["game_date"])
-    mornings = lookup(mornings, trend_before(trend_history(games)), [*PAIR, "game_date"])
-    return combine(
-        with_scratch_counts(mornings, scratches),
+    coaches = coach_records_before(games).withColumnRenamed("win_rate", "coach_win_rate")
+    table = table_before(games, teams, list_idle=False).select("team", "game_date", "points", "league_position")
+    features = combine(
+        with_scratch_counts(games.select(*GAME_ORDER, "season", "tournament_stage", "total_goals"), scratches),
+        by_game(coaches, ["game_id"], ["coach_win_rate"]),
+        lookup_sides(games.select(*GAME_ORDER, *both("team")), table, "team", ["game_date"]),
+        trend_before(games),
         travel_features(games, teams),
         form_features(games),
         climate_features(games, normals),
-    ).select(*PREGAME_COLUMNS)
+    )
+    return features.fillna(0, both("coach_win_rate")).select(*PREGAME_COLUMNS)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.functions.sides import both, home_minus_away, per_side
-from rinkline.operators.skew import lookup
 from rinkline.sources.schemas import SIDES
 
 log = logging.getLogger(__name__)
@@ -31,7 +30,7 @@ def with_scratch_counts(games: DataFrame, scratches: DataFrame) -> DataFrame:
     if scratches.isEmpty():
         log.warning("The scratches table is empty, so no absences are counted.")
     counts = scratch_counts(scratches).withColumnRenamed("game_id", "trimmed_id")
-    games = lookup(games.withColumn("trimmed_id", F.trim("game_id")), counts, ["trimmed_id"])
+    games = games.withColumn("trimmed_id", F.trim("game_id")).join(counts, "trimmed_id", "left")
     return games.drop("trimmed_id").fillna(0, both("scratch_count"))
 
 

@@ -18,10 +18,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark broadcasts the table if it is small. Otherwise adaptive execution splits the hot partitions, but only
     if both sides come straight from a shuffle and nothing downstream relies on the join's partitioning. That
     fails for a table that was just aggregated by the same keys. Joining on the keys' hash as well gives the join
-    shuffles of its own, and a cheap first sort key.
+    shuffles of its own, and a cheap first sort key. A hash does not compress, so only two bytes of it are used.
     """
     kinds = dict(rows.dtypes)
-    key_hash = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in keys)})")
+    key_hash = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in keys)}) & 65535")
     hashed_rows, hashed_table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -86,6 +86,17 @@ def oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(F.col("length") > max_group_rows(rows.sparkSession))
 
 
+def by_group_size(rows: DataFrame, keys: Sequence[str], small: Callable, large: Callable) -> DataFrame:
+    """Apply `small` to the groups that fit in one task, and `large` to the oversized ones. Keys must not be null.
+
+    Both steps give the same result. The first may use windows, which need one shuffle where joins need several.
+    """
+    heavy = stage(oversized(rows, keys), "heavy-groups")
+    if heavy.isEmpty():
+        return small(rows)
+    return small(lookup(rows, heavy, keys, "left_anti")).unionByName(large(lookup(rows, heavy, keys, "left_semi")))
+
+
 def with_ranks(rows: DataFrame, score: str, groups: Mapping[str, Sequence[str]], crowded: bool) -> DataFrame:
     """Rank `score`, highest first, within each named grouping; ties share the best rank.
 

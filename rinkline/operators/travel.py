@@ -9,8 +9,8 @@ from rinkline.functions.geodesy import distance_km
 from rinkline.functions.sides import both
 from rinkline.operators.games import by_game, by_side
 from rinkline.operators.leagues import league_cells
-from rinkline.operators.sequence import in_order, memory, with_decayed_sums
-from rinkline.operators.skew import lookup_sides, team_lookup
+from rinkline.operators.sequence import WindowStep, in_order, memory, with_decayed_sums
+from rinkline.operators.skew import fits_broadcast, team_lookup
 from rinkline.sources.schemas import GAME_ORDER, SIDES
 
 # Fatigue keeps this share from game to game. A trip adds one unit per KM_PER_UNIT, less with each day of rest.
@@ -62,14 +62,27 @@ def travel_features(played: DataFrame, teams: DataFrame, scope: Sequence[str] =
 
     With a `scope`, such as the pair, a team is followed through the games of that scope only.
     """
-    games = lookup_sides(played.select(*scope, *GAME_ORDER, *both("team")), locations(teams), join=team_lookup)
-    shared = (*scope, *GAME_ORDER, *both("team"), "home_lat", "home_lon")
-    stops = by_side(games, *shared, own_lat="{own}_lat", own_lon="{own}_lon")
-    trips = in_order(stops, [*scope, "team"], _with_trips, FATIGUE_LOOKBACK)
-    features = by_game(
-        trips, ["game_id", *both("team")], ["travel_distance", "days_since_last_trip", "travel_fatigue"]
-    )
-    return features.withColumns(long_trips())
+    values = ["team", "travel_distance", "days_since_last_trip", "travel_fatigue"]
+    return by_game(team_trips(played, teams, scope), ["game_id"], values).withColumns(long_trips())
+
+
+def team_trips(
+    played: DataFrame, teams: DataFrame, scope: Sequence[str] = (), then: WindowStep | None = None, **formulas: str
+) -> DataFrame:
+    """`travel_features` as numbered sides, which also have the `formulas`. `then` runs along the same window."""
+    places, stops = locations(teams), by_side(played, *scope, *GAME_ORDER, "home_team", **formulas)
+    # A broadcast join keeps the rows in place, so the coordinates need not go through the shuffle.
+    is_broadcast = fits_broadcast(places)
+
+    def located(rows: DataFrame) -> DataFrame:
+        rows = team_lookup(rows, places.toDF("home_team", "home_lat", "home_lon"), ["home_team"])
+        return team_lookup(rows, places.toDF("team", "own_lat", "own_lon"), ["team"])
+
+    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        trips = _with_trips(located(rows) if is_broadcast else rows, window)
+        return then(trips, window) if then else trips
+
+    return in_order(stops if is_broadcast else located(stops), [*scope, "team"], step, FATIGUE_LOOKBACK)
 
 
 def _with_trips(stops: DataFrame, window: WindowSpec) -> DataFrame:

@@ -1,6 +1,6 @@
 """The Kalman trend of each pair's totals, used as a forecast and tested on the latest meetings."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rinkline.functions.betting import band
@@ -9,7 +9,7 @@ from rinkline.functions.numeric import error_summary, nearest_integer
 from rinkline.functions.tiers import SMALL_FROM, training_size
 from rinkline.operators.head_to_head import mean_total
 from rinkline.operators.sequence import in_order, memory, with_decayed_sums
-from rinkline.operators.skew import lookup
+from rinkline.operators.skew import by_group_size, lookup
 from rinkline.sources.schemas import GAME_ORDER, PAIR
 
 # The meetings before the current one that can still show in its trend.
@@ -43,11 +43,20 @@ def trend_history(played: DataFrame) -> DataFrame:
     return in_order(played.select(*PAIR, *GAME_ORDER, "total_goals"), PAIR, with_predictions, TREND_LOOKBACK + 1)
 
 
-def trend_before(history: DataFrame) -> DataFrame:
-    """Each pair's number of meetings and its trend on the morning of each of its game days."""
-    return history.groupBy(*PAIR, "game_date").agg(
-        (F.min("position") - 1).alias("prior_meetings"), F.min_by("previous_trend", "position").alias("prior_trend")
-    )
+def trend_before(played: DataFrame) -> DataFrame:
+    """Per game: its pair's number of meetings and its trend on the morning of that day."""
+    day = [*PAIR, "game_date"]
+    morning = {"prior_meetings": F.min(F.col("position") - 1), "prior_trend": F.min_by("previous_trend", "position")}
+
+    def in_window(games: DataFrame) -> DataFrame:
+        values = (value.over(Window.partitionBy(*day)).alias(name) for name, value in morning.items())
+        return trend_history(games).select("game_id", *values)
+
+    def by_day(games: DataFrame) -> DataFrame:
+        days = trend_history(games).groupBy(*day).agg(*(value.alias(name) for name, value in morning.items()))
+        return lookup(games, days, day).select("game_id", *morning)
+
+    return by_group_size(played, PAIR, in_window, by_day)
 
 
 def holdout_errors(history: DataFrame) -> DataFrame:

@@ -1,12 +1,24 @@
 """Features move as few rows as they can, and stay the same for groups that are too large for a task."""
 
-from rinkline.operators import standings
-from tests.comparing import assert_same_rows
+from rinkline.operators import coaches, standings
+from rinkline.operators.trend import trend_before
+from rinkline.session import MAX_GROUP_ROWS
+from rinkline.sources.storage import stage
+from tests.comparing import assert_same_rows, shuffles
 from tests.made_up import series
 
 GAMES = [*series("A", "B", 30, 0.4), *series("C", "D", 8, 90)]
 
 
+def test_morning_values_of_coaches_and_pairs_take_one_shuffle_each(dataset, no_broadcast, configure):
+    games = stage(dataset(games=GAMES).played, "games")
+    mornings = {step: step(games) for step in (coaches.coach_appearances_with_record, trend_before)}
+    configure({MAX_GROUP_ROWS: "10"})
+    for step, rows in mornings.items():
+        assert shuffles(rows) == 1
+        assert_same_rows(step(games), rows)
+
+
 def test_daily_tables_get_more_tasks_as_they_grow(dataset, monkeypatch):
     data = dataset(games=series("A", "B", 100, 90))
     monkeypatch.setattr(standings, "TABLE_ROWS_PER_TASK", 20)
