@@ -19,9 +19,12 @@ def temperature_normals(weather: DataFrame, end_year: int) -> DataFrame:
     """
     first_year = end_year - YEARS_BEFORE
     readings = weather.where(F.col("obs_date").between(dt.date(first_year, 1, 1), dt.date(end_year, 12, 31)))
-    dates = readings.dropna(subset="tavg").groupBy("team", "obs_date").agg(F.avg("tavg").alias("temp"))
+    readings = readings.dropna(subset="tavg").selectExpr("*", "month(obs_date) AS month", "day(obs_date) AS day")
+    # Few readings share a date, so averaging them before the shuffle would save nothing. One shuffle serves both steps.
+    day = ("team", "month", "day")
+    dates = readings.repartition(*day).groupBy(*day, "obs_date").agg(F.avg("tavg").alias("temp"))
     year, temp = F.year("obs_date"), F.col("temp")
-    days = dates.groupBy("team", F.month("obs_date").alias("month"), F.dayofmonth("obs_date").alias("day")).agg(
+    days = dates.groupBy(*day).agg(
         F.count("*").cast("int").alias("years"),
         F.sum(temp).alias("total"),
         F.max(F.when(year == first_year, temp)).alias("in_first_year"),

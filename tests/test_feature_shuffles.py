@@ -19,6 +19,10 @@ def test_morning_values_of_coaches_and_pairs_take_one_shuffle_each(dataset, no_b
         assert_same_rows(step(games), rows)
 
 
+def test_usual_temperatures_take_one_shuffle(dataset):
+    assert shuffles(dataset().normals.select("team", "month", "day", "avg_temp")) == 1
+
+
 def test_daily_tables_get_more_tasks_as_they_grow(dataset, monkeypatch):
     data = dataset(games=series("A", "B", 100, 90))
     monkeypatch.setattr(standings, "TABLE_ROWS_PER_TASK", 20)
