@@ -54,7 +54,8 @@ def forecast_fixtures(data: Dataset, first_date: dt.date) -> DataFrame:
         log.warning("Left out %d matches that are not between two different listed teams.", left_out)
 
     matches = board.where("usable").drop("usable").withColumn("game_date", F.col("schedule_date"))
-    normals, contexts = stage(data.normals, "normals"), game_contexts(data.documents_of(matches))
+    normals = stage(data.normals.select("team", "month", "day", "avg_temp"), "normals")
+    contexts = game_contexts(data.documents_of(matches))
     inputs = coming_features(matches, data.played, data.teams, normals, contexts)
     table = pregame_features(data.played, data.teams, data.read("scratches"), normals)
     train = stage(table.where(F.col("game_date") < first_date), "pregame")

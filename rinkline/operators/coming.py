@@ -2,21 +2,23 @@
 
 A match gets the row that it would have in the pre-game table if it alone were added as the last game of its date.
 Histories are reduced to their state at the end of each day, and a match looks up the latest state before it.
+Of the days before the first match, only the last state can be asked for, so they count as one day.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rinkline.functions.calendar import season_start
 from rinkline.functions.geodesy import distance_km
 from rinkline.functions.sides import WON, both, per_side
 from rinkline.operators import travel
 from rinkline.operators.climate import with_host_normal
 from rinkline.operators.feature_tables import PREGAME_NUMBERS
 from rinkline.operators.form import WINRATE_GAMES
-from rinkline.operators.games import by_side, combine, pair_of, with_stage
-from rinkline.operators.sequence import latest
+from rinkline.operators.games import by_side, pair_of, with_stage
 from rinkline.operators.skew import lookup, lookup_sides
 from rinkline.operators.standings import table_before
 from rinkline.operators.trend import trend_history
@@ -43,15 +45,16 @@ def coming_features(
     """
     games = stage(played.select(*PAIR, *GAME_ORDER, *both("team", "score", "coach"), "total_goals"), "games")
     days = by_side(matches, "game_date").select("team", "game_date").distinct()
-    rows = lookup_sides(matches, stage(_team_states(days, games, teams), "team-states"), shared=["game_date"])
+    (first,) = matches.agg(F.min("game_date")).first()
+    rows = lookup_sides(matches, stage(_team_states(days, games, teams, first), "team-states"), shared=["game_date"])
     rows = lookup(rows, contexts.select("game_id", *both("coach", "scratch_count")), ["game_id"])
     rows = rows.withColumns(per_side(coach=f"coalesce(nullif({{own}}_coach, '{NOT_AVAILABLE}'), {{own}}_last_coach)"))
     rows = stage(_with_trips(rows).withColumns(pair_of()), "coming")
 
-    meetings = trend_history(games).groupBy(*PAIR, "game_date")
+    meetings = trend_history(games).groupBy(*PAIR, _state_date(first))
     trends = meetings.agg(F.max("position").alias("prior_meetings"), F.expr("max_by(total_goals_trend, position)"))
     trends = as_of(rows, trends.toDF(*PAIR, "game_date", "prior_meetings", "prior_trend"), PAIR)
-    coaches = as_of(by_side(rows, "game_date", coach="{own}_coach"), _coach_states(games), ["coach"])
+    coaches = as_of(by_side(rows, "game_date", coach="{own}_coach"), _coach_states(games, first), ["coach"])
     rows = lookup_sides(lookup(rows, trends, [*PAIR, "game_date"]), coaches, "coach", ["game_date"])
     usual_temp = with_host_normal(games, normals, "game_date").agg(F.avg("normal_temp")).scalar()
     rows = with_host_normal(with_stage(rows), normals, "game_date").withColumn("usual_temp", usual_temp)
@@ -60,23 +63,34 @@ def coming_features(
     return rows.select(*matches.columns, "tournament_stage", *PREGAME_NUMBERS)
 
 
-def _team_states(days: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+def _state_date(first: dt.date | None) -> Column:
+    """A game's date, or the eve of the `first` match if that is later."""
+    return F.greatest("game_date", F.date_sub(F.lit(first).cast("date"), 1)).alias("game_date")
+
+
+def _team_states(days: DataFrame, games: DataFrame, teams: DataFrame, first: dt.date | None) -> DataFrame:
     """For each team and date of `days`: its place, form, last coach and standing that morning, and its last stop."""
     day, places = ["team", "game_date"], travel.locations(teams)
-    formulas = {"won": WON, "last_coach": "{own}_coach", "host": "home_team", "last_fatigue": "{own}_travel_fatigue"}
-    sides = by_side(combine(games, travel.travel_features(games, teams)), *GAME_ORDER, **formulas)
-    recent = Window.partitionBy("team").orderBy(*GAME_ORDER).rowsBetween(1 - WINRATE_GAMES, 0)
-    winrate = F.when(F.count("*").over(recent) == WINRATE_GAMES, F.sum("won").over(recent) / WINRATE_GAMES)
-    evenings = stage(latest(sides, day, WINRATE_GAMES).withColumn("winrate", winrate).where("recency = 1"), "evenings")
+    sides = travel.team_trips(games, teams, then=_with_winrate_after, won=WON, last_coach="{own}_coach")
+    state = "struct(home_team AS host, travel_fatigue AS last_fatigue, game_date AS last_date, winrate, last_coach)"
+    evenings = sides.groupBy("team", _state_date(first)).agg(F.max_by(F.expr(state), "position").alias("evening"))
+    evenings = stage(evenings.select(*day, "evening.*"), "evenings")
 
-    stops = as_of(days, evenings.selectExpr(*day, "host", "last_fatigue", "game_date AS last_date"), ["team"], True)
+    stops = as_of(days, evenings.select(*day, "host", "last_fatigue", "last_date"), ["team"], True)
     stops = stops.withColumn("host", F.coalesce("host", "team"))
     stops = lookup(stops, places.toDF("host", "from_lat", "from_lon"), ["host"])
     form = as_of(days, evenings.select(*day, "winrate", "last_coach"), ["team"])
-    table = table_before(games, teams, days).select(*day, "points", "league_position")
+    current = games.where(F.col("game_date") >= season_start(F.lit(first).cast("date")))
+    table = table_before(current, teams, days, list_idle=False).select(*day, "points", "league_position")
     return stops.join(places, "team").join(form, day).join(table, day)
 
 
+def _with_winrate_after(sides: DataFrame, window: WindowSpec) -> DataFrame:
+    recent = window.rowsBetween(1 - WINRATE_GAMES, 0)
+    winrate = F.when(F.count("*").over(recent) == WINRATE_GAMES, F.sum("won").over(recent) / WINRATE_GAMES)
+    return sides.withColumn("winrate", winrate)
+
+
 def _with_trips(rows: DataFrame) -> DataFrame:
     for side in SIDES:
         distance, rest = f"{side}_travel_distance", f"{side}_days_since_last_trip"
@@ -87,8 +101,8 @@ def _with_trips(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _coach_states(games: DataFrame) -> DataFrame:
-    days = by_side(games, "game_date", coach="{own}_coach", won=WON).dropna().groupBy("coach", "game_date")
+def _coach_states(games: DataFrame, first: dt.date | None) -> DataFrame:
+    days = by_side(games, "game_date", coach="{own}_coach", won=WON).dropna().groupBy("coach", _state_date(first))
     so_far = Window.partitionBy("coach").orderBy("game_date")
     rate = (F.sum("wins").over(so_far) / F.sum("games").over(so_far)).alias("coach_win_rate")
     return days.agg(F.sum("won").alias("wins"), F.count("*").alias("games")).select("coach", "game_date", rate)

@@ -1,6 +1,7 @@
 """Features move as few rows as they can, and stay the same for groups that are too large for a task."""
 
-from rinkline.operators import coaches, standings
+from rinkline.operators import coaches, coming, standings
+from rinkline.operators.pregame import game_contexts
 from rinkline.operators.trend import trend_before
 from rinkline.session import MAX_GROUP_ROWS
 from rinkline.sources.storage import stage
@@ -23,6 +24,15 @@ def test_usual_temperatures_take_one_shuffle(dataset):
     assert shuffles(dataset().normals.select("team", "month", "day", "avg_temp")) == 1
 
 
+def test_coming_matches_keep_one_state_per_team_of_all_earlier_days(spark, dataset, monkeypatch):
+    data, staged = dataset(games=GAMES), {}
+    monkeypatch.setattr(coming, "stage", lambda rows, label: staged.setdefault(label, stage(rows, label)))
+    match = spark.sql("SELECT 'next' game_id, DATE '2026-03-01' game_date, 2 game_type, 'A' home_team, 'B' away_team")
+    rows = coming.coming_features(match, data.played, data.teams, data.normals, game_contexts(data.game_documents))
+    assert staged["evenings"].count() == 4
+    assert [row.prior_meetings for row in rows.collect()] == [30]
+
+
 def test_daily_tables_get_more_tasks_as_they_grow(dataset, monkeypatch):
     data = dataset(games=series("A", "B", 100, 90))
     monkeypatch.setattr(standings, "TABLE_ROWS_PER_TASK", 20)
