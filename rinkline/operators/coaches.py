@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkline.functions.numeric import ratio_or_zero
 from rinkline.functions.sides import CONCEDED, SCORED, WON, both, home_minus_away
-from rinkline.operators.games import by_side
+from rinkline.operators.games import by_game, by_side
 from rinkline.operators.skew import by_group_size, lookup, lookup_sides
 from rinkline.sources.schemas import GAME_ORDER
 
@@ -19,6 +19,7 @@ AVERAGES = {
     "avg_sog": "coalesce({own}_sog, 0)",
     "avg_pim": "coalesce({own}_pim, 0)",
 }
+COACH_AVERAGES = (*both(*(f"coach_{name}" for name in AVERAGES)), "home_coach_team_avg_scored")
 
 
 def _appearances(played: DataFrame, *shared: str) -> DataFrame:
@@ -77,7 +78,24 @@ def coach_features(played: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
     games = played.select("game_id", *scope, *both("coach"), "home_team", "home_sog", "away_goalies_savepctg")
     games = lookup(lookup_sides(games, records, "coach", scope), at_home, [*scope, "home_coach", "home_team"])
-    contrasts = {
+    contrasts = coach_contrasts()
+    return games.fillna(0).withColumns(contrasts).select("game_id", *COACH_AVERAGES, *contrasts)
+
+
+def with_coach_averages(played: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add the averages of `coach_features` in one shuffle, for scopes that are known to fit in one task."""
+    sides = by_side(played.repartition(*scope), *played.columns, coach="{own}_coach", **AVERAGES)
+
+    def mean(name: str, *keys: str) -> Column:
+        return F.when(F.isnull("coach"), 0.0).otherwise(F.avg(name).over(Window.partitionBy("coach", *scope, *keys)))
+
+    means = {f"coach_{name}": mean(name) for name in AVERAGES} | {"coach_team_avg_scored": mean("avg_scored", "team")}
+    return by_game(sides.withColumns(means), played.columns, list(means)).select(*played.columns, *COACH_AVERAGES)
+
+
+def coach_contrasts() -> dict[str, Column]:
+    """The differences between both sides' `COACH_AVERAGES`, and two strength products."""
+    return {
         **home_minus_away(
             coach_scored_diff="{own}_coach_avg_scored",
             coach_conceded_diff="{own}_coach_avg_conceded",
@@ -88,5 +106,3 @@ def coach_features(played: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         "coach_offense_power": F.expr("home_coach_avg_scored * home_sog"),
         "coach_defense_strength": F.expr("away_coach_avg_conceded * away_goalies_savepctg"),
     }
-    averages = both(*(f"coach_{name}" for name in AVERAGES))
-    return games.fillna(0).withColumns(contrasts).select("game_id", *averages, "home_coach_team_avg_scored", *contrasts)

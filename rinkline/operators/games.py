@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkline.functions.calendar import calendar_names, season_label, tournament_stage
 from rinkline.functions.sides import both, for_side, per_side
+from rinkline.operators.packing import with_counts_packed
 from rinkline.operators.skew import fits_broadcast, lookup, salted_lookup
 from rinkline.sources.schemas import COACHES, DOUBLE, GAME_NUMBERS, GAMES, OFFICIALS, SIDES, UNKNOWN
 
@@ -100,7 +101,8 @@ def with_other_columns(narrow: DataFrame, games: DataFrame) -> DataFrame:
     teams no longer fit in a broadcast. Jobs work on a few columns instead and join the rest back once. Both sides
     grow with the games and are far larger than their files suggest, so neither may be broadcast.
     """
-    return games.drop(*set(narrow.columns) - {"game_id"}).hint("merge").join(narrow, "game_id")
+    others = games.drop(*set(narrow.columns) - {"game_id"})
+    return with_counts_packed(others, lambda rows: rows.hint("merge").join(narrow, "game_id"))
 
 
 def with_base_columns(games: DataFrame) -> DataFrame:

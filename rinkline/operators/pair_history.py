@@ -4,33 +4,47 @@ Within a pair the league-wide definitions become simple. Both teams play the sam
 days and their recent totals, and a trip is either nothing or the one route between their two towns.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rinkline.functions.calendar import season_year
 from rinkline.functions.geodesy import distance_km
 from rinkline.functions.kalman import STEADY_DECAY
 from rinkline.functions.sides import POINTS, WON, both, for_side, per_side
 from rinkline.operators import form, travel
 from rinkline.operators.climate import with_host_normal
-from rinkline.operators.coaches import coach_features
-from rinkline.operators.games import combine
+from rinkline.operators.coaches import COACH_AVERAGES, coach_contrasts, coach_features, with_coach_averages
+from rinkline.operators.games import combine, pair_of
 from rinkline.operators.head_to_head import previous_result, result_columns
 from rinkline.operators.roster import with_scratch_counts
-from rinkline.operators.sequence import in_order, with_decayed_sums
-from rinkline.operators.skew import lookup, lookup_sides
+from rinkline.operators.sequence import in_one_window, in_order, with_decayed_sums
+from rinkline.operators.skew import by_group_size, lookup, lookup_sides, team_lookup
 from rinkline.operators.standings import GROUPS, POSITIONS
 from rinkline.operators.trend import TREND_LOOKBACK, gap_change, trend_from_gap
 from rinkline.sources.schemas import GAME_ORDER, PAIR
 from rinkline.sources.storage import stage
 
-_RESULT = (*PAIR, *GAME_ORDER, "season", "total_goals", *both("team", "score"))
+_RESULT = (*PAIR, *GAME_ORDER, "total_goals", *both("team", "score"))
+_OF_DAY = ("morning", "full_range", "home_arena_avg_temp", "filled", "lead")
+_LAGGED = ("lagged_goal_difference", "lagged_total_goals")
+_STRENGTHS = ("home_sog", "away_goalies_savepctg")
+# What a game takes along from its pair. The features that follow from these are added after the last shuffle.
+_OF_MEETING = (
+    *("game_id", "total_goals", *both("team", "score"), "position", "length", "moved", "rest", "fatigue_per_km", "gap"),
+    *(*_LAGGED, *_OF_DAY, *COACH_AVERAGES, *_STRENGTHS),
+)
 
 
 def pair_history_features(played: DataFrame, teams: DataFrame, scratches: DataFrame, normals: DataFrame) -> DataFrame:
     """Per played game: history, trend, travel, form, standings, climate, coaches and absences within its pair."""
     games = stage(played.select(*_RESULT, *both("abbrev", "coach", "sog", "pim"), "away_goalies_savepctg"), "meetings")
-    ordered = in_order(games.select(*_RESULT), PAIR, _along_meetings, max(travel.FATIGUE_LOOKBACK, TREND_LOOKBACK))
-    ordered = stage(ordered, "ordered-meetings")
+    meetings = by_group_size(games, PAIR, partial(_in_one_task, normals), partial(_across_tasks, normals))
+    absences = with_scratch_counts(games.select("game_id", *both("abbrev")), scratches)
+    places = travel.with_default_location(teams).select("team", "league", *GROUPS, "lat", "lon")
+    meetings = lookup_sides(combine(meetings, absences), places, join=team_lookup).fillna(0, _STRENGTHS)
+    route = distance_km("home_lat", "home_lon", "away_lat", "away_lon")
 
     def position(keys: tuple[str, ...]) -> str:
         rivals = " AND ".join(f"home_{key} = away_{key}" for key in keys)
@@ -46,16 +60,39 @@ def pair_history_features(played: DataFrame, teams: DataFrame, scratches: DataFr
     )
     trend = {"total_goals_trend": trend_from_gap(), "is_latest": F.expr("position = length")}
     columns = {**result_columns(), **trend, **sides}
-    features = lookup(ordered, _host_days(ordered, teams, normals), ["game_date", *both("team")]).select(
-        *("game_id", *PAIR, *both("team", *GROUPS), "lagged_goal_difference", "lagged_total_goals"),
-        *("home_arena_avg_temp", "filled", "full_range"),
-        *(value.alias(name) for name, value in columns.items()),
+    contrasts = coach_contrasts()
+    features = meetings.withColumns({**pair_of(), "route_km": route}).withColumns(columns | contrasts)
+    features = form.with_filled_ranges(features).withColumns(travel.long_trips())
+    return features.select(
+        *("game_id", *PAIR, *both("team", *GROUPS), *_LAGGED, "home_arena_avg_temp", "filled", *columns),
+        *(*both("team_goals_range_last"), "combined_goals_range", *both("long_trip")),
+        *(*COACH_AVERAGES, *contrasts, *both("abbrev", "scratch_count")),
     )
-    return combine(
-        form.with_filled_ranges(features).withColumns(travel.long_trips()).drop("full_range"),
-        coach_features(games, PAIR),
-        with_scratch_counts(games.select("game_id", *both("abbrev")), scratches),
+
+
+def _in_one_task(normals: DataFrame, games: DataFrame) -> DataFrame:
+    """The meetings of pairs that fit in a task. All windows share one shuffle by pair."""
+    games = with_host_normal(games.drop(*PAIR, *both("abbrev")), normals, "game_date").withColumns(pair_of())
+    meetings = in_one_window(with_coach_averages(games, PAIR), PAIR, _along_meetings)
+    meetings = meetings.selectExpr("*", "1 AS games", "total_goals AS most", "total_goals AS fewest")
+    return _with_day_values(meetings).select(*_OF_MEETING)
+
+
+def _across_tasks(normals: DataFrame, games: DataFrame) -> DataFrame:
+    """The meetings of oversized pairs. What a day's games share comes from a row per pair, date and host.
+
+    The calendar bounds a pair's rows there, so plain windows over them are safe however many games it has.
+    """
+    lookback, day = max(travel.FATIGUE_LOOKBACK, TREND_LOOKBACK), ["game_date", *both("team")]
+    ordered = stage(in_order(games.select(*_RESULT, *_STRENGTHS), PAIR, _along_meetings, lookback), "ordered-meetings")
+    days = ordered.groupBy(*PAIR, *day).agg(
+        F.min(F.struct("position", "form", *both("score"))).alias("opener"),
+        F.count("*").alias("games"),
+        F.max("total_goals").alias("most"),
+        F.min("total_goals").alias("fewest"),
     )
+    days = _with_day_values(with_host_normal(days.select("*", "opener.*"), normals, "game_date").repartition(*PAIR))
+    return combine(lookup(ordered, days.select(*day, *_OF_DAY), day), coach_features(games, PAIR)).select(*_OF_MEETING)
 
 
 def _of_member(member: str, formula: str) -> Column:
@@ -73,25 +110,16 @@ def _along_meetings(meetings: DataFrame, window: WindowSpec) -> DataFrame:
     return meetings.withColumns({"form": recent, **previous_result(window)})
 
 
-def _host_days(ordered: DataFrame, teams: DataFrame, normals: DataFrame) -> DataFrame:
-    """A row per pair, date and host, with all that the games of such a day share.
-
-    The calendar bounds a pair's rows here, so plain windows over them are safe however many games it has.
-    """
-    days = ordered.groupBy(*PAIR, "season", "game_date", *both("team")).agg(
-        F.min(F.struct("position", "form", *both("score"))).alias("opener"),
-        F.count("*").alias("games"),
-        F.max("total_goals").alias("most"),
-        F.min("total_goals").alias("fewest"),
-    )
-    places = travel.with_default_location(teams).select("team", "league", *GROUPS, "lat", "lon")
-    days = lookup_sides(with_host_normal(days.select("*", "opener.*"), normals, "game_date"), places)
-
+def _with_day_values(days: DataFrame) -> DataFrame:
+    """Add all that a day's games share, to rows that each stand for some `games` of one pair, date and host."""
     pair, day = Window.partitionBy(*PAIR), Window.partitionBy(*PAIR, "game_date")
     # One game a day counts for a team's points: its first at home, or else its first away.
-    points = [F.max_by(_of_member(member, POINTS), F.expr(f"home_team = {member}")).over(day) for member in PAIR]
+    points = [
+        F.max_by(_of_member(member, POINTS), F.expr(f"struct(home_team = {member}, -position)")).over(day)
+        for member in PAIR
+    ]
     mean_temp = F.expr("sum(games * normal_temp)").over(pair) / F.expr("sum(nvl2(normal_temp, games, NULL))").over(pair)
-    days = days.repartition(*PAIR).withColumns(
+    days = days.withColumns(
         {
             "morning": F.min_by("form", "position").over(day),
             "gain": F.when(F.col("position") == F.min("position").over(day), points[0] - points[1]),
@@ -99,9 +127,5 @@ def _host_days(ordered: DataFrame, teams: DataFrame, normals: DataFrame) -> Data
             "home_arena_avg_temp": F.coalesce("normal_temp", mean_temp),
         }
     )
-    return days.select(
-        *("game_date", *both("team", "league", *GROUPS), "morning", "full_range", "home_arena_avg_temp"),
-        F.isnull("normal_temp").alias("filled"),
-        F.sum("gain").over(Window.partitionBy(*PAIR, "season").orderBy("game_date")).alias("lead"),
-        distance_km("home_lat", "home_lon", "away_lat", "away_lon").alias("route_km"),
-    )
+    season = Window.partitionBy(*PAIR, season_year("game_date")).orderBy("game_date")
+    return days.withColumns({"filled": F.isnull("normal_temp"), "lead": F.sum("gain").over(season)})

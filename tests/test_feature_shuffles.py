@@ -1,16 +1,35 @@
 """Features move as few rows as they can, and stay the same for groups that are too large for a task."""
 
 from rinkline.operators import coaches, coming, standings
+from rinkline.operators.packing import with_counts_packed
+from rinkline.operators.pair_history import pair_history_features
 from rinkline.operators.pregame import game_contexts
 from rinkline.operators.trend import trend_before
 from rinkline.session import MAX_GROUP_ROWS
-from rinkline.sources.storage import stage
+from rinkline.sources.storage import small_frame, stage
 from tests.comparing import assert_same_rows, shuffles
 from tests.made_up import series
 
 GAMES = [*series("A", "B", 30, 0.4), *series("C", "D", 8, 90)]
 
 
+def test_packed_counts_come_back_whole(spark):
+    values = [None, 0, 127, 128, -1, -129, 2**31 - 1, -(2**31)]
+    rows = small_frame(spark, [(value, str(value), 0.5) for value in values], "hits int, key string, share double")
+    moved = with_counts_packed(rows, lambda packed: packed.repartition("key"))
+    assert moved.dtypes == rows.dtypes
+    assert set(moved.collect()) == set(rows.collect())
+
+
+def test_a_pairs_features_share_one_shuffle_by_pair(dataset, no_broadcast, configure):
+    data = dataset(games=GAMES)
+    inputs = data.played, data.teams, data.read("scratches"), stage(data.normals, "normals")
+    features = pair_history_features(*inputs)
+    assert shuffles(features) <= 8
+    configure({MAX_GROUP_ROWS: "20"})
+    assert_same_rows(pair_history_features(*inputs), features)
+
+
 def test_morning_values_of_coaches_and_pairs_take_one_shuffle_each(dataset, no_broadcast, configure):
     games = stage(dataset(games=GAMES).played, "games")
     mornings = {step: step(games) for step in (coaches.coach_appearances_with_record, trend_before)}
