@@ -48,8 +48,10 @@ def _all_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_input_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of each pair's model in each of its usable games, with position 1 for the newest."""
     log.info("The pair models have %d inputs.", len(INPUTS))
-    history = _all_histories(spark, data_dir)
-    positions = splits.usable_meetings(history).selectExpr("game_id", "length + 1 - position AS position")
+    data = Dataset(spark, data_dir)
+    # Unstaged, the wide rows are still partitioned by game, so only the positions move to meet them.
+    history = model_history(pair_features(data, data.played, data.normals))
+    positions = splits.usable_meetings(data.played).selectExpr("game_id", "length + 1 - position AS position")
     game = ("game_id", "game_date", "position")
     cells = input_cells(without_own_result(history).join(positions, "game_id"), *PAIR, *game)
     return cells.select(*PAIR, "feature", *game, "number_value", "text_value")

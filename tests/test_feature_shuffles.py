@@ -5,6 +5,7 @@ from rinkline.operators.packing import with_counts_packed
 from rinkline.operators.pair_history import pair_history_features
 from rinkline.operators.pregame import game_contexts
 from rinkline.operators.trend import trend_before
+from rinkline.plans import pair_models
 from rinkline.session import MAX_GROUP_ROWS
 from rinkline.sources.storage import small_frame, stage
 from tests.comparing import assert_same_rows, shuffles
@@ -52,6 +53,11 @@ def test_coming_matches_keep_one_state_per_team_of_all_earlier_days(spark, datas
     assert [row.prior_meetings for row in rows.collect()] == [30]
 
 
+def test_the_input_history_is_not_stored_on_its_way(spark, dataset):
+    cells = pair_models.pair_input_history(spark, dataset(games=GAMES).folder)
+    assert not any("/history-" in path for path in cells.inputFiles())
+
+
 def test_daily_tables_get_more_tasks_as_they_grow(dataset, monkeypatch):
     data = dataset(games=series("A", "B", 100, 90))
     monkeypatch.setattr(standings, "TABLE_ROWS_PER_TASK", 20)
