@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -11,8 +11,9 @@ from rinkline.functions.kalman import final_levels
 from rinkline.functions.numeric import nearest_integer, rounded_ratio
 from rinkline.functions.sides import both
 from rinkline.operators.games import by_side, pair_of
+from rinkline.operators.packing import with_counts_packed
 from rinkline.operators.sequence import in_order, latest
-from rinkline.operators.skew import lookup_sides
+from rinkline.operators.skew import by_group_size, lookup_sides
 from rinkline.sources.schemas import GAME_ORDER, PAIR, UNKNOWN
 
 RECENT_MEETINGS = 10
@@ -119,7 +120,9 @@ def small_sample_forecasts(played: DataFrame) -> DataFrame:
 def recent_levels(meetings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per pair: the `last` values of `columns` and their Kalman `levels` over the recent meetings, as arrays."""
     values = f"array({', '.join(f'double({name})' for name in columns)}) AS values"
-    recent = latest(meetings.fillna(0, list(columns)).selectExpr(*PAIR, *GAME_ORDER, values), PAIR, RECENT_MEETINGS)
+    meetings = meetings.select(*PAIR, *GAME_ORDER, *columns).fillna(0, list(columns))
+    recent = with_counts_packed(meetings, lambda rows: latest(rows, PAIR, RECENT_MEETINGS))
+    recent = recent.selectExpr(*PAIR, "recency", values)
     oldest_first = F.sort_array(F.collect_list(F.struct("recency", "values")), asc=False)["values"]
     series = recent.groupBy(*PAIR).agg(oldest_first.alias("series"))
     return series.select(
@@ -150,17 +153,26 @@ def usual_categories(meetings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     meetings = meetings.select(*PAIR, *GAME_ORDER, *columns)
     cells = f"stack({len(columns)}, {', '.join(f'{name!r}, {name}' for name in columns)}) AS (feature, value)"
-    votes = meetings.selectExpr(*PAIR, cells, "1 AS overall", "0 AS recent").unionByName(
-        latest(meetings, PAIR, RECENT_MEETINGS).selectExpr(*PAIR, cells, "0 AS overall", "1 AS recent")
-    )
-    counts = votes.groupBy(*PAIR, "feature", "value").agg(*(F.sum(n).alias(n) for n in ("overall", "recent")))
 
     def winner(count: str) -> Column:
         best = f"min(struct(-{count}, value)) FILTER (WHERE value IS NOT NULL AND {count} > 0)"
         return F.coalesce(F.expr(best)["value"], F.lit(UNKNOWN))
 
-    return counts.groupBy(*PAIR, "feature").agg(
-        F.count("value").alias("distinct_values"),
-        winner("overall").alias("usual_value"),
-        winner("recent").alias("recent_value"),
-    )
+    def elect(votes: DataFrame) -> DataFrame:
+        counts = votes.groupBy(*PAIR, "feature", "value").agg(*(F.sum(n).alias(n) for n in ("overall", "recent")))
+        return counts.groupBy(*PAIR, "feature").agg(
+            F.count("value").alias("distinct_values"),
+            winner("overall").alias("usual_value"),
+            winner("recent").alias("recent_value"),
+        )
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*map(F.desc, GAME_ORDER)))
+        rows = rows.withColumn("recent", (recency <= RECENT_MEETINGS).cast("int"))
+        return elect(rows.selectExpr(*PAIR, cells, "1 AS overall", "recent"))
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        recent = latest(rows, PAIR, RECENT_MEETINGS).selectExpr(*PAIR, cells, "0 AS overall", "1 AS recent")
+        return elect(rows.selectExpr(*PAIR, cells, "1 AS overall", "0 AS recent").unionByName(recent))
+
+    return by_group_size(meetings, PAIR, in_one_task, across_tasks)

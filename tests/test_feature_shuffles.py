@@ -1,6 +1,7 @@
 """Features move as few rows as they can, and stay the same for groups that are too large for a task."""
 
 from rinkline.operators import coaches, coming, standings
+from rinkline.operators.head_to_head import usual_categories
 from rinkline.operators.packing import with_counts_packed
 from rinkline.operators.pair_history import pair_history_features
 from rinkline.operators.pregame import game_contexts
@@ -58,6 +59,14 @@ def test_the_input_history_is_not_stored_on_its_way(spark, dataset):
     assert not any("/history-" in path for path in cells.inputFiles())
 
 
+def test_usual_categories_take_one_shuffle(dataset, configure):
+    games = stage(dataset(games=GAMES).played, "games")
+    usual = usual_categories(games, ["venue", "referee_1"])
+    assert shuffles(usual) == 1
+    configure({MAX_GROUP_ROWS: "10"})
+    assert_same_rows(usual_categories(games, ["venue", "referee_1"]), usual)
+
+
 def test_daily_tables_get_more_tasks_as_they_grow(dataset, monkeypatch):
     data = dataset(games=series("A", "B", 100, 90))
     monkeypatch.setattr(standings, "TABLE_ROWS_PER_TASK", 20)
