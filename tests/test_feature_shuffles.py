@@ -1,7 +1,9 @@
 """Features move as few rows as they can, and stay the same for groups that are too large for a task."""
 
 from rinkline.operators import coaches, coming, standings
+from rinkline.operators.entries import entry_report
 from rinkline.operators.head_to_head import usual_categories
+from rinkline.operators.next_match import CATEGORY_INPUTS, NUMERIC_INPUTS
 from rinkline.operators.packing import with_counts_packed
 from rinkline.operators.pair_history import pair_history_features
 from rinkline.operators.pregame import game_contexts
@@ -9,7 +11,7 @@ from rinkline.operators.trend import trend_before
 from rinkline.plans import pair_models
 from rinkline.session import MAX_GROUP_ROWS
 from rinkline.sources.storage import small_frame, stage
-from tests.comparing import assert_same_rows, shuffles
+from tests.comparing import assert_same_rows, plan_of, shuffles
 from tests.made_up import series
 
 GAMES = [*series("A", "B", 30, 0.4), *series("C", "D", 8, 90)]
@@ -59,6 +61,15 @@ def test_the_input_history_is_not_stored_on_its_way(spark, dataset):
     assert not any("/history-" in path for path in cells.inputFiles())
 
 
+def test_entries_are_joined_before_a_request_is_spread_into_cells(spark, no_broadcast):
+    inputs = dict.fromkeys(NUMERIC_INPUTS, F.lit(1)) | dict.fromkeys(CATEGORY_INPUTS, F.lit("x"))
+    edited = spark.range(2).selectExpr("id AS request_id", "false AS scheduled").withColumns(inputs)
+    entries = [(1, "game_time", "typed"), (1, None, "ignored")]
+    report = entry_report(edited, small_frame(spark, entries, "request_id long, feature string, status string"))
+    assert "Exchange" not in plan_of(report).split("Generate")[0]
+    assert report.where("status <> 'default'").select("request_id", "feature", "status").collect() == entries[:1]
+
+
 def test_usual_categories_take_one_shuffle(dataset, configure):
     games = stage(dataset(games=GAMES).played, "games")
     usual = usual_categories(games, ["venue", "referee_1"])
