@@ -70,6 +70,10 @@ def test_entries_are_joined_before_a_request_is_spread_into_cells(spark, no_broa
     assert report.where("status <> 'default'").select("request_id", "feature", "status").collect() == entries[:1]
 
 
+def test_the_last_meeting_is_found_without_sorting_the_history(spark, dataset):
+    assert "Window" not in plan_of(pair_models.next_and_last_inputs(spark, dataset(games=GAMES).folder))
+
+
 def test_usual_categories_take_one_shuffle(dataset, configure):
     games = stage(dataset(games=GAMES).played, "games")
     usual = usual_categories(games, ["venue", "referee_1"])
