@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rinkline.functions.calendar import season_year
 from rinkline.functions.sides import POINTS, WON, both
-from rinkline.operators.form import form_before
+from rinkline.operators.form import form_before, recent_winrate
 from rinkline.operators.games import by_side, pair_of
 from rinkline.operators.schedule import listed_fixtures, merge_fixtures
 from rinkline.operators.sequence import in_order
-from rinkline.operators.skew import lookup
+from rinkline.operators.skew import by_group_size, lookup
 from rinkline.operators.standings import daily_results, record_before
 from rinkline.operators.travel import locations, rest_days, travel_features
 from rinkline.sources.keyed_table import KeyedTable
@@ -54,7 +55,7 @@ def merge_form(table: KeyedTable, played: DataFrame) -> None:
 
     teams = index.read(arrived).join(arrived, "game_id", "left_semi").select("team").distinct()
     stored = stage(lookup(table.read(teams), teams, ["team"], "left_semi"), "affected")
-    sides = stored.join(arrived, list(FORM_KEY), "left_anti").select(*arrived.columns).union(arrived)
+    sides = stage(stored.join(arrived, list(FORM_KEY), "left_anti").select(*arrived.columns).union(arrived), "sides")
 
     content = F.struct(*arrived.columns, *FORM_VALUES)
     compared = _with_form(sides).join(stored.select(*FORM_KEY, content.alias("before")), list(FORM_KEY), "left")
@@ -64,6 +65,20 @@ def merge_form(table: KeyedTable, played: DataFrame) -> None:
 
 
 def _with_form(sides: DataFrame) -> DataFrame:
+    return by_group_size(sides, ["team"], _form_in_one_task, _form_by_day)
+
+
+def _form_in_one_task(sides: DataFrame) -> DataFrame:
+    order = Window.partitionBy("team").orderBy(*GAME_ORDER)
+    rows = sides.withColumns({FORM_VALUES[0]: rest_days(order), "winrate": recent_winrate(F.col("won"), order)})
+    day = Window.partitionBy("team", "game_date").orderBy("game_id")
+    rows = rows.withColumn("winrate", F.first("winrate").over(day))
+    season = Window.partitionBy("team", season_year("game_date")).orderBy(F.unix_date("game_date"))
+    points = F.sum("points").over(season.rangeBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("season_points", F.zeroifnull(points))
+
+
+def _form_by_day(sides: DataFrame) -> DataFrame:
     day = ["team", "game_date"]
     rested = in_order(sides, ["team"], lambda rows, order: rows.withColumn(FORM_VALUES[0], rest_days(order)), 1)
     points = record_before(daily_results(sides)).select(*day, F.col("points").alias("season_points"))

@@ -1,5 +1,6 @@
 """Features move as few rows as they can, and stay the same for groups that are too large for a task."""
 
+from rinkline.jobs import incremental
 from rinkline.operators import coaches, coming, standings
 from rinkline.operators.entries import entry_report
 from rinkline.operators.head_to_head import usual_categories
@@ -82,6 +83,16 @@ def test_usual_categories_take_one_shuffle(dataset, configure):
     assert_same_rows(usual_categories(games, ["venue", "referee_1"]), usual)
 
 
+def test_a_teams_form_takes_one_shuffle(spark, dataset, configure, monkeypatch, tmp_path):
+    played, written = dataset(games=GAMES).played, []
+    monkeypatch.setattr(incremental.KeyedTable, "upsert", lambda _, rows: written.append(rows))
+    incremental.merge_form(incremental.form_table(spark, str(tmp_path)), played)
+    assert shuffles(whole := written[-1]) == 1
+    configure({MAX_GROUP_ROWS: "10"})
+    incremental.merge_form(incremental.form_table(spark, str(tmp_path)), played)
+    assert_same_rows(written[-1], whole)
+
+
 def test_daily_tables_get_more_tasks_as_they_grow(dataset, monkeypatch):
     data = dataset(games=series("A", "B", 100, 90))
     monkeypatch.setattr(standings, "TABLE_ROWS_PER_TASK", 20)
