@@ -65,7 +65,7 @@ def merge_form(table: KeyedTable, played: DataFrame) -> None:
 
 
 def _with_form(sides: DataFrame) -> DataFrame:
-    return by_group_size(sides, ["team"], _form_in_one_task, _form_by_day)
+    return by_group_size(sides, ["team"], _form_in_one_task, _form_by_day).select(*sides.columns, *FORM_VALUES)
 
 
 def _form_in_one_task(sides: DataFrame) -> DataFrame:
