@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkline.jobs.lines import LineTable
-from rinkline.session import TABLE_PARTS
+from rinkline.session import MAX_BROADCAST_BYTES, TABLE_PARTS
 from rinkline.sources import commit_log, keyed_table, storage
 from rinkline.sources.commit_log import CommitLog
 from rinkline.sources.keyed_table import KeyedTable
@@ -53,6 +53,19 @@ def test_a_keyed_table_shows_only_committed_updates(spark, configure, monkeypatc
     assert len(table.unused_folders()) == 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_an_update_replaces_all_rows_of_a_grouped_key(spark, configure, tmp_path, broadcast_bytes):
+    configure({TABLE_PARTS: "1", MAX_BROADCAST_BYTES: broadcast_bytes})
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3, grouped=True), {}
+    for update in ({"a": [1, 1, 2], "b": [3, 4], "c": [5]}, {"a": [6, 7]}, {"d": [8, 8]}, {"b": [9]}):
+        removed = small_frame(spark, [("c",)], "key string") if "d" in update else None
+        rows = [(key, value) for key, values in update.items() for value in values]
+        table.upsert(small_frame(spark, rows, "key string, value int"), removed)
+        expected |= update | ({"c": []} if removed else {})
+        assert sorted(table.read().collect()) == [(key, value) for key in sorted(expected) for value in expected[key]]
+    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"version=3"}
+
+
 def test_one_key_reads_and_compacts_only_its_own_part(spark, configure, tmp_path):
     configure({TABLE_PARTS: "8"})
     table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2)
